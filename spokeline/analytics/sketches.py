@@ -76,7 +76,8 @@ def frequent_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:
         F.count("*").alias("trips"),
         F.expr(f"approx_top_k_accumulate(route, {tracked})").alias("sketch"),
     )
-    merged = partial.agg(
+    # One group rather than a global aggregate, which fails when there is no sketch to combine.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("trips").alias("total_trips"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )

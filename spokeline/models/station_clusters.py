@@ -39,7 +39,9 @@ def hourly_profiles(trips: DataFrame, min_departures: int = 10) -> DataFrame:
 def cluster_stations(trips: DataFrame, k: int = 4, restarts: int = 8, seed: int = 0) -> DataFrame:
     """Each station's k-means ``cluster``, and its ``distance`` from the cluster's mean profile."""
     profiles = checkpoint(hourly_profiles(trips).withColumn("features", array_to_vector("profile")))
-    if profiles.isEmpty():
+    # KMeans fails if it can't find k different starting points.
+    k = profiles.select("profile").distinct().limit(k).count()
+    if k < 2:
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
         assigned = _best_k_means(profiles, k, range(seed, seed + restarts)).transform(profiles)
@@ -58,7 +60,8 @@ def _best_k_means(profiles: DataFrame, k: int, seeds: range) -> KMeansModel:
     """One run can stop in a poor optimum or leave a cluster empty, so several run side by side."""
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster").fit(profiles)
+        learner = KMeans(k=k, seed=seed, initSteps=k, maxIter=100, tol=5e-4, predictionCol="cluster")
+        return learner.fit(profiles)
 
     with ThreadPoolExecutor(len(seeds)) as pool:
         runs = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import zlib
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
@@ -102,8 +103,10 @@ def _summarize(
     summary = trips.groupingSets(grains, *keys).agg(
         F.grouping_id().alias("grain"), *tally_measures(trips)
     )
-    folder = f"{run_folder}/summary"
-    if finished_writes(spark, run_folder, "summary"):
+    # A summary that was made for other grains must not be taken up.
+    name = f"summary-{zlib.crc32(repr(grains).encode()):08x}"
+    folder = f"{run_folder}/{name}"
+    if finished_writes(spark, run_folder, name):
         log.info("Resuming from %s", folder)
     else:
         summary.write.mode("overwrite").parquet(folder)

@@ -153,16 +153,16 @@ def _csv_entries(zipped: zipfile.ZipFile) -> list[str]:
 
 def _open(archive: dict) -> BinaryIO:
     if archive.get("location"):
-        return io.BufferedReader(_StoredFile(archive["location"]), BLOCK_CHARS)
+        file_system, path = arrow_file_system(archive["location"])
+        return io.BufferedReader(_StoredFile(file_system.open_input_file(path)), BLOCK_CHARS)
     return io.BytesIO(archive["content"])
 
 
 class _StoredFile(io.RawIOBase):
     """A file read in ranges, whose failures can't be mistaken for damage to the archive."""
 
-    def __init__(self, uri: str):
-        file_system, path = arrow_file_system(uri)
-        self._file = file_system.open_input_file(path)
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
 
     def readable(self) -> bool:
         return True
@@ -171,10 +171,18 @@ class _StoredFile(io.RawIOBase):
         return True
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        return self._file.seek(offset, whence)
+        try:
+            return self._file.seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            # zipfile probes for optional records by seeking, and expects this of a file.
+            raise OSError(str(error)) from error
 
     def readinto(self, buffer) -> int:
         try:
             return self._file.readinto(buffer)
         except OSError as error:
             raise StorageError(str(error)) from error
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()

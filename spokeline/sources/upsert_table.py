@@ -51,7 +51,7 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace all stored rows whose key occurs in ``rows`` and add the rest.
 
-        Writing a version a second time does nothing, so a stream can pass its batch id.
+        Writing a version a second time changes nothing, so a stream can pass its batch id.
         """
         self._write(rows, version, _CHANGES)
         if len(self._live_parts()) > self.max_parts:
@@ -76,7 +76,10 @@ class UpsertTable:
 
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
         part = f"{self.version() + 1 if version is None else version:010d}-{kind}"
-        if not finished_writes(self.spark, self.folder, part):
+        if finished_writes(self.spark, self.folder, part):
+            # A repeated micro-batch still has to be computed, or its stream's state stays behind.
+            rows.write.format("noop").mode("append").save()
+        else:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.mode("overwrite").parquet(f"{self.folder}/{part}")
 

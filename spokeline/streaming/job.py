@@ -23,7 +23,8 @@ class StreamJob(ABC):
     """A job whose result doesn't depend on batch boundaries, arrival order or restarts.
 
     Started again on the same folder, it goes on where it stopped. Spark may then hand it the last
-    micro-batch a second time, so ``store`` has to be repeatable.
+    micro-batch a second time, so ``store`` has to be repeatable. If ``transform`` keeps state,
+    ``store`` has to compute each batch exactly once, since that is what advances the state.
     """
 
     output_mode = "append"
@@ -52,7 +53,7 @@ class StreamJob(ABC):
         """Start on what has arrived, and with an interval such as ``"1 minute"`` keep going."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         main = self.transform(stream).writeStream.outputMode(self.output_mode)
-        writers = {"main": main.foreachBatch(self._on_batch)}
+        writers = {"main": main.foreachBatch(self.store)}
         for name, rows in self.set_aside(stream).items():
             writers[name] = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
         with _state_on_disk(stream.sparkSession):
@@ -66,17 +67,6 @@ class StreamJob(ABC):
         _await_all(self.start(stream, every))
         return self.result()
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.output_mode == "append":
-            self.store(batch, batch_id)
-            return
-        # State only advances when a batch is computed in full, even if it was stored before.
-        batch.persist().count()
-        try:
-            self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
-
 
 def _await_all(queries: Sequence[StreamingQuery]) -> None:
     running = list(queries)
