@@ -18,33 +18,34 @@ def is_well_quoted(record: Column) -> Column:
     return ~record.contains('"') | record.rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
 
 
-def raw_fields(record: Column) -> Column:
-    """The fields of a well quoted record as written, so that only those in use get unquoted."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+def split_fields(record: Column) -> Column:
+    """The fields of a well quoted record, without their quoting."""
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    unquoted = F.transform(as_written, _without_quoting)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
-def field_value(raw_field: Column) -> Column:
-    """A raw field without its quoting. An empty field, quoted or not, is null."""
-    inner = raw_field.substr(F.lit(2), F.length(raw_field) - 2)
-    return (
-        F.when(raw_field.isin("", '""'), None)
-        .when(raw_field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(raw_field)
-    )
+def field_value(field: Column) -> Column:
+    """An empty field, quoted or not, is null."""
+    return F.when(field != "", field)
 
 
 def field_values(record: Column, width: Column) -> Column:
     """Exactly ``width`` values of a record: missing ones are null and surplus ones dropped."""
-    padded = F.concat(raw_fields(record), F.array_repeat(F.lit(""), width))
+    padded = F.concat(split_fields(record), F.array_repeat(F.lit(""), width))
     return F.transform(F.slice(padded, 1, width), field_value)
 
 
 def header_names(header: Column) -> Column:
     """The column names in a header. One that is missing, empty or broken has none."""
-    names = F.transform(raw_fields(header), field_value)
+    names = F.transform(split_fields(header), field_value)
     return F.when((header != "") & is_well_quoted(header), names).otherwise(F.array())
 
 
 def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
+
+
+def _without_quoting(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

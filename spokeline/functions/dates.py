@@ -11,6 +11,11 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 
+def as_utc(reading: Column) -> Column:
+    """A clock reading without a zone as that time in UTC, in whole seconds."""
+    return F.timestamp_seconds(F.unix_timestamp(reading))
+
+
 def time_slot(time: Column | str, seconds: int) -> Column:
     """The number of the slot that holds a time, with slots of equal length counted from 1970."""
     return F.floor(F.unix_seconds(time) / seconds)

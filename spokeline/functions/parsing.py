@@ -5,27 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spokeline.functions.dates import as_utc
+
 # Spark's casts also take partial dates, "NaN", "1f" and more, so the shape is checked first.
-_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_DATE = r"^\d\d\d\d-\d\d-\d\d\z"
+_TIME = r"^\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_FIRST_YEAR = "0001"
 _NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _INTEGER = r"^ *+[+-]?\d++ *+\z"
 
 
 def parse_time(text: Column) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss``, read as UTC whatever the session's zone."""
-    return F.when(text.rlike(_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when((text >= _FIRST_YEAR) & text.rlike(_TIME), as_utc(text.try_cast("timestamp_ntz")))
 
 
 def parse_date(text: Column) -> Column:
     """A real ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    return F.when((text >= _FIRST_YEAR) & text.rlike(_DATE), text.try_cast("date"))
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal with optional sign, fraction, exponent and surrounding spaces."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(is_finite(number), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & is_finite(number), number)
 
 
 def parse_duration(text: Column) -> Column:

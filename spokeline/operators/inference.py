@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.parsing import parse_date, parse_number, parse_time
+from spokeline.schema import TIME_FORMAT
 
 # Each of the first three holds all values of those before it; the others mix with nothing.
 _TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean", "string")
@@ -39,14 +40,17 @@ def infer_column_types(headers: DataFrame, values: DataFrame, file_key: Sequence
 
 
 def _narrowest_type(value: Column) -> Column:
-    is_whole = value.rlike(r"^[+-]?\d++\z")
+    """Ordered so that most values are settled by a comparison or by their first pattern."""
+    is_word = value >= "A"
+    is_boolean = (F.octet_length(value) <= len("false")) & value.rlike(r"^(?i:true|false)\z")
+    is_time = (F.octet_length(value) == len(TIME_FORMAT)) & parse_time(value).isNotNull()
+    whole = F.when(value.try_cast("int").isNotNull(), _INT).otherwise(_BIGINT)
     return (
         F.when(value.isNull(), None)
-        .when(is_whole & value.try_cast("int").isNotNull(), _INT)
-        .when(is_whole & value.try_cast("bigint").isNotNull(), _BIGINT)
-        .when(parse_time(value).isNotNull(), _TIMESTAMP)
+        .when(is_word, F.when(is_boolean, _BOOLEAN).otherwise(_STRING))
+        .when(is_time, _TIMESTAMP)
+        .when(value.rlike(r"^[+-]?\d++\z") & value.try_cast("bigint").isNotNull(), whole)
         .when(parse_number(value).isNotNull(), _DOUBLE)
         .when(parse_date(value).isNotNull(), _DATE)
-        .when(value.rlike(r"^(?i:true|false)\z"), _BOOLEAN)
         .otherwise(_STRING)
     )

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.csv_text import base_name, field_value, raw_fields
+from spokeline.functions.csv_text import base_name, field_value, split_fields
 from spokeline.operators.harmonize import clock_duration, read_text_as
 from spokeline.schema import LAYOUTS, TRIP_COLUMNS, TRIP_TYPES, Layout
 
@@ -53,7 +53,7 @@ def records_to_trips(records: DataFrame, keep: Iterable[str]) -> DataFrame:
     """The ``keep`` columns and the canonical ones, from ``record``, ``layout`` and ``positions``."""
     keep = list(keep)
     layout = F.col("layout")
-    split = records.withColumn("fields", raw_fields(F.col("record")))
+    split = records.withColumn("fields", split_fields(F.col("record")))
     raw = split.withColumns(
         {name: F.get("fields", F.get("positions", i) - 1) for i, name in enumerate(TRIP_COLUMNS)}
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.csv_text import is_well_quoted
 from spokeline.operators.layouts import check_layouts, records_to_trips
+from spokeline.operators.spread import spread
 from spokeline.sources.archives import MISSING_COLUMNS
-from spokeline.sources.csv_lines import BROKEN_QUOTING, data_lines, file_headers
+from spokeline.sources.csv_lines import BROKEN_QUOTING, LINE, data_lines, file_headers
 from spokeline.storage import checkpoint
 
 
@@ -20,7 +21,6 @@ def load_csv_trips(lines: DataFrame, quarantine_folder: str) -> DataFrame:
     """
     headers = checkpoint(check_layouts(file_headers(lines), "file_name"))
     accepted = headers.where("accepted").select("file_name", "header_no", "layout", "positions")
-    records = data_lines(lines, accepted)
     is_sound = is_well_quoted(F.col("line_text"))
 
     refused_files = headers.where(~F.col("accepted")).select(
@@ -30,11 +30,11 @@ def load_csv_trips(lines: DataFrame, quarantine_folder: str) -> DataFrame:
         F.lit(MISSING_COLUMNS).alias("reason"),
         "missing_columns",
     )
-    broken_lines = records.where(~is_sound).select(
+    broken_lines = data_lines(lines.where(~is_sound), accepted).select(
         "file_name", "line_no", "line_text", F.lit(BROKEN_QUOTING).alias("reason")
     )
     quarantine = refused_files.unionByName(broken_lines, allowMissingColumns=True)
     quarantine.hint("rebalance").write.mode("overwrite").parquet(quarantine_folder)
 
-    sound = records.where(is_sound).withColumnRenamed("line_text", "record")
-    return records_to_trips(sound, keep=["file_name", "line_no"])
+    sound = data_lines(spread(lines, *LINE).where(is_sound), accepted)
+    return records_to_trips(sound.withColumnRenamed("line_text", "record"), keep=LINE)

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeline.functions.csv_text import field_value, header_names, is_well_quoted, raw_fields
+from spokeline.functions.csv_text import field_value, header_names, is_well_quoted, split_fields
 from spokeline.operators.inference import infer_column_types
 from spokeline.operators.lookup import lookup
+from spokeline.operators.spread import spread
 from spokeline.storage import checkpoint, literal_path, spill
 
+LINE = ("file_name", "line_no")
 BROKEN_QUOTING = "broken_quoting"
 
 
@@ -60,7 +62,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         "file_name", "header_no", F.size("column_names").alias("expected_fields")
     )
     counted = data_lines(lines, checkpoint(headers.where(expected > 0))).withColumn(
-        "found_fields", F.when(is_well_quoted(text), F.size(raw_fields(text)))
+        "found_fields", F.when(is_well_quoted(text), F.size(split_fields(text)))
     )
     problem = (
         F.when(found.isNull(), BROKEN_QUOTING)
@@ -76,7 +78,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """The type of every column of every file, from all of its well quoted lines."""
     text = F.col("line_text")
     headers = checkpoint(file_headers(lines).drop("header"))
-    sound = data_lines(lines.where(is_well_quoted(text)), headers.drop("column_names"))
-    fields = sound.select("file_name", F.posexplode(raw_fields(text)).alias("index", "value"))
+    sound = data_lines(spread(lines, *LINE), headers.drop("column_names")).where(is_well_quoted(text))
+    fields = sound.select("file_name", F.posexplode(split_fields(text)).alias("index", "value"))
     values = fields.withColumn("value", field_value(F.col("value")))
     return infer_column_types(headers, values, ["file_name"])

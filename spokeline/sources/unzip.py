@@ -32,8 +32,10 @@ BROKEN_ARCHIVE = "broken_archive"
 UNREADABLE_ENTRY = "unreadable_entry"
 
 # Plain text, a quoted field, or a quote in the middle of an unquoted field.
-_RECORD = r'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"(?=,|\r?\n|\Z)|(?<=[^,\n])")*+'
-_LINE_OR_REST = re.compile(rf"({_RECORD})\n|(.++)", re.DOTALL)
+_PIECES = r'(?:{plain}++|(?<![^,\n])"(?:{quoted}++|"")*+"(?=,|\r?\n|\Z)|(?<=[^,\n])")*+'
+_RECORD = _PIECES.format(plain=r'[^"\n]', quoted=r'[^"]')
+_ONE_LINE_RECORDS = re.compile(_PIECES.format(plain=r'[^"]', quoted=r'[^"\n]'))
+_ENDED_RECORD = re.compile(rf"({_RECORD})\n")
 _WHOLE_RECORD = re.compile(_RECORD)
 _RECORD_SO_FAR = re.compile(rf'{_RECORD}(?:"(?:[^"]++|"")*+(?:"\r)?)?')
 
@@ -83,11 +85,10 @@ def read_records(text: io.TextIOBase, block_chars: int = BLOCK_CHARS) -> Iterato
     """Cut CSV text into blocks of non-empty records. Raises ValueError on broken quoting."""
     rest = ""
     while chunk := text.read(max(block_chars, len(rest))):
-        matches = _LINE_OR_REST.findall(rest + chunk)
-        rest = matches[-1][1]
+        lines, rest = _cut(rest + chunk)
         if len(rest) > MAX_RECORD_CHARS or not _RECORD_SO_FAR.fullmatch(rest):
             raise ValueError("broken quoting")
-        yield [record for line, _ in matches if (record := line.removesuffix("\r"))]
+        yield [record for line in lines if (record := line.removesuffix("\r"))]
     if not _WHOLE_RECORD.fullmatch(rest):
         raise ValueError("broken quoting")
     if rest:
@@ -99,6 +100,20 @@ def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
+def _cut(text: str) -> tuple[list[str], str]:
+    """The records that end in a text, and what is left over."""
+    records, start = [], 0
+    while True:
+        # Up to the next quoted line break, every line is a record.
+        end = _ONE_LINE_RECORDS.match(text, start).end()
+        records += text[start:end].split("\n")
+        start = end - len(records.pop())
+        if not (longer := _ENDED_RECORD.match(text, start)):
+            return records, text[start:]
+        records.append(longer[1])
+        start = longer.end()
+
+
 def _unpack_archive(archive: dict, preview: int | None) -> Iterator[dict]:
     """At least one row, so that an archive without CSV entries still shows up in a load log."""
     with _open(archive) as source:
