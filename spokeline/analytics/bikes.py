@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.dates import WEEK, seconds_between, time_slot
 from spokeline.functions.parsing import parse_time
+from spokeline.operators.tally import known_groups
 
 
 def relocations(raw_trips: DataFrame) -> DataFrame:
@@ -23,12 +24,8 @@ def relocations(raw_trips: DataFrame) -> DataFrame:
         parse_time(F.col("start_time")).alias("start"),
         F.struct("from_station_id", "to_station_id").alias("route"),
     )
-    trips = (
-        records.where(F.col("start").isNotNull())
-        .groupBy("bikeid", "start")
-        .agg(F.min("route").alias("route"))
-        .select("bikeid", "start", "route.*")
-    )
+    chosen = known_groups(records, ["bikeid", "start"], F.min("route").alias("route"))
+    trips = chosen.select("bikeid", "start", "route.*")
     in_week = Window.partitionBy("bikeid", time_slot("start", WEEK)).orderBy("start")
     linked = trips.withColumns(
         {
@@ -70,7 +67,8 @@ def utilization(raw_trips: DataFrame) -> DataFrame:
         .select("bikeid", "week", F.max(end).over(earlier_weeks).alias("carried_until"))
     )
     busy_until = F.greatest("carried_until", F.max(end).over(earlier_in_week))
-    rests = spans.join(weeks, ["bikeid", "week"]).withColumn(
+    # An inner join would add a null check to one side, and the two would no longer share a scan.
+    rests = spans.join(weeks, ["bikeid", "week"], "left").withColumn(
         "rest", F.greatest(seconds_between(busy_until, start), F.lit(0))
     )
     lifetime = seconds_between(F.min(start), F.max(end))

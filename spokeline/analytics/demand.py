@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokeline.functions.dates import DAY, is_weekend, second_of_day, utc_date, utc_hour
-from spokeline.operators.tally import TALLY_COLUMNS, mean_duration, tally, tally_measures
+from spokeline.operators.tally import (
+    TALLY_COLUMNS,
+    known_groups,
+    mean_duration,
+    tally,
+    tally_measures,
+)
 
 
 def hourly_profile(trips: DataFrame) -> DataFrame:
@@ -18,7 +24,7 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
     day_type = F.when(is_weekend("start_date"), "weekend").otherwise("weekday")
     of_type = Window.partitionBy("day_type")
     hours = (
-        tally(_dated(trips), "start_date", utc_hour("started_at").alias("hour"))
+        known_groups(trips.withColumn("hour", utc_hour("started_at")), ["start_date", "hour"])
         .withColumn("day_type", day_type)
         .withColumn("date_no", F.dense_rank().over(of_type.orderBy("start_date")))
         .withColumn("dates", F.max("date_no").over(of_type))
@@ -33,7 +39,7 @@ def monthly_change(trips: DataFrame) -> DataFrame:
     """Each month's trips and active days, and the change from the calendar month before."""
     count, previous = F.col("trip_count"), F.col("previous_count")
     # Each date counts towards its own month and, as the comparison, towards the next.
-    days = tally(_dated(trips), "start_date").withColumn("ahead", F.explode(F.lit([0, 1])))
+    days = known_groups(trips, ["start_date"]).withColumn("ahead", F.explode(F.lit([0, 1])))
     is_own = F.col("ahead") == 0
     month = F.add_months(F.trunc("start_date", "month"), "ahead")
     months = days.groupBy(F.year(month).alias("year"), F.month(month).alias("month")).agg(
@@ -110,7 +116,9 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
     second = F.when(peaks_at_event, F.col("top_second")).otherwise(0)
     midnight = F.unix_date("trip_date").cast("bigint") * DAY
     return calendar.where(peak > 0).select(
-        "trip_date", peak.alias("peak_trips"), F.timestamp_seconds(midnight + second).alias("peak_at")
+        "trip_date",
+        peak.alias("peak_trips"),
+        F.timestamp_seconds(midnight + second).alias("peak_at"),
     )
 
 
@@ -133,17 +141,13 @@ def dashboard_cube(trips: DataFrame) -> DataFrame:
 
 def daily_series(trips: DataFrame) -> DataFrame:
     """A tally for every calendar date from the first start to the last, zero where it has none."""
-    days = tally(_dated(trips), "start_date").withColumn("span", _until_next("start_date"))
+    days = known_groups(trips, ["start_date"]).withColumn("span", _until_next("start_date"))
     filled = days.select(F.posexplode("span").alias("offset", "start_date"), *TALLY_COLUMNS)
     is_own = F.col("offset") == 0
     figures = (F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in TALLY_COLUMNS)
     return filled.select("start_date", *figures)
 
 
-def _dated(trips: DataFrame) -> DataFrame:
-    return trips.where(F.col("start_date").isNotNull())
-
-
 def _in_date_order(date: str) -> WindowSpec:
     """A window over a whole series with one row per date."""
     return Window.orderBy(date)

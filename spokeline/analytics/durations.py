@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.operators.lookup import lookup
-from spokeline.operators.prepare import ROUTE, on_routes
+from spokeline.operators.prepare import ROUTE, on_routes, with_positive_durations
 from spokeline.operators.quantiles import order_statistics
-from spokeline.storage import checkpoint
 
 
 def daily_percentiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -45,10 +44,11 @@ def route_outliers(trips: DataFrame, min_trips: int = 10, fence: float = 3.0) ->
     duration = F.col("tripduration")
     ridden = on_routes(trips).select("ride_id", "started_at", *ROUTE, duration)
     places = {"q1": lambda count: F.ceil(count / 4), "q3": lambda count: F.ceil(3 * count / 4)}
-    quartiles = order_statistics(ridden.where(duration > 0), ROUTE, "tripduration", places)
+    quartiles = order_statistics(with_positive_durations(ridden), ROUTE, "tripduration", places)
     limits = quartiles.where(F.col("value_count") >= min_trips).select(
         *ROUTE,
         F.col("value_count").alias("route_trips"),
         (F.col("q3") + fence * (F.col("q3") - F.col("q1"))).alias("upper_limit"),
     )
-    return lookup(ridden, checkpoint(limits), ROUTE).where(duration > F.col("upper_limit"))
+    is_outlier = (duration > F.col("upper_limit")).eqNullSafe(True)
+    return lookup(ridden, limits, ROUTE).where(is_outlier)

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from spokeline.operators.prepare import ROUTE, on_routes
 from spokeline.operators.ranking import top_k_per_group
-from spokeline.operators.tally import mean_duration, tally
+from spokeline.operators.tally import known_groups, mean_duration
 
 
 def top_routes_per_month(trips: DataFrame, k: int = 10) -> DataFrame:
     """Each month's ``k`` most ridden routes with their mean duration, from prepared trips."""
-    dated = on_routes(trips).where(F.col("start_date").isNotNull())
-    routes = tally(dated, "year", "month", *ROUTE)
+    routes = known_groups(on_routes(trips), ["year", "month", *ROUTE])
     leaders = top_k_per_group(routes, ["year", "month"], [F.desc("trip_count"), *ROUTE], k)
     return leaders.select("year", "month", "rank", *ROUTE, "trip_count", mean_duration())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spokeline.functions.dates import utc_date
 from spokeline.functions.parsing import parse_time
 from spokeline.operators.prepare import on_routes
+from spokeline.operators.tally import known_groups
 
 DAILY_SKETCH_SCHEMA = "start_date date, trip_count bigint, bikes binary, routes binary"
 
@@ -40,12 +41,13 @@ def daily_sketches(raw_trips: DataFrame) -> DataFrame:
     """Per start date of raw older-layout trips: their number, and sketches of bikes and routes."""
     start, end = F.col("from_station_id"), F.col("to_station_id")
     route = F.when(start.isNotNull() & end.isNotNull(), F.xxhash64(start, end))
-    days = raw_trips.groupBy(utc_date(parse_time(F.col("start_time"))).alias("start_date")).agg(
+    return known_groups(
+        raw_trips.withColumn("start_date", utc_date(parse_time(F.col("start_time")))),
+        ["start_date"],
         F.count("*").alias("trip_count"),
         F.hll_sketch_agg("bikeid", _REGISTER_BITS).alias("bikes"),
         F.hll_sketch_agg(route, _REGISTER_BITS).alias("routes"),
     )
-    return days.where(F.col("start_date").isNotNull())
 
 
 def distinct_per_period(sketches: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from spokeline.geo.positions import station_positions
 from spokeline.operators.lookup import lookup
 from spokeline.operators.prepare import sightings
 from spokeline.operators.ranking import RECENT_DAYS, last_start_date, top_k_per_group
+from spokeline.operators.tally import known_groups
 from spokeline.reports.standard import station_counts
 from spokeline.storage import checkpoint
 
@@ -44,8 +45,8 @@ def name_history(trips: DataFrame) -> DataFrame:
         F.col("start_station_id").alias("station_id"),
         F.col("start_station_name").alias("station_name"),
         "start_date",
-    ).dropna()
-    uses = named.groupBy(*named.columns).count()
+    )
+    uses = known_groups(named, named.columns, F.count("*").alias("count"))
     days = uses.groupBy("station_id", "start_date").agg(_most_frequent_name(F.col("count")))
 
     by_date = Window.partitionBy("station_id").orderBy("start_date")
@@ -79,7 +80,7 @@ def monthly_ranks(trips: DataFrame) -> DataFrame:
         F.row_number().over(descending).alias("dense_rank"),
         (count / F.sum(count * F.col("stations")).over(of_month)).alias("share"),
     )
-    return lookup(counts, checkpoint(ranks), [*month, "station_count"])
+    return lookup(counts, ranks, [*month, "station_count"])
 
 
 def trending(trips: DataFrame, k: int = 10, days: int = RECENT_DAYS) -> DataFrame:
@@ -127,16 +128,17 @@ def _at_stations(trips: DataFrame) -> DataFrame:
 
 
 def _traffic() -> list[Column]:
-    is_departure = F.col("is_departure")
-    return [F.count_if(is_departure).alias("departures"), F.count_if(~is_departure).alias("arrivals")]
+    departs = F.col("is_departure")
+    return [F.count_if(departs).alias("departures"), F.count_if(~departs).alias("arrivals")]
 
 
 def _daily_traffic(trips: DataFrame) -> DataFrame:
-    dated = _at_stations(trips).where(F.col("seen_at").isNotNull())
-    return dated.groupBy("station_id", utc_date("seen_at").alias("activity_date")).agg(*_traffic())
+    dated = _at_stations(trips).withColumn("activity_date", utc_date("seen_at"))
+    return known_groups(dated, ["station_id", "activity_date"], *_traffic())
 
 
 def _most_frequent_name(uses: Column) -> Column:
     """The non-null ``station_name`` with the most uses; ties go to the smallest."""
     name = F.col("station_name")
-    return F.min(F.when(name.isNotNull(), F.struct(-uses, name)))["station_name"].alias("station_name")
+    leader = F.min(F.when(name.isNotNull(), F.struct(-uses, name)))
+    return leader["station_name"].alias("station_name")

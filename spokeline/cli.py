@@ -15,7 +15,8 @@ from spokeline.plans.csv_jobs import load_csv_trips
 from spokeline.plans.report_run import ReportsFailed, run_reports
 from spokeline.schema import TRIP_SCHEMA
 from spokeline.session import build_session
-from spokeline.sources.archives import archive_entries, read_archive_folder, watch_archive_folder
+from spokeline.sources.archive_folders import read_archive_folder, watch_archive_folder
+from spokeline.sources.archives import archive_entries
 from spokeline.sources.csv_lines import read_csv_folder
 from spokeline.storage import literal_path
 from spokeline.streaming.archives import ArchiveIngest

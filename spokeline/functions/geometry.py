@@ -22,12 +22,13 @@ def is_valid(place: Point) -> Column:
 
 
 def distance_m(start: Point, end: Point) -> Column:
-    """Great-circle distance by the haversine formula, exactly 0 for equal points."""
-    north = F.sin(F.radians(end[0] - start[0]) / 2)
-    east = F.sin(F.radians(end[1] - start[1]) / 2)
+    """Great-circle distance of valid points by the haversine formula, exactly 0 for equal ones."""
+    # No term is used twice, since Spark computes it again each time inside a condition.
+    north = F.sin(F.radians(end[0] - start[0]) / 2) ** 2
+    east = F.sin(F.radians(end[1] - start[1]) / 2) ** 2
     narrowing = F.cos(F.radians(start[0])) * F.cos(F.radians(end[0]))
-    half_chord = F.sqrt(north * north + narrowing * east * east)
-    return 2 * EARTH_RADIUS_M * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
+    half_chord = F.least(F.sqrt(north + narrowing * east), F.lit(1.0))
+    return 2 * EARTH_RADIUS_M * F.asin(half_chord)
 
 
 def trip_distance_m() -> Column:

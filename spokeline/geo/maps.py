@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokeline.functions.geometry import is_valid, map_cell, point, trip_distance_m
 from spokeline.operators.components import connected_components
 from spokeline.operators.prepare import sightings
-from spokeline.storage import checkpoint
+from spokeline.storage import checkpoint_with_totals
 
 # A cell itself and half of its neighbours; the other half find it from their side.
 _TOUCHING = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
@@ -45,13 +45,13 @@ def dockless_hotspots(
     """
     points = F.col("points")
     loose = sightings(trips).where(F.col("station_id").isNull() & is_valid(point()))
-    cells = checkpoint(
+    cells, totals = checkpoint_with_totals(
         loose.groupBy(*map_cell(point(), cells_per_degree)).agg(
             F.count("*").alias("points"), F.sum("lat").alias("lats"), F.sum("lng").alias("lngs")
-        )
+        ),
+        points=F.sum(points),
     )
-    all_points = cells.agg(F.sum(points)).scalar()
-    dense = cells.where((points >= min_points) & (points * one_in >= all_points))
+    dense = cells.where((points >= min_points) & (points * one_in >= F.lit(totals.points)))
     nodes = dense.withColumn("node", _cell_number(0, 0))
 
     around = F.explode(F.array(*(_cell_number(*offset) for offset in _TOUCHING)))

@@ -33,14 +33,15 @@ def nearest_stations(
     stations = checkpoint(_preferred(positions, ["lat", "lng"]))
     pending = dockless.select(*_START).distinct()
     found = []
-    for radius in _search_radii(stations, within_m, crowd):
+    for radius in _narrower_radii(stations, within_m, crowd):
         found.append(checkpoint(_nearest_within(pending, stations, radius, within_m)))
         pending = pending.join(found[-1], list(_START), "left_anti")
+    found.append(_nearest_within(pending, stations, within_m, within_m))
     return lookup(dockless, combine(found), _START, "left")
 
 
-def _search_radii(stations: DataFrame, within_m: float, crowd: int) -> list[float]:
-    """Ascending radii up to ``within_m``, of which the first has no crowded cube."""
+def _narrower_radii(stations: DataFrame, within_m: float, crowd: int) -> list[float]:
+    """Ascending radii to try before ``within_m``, such that the search starts without a crowd."""
 
     def is_crowded(radius: float) -> bool:
         cubes = _cubes_in_reach(stations, radius).groupBy(*_CUBE).count()
@@ -49,7 +50,7 @@ def _search_radii(stations: DataFrame, within_m: float, crowd: int) -> list[floa
     radii = [within_m]
     while radii[0] > TIE_M and is_crowded(radii[0]):
         radii.insert(0, radii[0] / 4)
-    return radii
+    return radii[:-1]
 
 
 def _nearest_within(

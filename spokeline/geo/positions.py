@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.geometry import is_valid, point
-from spokeline.operators.lookup import lookup
+from spokeline.operators.lookup import lookup, measure
 from spokeline.operators.prepare import sightings
 from spokeline.operators.quantiles import lower_median, order_statistics
-from spokeline.storage import checkpoint
 
 _AXES = ("lat", "lng")
 # About ten centimetres, finer than receivers report.
@@ -33,10 +32,10 @@ def station_positions(trips: DataFrame) -> DataFrame:
 
 def backfill_coordinates(trips: DataFrame, positions: DataFrame) -> DataFrame:
     """Fill the missing coordinates at either end of a trip from that station's position."""
-    known = checkpoint(positions.select("station_id", *_AXES))
+    known = measure(positions.select("station_id", *_AXES))
     for side in ("start", "end"):
         key = f"{side}_station_id"
-        located = lookup(trips, known.withColumnRenamed("station_id", key), [key], "left")
+        located = lookup(trips, known.select(*_AXES, **{key: "station_id"}), [key], "left")
         filled = {f"{side}_{axis}": F.coalesce(f"{side}_{axis}", axis) for axis in _AXES}
         trips = located.withColumns(filled).drop(*_AXES)
     return trips

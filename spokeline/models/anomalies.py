@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.geometry import trip_distance_m
-from spokeline.operators.lookup import lookup
+from spokeline.operators.lookup import Measured, lookup, measure
 from spokeline.operators.prepare import ROUTE
-from spokeline.operators.quantiles import lower_median, order_statistics
-from spokeline.storage import checkpoint
 
 # Scores are in standard deviations, and a trip that reaches this one gets a finding.
 ALERT_SCORE = 4.0
@@ -17,8 +15,8 @@ FALSE_START_SECONDS = 60
 LOST_BIKE_SECONDS = 6 * 3600
 TOP_SPEED_KMH = 60
 
-# The interquartile range of a normal distribution, in standard deviations.
-_IQR_SIGMAS = 1.349
+# Per route: the number of real rides, the sum of their log durations, and that of their squares.
+_MOMENTS = ("rides", "logs", "squares")
 # A route's spread starts from the network's, weighted as this many trips, and has a lower bound.
 _PRIOR_TRIPS = 5
 _MIN_SPREAD = 0.2
@@ -27,82 +25,106 @@ _MIN_SPREAD = 0.2
 def score_trips(trips: DataFrame) -> DataFrame:
     """Add ``typical_duration``, ``anomaly_score`` and, from ALERT_SCORE on, a ``finding``.
 
-    What is normal is learned from the canonical trips themselves, with quartiles that the
-    anomalies can't shift. The score is the greatest of these signs:
+    What is normal is learned from the canonical trips themselves, in one aggregation: a trip is
+    held against the other rides on its route, and against the whole network as far as those are
+    too few to go by. The score is the greatest of these signs:
 
-    * ``lost_bike``, ``too_slow``, ``too_fast``: the log duration is far from the route's median;
+    * ``lost_bike``, ``too_slow``, ``too_fast``: the log duration is far from the typical one;
     * ``false_start``: the bike was back in its station within a minute;
     * ``faulty_dock``: a false start at a station that has far more of them than chance explains;
     * ``impossible_speed``: the two points are too far apart for the duration;
     * ``bad_record``: the duration is missing, zero or negative.
     """
-    duration = F.col("tripduration")
-    known = lookup(trips, checkpoint(_route_norms(trips)), ROUTE, "left")
-    known = lookup(known, _dock_scores(trips), ["start_station_id"], "left")
-
-    deviation = (F.log(duration) - F.log("typical_duration")) / F.col("spread")
-    overspeed = F.log2(F.try_divide(3.6 * trip_distance_m(), duration * TOP_SPEED_KMH))
+    duration, deviation, speed = map(F.col, ("tripduration", "deviation", "speed"))
+    measures = {
+        "deviation": F.log(duration / F.col("typical_duration")) / F.col("spread"),
+        "speed": F.try_divide(3.6 * trip_distance_m(), duration),
+    }
     is_bad = duration.isNull() | (duration <= 0)
     at_faulty_dock = _is_false_start() & (F.col("dock_score") >= ALERT_SCORE)
     score = F.greatest(
-        F.abs(deviation),
+        F.zeroifnull(F.abs(deviation)),
         F.when(is_bad | _is_false_start(), ALERT_SCORE),
         F.when(at_faulty_dock, F.col("dock_score")),
-        F.when(overspeed > 0, ALERT_SCORE + overspeed),
+        F.when(speed > TOP_SPEED_KMH, ALERT_SCORE + F.log2(speed / TOP_SPEED_KMH)),
     )
     finding = (
         F.when(is_bad, "bad_record")
         .when(at_faulty_dock, "faulty_dock")
         .when(_is_false_start(), "false_start")
-        .when(overspeed > 0, "impossible_speed")
+        .when(speed > TOP_SPEED_KMH, "impossible_speed")
         .when((deviation >= ALERT_SCORE) & (duration >= LOST_BIKE_SECONDS), "lost_bike")
         .when(deviation >= ALERT_SCORE, "too_slow")
         .when(deviation <= -ALERT_SCORE, "too_fast")
     )
-    return known.select(
+    return _with_norms(trips).withColumns(measures).select(
         *trips.columns, "typical_duration", score.alias("anomaly_score"), finding.alias("finding")
     )
 
 
-def _route_norms(trips: DataFrame) -> DataFrame:
-    """Each route's median duration and log spread. A missing station counts as one of its own."""
-    timed = trips.where(F.col("tripduration") > 0)
-    places = {
-        "q1": lambda count: F.ceil(count / 4),
-        "typical_duration": lower_median,
-        "q3": lambda count: F.ceil(3 * count / 4),
-    }
-    count = F.col("value_count")
-    routes = order_statistics(timed, ROUTE, "tripduration", places).withColumn(
-        "spread", (F.log("q3") - F.log("q1")) / _IQR_SIGMAS
+def _with_norms(trips: DataFrame) -> DataFrame:
+    """Add ``typical_duration``, the ``spread`` of its logarithm, and the start's ``dock_score``."""
+    duration, own = F.col("tripduration"), F.col("own_log")
+    is_real_ride = (duration > FALSE_START_SECONDS) & (duration < LOST_BIKE_SECONDS)
+    trips = trips.withColumn("own_log", F.when(is_real_ride, F.log(duration)))
+    # A missing station counts as one of its own.
+    routes = measure(
+        trips.groupBy(*ROUTE).agg(
+            F.count(own).alias("rides"),
+            F.sum(own).alias("logs"),
+            F.sum(own * own).alias("squares"),
+            F.count_if(_is_false_start()).alias("false_starts"),
+            F.count("*").alias("trips"),
+        ),
+        false_start_rate=F.sum("false_starts") / F.sum("trips"),
     )
-    # A route with a trip or two can't vouch for itself, so it is judged against all routes.
-    is_known = count >= _PRIOR_TRIPS
-    typical, usual_spread = routes.agg(
-        F.percentile_approx("typical_duration", [0.25, 0.5, 0.75]),
-        F.percentile_approx(F.when(is_known, F.col("spread")), 0.5),
-    ).first()
-    q1, median, q3 = map(F.lit, typical or [None] * 3)
-    shrunk = (count * F.col("spread") + _PRIOR_TRIPS * F.lit(usual_spread)) / (count + _PRIOR_TRIPS)
-    spread = F.when(is_known, shrunk).otherwise((F.log(q3) - F.log(q1)) / _IQR_SIGMAS)
-    return routes.select(
-        *ROUTE,
-        F.when(is_known, F.col("typical_duration")).otherwise(median).alias("typical_duration"),
-        F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"),
-    )
-
-
-def _dock_scores(trips: DataFrame) -> DataFrame:
+    known = lookup(trips, routes.select(*ROUTE, *_MOMENTS), ROUTE, "left")
+    known = lookup(known, _dock_scores(routes), ["start_station_id"], "left")
+    # A trip is left out of its own norm, so it can't vouch for itself.
+    own_moments = (own.isNotNull().cast("int"), F.zeroifnull(own), F.zeroifnull(own * own))
+    others = known.withColumns({m: F.col(m) - part for m, part in zip(_MOMENTS, own_moments)})
+
+    rides = F.col("rides")
+    mean, within, between = _network_norms(routes.rows)
+    trust = rides * between / (rides * between + within)
+    typical = mean + trust * F.zeroifnull(F.try_divide("logs", rides) - mean)
+    variance = (_scatter() + _PRIOR_TRIPS * within) / (_freedom() + _PRIOR_TRIPS)
+    spread = F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2)) + (1 - trust) * between)
+    return others.withColumns({"typical_duration": F.exp(typical), "spread": spread})
+
+
+def _network_norms(routes: DataFrame) -> list[Column]:
+    """The mean log duration, and its variance within routes and between them, for a trip's kind.
+
+    Trips from one station to another are one kind. Loops and dockless trips vary far more, and are
+    the other. A kind without any real rides takes the norms of the other.
+    """
+    is_direct = (F.col("start_station_id") != F.col("end_station_id")).eqNullSafe(True)
+    mean = F.sum("logs") / F.sum("rides")
+    overall = F.sum("squares") / F.sum("rides") - mean * mean
+    pooled = F.coalesce(F.try_divide(F.sum(_scatter()), F.sum(_freedom())), overall)
+    within = F.greatest(pooled, F.lit(_MIN_SPREAD**2))
+    norms = F.array(mean, within, F.greatest(overall - within, F.lit(0.0)))
+    kinds = dict(routes.where(F.col("rides") > 0).groupBy(is_direct).agg(norms).collect())
+    direct, other = (kinds.get(kind, kinds.get(not kind, [None] * 3)) for kind in (True, False))
+    return [F.when(is_direct, a).otherwise(b).cast("double") for a, b in zip(direct, other)]
+
+
+def _dock_scores(routes: Measured) -> DataFrame:
     """By how many standard deviations each station's false starts exceed the network's rate."""
-    stations = checkpoint(
-        trips.groupBy("start_station_id").agg(
-            F.count_if(_is_false_start()).alias("false_starts"), F.count("*").alias("trips")
-        )
-    )
-    rate = stations.agg(F.sum("false_starts") / F.sum("trips")).first()[0]
+    expected = F.sum("trips") * F.lit(routes.totals.false_start_rate)
     # Square roots give counts of rare events a constant variance of a quarter.
-    excess = 2 * (F.sqrt("false_starts") - F.sqrt(F.col("trips") * F.lit(rate)))
-    return stations.select("start_station_id", excess.alias("dock_score"))
+    excess = 2 * (F.sqrt(F.sum("false_starts")) - F.sqrt(expected))
+    return routes.rows.groupBy("start_station_id").agg(excess.alias("dock_score"))
+
+
+def _scatter() -> Column:
+    """The sum of the squared distances of a route's log durations from their mean."""
+    return F.zeroifnull(F.col("squares") - F.try_divide(F.col("logs") * F.col("logs"), "rides"))
+
+
+def _freedom() -> Column:
+    return F.greatest(F.col("rides") - 1, F.lit(0))
 
 
 def _is_false_start() -> Column:

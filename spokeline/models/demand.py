@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.dates import is_weekend
 from spokeline.operators.ranking import top_k_per_group
-from spokeline.storage import checkpoint
+from spokeline.storage import checkpoint_with_totals
 
 # The network's level on a weekday is the median of so many recent ones, which ignores a storm.
 _LEVEL_WEEKS = 3
@@ -31,13 +31,15 @@ def forecast_departures(history: DataFrame, first_date: Column, last_date: Colum
     history = history.dropna(subset=["start_station_id", "start_date"])
     weight = F.col("departures") / (1 + F.datediff(first_date, "start_date") / _MEMORY_DAYS) ** 2
     on_weekend = is_weekend("start_date")
-    stations = checkpoint(
+    stations, totals = checkpoint_with_totals(
         history.groupBy("start_station_id").agg(
             F.sum(F.when(on_weekend, weight).otherwise(0)).alias("weekends"),
             F.sum(F.when(on_weekend, 0).otherwise(weight)).alias("weekdays"),
-        )
+        ),
+        weekends=F.sum("weekends"),
+        weekdays=F.sum("weekdays"),
     )
-    weekends, weekdays = map(F.lit, stations.agg(F.sum("weekends"), F.sum("weekdays")).first())
+    weekends, weekdays = F.lit(totals.weekends), F.lit(totals.weekdays)
 
     share = (F.col("weekends") + F.col("weekdays")) / (weekends + weekdays)
     seen = F.when(on_weekend, F.col("weekends")).otherwise(F.col("weekdays"))

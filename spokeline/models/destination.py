@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.operators.lookup import lookup
+from spokeline.operators.lookup import Measured, lookup, measure
 from spokeline.operators.prepare import ROUTE, on_routes
 from spokeline.operators.ranking import top_k_per_group
-from spokeline.storage import checkpoint
+from spokeline.storage import checkpoint_with_totals
 
 # Every start station is credited with this many trips that end where the network's trips do.
 _PRIOR_TRIPS = 20
@@ -23,17 +23,18 @@ class DestinationModel:
     The prior makes a quiet station fall back on popular destinations rather than on chance trips.
     """
 
-    per_station: DataFrame
+    per_station: Measured
     favourites: list[str]
 
     @classmethod
     def fit(cls, trips: DataFrame, k: int = 3) -> DestinationModel:
-        routes = checkpoint(on_routes(trips).groupBy(*ROUTE).agg(F.count("*").alias("trips")))
-        all_trips = routes.agg(F.sum("trips")).scalar()
+        routes, totals = checkpoint_with_totals(
+            on_routes(trips).groupBy(*ROUTE).agg(F.count("*").alias("trips")), trips=F.sum("trips")
+        )
         arrivals = routes.groupBy("end_station_id").agg(F.sum("trips").alias("trips"))
-        prior = (_PRIOR_TRIPS * F.col("trips") / all_trips).alias("prior")
-        priors = checkpoint(arrivals.select("end_station_id", prior))
-        leaders = priors.orderBy(F.desc("prior"), "end_station_id").take(k)
+        prior = (_PRIOR_TRIPS * F.col("trips") / F.lit(totals.trips)).alias("prior")
+        priors = measure(arrivals.select("end_station_id", prior))
+        leaders = priors.rows.orderBy(F.desc("prior"), "end_station_id").take(k)
         favourites = [row.end_station_id for row in leaders]
 
         # Of the routes that nobody has ridden, only those to the favourites can make the list.
@@ -49,7 +50,7 @@ class DestinationModel:
         )
         in_order = F.sort_array(F.collect_list(F.struct("rank", "end_station_id")))
         lists = best.groupBy("start_station_id").agg(in_order["end_station_id"].alias("likeliest"))
-        return cls(checkpoint(lists), favourites)
+        return cls(measure(lists), favourites)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_stations``, likeliest first."""

@@ -6,14 +6,14 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.analytics.riders import rider_type
 from spokeline.functions.dates import is_weekend, utc_hour
 from spokeline.functions.geometry import is_valid, point, trip_distance_m
-from spokeline.storage import checkpoint
+from spokeline.storage import checkpoint_with_totals
 
 # A trip that ends this close to its start went in a loop, so its distance says nothing.
 LOOP_M = 30
@@ -26,8 +26,9 @@ _RUSH_HOURS = (7, 8, 16, 17)
 class DurationModel:
     """A regression of the log duration, which keeps a few days-long trips from dominating."""
 
-    regression: LinearRegressionModel
-    log_range: tuple[float, float]
+    intercept: float
+    coefficients: list[float]
+    log_range: list[float]
 
     @classmethod
     def fit(cls, trips: DataFrame) -> DurationModel | None:
@@ -36,25 +37,27 @@ class DurationModel:
         Trips with the same traits are merged into one weighted example first. That gives the same
         fit, and leaves the solver a few thousand rows however many trips there are.
         """
-        examples = checkpoint(
+        examples, labels = checkpoint_with_totals(
             measurable(trips)
             .groupBy(*_traits())
-            .agg(F.avg(F.log("tripduration")).alias("label"), F.count("*").alias("trips"))
+            .agg(F.avg(F.log("tripduration")).alias("label"), F.count("*").alias("trips")),
+            shortest=F.min("label"),
+            longest=F.max("label"),
         )
-        shortest, longest = examples.agg(F.min("label"), F.max("label")).first()
-        if shortest is None:
+        if labels.shortest is None:
             return None
         learner = LinearRegression(weightCol="trips", regParam=1e-3, solver="normal")
-        return cls(learner.fit(examples.withColumn("features", _features())), (shortest, longest))
+        line = learner.fit(examples.withColumn("features", array_to_vector(F.array(*_features()))))
+        coefficients = line.coefficients.toArray().tolist()
+        return cls(line.intercept, coefficients, [labels.shortest, labels.longest])
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_duration`` in seconds to prepared trips that have two valid points."""
         shortest, longest = map(F.lit, self.log_range)
-        described = trips.select("*", *_traits()).withColumn("features", _features())
-        seconds = F.exp(F.least(F.greatest("prediction", shortest), longest))
-        return self.regression.transform(described).select(
-            *trips.columns, seconds.alias("predicted_duration")
-        )
+        terms = (feature * weight for feature, weight in zip(_features(), self.coefficients))
+        seconds = F.exp(F.least(F.greatest(sum(terms, self.intercept), shortest), longest))
+        described = trips.select("*", *_traits())
+        return described.select(*trips.columns, seconds.alias("predicted_duration"))
 
 
 def measurable(trips: DataFrame) -> DataFrame:
@@ -73,11 +76,11 @@ def _traits() -> list[Column]:
     ]
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     distance, weekend = F.col("log_distance"), F.col("on_weekend")
     is_loop = distance < math.log(LOOP_M)
     slopes = [F.greatest(distance - math.log(knot), F.lit(0)) for knot in _KNOTS_M]
     flags = [is_loop, weekend, F.col("in_rush_hour") & ~weekend]
     for name in ("is_electric", "by_casual_rider"):
         flags += [F.col(name) & is_loop, F.col(name) & ~is_loop]
-    return array_to_vector(F.array(*slopes, *(F.when(flag, 1.0).otherwise(0.0) for flag in flags)))
+    return [*slopes, *(F.when(flag, 1.0).otherwise(0.0) for flag in flags)]

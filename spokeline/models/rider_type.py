@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.dates import is_weekend, utc_hour
 from spokeline.functions.geometry import trip_distance_m
 from spokeline.models.duration import LOOP_M
-from spokeline.operators.lookup import lookup
-from spokeline.storage import checkpoint
+from spokeline.operators.lookup import Measured, lookup, measure
+from spokeline.storage import checkpoint, checkpoint_with_totals
 
 _TRAITS = ("time_trait", "bike_trait", "pace_trait", "station_trait")
+_UNKNOWN = "unknown"
 # A station's share of casual riders starts from that of the network, weighted as this many trips.
 _PRIOR_TRIPS = 100
 # Unlocking and docking take about as long as riding this far.
@@ -32,10 +31,14 @@ def is_casual() -> Column:
 
 @dataclass(frozen=True)
 class RiderTypeModel:
-    """A logistic regression over banded traits of a trip, of which any may be unknown."""
+    """A logistic regression over banded traits of a trip, of which any may be unknown.
 
-    pipeline: PipelineModel
-    stations: DataFrame
+    ``weights`` tells for each trait what each of its values adds to the log odds of a casual rider.
+    """
+
+    intercept: float
+    weights: dict[str, dict[str, float]]
+    stations: Measured
 
     @classmethod
     def fit(cls, trips: DataFrame) -> RiderTypeModel | None:
@@ -45,47 +48,62 @@ class RiderTypeModel:
         iterations run over a table whose size is fixed by the bands, not over the trips.
         """
         labelled = trips.withColumn("label", is_casual().cast("double")).dropna(subset=["label"])
-        counts = checkpoint(
+        counts, totals = checkpoint_with_totals(
             labelled.groupBy("start_station_id").agg(
                 F.sum("label").alias("casual"), F.count("*").alias("trips")
-            )
+            ),
+            share=F.sum("casual") / F.sum("trips"),
         )
-        overall = counts.agg(F.sum("casual") / F.sum("trips")).first()[0]
-        if overall is None:
+        if totals.share is None:
             return None
-        share = (F.col("casual") + _PRIOR_TRIPS * overall) / (F.col("trips") + _PRIOR_TRIPS)
-        stations = counts.select("start_station_id", _band(share, 0.05).alias("station_trait"))
-
+        share = (F.col("casual") + _PRIOR_TRIPS * totals.share) / (F.col("trips") + _PRIOR_TRIPS)
+        clientele = _band(share, 0.05).alias("station_trait")
+        stations = measure(counts.select("start_station_id", clientele))
         examples = _with_traits(labelled, stations).groupBy(*_TRAITS, "label").count()
-        stages = [
-            FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=1 << 12),
-            LogisticRegression(
-                family="binomial", weightCol="count", regParam=3e-4, standardization=False, tol=1e-4
-            ),
-        ]
-        return cls(Pipeline(stages=stages).fit(checkpoint(examples)), stations)
+        return cls(*_regress(examples), stations)
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Add ``casual_probability`` to prepared trips."""
-        scored = self.pipeline.transform(_with_traits(trips, self.stations))
-        probability = vector_to_array(F.col("probability"))[1]
-        return scored.select(*trips.columns, probability.alias("casual_probability"))
-
-
-def _with_traits(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    distance, duration = trip_distance_m(), F.col("tripduration")
+        """Add ``casual_probability`` to prepared trips. A value never seen before adds nothing."""
+        log_odds = F.lit(self.intercept)
+        for trait, weights in self.weights.items():
+            by_value = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
+            log_odds += F.zeroifnull(F.try_element_at(by_value, trait))
+        probability = (1 / (1 + F.exp(-log_odds))).alias("casual_probability")
+        return _with_traits(trips, self.stations).select(*trips.columns, probability)
+
+
+def _regress(examples: DataFrame) -> tuple[float, dict[str, dict[str, float]]]:
+    words = F.array(*(F.concat_ws("=", F.lit(trait), trait) for trait in _TRAITS))
+    examples = checkpoint(examples.select(words.alias("words"), "label", "count"))
+    encoder = CountVectorizer(inputCol="words", outputCol="features").fit(examples)
+    # This solver searches along each step. Plain Newton steps diverge on such uneven weights.
+    regression = LogisticRegression(
+        family="binomial", weightCol="count", regParam=3e-4, standardization=False, tol=1e-4
+    ).fit(encoder.transform(examples))
+    weights = {trait: {} for trait in _TRAITS}
+    for word, weight in zip(encoder.vocabulary, regression.coefficients.toArray().tolist()):
+        trait, value = word.split("=")
+        weights[trait][value] = weight
+    return regression.intercept, weights
+
+
+def _with_traits(trips: DataFrame, stations: Measured) -> DataFrame:
+    distance, duration = F.col("_distance"), F.col("tripduration")
     bike = F.when(F.col("rideable_type") == "electric_bike", "electric").otherwise("pedal")
     hour = utc_hour("started_at").cast("string")
-    pace = F.log(duration / (distance + _HANDLING_M))
+    loop_length = F.concat(F.lit("loop"), _band(F.log(duration), 1.0))
+    pace = F.concat(bike, _band(F.log(duration / (distance + _HANDLING_M)), 0.125))
     traits = {
         "time_trait": F.when(is_weekend("start_date"), "weekend").otherwise(hour),
         "bike_trait": bike,
-        "pace_trait": (
-            F.when(distance < LOOP_M, F.concat(F.lit("loop"), _band(F.log(duration), 1.0)))
-            .otherwise(F.concat(bike, _band(pace, 0.125)))
-        ),
+        "pace_trait": F.when(distance < LOOP_M, loop_length).otherwise(pace),
     }
-    return lookup(trips, stations, ["start_station_id"], "left").withColumns(traits)
+    return (
+        lookup(trips, stations, ["start_station_id"], "left")
+        .withColumn("_distance", trip_distance_m())
+        .withColumns(traits)
+        .fillna(_UNKNOWN, _TRAITS)
+    )
 
 
 def _band(value: Column, width: float, bands: int = 20) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.dates import is_weekend, utc_hour
+from spokeline.operators.tally import known_groups
 from spokeline.storage import checkpoint
 
 # The 24 hours of a weekday, then those of a weekend day.
@@ -21,8 +22,8 @@ _SLOTS = 48
 def hourly_profiles(trips: DataFrame, min_departures: int = 10) -> DataFrame:
     """Per start station of prepared trips, its ``departures`` and their share in each hour."""
     slot = utc_hour("started_at") + F.when(is_weekend("start_date"), 24).otherwise(0)
-    usable = trips.dropna(subset=["start_station_id", "started_at"])
-    counts = usable.groupBy("start_station_id", slot.alias("slot")).count()
+    keys = ["start_station_id", "slot"]
+    counts = known_groups(trips.withColumn("slot", slot), keys, F.count("*").alias("count"))
     stations = counts.groupBy("start_station_id").agg(
         F.sum("count").alias("departures"),
         F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("by_slot"),
@@ -60,11 +61,10 @@ def _best_k_means(profiles: DataFrame, k: int, seeds: range) -> KMeansModel:
     """One run can stop in a poor optimum or leave a cluster empty, so several run side by side."""
 
     def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=k, seed=seed, initSteps=k, maxIter=100, tol=5e-4, predictionCol="cluster")
-        return learner.fit(profiles)
+        learner = KMeans(k=k, seed=seed, initSteps=k, maxIter=100, tol=5e-4)
+        return learner.setPredictionCol("cluster").fit(profiles)
 
+    spark = profiles.sparkSession
     with ThreadPoolExecutor(len(seeds)) as pool:
-        runs = [
-            pool.submit(inheritable_thread_target(profiles.sparkSession)(fit), seed) for seed in seeds
-        ]
+        runs = [pool.submit(inheritable_thread_target(spark)(fit), seed) for seed in seeds]
     return min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)

@@ -17,9 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.operators.components import both_ways
-from spokeline.operators.lookup import lookup
-from spokeline.storage import spill
+from spokeline.operators.lookup import Measured, lookup, measure
+from spokeline.storage import checkpoint_with_totals
 
 # Shipped with each task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,39 +30,41 @@ _MAX_SWEEPS = 16
 
 
 def communities(edges: DataFrame, arcs_per_block: int = 500_000) -> DataFrame:
-    """Each text ``node`` of the undirected edges ``src``, ``dst``, ``weight`` with its ``community``."""
-    arcs = both_ways(edges.withColumn("weight", F.col("weight").cast("double")))
-    # Every node gets a loop, along which its block learns the node's own community.
-    loops = arcs.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("weight"))
-    arcs = _sum_parallel(arcs.unionByName(loops))
+    """The ``community`` of each text ``node`` of the undirected edges ``src``, ``dst``, ``weight``."""
+    weight = F.col("weight").cast("double")
+    # Each edge in both directions, and at both ends an empty loop, along which a node's block
+    # learns the node's own community.
+    there, back = ("src", "dst", weight), ("dst", "src", weight)
+    loops = ("src", "src", F.lit(0.0), "dst", "dst", F.lit(0.0))
+    arcs = edges.select(F.stack(F.lit(4), *there, *back, *loops).alias("src", "dst", "weight"))
     levels = []
     while True:
-        members, gain = _settle(arcs, arcs_per_block)
+        arcs, totals = checkpoint_with_totals(
+            arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight")),
+            arcs=F.count("*"),
+            weight=F.sum("weight"),
+        )
+        blocks = max(1, math.ceil(totals.arcs / arcs_per_block))
+        members, gain = _settle(arcs, blocks, totals.weight)
         levels.append(members)
         if gain < _MIN_GAIN:
             break
-        arcs = _sum_parallel(_relabel(_relabel(arcs, "src", members), "dst", members))
+        arcs = _relabel(_relabel(arcs, "src", members), "dst", members)
 
-    result = levels[0]
+    result = levels[0].rows.select("node", "community")
     for coarser in levels[1:]:
         result = _relabel(result, "community", coarser)
     return result
 
 
-def _sum_parallel(arcs: DataFrame) -> DataFrame:
-    return spill(arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-
-
-def _relabel(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, members: Measured) -> DataFrame:
     """Replace the nodes in a column by their communities."""
-    joined = lookup(rows, members.toDF(column, "label"), [column])
+    joined = lookup(rows, members.select(**{column: "node"}, label="community"), [column])
     return joined.withColumn(column, F.col("label")).drop("label")
 
 
-def _settle(arcs: DataFrame, arcs_per_block: int) -> tuple[DataFrame, float]:
+def _settle(arcs: DataFrame, blocks: int, total_weight: float) -> tuple[Measured, float]:
     """Sweep from one community per node until it stops paying: the members, and the gain."""
-    arc_count, total_weight = arcs.agg(F.count("*"), F.sum("weight")).first()
-    blocks = max(1, math.ceil(arc_count / arcs_per_block))
     neighbours = (
         arcs.groupBy("dst")
         .agg(F.sum("weight").alias("community_weight"))
@@ -79,17 +80,16 @@ def _settle(arcs: DataFrame, arcs_per_block: int) -> tuple[DataFrame, float]:
         dealt = lookup(arcs, neighbours, ["dst"]).groupBy(
             F.pmod(F.xxhash64("src", F.lit(sweep)), F.lit(blocks))
         )
-        nodes = spill(
-            dealt.applyInPandas(move, "node string, community string, degree double, gain double")
+        nodes = measure(
+            dealt.applyInPandas(move, "node string, community string, degree double, gain double"),
+            gain=F.zeroifnull(F.sum("gain")),
         )
-        gain = nodes.agg(F.sum("gain")).first()[0] or 0.0
-        level_gain += gain
-        if blocks == 1 or (gain < _MIN_GAIN and sweep > 0):
+        level_gain += nodes.totals.gain
+        if blocks == 1 or (nodes.totals.gain < _MIN_GAIN and sweep > 0):
             break
-        weights = nodes.groupBy("community").agg(F.sum("degree").alias("community_weight"))
-        members = nodes.select(F.col("node").alias("dst"), "community")
-        neighbours = lookup(members, weights, ["community"])
-    return nodes.select("node", "community"), level_gain
+        weights = nodes.rows.groupBy("community").agg(F.sum("degree").alias("community_weight"))
+        neighbours = lookup(nodes.select("community", dst="node").rows, weights, ["community"])
+    return nodes, level_gain
 
 
 def _move_nodes(block: pd.DataFrame, total_weight: float, rests: bool) -> pd.DataFrame:

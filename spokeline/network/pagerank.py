@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
+from itertools import pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.operators.lookup import lookup
-from spokeline.storage import checkpoint
+from spokeline.operators.lookup import lookup, measure
+from spokeline.storage import checkpoint_with_totals
 
-_STEPS_PER_CHECKPOINT = 8
+# A cycle takes a step from each of these columns to the next, and ends with a checkpoint.
+_ESTIMATES = ("x0", "x1", "x2", "x3", "x4")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
@@ -17,38 +22,60 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     Jumps, also those from dead ends, are uniform, so the scores are proportional to the solution of
     x = 1 + damping * (what flows in), and no step needs a global sum. When a step changes no x by
     more than e, every x is within the share e of its limit, and every score within 2e.
+
+    Towns that exchange few trips settle slowly, so each cycle starts from an extrapolation of the
+    last, which about halves the steps. It is given up if it ever does worse than a plain step must.
     """
+    changes = [F.col(after) - F.col(before) for before, after in pairwise(_ESTIMATES)]
+    last = F.col(_ESTIMATES[-1])
+    figures = {
+        "total": F.sum(last),
+        "first_change": F.sum(F.abs(changes[0])),
+        "last_change": F.zeroifnull(F.max(F.abs(changes[-1]))),
+        "products": F.array(*(F.sum(one * other) for one in changes for other in changes)),
+    }
     flows = _flows(edges, damping).repartition("src").persist()
     try:
+        state = flows.where("is_anchor").select(F.col("src").alias("node"))
         # Exact for the total of every part of the graph that nothing leaves.
-        even = F.lit(1 / (1 - damping))
-        state = flows.where("is_anchor").select(F.col("src").alias("node"), even.alias("x"))
-        change = float("inf")
-        while change > tolerance / 2:
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                state = _step(flows, state)
-            state = checkpoint(state)
-            moved = F.max(F.abs(F.col("x") - F.col("previous_x")))
-            change, total = state.agg(F.coalesce(moved, F.lit(0.0)), F.sum("x")).first()
+        start, bound = F.lit(1 / (1 - damping)), math.inf
+        while True:
+            state = state.select("node", start.alias(_ESTIMATES[0]))
+            for estimate in _ESTIMATES[1:]:
+                state = _step(flows, state, estimate)
+            state, totals = checkpoint_with_totals(state, **figures)
+            if totals.last_change <= tolerance / 2:
+                return state.select("node", (last / F.lit(totals.total)).alias("score"))
+            bound = damping * totals.first_change if totals.first_change <= bound else 0.0
+            weights = _extrapolation(totals.products)
+            start = sum(F.col(x) * w for x, w in zip(_ESTIMATES[1:], weights)) if bound else last
     finally:
         flows.unpersist()
-    return state.select("node", (F.col("x") / F.lit(total)).alias("score"))
 
 
 def _flows(edges: DataFrame, damping: float) -> DataFrame:
     """Each edge's share of its source, and an empty loop that keeps each node in the sums."""
-    ends = edges.select(F.stack(F.lit(2), "src", "weight", "dst", F.lit(None)).alias("src", "weight"))
-    nodes = checkpoint(ends.groupBy("src").agg(F.sum("weight").alias("leaving")))
+    both_ends = F.stack(F.lit(2), "src", "weight", "dst", F.lit(None)).alias("src", "weight")
+    nodes = measure(edges.select(both_ends).groupBy("src").agg(F.sum("weight").alias("leaving")))
     share = damping * F.col("weight") / F.col("leaving")
     real = lookup(edges, nodes, ["src"]).select("src", "dst", share, F.lit(False))
-    anchors = nodes.select("src", F.col("src").alias("dst"), F.lit(0.0), F.lit(True))
+    anchors = nodes.rows.select("src", F.col("src").alias("dst"), F.lit(0.0), F.lit(True))
     return real.union(anchors).toDF("src", "dst", "share", "is_anchor")
 
 
-def _step(flows: DataFrame, state: DataFrame) -> DataFrame:
-    """The edges stay in place; only partial sums, at most one per node and task, are shuffled."""
-    sources = state.select(F.col("node").alias("src"), "x").hint("shuffle_hash")
+def _step(flows: DataFrame, state: DataFrame, estimate: str) -> DataFrame:
+    """Add an estimate. The edges stay in place; only one sum per node and task is shuffled."""
+    earlier = state.columns[1:]
+    sources = state.withColumnRenamed("node", "src").hint("shuffle_hash")
     return flows.join(sources, "src").groupBy(F.col("dst").alias("node")).agg(
-        (1 + F.sum(F.col("share") * F.col("x"))).alias("x"),
-        F.max(F.when(F.col("is_anchor"), F.col("x"))).alias("previous_x"),
+        *(F.expr(f"max(if(is_anchor, {name}, NULL)) AS {name}") for name in earlier),
+        F.expr(f"1 + sum(share * {earlier[-1]}) AS {estimate}"),
     )
+
+
+def _extrapolation(products: list[float]) -> list[float]:
+    """Weights that add up to 1 and leave the least change (reduced rank extrapolation)."""
+    steps = len(_ESTIMATES) - 1
+    gram = np.reshape(products, (steps, steps))
+    weights = np.linalg.solve(gram + 1e-12 * np.diag(np.diag(gram)), np.ones(steps))
+    return (weights / weights.sum()).tolist()

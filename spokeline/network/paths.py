@@ -1,29 +1,74 @@
-"""Shortest paths from a set of nodes, by relaxing the edges that leave the newly improved ones."""
+"""Shortest paths from a set of nodes, by a block-wise Bellman-Ford search.
+
+In a pass, each task follows its own edges as far as they lead from the newly improved nodes, and
+Spark then keeps the best offer for every node. Neighbouring stations tend to have neighbouring ids,
+so the edges are split by ranges of ids, and a long chain takes a pass per range rather than per leg.
+"""
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.operators.lookup import lookup
+from spokeline.operators.chunks import map_chunks
+from spokeline.operators.components import number_nodes
+from spokeline.operators.lookup import lookup, measure
 from spokeline.storage import checkpoint
 
+# Shipped with each task, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_UNREACHED = np.iinfo(np.int64).max
+
 
-def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Every ``node`` that the origin nodes reach, with the least ``cost`` and fewest ``hops`` at it.
+def shortest_paths(
+    edges: DataFrame, origins: DataFrame, edges_at_once: int = 1_000_000
+) -> DataFrame:
+    """Every ``node`` that the origins reach, with the least ``cost`` and the fewest ``hops`` at it.
 
-    ``edges`` are stored rows of ``src``, ``dst`` and a whole, positive ``weight``. The search runs
-    until nothing improves, so chains of any length are found.
+    ``edges`` are rows of ``src``, ``dst`` and a whole, positive ``weight``. The search runs until
+    nothing improves, so chains of any length are found.
     """
-    at_origin = F.struct(F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("hops"))
-    reached = checkpoint(origins.select("node", at_origin.alias("path"), F.lit(True).alias("is_new")))
-    while not (frontier := reached.where("is_new")).isEmpty():
-        cost = F.try_add("path.cost", "weight")
-        longer = F.struct(cost.alias("cost"), (F.col("path.hops") + 1).alias("hops"))
-        leaving = lookup(edges, frontier.select(F.col("node").alias("src"), "path"), ["src"])
-        offers = leaving.where(cost.isNotNull()).select("dst", longer, F.lit(True))
+    ranges = checkpoint(edges.orderBy("src"))
+    schema = f"node {edges.schema['src'].dataType.simpleString()}, cost bigint, hops int"
+    best = origins.selectExpr("node", "0L AS cost", "0 AS hops", "true AS is_new")
+    while (reached := measure(best, improved=F.count_if("is_new"))).totals.improved:
+        leaving = lookup(ranges, reached.select("cost", "hops", "is_new", src="node"), ["src"], "left")
+        offers = map_chunks(leaving, _follow_edges, schema, edges_at_once)
         # False sorts first, so an offer that only equals the known path doesn't count as new.
-        candidates = reached.withColumn("is_new", F.lit(False)).union(offers)
-        best = candidates.groupBy("node").agg(F.min(F.struct("path", "is_new")).alias("best"))
-        reached = checkpoint(best.select("node", "best.*"))
-    return reached.select("node", "path.*")
+        known = reached.rows.withColumn("is_new", F.lit(False))
+        best = (
+            known.unionByName(offers.withColumn("is_new", F.lit(True)))
+            .groupBy("node")
+            .agg(F.min(F.struct("cost", "hops", "is_new")).alias("path"))
+            .select("node", "path.*")
+        )
+    return reached.rows.drop("is_new")
+
+
+def _follow_edges(edges: pa.Table) -> pa.Table:
+    """The paths that some edges add to the known ones, which they carry for their ``src``."""
+    nodes, (src, dst) = number_nodes(edges)
+    weight = edges["weight"].to_numpy()
+    cost, hops = np.full(len(nodes), _UNREACHED), np.zeros(len(nodes), np.int32)
+    cost[src] = edges["cost"].fill_null(_UNREACHED).to_numpy()
+    hops[src] = edges["hops"].fill_null(0).to_numpy()
+
+    improved = np.zeros(len(nodes), bool)
+    followed = np.flatnonzero(edges["is_new"].fill_null(False).to_numpy())
+    while len(followed := followed[weight[followed] < _UNREACHED - cost[src[followed]]]):
+        ends = dst[followed]
+        new_cost, new_hops = cost[src[followed]] + weight[followed], hops[src[followed]] + 1
+        best_first = np.lexsort((new_hops, new_cost))
+        ends, firsts = np.unique(ends[best_first], return_index=True)
+        new_cost, new_hops = new_cost[best_first[firsts]], new_hops[best_first[firsts]]
+        wins = (new_cost < cost[ends]) | ((new_cost == cost[ends]) & (new_hops < hops[ends]))
+        ends = ends[wins]
+        cost[ends], hops[ends], improved[ends] = new_cost[wins], new_hops[wins], True
+        followed = np.flatnonzero(np.isin(src, ends))
+    return pa.table({"node": nodes, "cost": cost, "hops": hops}).filter(improved)

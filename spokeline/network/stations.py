@@ -14,7 +14,7 @@ from spokeline.network.pagerank import pagerank
 from spokeline.network.paths import shortest_paths
 from spokeline.operators.components import connected_components
 from spokeline.operators.lookup import lookup
-from spokeline.operators.prepare import ROUTE, on_routes
+from spokeline.operators.prepare import ROUTE, on_routes, with_positive_durations
 from spokeline.operators.quantiles import lower_median, order_statistics
 from spokeline.storage import checkpoint
 
@@ -31,7 +31,7 @@ def service_areas(trips: DataFrame) -> DataFrame:
     """
     edges = checkpoint(_edges(trips.dropna(how="all", subset=list(ROUTE))))
     # A trip with a station at only one end becomes a loop there.
-    links = edges.select(F.coalesce("src", "dst").alias("src"), F.coalesce("dst", "src").alias("dst"))
+    links = edges.select(F.coalesce("src", "dst"), F.coalesce("dst", "src")).toDF("src", "dst")
     members = connected_components(links)
     departures = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("departures"))
     areas = members.join(departures, "node", "left").groupBy("component").agg(
@@ -39,7 +39,7 @@ def service_areas(trips: DataFrame) -> DataFrame:
         F.count("*").alias("area_stations"),
         F.coalesce(F.sum("departures"), F.lit(0)).alias("area_departures"),
     )
-    named = lookup(members, checkpoint(areas), ["component"])
+    named = lookup(members, areas, ["component"])
     return named.drop("component").withColumnRenamed("node", "station_id")
 
 
@@ -60,9 +60,9 @@ def travel_times_from_hub(trips: DataFrame) -> DataFrame:
     """
     starts = trips.select(F.col("start_station_id").alias("node")).dropna()
     hub = checkpoint(starts.groupBy("node").count().orderBy(F.desc("count"), "node").limit(1))
-    timed = _between_stations(trips).where(F.col("tripduration") > 0)
+    timed = with_positive_durations(_between_stations(trips))
     medians = order_statistics(timed, ROUTE, "tripduration", {"median": lower_median})
-    legs = checkpoint(medians.select(*ROUTE, F.ceil("median")).toDF("src", "dst", "weight"))
+    legs = medians.select(*ROUTE, F.ceil("median")).toDF("src", "dst", "weight")
     return shortest_paths(legs, hub).select(
         F.col("node").alias("station_id"),
         hub.select("node").scalar().alias("hub_id"),

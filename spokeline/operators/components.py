@@ -10,8 +10,6 @@ Todor, "In-database connected component analysis" (2020).
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +17,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeline.operators.chunks import map_chunks
 from spokeline.operators.lookup import lookup
-from spokeline.storage import checkpoint
+from spokeline.storage import checkpoint_with_totals
 
 # Shipped with each task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,25 +31,32 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst"), *others)
 
 
+def number_nodes(edges: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The nodes of the edges in a task, and their places in that list for ``src`` and ``dst``."""
+    ends = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)
+    encoded = ends.dictionary_encode().combine_chunks()
+    return encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
+
+
 def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFrame:
     """Each ``node`` of the undirected edges ``src``, ``dst`` with its ``component``.
 
     A component is named by an arbitrary one of its nodes. Nodes are non-null texts or numbers.
     """
-    contractions = []
+    contractions, is_link = [], F.col("piece") != F.col("component")
     while True:
-        pieces = checkpoint(_pieces(edges, len(contractions), edges_at_once))
+        pieces, totals = checkpoint_with_totals(
+            _pieces(edges, len(contractions), edges_at_once), links=F.count_if(is_link)
+        )
         contractions.append(pieces.where(F.col("place") == 1).select("node", "component"))
-        links = pieces.where(F.col("piece") != F.col("component"))
-        if links.isEmpty():
+        if not totals.links:
             break
-        edges = links.select(F.col("piece").alias("src"), F.col("component").alias("dst")).distinct()
+        edges = pieces.where(is_link).select("piece", "component").toDF("src", "dst").distinct()
 
     components = contractions.pop()
     for finer in reversed(contractions):
         joined = lookup(finer, components.toDF("component", "merged"), ["component"], "left")
-        merged = F.coalesce("merged", "component").alias("component")
-        components = checkpoint(joined.select("node", merged))
+        components = joined.select("node", F.coalesce("merged", "component").alias("component"))
     return components
 
 
@@ -58,38 +64,24 @@ def _pieces(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     """One row per node and task-local ``piece`` that holds it; the first is its ``component``."""
     node_type = edges.schema["src"].dataType.simpleString()
     # Rebalancing keeps a node's edges together, except that it splits up a node with too many.
-    arcs = both_ways(edges.select("src", "dst")).hint("rebalance", "src").sortWithinPartitions("src")
-    keyed = arcs.withColumns({f"{end}_key": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")})
-    pieces = keyed.mapInArrow(
-        partial(_connect_in_chunks, size=edges_at_once), f"node {node_type}, piece {node_type}"
-    )
+    arcs = both_ways(edges.select("src", "dst")).hint("rebalance", "src")
+    keys = {f"{end}_key": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}
+    keyed = arcs.sortWithinPartitions("src").withColumns(keys)
+    pieces = map_chunks(keyed, _connect, f"node {node_type}, piece {node_type}", edges_at_once)
     of_node = Window.partitionBy("node").orderBy("piece")
     return pieces.withColumns(
         {"component": F.first("piece").over(of_node), "place": F.row_number().over(of_node)}
     )
 
 
-def _connect_in_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    held = None
-    for batch in batches:
-        held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
-        while held.num_rows >= size:
-            yield _connect(held.slice(0, size))
-            held = held.slice(size)
-    if held is not None and held.num_rows:
-        yield _connect(held)
-
-
-def _connect(arcs: pa.Table) -> pa.RecordBatch:
-    ends = pa.chunked_array(arcs["src"].chunks + arcs["dst"].chunks)
-    encoded = ends.dictionary_encode().combine_chunks()
-    codes = encoded.indices.to_numpy()
-    keys = np.empty(len(encoded.dictionary), np.int64)
-    keys[codes] = np.concatenate([arcs["src_key"].to_numpy(), arcs["dst_key"].to_numpy()])
+def _connect(arcs: pa.Table) -> pa.Table:
+    nodes, ends = number_nodes(arcs)
+    keys = np.empty(len(nodes), np.int64)
+    keys[ends] = [arcs["src_key"].to_numpy(), arcs["dst_key"].to_numpy()]
 
     # Numbered in key order, every tree hooks onto its lowest neighbour until no arc joins two.
     by_key = np.argsort(keys)
-    src, dst = np.argsort(by_key)[codes].reshape(2, -1)
+    src, dst = np.argsort(by_key)[ends]
     root = np.arange(len(keys))
     while (apart := src != dst).any():
         src, dst = src[apart], dst[apart]
@@ -97,5 +89,5 @@ def _connect(arcs: pa.Table) -> pa.RecordBatch:
         while not np.array_equal(root, jumped := root[root]):
             root = jumped
         src, dst = root[src], root[dst]
-    nodes = encoded.dictionary.take(by_key)
-    return pa.record_batch({"node": nodes, "piece": nodes.take(root)})
+    nodes = nodes.take(by_key)
+    return pa.table({"node": nodes, "piece": nodes.take(root)})

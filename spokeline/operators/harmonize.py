@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,17 +42,13 @@ def harmonize(raw: DataFrame, layout: Layout, keep: Iterable[Column | str] = ())
     if missing:
         raise LayoutError(f"layout {layout.name} needs the columns {', '.join(missing)}")
 
-    def canonical(name: str, kind: str) -> Column:
+    def canonical(name: str) -> Column:
         source = layout.sources.get(name)
         if source is None:
-            return F.lit(layout.constants.get(name)).cast(kind)
-        if raw_types[source] == "string":
-            return read_text_as(name, F.col(source))
-        if raw_types[source] == "timestamp_ntz":
-            return F.concat(F.col(source).cast("string"), F.lit("Z")).try_cast(kind)
-        return F.col(source).try_cast(kind)
-
-    trips = raw.select(*(canonical(*column).alias(column[0]) for column in TRIP_TYPES.items()), *keep)
+            return _constant(name, layout.constants.get(name))
+        return _converted(name, source, raw_types[source])
+
+    trips = raw.select(*map(canonical, TRIP_TYPES), *keep)
     if "tripduration" in layout.sources:
         return trips
     return trips.withColumn("tripduration", clock_duration())
@@ -73,3 +69,19 @@ def harmonize_files(files: Mapping[str, DataFrame]) -> DataFrame:
             raise LayoutError(f"{name}: {error}") from None
 
     return combine(harmonize_file(name) for name in files)
+
+
+# Every step of building a column is a call to the JVM, so the fixed ones are built only once.
+@cache
+def _constant(name: str, value: str | None) -> Column:
+    return F.lit(value).cast(TRIP_TYPES[name]).alias(name)
+
+
+@cache
+def _converted(name: str, source: str, source_type: str) -> Column:
+    value = F.col(source)
+    if source_type == "string":
+        return read_text_as(name, value).alias(name)
+    if source_type == "timestamp_ntz":
+        value = F.concat(value.cast("string"), F.lit("Z"))
+    return value.try_cast(TRIP_TYPES[name]).alias(name)

@@ -7,6 +7,7 @@ by one plan in one pass.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +25,7 @@ def check_layouts(headers: DataFrame, file_name: str) -> DataFrame:
     """
     name = base_name(file_name)
     announced = F.coalesce(*(F.when(name.contains(x.file_marker), x.name) for x in LAYOUTS))
-    needed = _texts_by_layout(lambda layout: layout.needed_columns)
-    sources = _texts_by_layout(lambda layout: map(layout.sources.get, TRIP_COLUMNS))
-    names = F.col("column_names")
-    missing = F.array_except(needed, names)
-    return headers.withColumn("layout", announced).withColumns(
-        {
-            "missing_columns": missing,
-            "unused_columns": F.sort_array(F.array_except(F.array_compact(names), needed)),
-            "accepted": F.size(missing) == 0,
-            "positions": F.transform(sources, lambda s: F.array_position(names, s).cast("int")),
-        }
-    )
+    return headers.withColumn("layout", announced).withColumns(_header_checks())
 
 
 def declared_schema() -> Column:
@@ -50,26 +40,53 @@ def declared_schema() -> Column:
 
 
 def records_to_trips(records: DataFrame, keep: Iterable[str]) -> DataFrame:
-    """The ``keep`` columns and the canonical ones, from ``record``, ``layout`` and ``positions``."""
-    keep = list(keep)
-    layout = F.col("layout")
-    split = records.withColumn("fields", split_fields(F.col("record")))
-    raw = split.withColumns(
-        {name: F.get("fields", F.get("positions", i) - 1) for i, name in enumerate(TRIP_COLUMNS)}
+    """The ``keep`` and the canonical columns, from ``record``, ``layout`` and ``positions``."""
+    stating = [known.name for known in LAYOUTS if "tripduration" in known.sources]
+    is_stated = F.col("layout").isin(stating)
+    duration = F.when(is_stated, F.col("tripduration")).otherwise(clock_duration())
+    # The fields are put in order by a loop. Written out for each column, the generated method would
+    # be too long for the JVM to compile.
+    return (
+        records.withColumn("fields", split_fields(F.col("record")))
+        .withColumn("texts", F.transform("positions", _value_at))
+        .withColumns(_texts())
+        .withColumns(_typed_values())
+        .withColumn("tripduration", duration)
+        .select(*keep, *TRIP_COLUMNS)
     )
 
-    def text(name: str) -> Column:
-        value = field_value(F.col(name))
-        for known in LAYOUTS:
-            if name in known.constants:
-                value = F.when(layout == known.name, known.constants[name]).otherwise(value)
-        return value
 
-    texts = raw.withColumns({name: text(name) for name in TRIP_COLUMNS})
-    typed = texts.withColumns({name: read_text_as(name, F.col(name)) for name in TRIP_COLUMNS})
-    is_stated = layout.isin([known.name for known in LAYOUTS if "tripduration" in known.sources])
-    duration = F.when(is_stated, F.col("tripduration")).otherwise(clock_duration())
-    return typed.withColumn("tripduration", duration).select(*keep, *TRIP_COLUMNS)
+@cache
+def _header_checks() -> dict[str, Column]:
+    needed = _texts_by_layout(lambda layout: layout.needed_columns)
+    sources = _texts_by_layout(lambda layout: map(layout.sources.get, TRIP_COLUMNS))
+    names = F.col("column_names")
+    missing = F.array_except(needed, names)
+    return {
+        "missing_columns": missing,
+        "unused_columns": F.sort_array(F.array_except(F.array_compact(names), needed)),
+        "accepted": F.size(missing) == 0,
+        "positions": F.transform(sources, lambda s: F.array_position(names, s).cast("int")),
+    }
+
+
+def _value_at(position: Column) -> Column:
+    return field_value(F.get("fields", position - 1))
+
+
+@cache
+def _texts() -> dict[str, Column]:
+    """Each canonical column's text: its field of the record, or the constant of the layout."""
+    texts = {name: F.get("texts", index) for index, name in enumerate(TRIP_COLUMNS)}
+    for layout in LAYOUTS:
+        for name, constant in layout.constants.items():
+            texts[name] = F.when(F.col("layout") == layout.name, constant).otherwise(texts[name])
+    return texts
+
+
+@cache
+def _typed_values() -> dict[str, Column]:
+    return {name: read_text_as(name, F.col(name)) for name in TRIP_COLUMNS}
 
 
 def _texts_by_layout(texts_of: Callable[[Layout], Iterable[str | None]]) -> Column:

@@ -4,56 +4,95 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
+
+from spokeline.storage import checkpoint, checkpoint_with_totals
 
 BROADCAST_LIMIT_SETTING = "spark.spokeline.lookup.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.spokeline.lookup.rowsPerTask"
 _DEFAULT_BROADCAST_BYTES = 128 << 20
 _DEFAULT_ROWS_PER_TASK = 2_000_000
+# What a value takes in a broadcast table besides its text: its slot, padding and share of the index.
+_BYTES_PER_VALUE = 24
+# A key that fills one task shows up about this often when the keys are probed for skew.
+_PROBES_PER_TASK = 200
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A checkpointed table, an upper bound of its size in memory, and any totals asked of it."""
+
+    rows: DataFrame
+    size_in_bytes: int
+    totals: Row
+
+    @property
+    def fits_broadcast(self) -> bool:
+        settings = self.rows.sparkSession.conf
+        limit = settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+        return self.size_in_bytes <= int(limit)
+
+    def where(self, condition: Column | str) -> Measured:
+        return replace(self, rows=self.rows.where(condition))
 
+    def select(self, *names: str, **renamed: str) -> Measured:
+        """Some columns, those given as keywords under the keyword's name."""
+        aliased = (F.col(name).alias(alias) for alias, name in renamed.items())
+        return replace(self, rows=self.rows.select(*names, *aliased))
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+
+def measure(table: DataFrame, **totals: Column) -> Measured:
+    """Compute a table once, for any number of lookups, and take its size and totals on the way."""
+    rows, taken = checkpoint_with_totals(table, size_in_bytes=F.sum(_row_bytes(table)), **totals)
+    return Measured(rows, taken.size_in_bytes or 0, taken)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to ``table`` as an inner, left, semi or anti join. Null keys match each other.
 
-    The table is measured first, so pass one that is stored or checkpointed. If it is small, it is
-    broadcast and the rows stay where they are. Otherwise both sides are shuffled, with each hot
-    key spread over as many tasks as its rows need.
+    The table is computed and measured first. If it is small, it is broadcast and the rows stay
+    where they are. Otherwise both sides are shuffled, with each hot key spread over as many tasks
+    as its rows need.
     """
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(table) <= limit:
-        return join_null_safe(rows, F.broadcast(table), on, how)
-    rows_per_task = int(settings.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
-    return _salted_join(rows, table, on, how, rows_per_task)
+    if isinstance(table, DataFrame):
+        table = measure(table)
+    if table.fits_broadcast:
+        return _join_null_safe(rows, F.broadcast(table.rows), on, how)
+    return _salted_join(rows, table.rows, on, how)
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti join in which null is a key like any other."""
+def rows_per_task(spark: SparkSession) -> int:
+    """A key with more rows than this is hot, and has to be spread over several tasks."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    size = F.lit(_BYTES_PER_VALUE * len(table.columns)).cast("bigint")
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif not isinstance(field.dataType, AtomicType):
+            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return size
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     aliases = {name: f"_right_{name}" for name in on}
     equal = (F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), reduce(operator.and_, equal), how)
     return joined.drop(*aliases.values())
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The size as JSON, which counts long texts in full and overstates everything else."""
-    row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return table.agg(F.sum(F.octet_length(row))).first()[0] or 0
-
-
-def _salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, rows_per_task: int
-) -> DataFrame:
-    counts = rows.groupBy(*on).count().where(F.col("count") > rows_per_task)
-    # At most one key per rows_per_task rows is hot, and keys travel as 8-byte hashes: a trillion
-    # rows give a few megabytes. Keys that share a hash merely share their number of salts.
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*on).alias("_key_hash")
-    hot = counts.groupBy(key_hash).agg(F.ceil(F.max("count") / rows_per_task).alias("_salts"))
+    hot = _salts_of_hot_keys(rows.select(key_hash))
 
     def with_salts(frame: DataFrame) -> DataFrame:
         known = frame.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
@@ -64,4 +103,17 @@ def _salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     spread = with_salts(rows).withColumn("_salt", salt).drop("_salts")
     repeated = with_salts(table).withColumn("_salt", every_salt).drop("_salts")
-    return join_null_safe(spread, repeated, [*on, "_salt"], how).drop("_salt")
+    return _join_null_safe(spread, repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(key_hashes: DataFrame) -> DataFrame:
+    """The number of tasks that each hot key needs. The join gives the same rows for any number.
+
+    So the numbers are estimated, which spares a shuffle of all keys. There is about one hot key per
+    full task at most, and keys travel as 8-byte hashes: a trillion rows give a few megabytes.
+    """
+    task_rows = rows_per_task(key_hashes.sparkSession)
+    fraction = min(_PROBES_PER_TASK / task_rows, 1.0)
+    salts = F.ceil(F.count("*") / (fraction * task_rows)).alias("_salts")
+    probed = key_hashes.sample(fraction, seed=0).groupBy("_key_hash").agg(salts)
+    return checkpoint(probed.where(F.col("_salts") > 1))

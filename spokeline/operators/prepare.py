@@ -12,6 +12,8 @@ AGE_YEAR = 2019
 # Ages outside these bounds come from mistyped birth years.
 MIN_AGE, MAX_AGE = 16, 100
 
+ROUTE = ("start_station_id", "end_station_id")
+
 
 def prepare(trips: DataFrame, as_of_year: int = AGE_YEAR) -> DataFrame:
     """Add start_date, end_date, the start's month, year and day, and the rider's age."""
@@ -48,9 +50,15 @@ def sightings(trips: DataFrame) -> DataFrame:
     return side("start", "started_at").unionByName(side("end", "ended_at"))
 
 
-ROUTE = ("start_station_id", "end_station_id")
-
-
 def on_routes(trips: DataFrame) -> DataFrame:
     """The trips with a station at both ends, which may be the same one."""
     return trips.dropna(subset=list(ROUTE))
+
+
+def with_positive_durations(trips: DataFrame) -> DataFrame:
+    """Make every other duration null, for aggregates that skip nulls.
+
+    Spark would copy a filter down to the scan together with the parsing, and parse twice.
+    """
+    duration = F.col("tripduration")
+    return trips.withColumn("tripduration", F.when(duration > 0, duration))

@@ -7,12 +7,16 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeline.operators.lookup import join_null_safe
-from spokeline.storage import checkpoint
+from spokeline.operators.harmonize import combine
+from spokeline.operators.lookup import lookup, rows_per_task
+from spokeline.storage import checkpoint_with_totals
 
 # Given a group's number of values, the wanted place among them in ascending order, from 1.
 Place = Callable[[Column], Column]
 
+# A bucket with too many values for one task is cut into this many.
+_SLICES = 4096
+
 
 def lower_median(count: Column) -> Column:
     """The place of the middle value, or of the lower of the middle two."""
@@ -29,52 +33,64 @@ def order_statistics(
     """One row per group: ``value_count``, and the value at each named place. Nulls don't count.
 
     Values are counted in buckets of width ``resolution``, so a group's task sees its histogram,
-    not its rows. Where the wanted place falls among differing values of one bucket, a second pass
-    orders that bucket alone. The resolution only affects the cost: the precision at which the
-    values are usually recorded makes the second pass unnecessary.
+    not its rows. Where a wanted place falls among differing values of one bucket, further passes
+    look into that bucket alone. The resolution only affects the cost: the precision at which the
+    values are usually recorded makes one pass enough.
     """
-    values = rows.where(F.col(value).isNotNull()).select(
+    values = rows.select(
         *keys, F.col(value).alias("value"), F.rint(F.col(value) / resolution).alias("bucket")
     )
-    wanted = checkpoint(_locate_in_buckets(values, keys, places))
-    found = wanted.select(*keys, "value_count", "statistic", "value")
-    unsettled = wanted.where(F.col("value").isNull()).drop("value")
-    if not unsettled.isEmpty():
-        found = found.unionByName(_search_buckets(values, keys, unsettled).select(found.columns))
-    return found.groupBy(*keys, "value_count").agg(
-        *(F.max(F.when(F.col("statistic") == name, F.col("value"))).alias(name) for name in places)
+    targets = (
+        F.struct(F.lit(name).alias("statistic"), place_of(F.col("value_count")).alias("place"))
+        for name, place_of in places.items()
     )
+    buckets = _histogram(values, keys, "bucket").withColumnRenamed("total", "value_count")
+    buckets = buckets.select("*", F.inline(F.array(*targets)))
 
+    passes, is_open = [], F.col("found").isNull()
+    while True:
+        located, totals = checkpoint_with_totals(_locate(buckets), open=F.count_if(is_open))
+        passes.append(located.select(*keys, "value_count", "statistic", "found"))
+        if not totals.open:
+            break
+        buckets = _finer_buckets(values, keys, located.where(is_open).drop("found"))
 
-def _locate_in_buckets(
-    values: DataFrame, keys: Sequence[str], places: Mapping[str, Place]
-) -> DataFrame:
-    """Per group and statistic: its bucket, its place in there, and its value if that is evident."""
-    histogram = values.groupBy(*keys, "bucket").agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    def found(name: str) -> Column:
+        return F.max(F.when(F.col("statistic") == name, F.col("found"))).alias(name)
+
+    return combine(passes).groupBy(*keys, "value_count").agg(*map(found, places))
+
+
+def _histogram(values: DataFrame, group: Sequence[str], bucket: str) -> DataFrame:
+    """Each bucket's ``size``, ``low`` and ``high``, and the values ``before`` it and in ``total``."""
+    counted = values.groupBy(*group, bucket).agg(
+        F.count("value").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    size, low, high, place = map(F.col, ("size", "low", "high", "place"))
-    ascending = Window.partitionBy(*keys).orderBy("bucket")
+    # Spark sorts by a number much faster than by texts that begin alike.
+    ascending = Window.partitionBy("_group_hash", *group).orderBy(bucket)
+    running = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = histogram.withColumns(
-        {"value_count": F.sum(size).over(whole), "before": F.sum(size).over(ascending) - size}
-    )
-    targets = (
-        F.struct(
-            F.lit(name).alias("statistic"),
-            (place_of(F.col("value_count")) - F.col("before")).alias("place"),
-        )
-        for name, place_of in places.items()
+    size = F.col("size")
+    return (
+        counted.withColumn("_group_hash", F.xxhash64(F.lit(0), *group))
+        .withColumns({"before": F.sum(size).over(running) - size, "total": F.sum(size).over(whole)})
+        .drop("_group_hash")
     )
-    located = counted.select("*", F.inline(F.array(*targets))).where(place.between(1, size))
+
+
+def _locate(buckets: DataFrame) -> DataFrame:
+    """The bucket that holds each ``place``, the place within it, and the value if that is evident."""
+    size, low, high, place = map(F.col, ("size", "low", "high", "place"))
+    holding = buckets.withColumn("place", place - F.col("before")).where(place.between(1, size))
     evident = F.when((low == high) | (place == 1), low).when(place == size, high)
-    return located.select(*keys, "value_count", "statistic", "bucket", "place", evident.alias("value"))
+    return holding.withColumn("found", evident).drop("before")
 
 
-def _search_buckets(values: DataFrame, keys: Sequence[str], unsettled: DataFrame) -> DataFrame:
-    distinct = values.groupBy(*keys, "bucket", "value").count()
-    candidates = join_null_safe(distinct, unsettled, [*keys, "bucket"])
-    ascending = Window.partitionBy(*keys, "statistic").orderBy("value")
-    counted = candidates.withColumn("through", F.sum("count").over(ascending))
-    through = F.col("through")
-    return counted.where(F.col("place").between(through - F.col("count") + 1, through))
+def _finer_buckets(values: DataFrame, keys: Sequence[str], searches: DataFrame) -> DataFrame:
+    """A histogram inside each searched bucket: of single values, or of slices if there are many."""
+    value, low, high = map(F.col, ("value", "low", "high"))
+    inside = lookup(values, searches, [*keys, "bucket"]).where(value.between(low, high))
+    is_crowded = F.col("size") > rows_per_task(values.sparkSession)
+    part = F.coalesce(F.when(is_crowded, F.width_bucket(value, low, high, _SLICES)), value)
+    search = [*keys, "bucket", "value_count", "statistic", "place"]
+    return _histogram(inside.withColumn("part", part), search, "part").drop("part", "total")

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.operators.lookup import lookup
-from spokeline.storage import checkpoint, spill
+from spokeline.operators.lookup import lookup, measure
+from spokeline.operators.quantiles import order_statistics
+from spokeline.storage import spill
 
-# Lottery tickets are counted in 2^16 bins, by their leading bits.
-_BIN_SHIFT = 48
+# Two hashes of a row, 96 bits in all, which keeps trillions of different rows apart.
+_FINGERPRINT = ("_long_hash", "_short_hash")
+# Tickets are 64-bit numbers. They are first counted in buckets of this width.
+_TICKET_RESOLUTION = 2.0**56
 
 
 def stratified_sample(
@@ -25,51 +28,51 @@ def stratified_sample(
 
     Every row, and every copy of a row, draws a ticket from a hash of its content and the seed, so
     the sample doesn't depend on row order, partitioning or task retries. The lowest tickets win.
-    A histogram of the tickets tells which bins win whole, and only the one bin per stratum in which
-    the quota runs out is sorted.
+    The draw is held among fingerprints; a second scan then fetches the rows that have won.
     """
-    # The hash skips nulls, so their pattern is hashed too.
-    fingerprint = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    copies = _number_copies(spill(distinct.withColumn("_fingerprint", fingerprint)), copies_per_task)
-    ticket = F.xxhash64("_fingerprint", "_copy", F.lit(seed))
-    drawn = copies.withColumns({"_ticket": ticket, "_bin": F.shiftright(ticket, _BIN_SHIFT)})
-
-    judged = lookup(drawn, checkpoint(_cutoffs(drawn, strata, one_in)), strata)
-    place = F.row_number().over(Window.partitionBy(*strata).orderBy("_ticket", *rows.columns))
-    certain = judged.where(F.col("_bin") < F.col("_last_bin"))
-    contested = judged.where(F.col("_bin") == F.col("_last_bin")).withColumn("_place", place)
-    lucky = contested.where(F.col("_place") <= F.col("_places_left"))
-    return certain.select(*rows.columns, "weight").union(lucky.select(*rows.columns, "weight"))
-
-
-def _number_copies(distinct: DataFrame, copies_per_task: int) -> DataFrame:
-    """One row per copy, numbered by ``_copy``. A row with very many is expanded by several tasks."""
+
+    def quota(count: Column) -> Column:
+        return F.ceil(count / one_in)
+
+    def ticket(copy: Column) -> Column:
+        return F.xxhash64(*_FINGERPRINT, copy.cast("bigint"), F.lit(seed))
+
+    marked = _with_fingerprint(rows)
+    counts = spill(marked.groupBy(*strata, *_FINGERPRINT).agg(F.count("*").alias("_copies")))
+    drawn = _number_copies(counts, copies_per_task).withColumn("_ticket", ticket(F.col("_copy")))
+    size, last_ticket = F.col("value_count"), F.col("_last_ticket")
+    cutoffs = order_statistics(
+        drawn, strata, "_ticket", {"_last_ticket": quota}, _TICKET_RESOLUTION
+    ).select(*strata, last_ticket, (size / quota(size)).alias("weight"))
+    cutoffs = measure(cutoffs)
+
+    # A row can tell by itself whether its first copy won. Only further copies need looking up.
+    further = lookup(drawn.where((F.col("_copies") > 1) & (F.col("_copy") > 1)), cutoffs, strata)
+    further_wins = (
+        further.where(F.col("_ticket") <= last_ticket)
+        .groupBy(*_FINGERPRINT)
+        .agg(F.count("*").alias("_further_wins"))
+    )
+    judged = lookup(lookup(marked, cutoffs, strata), further_wins, _FINGERPRINT, "left")
+    wins = (ticket(F.lit(1)) <= last_ticket).cast("int") + F.zeroifnull("_further_wins")
+    winners = judged.where(wins > 0).select(*marked.columns, "weight", wins.alias("_copies"))
+    return _number_copies(spill(winners.distinct()), copies_per_task).select(*rows.columns, "weight")
+
+
+def _with_fingerprint(rows: DataFrame) -> DataFrame:
+    # The hashes skip nulls, so their pattern is hashed too.
+    content = [*rows.columns, *map(F.isnull, rows.columns)]
+    return rows.withColumns(dict(zip(_FINGERPRINT, (F.xxhash64(*content), F.hash(*content)))))
+
+
+def _number_copies(counted: DataFrame, copies_per_task: int) -> DataFrame:
+    """Each row ``_copies`` times, numbered by ``_copy``. Several tasks share a row with very many."""
     copies, first = F.col("_copies"), F.col("_first")
-    few = distinct.where(copies <= copies_per_task).withColumn("_first", F.lit(1))
+    few = counted.where(copies <= copies_per_task).withColumn("_first", F.lit(1))
     many = (
-        distinct.where(copies > copies_per_task)
+        counted.where(copies > copies_per_task)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_task))))
-        .repartition(distinct.sparkSession.sparkContext.defaultParallelism, "_fingerprint", first)
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, *_FINGERPRINT, first)
     )
     numbers = F.sequence(first, F.least(first + copies_per_task - 1, copies))
     return few.unionByName(many).withColumn("_copy", F.explode(numbers))
-
-
-def _cutoffs(drawn: DataFrame, strata: Sequence[str], one_in: int) -> DataFrame:
-    """Per stratum: the bin in which its quota runs out, the places left for it, and the weight."""
-    stratum = Window.partitionBy(*strata)
-    size, before, total = F.col("count"), F.col("_before"), F.col("_total")
-    bins = drawn.groupBy(*strata, "_bin").count().withColumns(
-        {
-            "_before": F.sum(size).over(stratum.orderBy("_bin")) - size,
-            "_total": F.sum(size).over(stratum),
-        }
-    )
-    quota = F.ceil(total / one_in)
-    return bins.where((quota - before).between(1, size)).select(
-        *strata,
-        F.col("_bin").alias("_last_bin"),
-        (quota - before).alias("_places_left"),
-        (total / quota).alias("weight"),
-    )

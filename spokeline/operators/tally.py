@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,17 @@ def tally(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(*tally_measures(rows))
 
 
+def known_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Aggregate per key, by default into tallies, leaving out the groups with a null in their key.
+
+    They are dropped after aggregating. Spark would copy a filter on a parsed time down to the scan
+    together with the parsing, which is most of a scan's work, and do that twice.
+    """
+    known = F.call_function("count", *keys)
+    groups = rows.groupBy(*keys).agg(*(measures or tally_measures(rows)), known.alias("_known"))
+    return groups.where(F.col("_known") > 0).drop("_known")
+
+
 def mean_duration() -> Column:
     """A tally's ``avg_trip_duration``, null if none of its trips has a duration."""
     return F.try_divide("duration_sum", "duration_count").alias("avg_trip_duration")

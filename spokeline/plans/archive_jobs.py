@@ -7,11 +7,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.operators.layouts import declared_schema
 from spokeline.operators.prepare import prepare
 from spokeline.operators.ranking import top_k_per_group
-from spokeline.plans.report_run import run_reports
-from spokeline.sources.archives import ENTRY, archive_entries, archive_trips, read_archive_folder
+from spokeline.plans.report_run import summarize, write_reports
+from spokeline.sources.archive_folders import read_archive_folder
+from spokeline.sources.archives import (
+    ENTRY,
+    archive_entries,
+    archive_trips,
+    load_log,
+    trips_and_load_log,
+)
 from spokeline.sources.csv_files import write_csv
 from spokeline.storage import checkpoint, exists, literal_path
 
@@ -28,29 +34,34 @@ def report_on_archives(
 ) -> int | None:
     """The main job: write the standard reports, and a load log, for all archived trips.
 
-    Broken archives and refused entries are skipped and named. Returns the number of trips, or
-    None, having written nothing, if no entry could be loaded. See ``run_reports`` for restarts.
+    Each archive is read once. Broken archives and refused entries are skipped and named. Returns
+    the number of trips, or None, having written no report, if no entry could be loaded. See
+    ``run_reports`` for restarts.
     """
     if not exists(spark, data_folder):
         log.warning("Nothing to report on: %s doesn't exist", data_folder)
         return None
-    archives = read_archive_folder(spark, data_folder)
-    entries = inspect_load(archives)
-    if entries.where("accepted").isEmpty():
+    contents = trips_and_load_log(read_archive_folder(spark, data_folder))
+    summary = summarize(contents, run_folder, apart_by=["log_line"])
+    is_tally = F.col("log_line").isNull()
+    entries = summary.where(~is_tally).select("log_line.*").distinct()
+    if not _announce(entries):
         log.warning("Nothing to report on: no trip file in %s could be loaded", data_folder)
         return None
     write_csv(entries, f"{reports_folder}/{LOAD_LOG}")
-    return run_reports(archive_trips(archives), reports_folder, run_folder)
+    return write_reports(summary.where(is_tally), reports_folder)
 
 
 def ingest_archives(spark: SparkSession, data_folder: str, table_folder: str) -> DataFrame:
     """Replace a Parquet table with all archived trips, prepared and split by year and month.
 
     ZIP files can be neither split nor pruned, so anything that is run more than once should read
-    this table. The trips aren't shuffled: each task writes its own file for each month it meets.
+    this table. All archives are checked before the earlier table is touched. The trips aren't
+    shuffled: each task writes its own file for each month it meets.
     """
     archives = read_archive_folder(spark, data_folder)
-    entries = inspect_load(archives)
+    entries = checkpoint(load_log(archive_entries(archives)).hint("rebalance"))
+    _announce(entries)
     trips = prepare(archive_trips(archives))
     writer = trips.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("year", "month").parquet(table_folder)
@@ -58,26 +69,14 @@ def ingest_archives(spark: SparkSession, data_folder: str, table_folder: str) ->
     return spark.read.schema(trips.schema).parquet(literal_path(table_folder)).select(trips.columns)
 
 
-def inspect_load(archives: DataFrame) -> DataFrame:
-    """The load log: each entry's rows, columns and schema, and why anything is skipped."""
-    entries = archive_entries(archives).where(F.col("accepted") | F.col("reason").isNotNull())
-    load_log = checkpoint(
-        entries.select(
-            *ENTRY,
-            "accepted",
-            "reason",
-            "detail",
-            "layout",
-            "row_count",
-            "column_count",
-            declared_schema().alias("schema"),
-        ).hint("rebalance")
-    )
-    for entry in top_k_per_group(load_log, ["accepted"], ENTRY, _ENTRIES_ON_CONSOLE).collect():
+def _announce(entries: DataFrame) -> bool:
+    """Name the first loaded and skipped entries of a load log, and tell whether any is loaded."""
+    firsts = top_k_per_group(entries, ["accepted"], ENTRY, _ENTRIES_ON_CONSOLE).collect()
+    for entry in firsts:
         name = "/".join(filter(None, (entry.archive_path, entry.entry_name)))
         if entry.accepted:
             shape = f"{entry.row_count} rows, {entry.column_count} columns"
             log.info("Loading %s: %s (%s)", name, shape, entry.schema)
         else:
             log.warning("Skipping %s: %s (%s)", name, entry.reason, entry.detail)
-    return load_log
+    return any(entry.accepted for entry in firsts)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.csv_text import is_well_quoted
 from spokeline.operators.layouts import check_layouts, records_to_trips
+from spokeline.operators.lookup import measure
 from spokeline.operators.spread import spread
 from spokeline.sources.archives import MISSING_COLUMNS
 from spokeline.sources.csv_lines import BROKEN_QUOTING, LINE, data_lines, file_headers
-from spokeline.storage import checkpoint
 
 
 def load_csv_trips(lines: DataFrame, quarantine_folder: str) -> DataFrame:
@@ -19,11 +19,11 @@ def load_csv_trips(lines: DataFrame, quarantine_folder: str) -> DataFrame:
     What can't be loaded replaces the Parquet table in ``quarantine_folder``: a file that lacks
     columns is recorded by its header, and a line with broken quoting by itself.
     """
-    headers = checkpoint(check_layouts(file_headers(lines), "file_name"))
+    headers = measure(check_layouts(file_headers(lines), "file_name"))
     accepted = headers.where("accepted").select("file_name", "header_no", "layout", "positions")
     is_sound = is_well_quoted(F.col("line_text"))
 
-    refused_files = headers.where(~F.col("accepted")).select(
+    refused_files = headers.rows.where(~F.col("accepted")).select(
         "file_name",
         F.col("header_no").alias("line_no"),
         F.col("header").alias("line_text"),

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.dates import utc_date
 from spokeline.functions.parsing import is_finite
-from spokeline.operators.lookup import lookup
+from spokeline.operators.lookup import lookup, measure
 from spokeline.operators.tally import TALLY_COLUMNS, mean_duration, tally, tally_measures
 from spokeline.plans.trip_store import TripStore
 from spokeline.sources.upsert_table import UpsertTable
-from spokeline.storage import checkpoint
 
 _DAY_SCHEMA = (
     "start_date date, trip_count bigint, avg_trip_duration double, tallies array<struct<"
@@ -69,10 +68,10 @@ class DailyReport:
         elif reflected < current:
             added = trips.changes_after(reflected)
             replaced = lookup(trips.read(reflected), added.select("ride_id"), ["ride_id"], "semi")
-            shifts = checkpoint(_signed_tallies(added, 1).union(_signed_tallies(replaced, -1)))
-            affected = lookup(self._days.read(), shifts.select("start_date"), ["start_date"], "semi")
+            shifts = measure(_signed_tallies(added, 1).union(_signed_tallies(replaced, -1)))
+            affected = lookup(self._days.read(), shifts, ["start_date"], "semi")
             standing = affected.select("start_date", F.inline("tallies"))
-            self._days.upsert(_as_days(standing.unionByName(shifts)), current)
+            self._days.upsert(_as_days(standing.unionByName(shifts.rows)), current)
 
 
 def _signed_tallies(trips: DataFrame, sign: int) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.functions.csv_text import base_name
-from spokeline.operators.lookup import lookup
+from spokeline.operators.lookup import lookup, measure
 from spokeline.operators.ranking import top_k_per_group
 from spokeline.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from spokeline.sources.archives import ENTRY, archive_entries, archive_trips
+from spokeline.sources.archives import ENTRY, archive_entries, archive_trips, is_lopsided
 from spokeline.sources.upsert_table import UpsertTable
-from spokeline.storage import checkpoint
+from spokeline.storage import checkpoint_with_totals
 
 # Identifies a delivery, and in this order decides which of a file's deliveries is the latest.
 _DELIVERY = ("modified_at", *ENTRY)
@@ -39,21 +39,28 @@ class DeliveredTrips:
         )
 
     def load(self, archives: DataFrame) -> None:
-        """Add archives. Only the trips of the files that they supersede or bring anew are written."""
+        """Add archives. Only the files that they supersede or bring anew are parsed and written."""
         known = self._ledger.read()
         accepted = archive_entries(archives).where("accepted")
-        delivered = accepted.select(base_name("entry_name").alias("file_name"), *_DELIVERY)
-        new = checkpoint(delivered.subtract(known))
-        if new.isEmpty():
+        delivered = accepted.select(*_DELIVERY, "entry_bytes", "archive_bytes")
+        new, totals = checkpoint_with_totals(
+            delivered.join(known, list(_DELIVERY), "anti"),
+            entries=F.count("*"),
+            lopsided=is_lopsided(archives.sparkSession),
+        )
+        if not totals.entries:
             return
 
+        new = new.select(base_name("entry_name").alias("file_name"), *_DELIVERY)
         latest_first = [F.desc(name) for name in _DELIVERY]
         rivals = new.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
         latest = top_k_per_group(rivals, ["file_name"], latest_first, k=1)
-        winners = checkpoint(latest.where("is_new").select("file_name", *ENTRY))
+        winners = measure(latest.where("is_new").select("file_name", *ENTRY))
+        trips = archive_trips(archives, only=winners, deal_out=totals.lopsided)
+        trips = trips.withColumn("file_name", base_name("entry_name"))
         # Each winner also leaves a row without a record, so that an empty file replaces its trips.
-        trips = lookup(archive_trips(archives), winners, ENTRY)
-        self._trips.upsert(trips.unionByName(winners, allowMissingColumns=True).drop("entry_name"))
+        changes = trips.unionByName(winners.rows, allowMissingColumns=True)
+        self._trips.upsert(changes.drop("entry_name"))
         # Last, so that a load that stops before this point counts as not done.
         self._ledger.upsert(new)
 

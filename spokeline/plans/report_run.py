@@ -50,19 +50,54 @@ def run_reports(
     ``run_folder`` names this run: restarted with the same one, it takes up the finished summary
     instead of scanning again. New data therefore needs a new ``run_folder``, or none.
     """
+    return write_reports(summarize(trips, run_folder, reports), reports_folder, reports)
+
+
+def summarize(
+    trips: DataFrame,
+    run_folder: str | None = None,
+    reports: Sequence[Report] = REPORTS,
+    apart_by: Sequence[str] = (),
+) -> DataFrame:
+    """Store tallies of canonical trips at each ``grain`` that a report needs, in one scan.
+
+    Rows that differ in the columns ``apart_by`` are never tallied together.
+    """
     spark = trips.sparkSession
-    tallies = _summarize(prepare(trips), reports, run_folder or scratch_folder(spark, "run"))
+    run_folder = run_folder or scratch_folder(spark, "run")
+    grains = [(*apart_by, *grain) for grain in dict.fromkeys(report.grain for report in reports)]
+    summary = prepare(trips).groupingSets(grains, *apart_by, *_keys(reports)).agg(
+        F.grouping_id().alias("grain"), *tally_measures(trips)
+    )
+    # A summary that was made for other grains must not be taken up.
+    name = f"summary-{zlib.crc32(repr(grains).encode()):08x}"
+    folder = f"{run_folder}/{name}"
+    if finished_writes(spark, run_folder, name):
+        log.info("Resuming from %s", folder)
+    else:
+        summary.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(summary.schema).parquet(literal_path(folder))
+
+
+def write_reports(
+    summary: DataFrame, reports_folder: str, reports: Sequence[Report] = REPORTS
+) -> int:
+    """Write the reports side by side from their summary, and return the number of trips in it."""
+
+    def tallies_for(report: Report) -> DataFrame:
+        left_out = (key not in report.grain for key in reversed(_keys(reports)))
+        return summary.where(F.col("grain") == sum(out << bit for bit, out in enumerate(left_out)))
 
     def write(report: Report) -> None:
-        write_report(report.build(tallies[report.grain]), f"{reports_folder}/{report.name}.csv")
+        write_report(report.build(tallies_for(report)), f"{reports_folder}/{report.name}.csv")
         log.info("Wrote %s", report.name)
 
     with ThreadPoolExecutor(len(reports)) as pool:
         outcomes = {
-            report.name: pool.submit(inheritable_thread_target(spark)(write), report)
+            report.name: pool.submit(inheritable_thread_target(summary.sparkSession)(write), report)
             for report in reports
         }
-        trip_count = tallies[reports[0].grain].agg(F.sum("trip_count")).first()[0] or 0
+        trip_count = tallies_for(reports[0]).agg(F.sum("trip_count")).first()[0] or 0
         log.info("Reporting on %d trips", trip_count)
     errors = {name: error for name, outcome in outcomes.items() if (error := outcome.exception())}
     for name, error in errors.items():
@@ -93,26 +128,5 @@ def read_reports(
     return rows.withColumn("position", F.row_number().over(in_file_order))
 
 
-def _summarize(
-    trips: DataFrame, reports: Sequence[Report], run_folder: str
-) -> dict[tuple[str, ...], DataFrame]:
-    """The stored tallies for each grain that a report needs."""
-    spark = trips.sparkSession
-    grains = list(dict.fromkeys(report.grain for report in reports))
-    keys = list(dict.fromkeys(key for grain in grains for key in grain))
-    summary = trips.groupingSets(grains, *keys).agg(
-        F.grouping_id().alias("grain"), *tally_measures(trips)
-    )
-    # A summary that was made for other grains must not be taken up.
-    name = f"summary-{zlib.crc32(repr(grains).encode()):08x}"
-    folder = f"{run_folder}/{name}"
-    if finished_writes(spark, run_folder, name):
-        log.info("Resuming from %s", folder)
-    else:
-        summary.write.mode("overwrite").parquet(folder)
-    stored = spark.read.schema(summary.schema).parquet(literal_path(folder))
-
-    def grouping_id(grain: tuple[str, ...]) -> int:
-        return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grain)
-
-    return {grain: stored.where(F.col("grain") == grouping_id(grain)) for grain in grains}
+def _keys(reports: Sequence[Report]) -> list[str]:
+    return list(dict.fromkeys(key for report in reports for key in report.grain))

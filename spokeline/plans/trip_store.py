@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.operators.lookup import lookup
 from spokeline.operators.ranking import top_k_per_group
 from spokeline.schema import TRIP_COLUMNS, TRIP_TYPES, ddl
 from spokeline.sources.upsert_table import UpsertTable
@@ -41,12 +42,17 @@ class TripStore:
 
     def merge(self, feed: DataFrame) -> None:
         """Let each ride's latest message replace all stored rows of that ride, or add the ride."""
+        latest = latest_messages(feed.select(*self._types))
+        if self.table.version() >= 0:
+            latest = self._not_outdated(latest, rides=feed.select("ride_id").distinct())
+        self.table.upsert(latest)
+
+    def _not_outdated(self, messages: DataFrame, rides: DataFrame) -> DataFrame:
+        """The table is cut down to the feed's rides where it lies, so a merge doesn't shuffle it."""
         order = F.struct(*MESSAGE_ORDER)
-        merged_before = (
-            self.table.read()
-            .where(F.col("message_id").isNotNull())
-            .select(F.col("ride_id").alias("merged_ride"), order.alias("merged_order"))
+        merged = self.table.read().where(F.col("message_id").isNotNull())
+        rivals = lookup(merged, rides, ["ride_id"], "semi").select(
+            F.col("ride_id").alias("rival_ride"), order.alias("rival_order")
         )
-        is_outdated = (F.col("ride_id") == F.col("merged_ride")) & (order <= F.col("merged_order"))
-        latest = latest_messages(feed.select(*self._types))
-        self.table.upsert(latest.join(merged_before, is_outdated, "left_anti"))
+        is_outdated = (F.col("ride_id") == F.col("rival_ride")) & (order <= F.col("rival_order"))
+        return messages.join(rivals, is_outdated, "anti")

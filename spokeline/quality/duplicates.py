@@ -5,21 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.operators.lookup import lookup, measure, rows_per_task
 from spokeline.schema import TRIP_COLUMNS
 
+_RIDE = ("layout", "ride_id")
+
 
 def deduplicate(trips: DataFrame) -> DataFrame:
     """One row per layout and ride id, with the number of its ``copies`` and differing ``versions``.
 
     The version that ends last is kept, and among those the greatest row, so the choice doesn't
     depend on input order. Trips without a ride id can't be matched and are left out.
+
+    The ids are counted first. While the repeated ones can be broadcast, only their rows are
+    shuffled. Beyond that, every row is shuffled once, and the rows of a hot id twice.
     """
-    identified = trips.where(F.col("ride_id").isNotNull())
-    versions = identified.groupBy("layout", *TRIP_COLUMNS).count()
-    others = [name for name in TRIP_COLUMNS if name not in ("ride_id", "ended_at")]
-    rides = versions.groupBy("layout", "ride_id").agg(
-        F.max(F.struct("ended_at", *others)).alias("kept"),
+    rides = trips.where(F.col("ride_id").isNotNull()).select("layout", *TRIP_COLUMNS)
+    repeated = measure(rides.groupBy(*_RIDE).count().where(F.col("count") > 1))
+    if repeated.fits_broadcast:
+        once = F.lit(1).cast("bigint")
+        apart = repeated
+        others = lookup(rides, apart, _RIDE, "anti").withColumns({"copies": once, "versions": once})
+    else:
+        apart = measure(repeated.rows.where(F.col("count") > rows_per_task(trips.sparkSession)))
+        others = _choose_versions(lookup(rides, apart, _RIDE, "anti").repartition(*_RIDE))
+    return others.unionByName(_choose_versions(lookup(rides, apart, _RIDE, "semi")))
+
+
+def _choose_versions(rides: DataFrame) -> DataFrame:
+    """Two aggregations that both combine before they shuffle, unless a ride's rows lie together."""
+    versions = rides.groupBy(*rides.columns).count()
+    details = [name for name in TRIP_COLUMNS if name not in ("ride_id", "ended_at")]
+    chosen = versions.groupBy("ride_id", "layout").agg(
+        F.max(F.struct("ended_at", *details)).alias("kept"),
         F.sum("count").alias("copies"),
         F.count("*").alias("versions"),
     )
-    return rides.select("*", "kept.*").select("layout", *TRIP_COLUMNS, "copies", "versions")
+    return chosen.select("*", "kept.*").select(*rides.columns, "copies", "versions")

@@ -30,7 +30,8 @@ def broken_rules() -> Column:
         "no_start_station": F.col("start_station_id").isNull(),
         "bad_age": ~F.col("birthyear").between(AGE_YEAR - MAX_AGE, AGE_YEAR - MIN_AGE),
     }
-    return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    names = (F.when(broken, name).otherwise("") for name, broken in rules.items())
+    return F.array_remove(F.array(*names), "")
 
 
 def validate(trips: DataFrame, folder: str) -> Validated:

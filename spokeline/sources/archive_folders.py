@@ -1,6 +1,7 @@
 """A folder of ZIP files as a table of archives: ``archive_path``, ``modified_at`` and ``content``.
 
-A large archive carries a ``location`` in place of its content, so that it can be read in ranges.
+An archive that is too big for one row carries a ``location`` in place of its content, and is read
+in ranges. One that holds more than a core's share of the folder is also marked ``is_large``.
 """
 
 from __future__ import annotations
@@ -14,13 +15,15 @@ from pyspark.sql.streaming import DataStreamReader
 
 from spokeline.functions.csv_text import base_name
 from spokeline.sources.tables import batch_limit
-from spokeline.storage import input_files, literal_path
+from spokeline.storage import checkpoint_with_totals, input_files, literal_path
 
-# An archive is large if it exceeds one core's share of the folder, within these bounds.
-ALWAYS_SMALL_BYTES = 2 << 20
-ALWAYS_LARGE_BYTES = 256 << 20
-# Spark would start a task for every few dozen files, however tiny they are.
-_MIN_BYTES_PER_TASK = 8 << 20
+MAX_CONTENT_BYTES = 256 << 20
+# Below this size, dealing an archive out costs more than parsing it in one task.
+MIN_LARGE_BYTES = 2 << 20
+# Spark packs the biggest files into the same task, which only evens out if every core gets several
+# full tasks. The archives of a folder with less than this per core are shuffled into small tasks.
+_SHUFFLED_BYTES_PER_CORE = 256 << 20
+_BYTES_PER_SMALL_TASK = 8 << 20
 
 
 def read_archive_folder(
@@ -29,21 +32,30 @@ def read_archive_folder(
     """The ``*.zip`` files directly inside a folder, with their file names as ``archive_path``."""
     files = _zip_files(spark.read, folder)
     cores = spark.sparkContext.defaultParallelism
-    sizes = files.coalesce(cores).agg(F.count("*"), F.sum("length"), F.max("length"))
-    count, total, largest = (figure or 0 for figure in sizes.first())
+    listing, totals = checkpoint_with_totals(
+        files.select(*_origin(), "length").coalesce(cores),
+        files=F.count("*"),
+        size=F.zeroifnull(F.sum("length")),
+        largest=F.zeroifnull(F.max("length")),
+    )
     if large_bytes is None:
-        large_bytes = min(max(total // cores, ALWAYS_SMALL_BYTES), ALWAYS_LARGE_BYTES)
-    archives = _small(files, large_bytes).coalesce(cores + total // _MIN_BYTES_PER_TASK)
-    if largest > large_bytes:
-        large = _large(files, large_bytes).coalesce(cores)
-        archives = archives.unionByName(large, allowMissingColumns=True)
-
-    listed = input_files(files)
-    if len(listed) == count:
+        large_bytes = max(totals.size // cores, MIN_LARGE_BYTES)
+    limit = min(large_bytes, MAX_CONTENT_BYTES)
+    archives = _with_content(files, limit)
+    if totals.size < cores * _SHUFFLED_BYTES_PER_CORE:
+        tasks = min(cores + totals.size // _BYTES_PER_SMALL_TASK, max(totals.files, 1))
+        archives = archives.coalesce(cores).repartition(tasks, "archive_path")
+    if totals.largest > limit:
+        located = _with_location(files, limit, large_bytes)
+        located = located.coalesce(max(cores, totals.size // MAX_CONTENT_BYTES))
+        archives = archives.unionByName(located, allowMissingColumns=True)
+
+    uris = input_files(files)
+    if len(uris) == totals.files:
         return archives
     # Spark lists empty files but yields no row for them. They are broken archives all the same.
-    names = pa.table({"archive_path": [unquote(uri.rpartition("/")[2]) for uri in listed]})
-    empty = spark.createDataFrame(names).subtract(files.select(base_name("path")).coalesce(cores))
+    names = pa.table({"archive_path": [unquote(uri.rpartition("/")[2]) for uri in uris]})
+    empty = spark.createDataFrame(names).join(listing, "archive_path", "anti").coalesce(1)
     return archives.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
 
 
@@ -55,22 +67,23 @@ def watch_archive_folder(
         "path string, modificationTime timestamp, length bigint, content binary"
     )
     files = _zip_files(reader, folder)
-    small, large = _small(files, ALWAYS_LARGE_BYTES), _large(files, ALWAYS_LARGE_BYTES)
-    return small.unionByName(large, allowMissingColumns=True)
+    located = _with_location(files, MAX_CONTENT_BYTES, large_bytes=MAX_CONTENT_BYTES)
+    return _with_content(files, MAX_CONTENT_BYTES).unionByName(located, allowMissingColumns=True)
 
 
 def _zip_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     return reader.format("binaryFile").option("pathGlobFilter", "*.zip").load(literal_path(folder))
 
 
-def _small(files: DataFrame, limit: int) -> DataFrame:
-    # The length filter is applied to the listing, so a large file's content is never loaded.
+def _with_content(files: DataFrame, limit: int) -> DataFrame:
+    # The length filter is applied to the listing, so a bigger file's content is never loaded.
     return files.where(F.col("length") <= limit).select(*_origin(), "content")
 
 
-def _large(files: DataFrame, limit: int) -> DataFrame:
+def _with_location(files: DataFrame, limit: int, large_bytes: int) -> DataFrame:
     location = F.col("_metadata.file_path").alias("location")
-    return files.where(F.col("length") > limit).select(*_origin(), location)
+    is_large = (F.col("length") > large_bytes).alias("is_large")
+    return files.where(F.col("length") > limit).select(*_origin(), location, is_large)
 
 
 def _origin() -> tuple[Column, Column]:

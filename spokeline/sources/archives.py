@@ -3,98 +3,55 @@
 Archives are a DataFrame of ``archive_path``, ``modified_at`` and ``content``, whether they come
 from a table or a folder. Executors unpack them in memory; no unpacked file is ever written.
 
-A folder's large archives carry a ``location`` in place of their content. They are read in ranges,
-one task per entry, and their records are dealt out to all cores before they are parsed.
+Records are normally parsed by the task that unpacks them, with no shuffle. An archive that would
+hold up the job is unpacked entry by entry, and its records are dealt out to all cores for parsing.
 """
 
 from __future__ import annotations
 
-from functools import partial
-from urllib.parse import unquote
+from collections.abc import Callable
+from functools import cache, partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spokeline.functions.csv_text import base_name, field_values, header_names
+from spokeline.functions.csv_text import field_value, field_values, header_names, split_fields
 from spokeline.operators.inference import infer_column_types
-from spokeline.operators.layouts import check_layouts, records_to_trips
+from spokeline.operators.layouts import check_layouts, declared_schema, records_to_trips
+from spokeline.operators.lookup import Measured, lookup
 from spokeline.sources import unzip
-from spokeline.sources.tables import batch_limit
-from spokeline.storage import literal_path
+from spokeline.storage import checkpoint_with_totals
 
 ENTRY = ("archive_path", "entry_name")
+# The columns of the inventory that a load keeps as its log.
+LOG_COLUMNS = (
+    *ENTRY, "accepted", "reason", "detail", "layout", "row_count", "column_count", "schema"
+)
 MISSING_COLUMNS = "missing_columns"
 
-# An archive is large if it exceeds one core's share of the folder, within these bounds.
-ALWAYS_SMALL_BYTES = 2 << 20
-ALWAYS_LARGE_BYTES = 256 << 20
-
 _LOCATED_ENTRY = "archive_path string, modified_at timestamp, location string, entry_name string"
 _BLOCK = (
-    "archive_path string, modified_at timestamp, entry_name string, problem string, detail string, "
-    "header string, row_count bigint, first_record_no bigint, records array<string>"
+    "archive_path string, modified_at timestamp, archive_bytes bigint, entry_name string, "
+    "entry_bytes bigint, problem string, detail string, header string, row_count bigint, "
+    "first_record_no bigint, records array<string>"
 )
 
 
-def read_archive_folder(
-    spark: SparkSession, folder: str, large_bytes: int | None = None
-) -> DataFrame:
-    """The ``*.zip`` files directly inside a folder, with their file names as ``archive_path``."""
-    files = _zip_files(spark.read, folder)
-    sizes = files.agg(F.count("*"), F.sum("length"), F.max("length"))
-    count, total, largest = (figure or 0 for figure in sizes.first())
-    cores = spark.sparkContext.defaultParallelism
-    if large_bytes is None:
-        large_bytes = min(max(total // cores, ALWAYS_SMALL_BYTES), ALWAYS_LARGE_BYTES)
-    # Spark would start a task for every few dozen files, however tiny they are.
-    archives = _small(files, large_bytes).coalesce(cores + total // ALWAYS_SMALL_BYTES)
-    if largest > large_bytes:
-        archives = archives.unionByName(_large(files, large_bytes), allowMissingColumns=True)
-    listed = files.inputFiles()
-    if len(listed) == count:
-        return archives
-    # Spark lists empty files but yields no row for them. They are broken archives all the same.
-    names = pa.table({"archive_path": [unquote(uri.rpartition("/")[2]) for uri in listed]})
-    empty = spark.createDataFrame(names).subtract(files.select(base_name("path")))
-    return archives.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
-
-
-def watch_archive_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the non-empty ``*.zip`` files that are moved into a folder."""
-    reader = spark.readStream.options(**batch_limit(spark, files_per_batch)).schema(
-        "path string, modificationTime timestamp, length bigint, content binary"
-    )
-    files = _zip_files(reader, folder)
-    small, large = _small(files, ALWAYS_LARGE_BYTES), _large(files, ALWAYS_LARGE_BYTES)
-    return small.unionByName(large, allowMissingColumns=True)
-
-
 def archive_entries(archives: DataFrame, preview: int = 0) -> DataFrame:
     """The inventory: one row per CSV entry, with its size, header, layout check and first rows.
 
     ``reason`` says why a load skips the entry and is null if it doesn't. An archive that is broken
     or has no CSV entries gives one row with null ``entry_name``.
     """
-    entries = check_layouts(_unpack(archives, preview), "entry_name")
-    readable = F.col("entry_name").isNotNull() & F.col("problem").isNull()
-    incomplete = readable & ~F.col("accepted")
-    missing = F.concat(F.lit("no column "), F.array_join("missing_columns", ", "))
-    width = F.size("column_names")
-    return entries.withColumns(
-        {
-            "readable": readable,
-            "accepted": readable & F.col("accepted"),
-            "reason": F.when(incomplete, MISSING_COLUMNS).otherwise(F.col("problem")),
-            "detail": F.when(incomplete, missing).otherwise(F.col("detail")),
-            "column_count": width,
-            "first_rows": F.transform("records", lambda record: field_values(record, width)),
-        }
-    ).drop("problem", "first_record_no", "records")
+    entries = _judged(_unpack(archives, preview))
+    return entries.withColumn("first_rows", _first_rows()).drop("first_record_no", "records")
+
+
+def load_log(entries: DataFrame) -> DataFrame:
+    """Of an inventory, each entry's rows, columns and schema, and why anything is skipped."""
+    return entries.where(_is_logged()).select(*LOG_COLUMNS)
 
 
 def rejects(entries: DataFrame) -> DataFrame:
@@ -102,6 +59,12 @@ def rejects(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("reason").isNotNull()).select(*ENTRY, "reason", "detail")
 
 
+def is_lopsided(spark: SparkSession) -> Column:
+    """An aggregate of an inventory: whether one archive holds more than a core's share of it."""
+    share = F.sum(F.col("entry_bytes") / spark.sparkContext.defaultParallelism)
+    return F.max("archive_bytes") > F.greatest(share, F.lit(4 * unzip.BLOCK_CHARS))
+
+
 def archive_records(archives: DataFrame) -> DataFrame:
     """Every data record of every readable entry, as one text per header column."""
     fields = field_values(F.col("record"), F.col("width"))
@@ -109,62 +72,111 @@ def archive_records(archives: DataFrame) -> DataFrame:
     return records.select(*ENTRY, "record_no", fields.alias("fields"))
 
 
-def archive_trips(archives: DataFrame) -> DataFrame:
-    """The records of all accepted entries as canonical trips, after their origin."""
-    blocks = check_layouts(_unpack(archives), "entry_name").where("accepted")
-    return records_to_trips(_one_row_per_record(blocks), keep=[*ENTRY, "record_no"])
+def archive_trips(
+    archives: DataFrame, only: Measured | None = None, deal_out: bool = False
+) -> DataFrame:
+    """The records of all accepted entries as canonical trips, after their origin.
+
+    With ``only``, a table of entries, no other archive is unpacked and no other entry parsed.
+    ``deal_out`` is for a table of archives whose inventory ``is_lopsided``.
+    """
+    if only is None:
+        blocks = _unpack(archives)
+    else:
+        blocks = _unpack(lookup(archives, only, ["archive_path"], "semi"))
+        blocks = lookup(blocks, only, ENTRY, "semi")
+    accepted = check_layouts(_dealt_out(blocks) if deal_out else blocks, "entry_name")
+    records = _one_row_per_record(accepted.withColumn("records", _accepted_records()))
+    return records_to_trips(records, keep=[*ENTRY, "record_no"])
+
+
+def trips_and_load_log(archives: DataFrame) -> DataFrame:
+    """Both from one pass over the archives. A row is a trip unless it has a ``log_line``."""
+    records = _accepted_records()
+    opens_entry = (F.coalesce("first_record_no", F.lit(1)) == 1) & _is_logged()
+    with_room_for_line = F.concat(F.coalesce(records, F.array()), F.array(F.lit(None)))
+    blocks = _judged(_unpack(archives)).withColumn(
+        "records", F.when(opens_entry, with_room_for_line).otherwise(records)
+    )
+    log_line = F.when(F.col("record").isNull(), F.struct(*LOG_COLUMNS))
+    rows = _one_row_per_record(blocks).withColumn("log_line", log_line)
+    return records_to_trips(rows, keep=["log_line"])
 
 
 def infer_entry_schemas(archives: DataFrame) -> DataFrame:
     """The type of every column of every readable entry, from all of its records."""
-    values = archive_records(archives).select(*ENTRY, F.posexplode("fields").alias("index", "value"))
-    return infer_column_types(archive_entries(archives), values, ENTRY)
+    headers, totals = checkpoint_with_totals(
+        _unpack(archives, preview=0), lopsided=is_lopsided(archives.sparkSession)
+    )
+    blocks = _dealt_out(_unpack(archives)) if totals.lopsided else _unpack(archives)
+    fields = F.posexplode(split_fields(F.col("record"))).alias("index", "value")
+    values = _one_row_per_record(blocks).select(*ENTRY, fields)
+    values = values.withColumn("value", field_value(F.col("value")))
+    return infer_column_types(headers, values, ENTRY)
 
 
-def _zip_files(reader, folder: str) -> DataFrame:
-    return reader.format("binaryFile").option("pathGlobFilter", "*.zip").load(literal_path(folder))
+def _unpack(archives: DataFrame, preview: int | None = None) -> DataFrame:
+    """Blocks of consecutive records of one entry each, with the entry's ``column_names``."""
+    unpack = partial(_in_tasks, function=unzip.unpack, schema=_BLOCK, preview=preview)
+    archives = archives.where(F.col("archive_path").endswith(".zip"))
+    if "is_large" in archives.columns:
+        is_large = F.col("is_large").eqNullSafe(True)
+        entries = _in_tasks(archives.where(is_large), unzip.list_entries, _LOCATED_ENTRY)
+        # A stated number of partitions keeps Spark from merging these tiny rows into one task.
+        large = unpack(entries.repartition(archives.sparkSession.sparkContext.defaultParallelism))
+        blocks = unpack(archives.where(~is_large)).unionByName(_dealt_out(large))
+    else:
+        blocks = unpack(archives)
+    return blocks.withColumn("column_names", _column_names()).drop("header")
 
 
-def _small(files: DataFrame, limit: int) -> DataFrame:
-    # The length filter is applied to the listing, so a large file's content is never loaded.
-    return files.where(F.col("length") <= limit).select(*_origin(), "content")
+def _in_tasks(rows: DataFrame, function: Callable, schema: str, **options) -> DataFrame:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return rows.mapInArrow(partial(function, schema=arrow_schema, **options), schema)
 
 
-def _large(files: DataFrame, limit: int) -> DataFrame:
-    location = F.col("_metadata.file_path").alias("location")
-    return files.where(F.col("length") > limit).select(*_origin(), location)
+def _dealt_out(blocks: DataFrame) -> DataFrame:
+    return blocks.hint("rebalance", *ENTRY, "first_record_no")
 
 
-def _origin() -> tuple[Column, Column]:
-    return base_name("path").alias("archive_path"), F.col("modificationTime").alias("modified_at")
+def _judged(blocks: DataFrame) -> DataFrame:
+    return check_layouts(blocks, "entry_name").withColumns(_verdict()).drop("problem")
 
 
-def _unpack(archives: DataFrame, preview: int | None = None) -> DataFrame:
-    """Blocks of consecutive records of one entry each, with the entry's ``column_names``."""
-    archives = archives.where(F.col("archive_path").endswith(".zip"))
-    if "location" in archives.columns:
-        small = archives.where(F.col("location").isNull())
-        large = archives.where(F.col("location").isNotNull()).drop("content")
-        blocks = _in_tasks(small, unzip.unpack, _BLOCK, preview=preview)
-        blocks = blocks.unionByName(_unpack_large(large, preview))
-    else:
-        blocks = _in_tasks(archives, unzip.unpack, _BLOCK, preview=preview)
-    return blocks.withColumn("column_names", header_names(F.col("header"))).drop("header")
+def _one_row_per_record(blocks: DataFrame) -> DataFrame:
+    records = blocks.select("*", F.posexplode("records").alias("index", "record")).drop("records")
+    return records.withColumn("record_no", F.col("first_record_no") + F.col("index"))
 
 
-def _unpack_large(archives: DataFrame, preview: int | None) -> DataFrame:
-    # A stated number of partitions keeps Spark from merging these tiny rows into one task.
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    entries = _in_tasks(archives, unzip.list_entries, _LOCATED_ENTRY).repartition(cores)
-    blocks = _in_tasks(entries, unzip.unpack, _BLOCK, preview=preview)
-    return blocks.hint("rebalance", *ENTRY, "first_record_no") if preview is None else blocks
+def _accepted_records() -> Column:
+    return F.when(F.col("accepted"), F.col("records"))
 
 
-def _in_tasks(rows: DataFrame, function, schema: str, **options) -> DataFrame:
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(partial(function, schema=arrow_schema, **options), schema)
+def _is_logged() -> Column:
+    return F.col("entry_name").isNotNull() | F.col("reason").isNotNull()
 
 
-def _one_row_per_record(blocks: DataFrame) -> DataFrame:
-    records = blocks.select("*", F.posexplode("records").alias("index", "record")).drop("records")
-    return records.withColumn("record_no", F.col("first_record_no") + F.col("index"))
+@cache
+def _verdict() -> dict[str, Column]:
+    """What a checked header and any problem in unpacking mean for a load."""
+    readable = F.col("entry_name").isNotNull() & F.col("problem").isNull()
+    incomplete = readable & ~F.col("accepted")
+    missing = F.concat(F.lit("no column "), F.array_join("missing_columns", ", "))
+    return {
+        "readable": readable,
+        "accepted": readable & F.col("accepted"),
+        "reason": F.when(incomplete, MISSING_COLUMNS).otherwise(F.col("problem")),
+        "detail": F.when(incomplete, missing).otherwise(F.col("detail")),
+        "column_count": F.size("column_names"),
+        "schema": declared_schema(),
+    }
+
+
+@cache
+def _column_names() -> Column:
+    return header_names(F.col("header"))
+
+
+@cache
+def _first_rows() -> Column:
+    return F.transform("records", lambda record: field_values(record, F.col("column_count")))

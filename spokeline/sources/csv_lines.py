@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.csv_text import field_value, header_names, is_well_quoted, split_fields
 from spokeline.operators.inference import infer_column_types
-from spokeline.operators.lookup import lookup
+from spokeline.operators.lookup import Measured, lookup, measure
 from spokeline.operators.spread import spread
-from spokeline.storage import checkpoint, literal_path, spill
+from spokeline.storage import literal_path, spill
 
 LINE = ("file_name", "line_no")
 BROKEN_QUOTING = "broken_quoting"
@@ -36,7 +36,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = splits.select("file_name", "split", (last_line_no - F.col("last_serial")).alias("shift"))
-    return lookup(lines, checkpoint(shifts), ["file_name", "split"]).select(
+    return lookup(lines, shifts, ["file_name", "split"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -49,7 +49,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return first_lines.withColumn("column_names", header_names(F.col("header")))
 
 
-def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame, headers: DataFrame | Measured) -> DataFrame:
     """The non-empty lines below the given headers, each with the columns of its header's row."""
     below = F.col("line_no") > F.col("header_no")
     return lookup(lines.where(F.col("line_text") != ""), headers, ["file_name"]).where(below)
@@ -61,7 +61,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     headers = file_headers(lines).select(
         "file_name", "header_no", F.size("column_names").alias("expected_fields")
     )
-    counted = data_lines(lines, checkpoint(headers.where(expected > 0))).withColumn(
+    counted = data_lines(lines, headers.where(expected > 0)).withColumn(
         "found_fields", F.when(is_well_quoted(text), F.size(split_fields(text)))
     )
     problem = (
@@ -77,8 +77,9 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """The type of every column of every file, from all of its well quoted lines."""
     text = F.col("line_text")
-    headers = checkpoint(file_headers(lines).drop("header"))
-    sound = data_lines(spread(lines, *LINE), headers.drop("column_names")).where(is_well_quoted(text))
+    headers = measure(file_headers(lines).drop("header"))
+    below = data_lines(spread(lines, *LINE), headers.select("file_name", "header_no"))
+    sound = below.where(is_well_quoted(text))
     fields = sound.select("file_name", F.posexplode(split_fields(text)).alias("index", "value"))
     values = fields.withColumn("value", field_value(F.col("value")))
-    return infer_column_types(headers, values, ["file_name"])
+    return infer_column_types(headers.rows, values, ["file_name"])

@@ -27,6 +27,8 @@ BLOCK_CHARS = 1 << 20
 HELD_ENTRY_BYTES = 128 << 20
 # A quote that stays open for this long is taken as never closed.
 MAX_RECORD_CHARS = 256 << 20
+# A damaged directory can state sizes that don't fit a bigint.
+_MAX_STATED_BYTES = 1 << 60
 
 BROKEN_ARCHIVE = "broken_archive"
 UNREADABLE_ENTRY = "unreadable_entry"
@@ -46,7 +48,14 @@ class StorageError(Exception):
 
 # What zipfile and its codecs raise for damaged, encrypted or unsupported input.
 _DAMAGE = (
-    zipfile.BadZipFile, zlib.error, LZMAError, OSError, EOFError, ValueError, RuntimeError, OverflowError
+    zipfile.BadZipFile,
+    zlib.error,
+    LZMAError,
+    OSError,
+    EOFError,
+    ValueError,
+    RuntimeError,
+    OverflowError,
 )
 
 
@@ -125,9 +134,12 @@ def _unpack_archive(archive: dict, preview: int | None) -> Iterator[dict]:
         names = [archive["entry_name"]] if archive.get("entry_name") else _csv_entries(zipped)
         if not names:
             yield {}
-        for name in names:
+        sizes = {name: min(zipped.getinfo(name).file_size, _MAX_STATED_BYTES) for name in names}
+        archive_bytes = min(sum(sizes.values()), _MAX_STATED_BYTES)
+        for name, size in sizes.items():
+            entry = {"entry_name": name, "entry_bytes": size, "archive_bytes": archive_bytes}
             for row in _unpack_entry(zipped, name, preview):
-                yield {"entry_name": name, **row}
+                yield entry | row
 
 
 def _unpack_entry(zipped: zipfile.ZipFile, name: str, preview: int | None) -> Iterator[dict]:

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +37,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, Row]:
+    """Checkpoint a frame, and take the named aggregates of all its rows in the same pass."""
+    observation = Observation()
+    observed = frame.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    return checkpoint(observed), Row(**observation.get)
+
+
 def spill(frame: DataFrame) -> DataFrame:
     """Cut a frame's lineage through a scratch Parquet table.
 
@@ -54,6 +61,13 @@ def finished_writes(spark: SparkSession, folder: str, pattern: str = "*") -> lis
     return sorted(status.getPath().getParent().getName() for status in found)
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """Like ``inputFiles``, but in one call to the JVM rather than two for every file."""
+    join = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join
+    uris = join("\n", scan._jdf.inputFiles())
+    return uris.split("\n") if uris else []
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take as a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

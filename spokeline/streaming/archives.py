@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.schema import TRIP_SCHEMA
-from spokeline.sources.archives import ENTRY, archive_entries, archive_trips, rejects
+from spokeline.sources.archives import ENTRY, archive_entries, archive_trips, is_lopsided, rejects
 from spokeline.sources.unzip import BROKEN_ARCHIVE
-from spokeline.storage import checkpoint, exists, literal_path
+from spokeline.storage import checkpoint_with_totals, exists, literal_path
 from spokeline.streaming.job import StreamJob
 
 _SCHEMAS = {
@@ -34,9 +34,13 @@ class ArchiveIngest(StreamJob):
             rows.write.mode("overwrite").parquet(folder)
             return self.spark.read.schema(_SCHEMAS[table]).parquet(literal_path(folder))
 
-        entries = checkpoint(archive_entries(batch).select(*ENTRY, "accepted", "reason", "detail"))
-        write(rejects(entries), "rejects")
-        loaded = write(archive_trips(batch), "trips").groupBy("archive_path").agg(
+        inventory = archive_entries(batch).select(
+            *ENTRY, "accepted", "reason", "detail", "entry_bytes", "archive_bytes"
+        )
+        entries, totals = checkpoint_with_totals(inventory, lopsided=is_lopsided(self.spark))
+        write(rejects(entries).hint("rebalance"), "rejects")
+        trips = write(archive_trips(batch, deal_out=totals.lopsided), "trips")
+        loaded = trips.groupBy("archive_path").agg(
             F.count("*").alias("trip_count"),
             F.min("started_at").alias("first_start"),
             F.max("started_at").alias("last_start"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.functions.dates import HOUR
+from spokeline.operators.chunks import drop_nearby_copies
 from spokeline.plans.daily_report import DailyReport
 from spokeline.plans.trip_store import MESSAGE_ORDER
 from spokeline.schema import TRIP_COLUMNS, TRIP_SCHEMA
@@ -28,11 +29,11 @@ class CurrentTrips(StreamJob):
         self._trips = UpsertTable(spark, f"{folder}/trips", schema, key=["ride_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        messages = stream.where(F.col("ride_id").isNotNull()).dropDuplicates(["message_id"])
+        on_rides = stream.where(F.col("ride_id").isNotNull())
+        messages = drop_nearby_copies(on_rides, ["message_id"]).dropDuplicates(["message_id"])
         details = [name for name in TRIP_COLUMNS if name != "ride_id"]
-        rides = messages.groupBy("ride_id").agg(
-            F.max(F.struct(*MESSAGE_ORDER, *details)).alias("latest"), F.count("*").alias("versions")
-        )
+        latest = F.max(F.struct(*MESSAGE_ORDER, *details)).alias("latest")
+        rides = messages.groupBy("ride_id").agg(latest, F.count("*").alias("versions"))
         return rides.select("ride_id", "latest.*", "versions")
 
     def set_aside(self, stream: DataFrame) -> dict[str, DataFrame]:
@@ -87,6 +88,7 @@ class StationWindows(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         timely = self._complete(stream).where(~self._is_late()).select(*self._DEPARTURE)
+        timely = drop_nearby_copies(timely, self._DEPARTURE)
         if self._max_disorder:
             delay = f"{self._max_disorder} {self._LATE_AFTER_SECONDS} seconds"
             timely = timely.withWatermark("started_at", delay)

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spokeline.sources import archives, queries, unzip
+from spokeline.sources.archive_folders import read_archive_folder
 from spokeline.sources.csv_lines import infer_file_schemas
 from spokeline.sources.tables import read_table
 from tests.support.builders import archive, csv_text, drop_folder, frame, l1_trip, read_rows
@@ -101,7 +102,7 @@ def test_a_folder_reads_like_the_table(spark, awkward_tables, tmp_path, large_by
     table = read_table(spark, awkward_tables, "trip_archives").withColumn(
         "archive_path", F.substring_index("archive_path", "/", -1)
     )
-    files = archives.read_archive_folder(spark, folder, large_bytes)
+    files = read_archive_folder(spark, folder, large_bytes)
 
     assert_same_rows(archives.archive_trips(files), rows_of(archives.archive_trips(table)))
     refused, expected = (archives.rejects(archives.archive_entries(a)) for a in (files, table))
@@ -113,7 +114,7 @@ def test_one_large_entry_is_parsed_by_several_tasks(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
     rows = [l1_trip(trip_id=n, to_station_name=f"line\nbreak {n}") for n in range(1, 40_001)]
     folder = drop_folder(tmp_path, [archive("big.zip", ("Trips_2019_Q4.csv", csv_text(rows)))])
-    trips = archives.archive_trips(archives.read_archive_folder(spark, folder, large_bytes=1000))
+    trips = archives.archive_trips(read_archive_folder(spark, folder, large_bytes=1000))
     in_place, tasks = (
         trips.withColumn("task", F.spark_partition_id())
         .agg(F.count_if(F.col("ride_id") == F.col("record_no")), F.count_distinct("task"))
@@ -123,6 +124,18 @@ def test_one_large_entry_is_parsed_by_several_tasks(spark, settings, tmp_path):
     assert tasks > 1
 
 
+def test_the_bigger_archives_of_a_folder_are_parsed_by_different_tasks(spark, tmp_path):
+    def with_trips(name, count):
+        rows = [l1_trip(trip_id=n) for n in range(count)]
+        return archive(f"{name}.zip", ("Trips_2019_Q4.csv", csv_text(rows)))
+
+    dropped = [with_trips(n, 500 if n < 16 else 1) for n in range(400)]
+    trips = archives.archive_trips(read_archive_folder(spark, drop_folder(tmp_path, dropped)))
+    per_task = [count for _, count in rows_of(trips.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 16 * 500 + 384
+    assert max(per_task) < 15 * 500 or spark.sparkContext.defaultParallelism == 1
+
+
 @settings(max_examples=3000, deadline=None, derandomize=True)
 @given(st.text('a,""\r\n\n', max_size=14), st.integers(1, 6))
 def test_records_are_cut_alike_wherever_the_blocks_end(text, block_chars):

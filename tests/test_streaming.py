@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from spokeline.schema import L1, L2
-from spokeline.sources.archives import watch_archive_folder
+from spokeline.sources.archive_folders import watch_archive_folder
 from spokeline.sources.tables import SCHEMAS, stream_prepared_trips, stream_table
 from spokeline.streaming import feed, queries, reports
 from spokeline.streaming.archives import ArchiveIngest
