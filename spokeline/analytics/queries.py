@@ -92,6 +92,11 @@ def station_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.daily_balance(read_prepared_trips(spark, data_dir))
 
 
+def station_daily_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes and free docks that each station needed to get through each day unattended."""
+    return stations.daily_capacity(read_prepared_trips(spark, data_dir))
+
+
 def station_idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of a week or more in which a station wasn't used."""
     return stations.idle_spells(read_prepared_trips(spark, data_dir))

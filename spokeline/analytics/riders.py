@@ -25,7 +25,8 @@ def rider_types_by_month(trips: DataFrame) -> DataFrame:
     """Each rider type's trips, share of the month's trips and mean duration, month by month."""
     # Tallied by the raw word first, so that it is interpreted once per month rather than per trip.
     by_word = tally(trips, "year", "month", "member_casual")
-    by_type = tally(by_word, "year", "month", rider_type(F.col("member_casual")).alias("rider_type"))
+    kind = rider_type(F.col("member_casual")).alias("rider_type")
+    by_type = tally(by_word, "year", "month", kind)
     share = F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("year", "month"))
     return by_type.select(
         "year", "month", "rider_type", "trip_count", share.alias("share"), mean_duration()

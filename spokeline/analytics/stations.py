@@ -1,7 +1,7 @@
 """What trips tell about stations. All functions take prepared trips.
 
-A station's trips are counted per date before any window sees them, so the busiest station costs a
-window no more than the quietest.
+A station's trips are counted per date, or per second of a date, before any window sees them. So a
+window's size is bounded by the calendar, however busy the station is.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeline.functions.dates import utc_date
+from spokeline.functions.dates import second_of_day, utc_date
 from spokeline.geo.positions import station_positions
 from spokeline.operators.lookup import lookup
 from spokeline.operators.prepare import sightings
@@ -111,6 +111,25 @@ def daily_balance(trips: DataFrame) -> DataFrame:
     return flows.withColumn("running_net", F.sum("net_flow").over(by_date))
 
 
+def daily_capacity(trips: DataFrame) -> DataFrame:
+    """The bikes, and the free docks, that each station needed at midnight to get through a date.
+
+    A station that ends the day level can still run empty at nine. So this follows the running
+    balance through the day, second by second, and takes its lowest and its highest point.
+    """
+    day = ["station_id", "activity_date"]
+    timed = _at_stations(trips).withColumns(
+        {"activity_date": utc_date("seen_at"), "second": second_of_day("seen_at")}
+    )
+    step = F.sum(F.when(F.col("is_departure"), -1).otherwise(1)).alias("step")
+    balance = F.sum("step").over(Window.partitionBy(*day).orderBy("second"))
+    seconds = known_groups(timed, [*day, "second"], step).withColumn("balance", balance)
+    return seconds.groupBy(*day).agg(
+        F.greatest(-F.min("balance"), F.lit(0)).alias("bikes_needed"),
+        F.greatest(F.max("balance"), F.lit(0)).alias("docks_needed"),
+    )
+
+
 def idle_spells(trips: DataFrame, min_days: int = 7) -> DataFrame:
     """The runs of ``min_days`` or more dates, between two active ones, without a station's use."""
     by_date = Window.partitionBy("station_id").orderBy("activity_date")

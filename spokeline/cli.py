@@ -7,74 +7,28 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
 from spokeline.catalog import PACKAGES, all_queries, queries_of
-from spokeline.plans.archive_jobs import ingest_archives, report_on_archives
-from spokeline.plans.csv_jobs import load_csv_trips
-from spokeline.plans.report_run import ReportsFailed, run_reports
-from spokeline.schema import TRIP_SCHEMA
+from spokeline.commands import COMMANDS, MODELS, STREAM_JOBS
+from spokeline.operators.harmonize import LayoutError
+from spokeline.plans.report_run import ReportsFailed
 from spokeline.session import build_session
-from spokeline.sources.archive_folders import read_archive_folder, watch_archive_folder
-from spokeline.sources.archives import archive_entries
-from spokeline.sources.csv_lines import read_csv_folder
-from spokeline.storage import literal_path
-from spokeline.streaming.archives import ArchiveIngest
 
 log = logging.getLogger(__name__)
 
-
-def report(
-    spark: SparkSession, archives: str, reports: str, *, run_folder: str | None = None
-) -> None:
-    """Write the six standard reports for a folder of ZIP archives."""
-    report_on_archives(spark, archives, reports, run_folder)
-
-
-def report_table(
-    spark: SparkSession, table: str, reports: str, *, run_folder: str | None = None
-) -> None:
-    """Write the six standard reports for a Parquet table of canonical trips."""
-    run_reports(spark.read.schema(TRIP_SCHEMA).parquet(literal_path(table)), reports, run_folder)
-
-
-def check(spark: SparkSession, archives: str, *, output: str | None = None) -> None:
-    """List what a folder of ZIP archives holds and what a load would skip."""
-    entries = archive_entries(read_archive_folder(spark, archives), preview=5)
-    _deliver(entries.drop("positions"), output)
-
-
-def ingest(spark: SparkSession, archives: str, table: str) -> None:
-    """Land the trips of a folder of ZIP archives as a Parquet table."""
-    ingest_archives(spark, archives, table)
-
-
-def load_csv(spark: SparkSession, files: str, table: str, quarantine: str) -> None:
-    """Land the trips of a folder of plain CSV files as a Parquet table."""
-    _deliver(load_csv_trips(read_csv_folder(spark, files), quarantine), table)
-
-
-def watch(spark: SparkSession, archives: str, output: str, *, every: str | None = None) -> None:
-    """Load the archives that are new since the last call, once or at an interval."""
-    ArchiveIngest(spark, output).run(watch_archive_folder(spark, archives), every)
-
-
-def query(spark: SparkSession, name: str, tables: str, *, output: str | None = None) -> None:
-    """Run a ready-made query on a folder of raw Parquet tables."""
-    _deliver(all_queries()[name](spark, tables), output)
-
-
-_COMMANDS = (report, report_table, check, ingest, load_csv, watch, query)
 _ARGUMENT_HELP = {
     "archives": "folder of *.zip files",
     "every": 'interval such as "1 minute"; without it, stop when caught up',
+    "feed": "Parquet file or folder of feed messages",
     "files": "folder of *.csv files",
+    "job": "one of %(choices)s",
+    "model": "one of %(choices)s",
     "name": "one of the names that the command 'queries' lists",
     "output": "folder for the Parquet output; where it is optional, the default is to print",
     "quarantine": "folder for the files and lines that can't be loaded",
     "reports": "folder that gets one NAME.csv per report",
     "run_folder": "folder that lets this run resume, without scanning again, after a stop",
-    "table": "folder of the Parquet trip table",
+    "store": "folder that is kept from one call to the next",
+    "table": "folder of a Parquet table with the canonical trip columns",
     "tables": "folder that holds trips_l1.parquet and the other raw tables",
 }
 
@@ -92,6 +46,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ReportsFailed as failure:
         log.error("Failed reports: %s", ", ".join(failure.errors))
         return 1
+    except (FileExistsError, LayoutError) as refusal:
+        log.error("%s", refusal)
+        return 1
     return 0
 
 
@@ -99,7 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     """One subcommand per function, whose keyword-only parameters become options."""
     parser = argparse.ArgumentParser(prog="spokeline", description="Bike-share trip analytics.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in _COMMANDS:
+    choices = {"name": all_queries(), "job": STREAM_JOBS, "model": MODELS}
+    for function in COMMANDS:
         name, summary = function.__name__.replace("_", "-"), function.__doc__
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(command=function)
@@ -108,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}" if is_option else parameter.name,
                 metavar=parameter.name.upper(),
-                choices=all_queries() if parameter.name == "name" else None,
+                choices=choices.get(parameter.name),
                 help=_ARGUMENT_HELP[parameter.name],
             )
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
@@ -120,10 +78,3 @@ def _print_queries() -> None:
         print(package)
         for name, function in queries_of(package).items():
             print(f"  {name}: {function.__doc__}")
-
-
-def _deliver(rows: DataFrame, folder: str | None) -> None:
-    if folder is None:
-        rows.show(truncate=60)
-    else:
-        rows.write.mode("overwrite").parquet(folder)

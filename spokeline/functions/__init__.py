@@ -1 +1 @@
-"""Column expressions: reading text, UTC calendar parts, CSV fields and map geometry."""
+"""Column expressions: reading text, UTC calendar parts, CSV fields, hashes and map geometry."""

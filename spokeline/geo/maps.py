@@ -26,7 +26,7 @@ def with_distance_and_speed(trips: DataFrame) -> DataFrame:
 def departure_density(trips: DataFrame, zooms: Sequence[int] = (10, 100, 1000)) -> DataFrame:
     """Departures, dockless departures and mean duration per map cell, for each cells-per-degree."""
     start = point("start_")
-    cells = (F.struct(F.lit(zoom).alias("cells_per_degree"), *map_cell(start, zoom)) for zoom in zooms)
+    cells = (F.struct(F.lit(z).alias("cells_per_degree"), *map_cell(start, z)) for z in zooms)
     on_map = trips.where(is_valid(start)).select("*", F.inline(F.array(*cells)))
     return on_map.groupBy("cells_per_degree", "cell_y", "cell_x").agg(
         F.count("*").alias("trip_count"),

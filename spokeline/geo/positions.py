@@ -16,7 +16,7 @@ _RESOLUTION_DEGREES = 1e-6
 
 
 def station_positions(trips: DataFrame) -> DataFrame:
-    """Per ``station_id``, the median ``lat`` and ``lng`` of its valid ``points``, at both trip ends."""
+    """Per ``station_id``, the median ``lat`` and ``lng`` of its valid ``points`` at either end."""
     seen = sightings(trips).where(F.col("station_id").isNotNull() & is_valid(point()))
     medians = order_statistics(
         seen.unpivot("station_id", list(_AXES), "axis", "degrees"),

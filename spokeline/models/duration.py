@@ -52,12 +52,12 @@ class DurationModel:
         return cls(line.intercept, coefficients, [labels.shortest, labels.longest])
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Add ``predicted_duration`` in seconds to prepared trips that have two valid points."""
+        """Add ``predicted_duration`` in seconds to prepared trips; it needs two valid points."""
         shortest, longest = map(F.lit, self.log_range)
         terms = (feature * weight for feature, weight in zip(_features(), self.coefficients))
         seconds = F.exp(F.least(F.greatest(sum(terms, self.intercept), shortest), longest))
-        described = trips.select("*", *_traits())
-        return described.select(*trips.columns, seconds.alias("predicted_duration"))
+        predicted = F.when(F.col("log_distance").isNotNull(), seconds).alias("predicted_duration")
+        return trips.select("*", *_traits()).select(*trips.columns, predicted)
 
 
 def measurable(trips: DataFrame) -> DataFrame:

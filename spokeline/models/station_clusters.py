@@ -1,4 +1,4 @@
-"""Grouping stations by their hourly rhythm, which sets commuter stations apart from leisure ones."""
+"""Grouping stations by their hourly rhythm, which tells commuter stations from leisure ones."""
 
 from __future__ import annotations
 

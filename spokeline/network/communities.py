@@ -30,7 +30,7 @@ _MAX_SWEEPS = 16
 
 
 def communities(edges: DataFrame, arcs_per_block: int = 500_000) -> DataFrame:
-    """The ``community`` of each text ``node`` of the undirected edges ``src``, ``dst``, ``weight``."""
+    """The ``community`` of each text ``node`` of undirected edges ``src``, ``dst``, ``weight``."""
     weight = F.col("weight").cast("double")
     # Each edge in both directions, and at both ends an empty loop, along which a node's block
     # learns the node's own community.

@@ -2,7 +2,7 @@
 
 In a pass, each task follows its own edges as far as they lead from the newly improved nodes, and
 Spark then keeps the best offer for every node. Neighbouring stations tend to have neighbouring ids,
-so the edges are split by ranges of ids, and a long chain takes a pass per range rather than per leg.
+so the edges are split by ranges of ids, and a long chain takes a pass per range, not per leg.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ def shortest_paths(
     schema = f"node {edges.schema['src'].dataType.simpleString()}, cost bigint, hops int"
     best = origins.selectExpr("node", "0L AS cost", "0 AS hops", "true AS is_new")
     while (reached := measure(best, improved=F.count_if("is_new"))).totals.improved:
-        leaving = lookup(ranges, reached.select("cost", "hops", "is_new", src="node"), ["src"], "left")
+        at_source = reached.select("cost", "hops", "is_new", src="node")
+        leaving = lookup(ranges, at_source, ["src"], "left")
         offers = map_chunks(leaving, _follow_edges, schema, edges_at_once)
         # False sorts first, so an offer that only equals the known path doesn't count as new.
         known = reached.rows.withColumn("is_new", F.lit(False))

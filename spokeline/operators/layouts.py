@@ -21,7 +21,7 @@ def check_layouts(headers: DataFrame, file_name: str) -> DataFrame:
     """Compare each row's ``column_names`` with the layout that its file name announces.
 
     Adds ``layout``, ``missing_columns``, ``unused_columns``, ``accepted`` and ``positions``: for
-    each canonical column, the place of its source in the header from 1, or null if it has none.
+    each canonical column, the place of its source in the header from 0, or null if it has none.
     """
     name = base_name(file_name)
     announced = F.coalesce(*(F.when(name.contains(x.file_marker), x.name) for x in LAYOUTS))
@@ -33,7 +33,7 @@ def declared_schema() -> Column:
     types = F.array(*map(F.lit, TRIP_TYPES.values()))
 
     def describe(name: Column, index: Column) -> Column:
-        target = F.array_position("positions", index + 1).cast("int")
+        target = F.array_position("positions", index).cast("int")
         return F.concat_ws(" ", name, F.coalesce(F.get(types, target - 1), F.lit("string")))
 
     return F.array_join(F.transform("column_names", describe), ", ")
@@ -45,10 +45,12 @@ def records_to_trips(records: DataFrame, keep: Iterable[str]) -> DataFrame:
     is_stated = F.col("layout").isin(stating)
     duration = F.when(is_stated, F.col("tripduration")).otherwise(clock_duration())
     # The fields are put in order by a loop. Written out for each column, the generated method would
-    # be too long for the JVM to compile.
+    # be too long for the JVM to compile. The null check keeps Spark from moving the split into the
+    # loop, as it does with a column that is used only once.
+    in_order = F.transform("positions", lambda position: F.get("fields", position))
     return (
         records.withColumn("fields", split_fields(F.col("record")))
-        .withColumn("texts", F.transform("positions", _value_at))
+        .withColumn("texts", F.when(F.isnotnull("fields"), in_order))
         .withColumns(_texts())
         .withColumns(_typed_values())
         .withColumn("tripduration", duration)
@@ -66,14 +68,10 @@ def _header_checks() -> dict[str, Column]:
         "missing_columns": missing,
         "unused_columns": F.sort_array(F.array_except(F.array_compact(names), needed)),
         "accepted": F.size(missing) == 0,
-        "positions": F.transform(sources, lambda s: F.array_position(names, s).cast("int")),
+        "positions": F.transform(sources, lambda s: F.array_position(names, s).cast("int") - 1),
     }
 
 
-def _value_at(position: Column) -> Column:
-    return field_value(F.get("fields", position - 1))
-
-
 @cache
 def _texts() -> dict[str, Column]:
     """Each canonical column's text: its field of the record, or the constant of the layout."""
@@ -86,7 +84,10 @@ def _texts() -> dict[str, Column]:
 
 @cache
 def _typed_values() -> dict[str, Column]:
-    return {name: read_text_as(name, F.col(name)) for name in TRIP_COLUMNS}
+    return {
+        name: field_value(F.col(name)) if kind == "string" else read_text_as(name, F.col(name))
+        for name, kind in TRIP_TYPES.items()
+    }
 
 
 def _texts_by_layout(texts_of: Callable[[Layout], Iterable[str | None]]) -> Column:

@@ -17,7 +17,7 @@ BROADCAST_LIMIT_SETTING = "spark.spokeline.lookup.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.spokeline.lookup.rowsPerTask"
 _DEFAULT_BROADCAST_BYTES = 128 << 20
 _DEFAULT_ROWS_PER_TASK = 2_000_000
-# What a value takes in a broadcast table besides its text: its slot, padding and share of the index.
+# What a value takes in a broadcast table besides its text: its slot, padding and some of the index.
 _BYTES_PER_VALUE = 24
 # A key that fills one task shows up about this often when the keys are probed for skew.
 _PROBES_PER_TASK = 200

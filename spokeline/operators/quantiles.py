@@ -62,7 +62,7 @@ def order_statistics(
 
 
 def _histogram(values: DataFrame, group: Sequence[str], bucket: str) -> DataFrame:
-    """Each bucket's ``size``, ``low`` and ``high``, and the values ``before`` it and in ``total``."""
+    """Per bucket: ``size``, ``low``, ``high``, and the values ``before`` it and in ``total``."""
     counted = values.groupBy(*group, bucket).agg(
         F.count("value").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
@@ -79,7 +79,7 @@ def _histogram(values: DataFrame, group: Sequence[str], bucket: str) -> DataFram
 
 
 def _locate(buckets: DataFrame) -> DataFrame:
-    """The bucket that holds each ``place``, the place within it, and the value if that is evident."""
+    """The bucket that holds each ``place``, the place within it, and the value if it is evident."""
     size, low, high, place = map(F.col, ("size", "low", "high", "place"))
     holding = buckets.withColumn("place", place - F.col("before")).where(place.between(1, size))
     evident = F.when((low == high) | (place == 1), low).when(place == size, high)

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.functions.hashing import FINGERPRINT, fingerprint
 from spokeline.operators.lookup import lookup, measure
 from spokeline.operators.quantiles import order_statistics
 from spokeline.storage import spill
 
-# Two hashes of a row, 96 bits in all, which keeps trillions of different rows apart.
-_FINGERPRINT = ("_long_hash", "_short_hash")
 # Tickets are 64-bit numbers. They are first counted in buckets of this width.
 _TICKET_RESOLUTION = 2.0**56
 
@@ -35,10 +34,10 @@ def stratified_sample(
         return F.ceil(count / one_in)
 
     def ticket(copy: Column) -> Column:
-        return F.xxhash64(*_FINGERPRINT, copy.cast("bigint"), F.lit(seed))
+        return F.xxhash64(*FINGERPRINT, copy.cast("bigint"), F.lit(seed))
 
-    marked = _with_fingerprint(rows)
-    counts = spill(marked.groupBy(*strata, *_FINGERPRINT).agg(F.count("*").alias("_copies")))
+    marked = rows.withColumns(fingerprint(rows.columns))
+    counts = spill(marked.groupBy(*strata, *FINGERPRINT).agg(F.count("*").alias("_copies")))
     drawn = _number_copies(counts, copies_per_task).withColumn("_ticket", ticket(F.col("_copy")))
     size, last_ticket = F.col("value_count"), F.col("_last_ticket")
     cutoffs = order_statistics(
@@ -50,29 +49,24 @@ def stratified_sample(
     further = lookup(drawn.where((F.col("_copies") > 1) & (F.col("_copy") > 1)), cutoffs, strata)
     further_wins = (
         further.where(F.col("_ticket") <= last_ticket)
-        .groupBy(*_FINGERPRINT)
+        .groupBy(*FINGERPRINT)
         .agg(F.count("*").alias("_further_wins"))
     )
-    judged = lookup(lookup(marked, cutoffs, strata), further_wins, _FINGERPRINT, "left")
+    judged = lookup(lookup(marked, cutoffs, strata), further_wins, FINGERPRINT, "left")
     wins = (ticket(F.lit(1)) <= last_ticket).cast("int") + F.zeroifnull("_further_wins")
     winners = judged.where(wins > 0).select(*marked.columns, "weight", wins.alias("_copies"))
-    return _number_copies(spill(winners.distinct()), copies_per_task).select(*rows.columns, "weight")
-
-
-def _with_fingerprint(rows: DataFrame) -> DataFrame:
-    # The hashes skip nulls, so their pattern is hashed too.
-    content = [*rows.columns, *map(F.isnull, rows.columns)]
-    return rows.withColumns(dict(zip(_FINGERPRINT, (F.xxhash64(*content), F.hash(*content)))))
+    sample = _number_copies(spill(winners.distinct()), copies_per_task)
+    return sample.select(*rows.columns, "weight")
 
 
 def _number_copies(counted: DataFrame, copies_per_task: int) -> DataFrame:
-    """Each row ``_copies`` times, numbered by ``_copy``. Several tasks share a row with very many."""
+    """Each row ``_copies`` times, numbered by ``_copy``. Very many are made by several tasks."""
     copies, first = F.col("_copies"), F.col("_first")
     few = counted.where(copies <= copies_per_task).withColumn("_first", F.lit(1))
     many = (
         counted.where(copies > copies_per_task)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_task))))
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism, *_FINGERPRINT, first)
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, *FINGERPRINT, first)
     )
     numbers = F.sequence(first, F.least(first + copies_per_task - 1, copies))
     return few.unionByName(many).withColumn("_copy", F.explode(numbers))

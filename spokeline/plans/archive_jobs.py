@@ -19,7 +19,7 @@ from spokeline.sources.archives import (
     trips_and_load_log,
 )
 from spokeline.sources.csv_files import write_csv
-from spokeline.storage import checkpoint, exists, literal_path
+from spokeline.storage import checkpoint, exists, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -62,11 +62,9 @@ def ingest_archives(spark: SparkSession, data_folder: str, table_folder: str) ->
     archives = read_archive_folder(spark, data_folder)
     entries = checkpoint(load_log(archive_entries(archives)).hint("rebalance"))
     _announce(entries)
-    trips = prepare(archive_trips(archives))
-    writer = trips.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("year", "month").parquet(table_folder)
+    trips = replace_table(prepare(archive_trips(archives)), table_folder, ["year", "month"])
     write_csv(entries, f"{table_folder}/{LOAD_LOG}")
-    return spark.read.schema(trips.schema).parquet(literal_path(table_folder)).select(trips.columns)
+    return trips
 
 
 def _announce(entries: DataFrame) -> bool:

@@ -11,6 +11,7 @@ from spokeline.operators.lookup import measure
 from spokeline.operators.spread import spread
 from spokeline.sources.archives import MISSING_COLUMNS
 from spokeline.sources.csv_lines import BROKEN_QUOTING, LINE, data_lines, file_headers
+from spokeline.storage import replace_table
 
 
 def load_csv_trips(lines: DataFrame, quarantine_folder: str) -> DataFrame:
@@ -34,7 +35,7 @@ def load_csv_trips(lines: DataFrame, quarantine_folder: str) -> DataFrame:
         "file_name", "line_no", "line_text", F.lit(BROKEN_QUOTING).alias("reason")
     )
     quarantine = refused_files.unionByName(broken_lines, allowMissingColumns=True)
-    quarantine.hint("rebalance").write.mode("overwrite").parquet(quarantine_folder)
+    replace_table(quarantine.hint("rebalance"), quarantine_folder)
 
     sound = data_lines(spread(lines, *LINE).where(is_sound), accepted)
     return records_to_trips(sound.withColumnRenamed("line_text", "record"), keep=LINE)

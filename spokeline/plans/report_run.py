@@ -16,7 +16,7 @@ from spokeline.operators.prepare import prepare
 from spokeline.operators.tally import tally_measures
 from spokeline.reports.standard import REPORTS, Report
 from spokeline.sources.csv_files import read_csv, write_report
-from spokeline.storage import finished_writes, literal_path, scratch_folder
+from spokeline.storage import finished_writes, literal_path, replace_table, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -72,10 +72,9 @@ def summarize(
     # A summary that was made for other grains must not be taken up.
     name = f"summary-{zlib.crc32(repr(grains).encode()):08x}"
     folder = f"{run_folder}/{name}"
-    if finished_writes(spark, run_folder, name):
-        log.info("Resuming from %s", folder)
-    else:
-        summary.write.mode("overwrite").parquet(folder)
+    if not finished_writes(spark, run_folder, name):
+        return replace_table(summary, folder)
+    log.info("Resuming from %s", folder)
     return spark.read.schema(summary.schema).parquet(literal_path(folder))
 
 

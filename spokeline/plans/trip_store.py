@@ -48,7 +48,7 @@ class TripStore:
         self.table.upsert(latest)
 
     def _not_outdated(self, messages: DataFrame, rides: DataFrame) -> DataFrame:
-        """The table is cut down to the feed's rides where it lies, so a merge doesn't shuffle it."""
+        """The table is cut down to the feed's rides in its scan, so a merge doesn't shuffle it."""
         order = F.struct(*MESSAGE_ORDER)
         merged = self.table.read().where(F.col("message_id").isNotNull())
         rivals = lookup(merged, rides, ["ride_id"], "semi").select(

@@ -1,12 +1,15 @@
-"""Trips that were exported more than once."""
+"""Trips, and whole files of them, that were exported more than once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.functions.hashing import fingerprint
 from spokeline.operators.lookup import lookup, measure, rows_per_task
 from spokeline.schema import TRIP_COLUMNS
+from spokeline.sources.archives import ENTRY
+from spokeline.storage import checkpoint
 
 _RIDE = ("layout", "ride_id")
 
@@ -32,6 +35,22 @@ def deduplicate(trips: DataFrame) -> DataFrame:
     return others.unionByName(_choose_versions(lookup(rides, apart, _RIDE, "semi")))
 
 
+def repeated_entries(archived_trips: DataFrame) -> DataFrame:
+    """The CSV entries that hold the same trips as another, which the reports then count twice.
+
+    Names, row order, column order and quoting don't matter. The entry that comes first by archive
+    and name is taken as the original.
+    """
+    hashes = fingerprint(TRIP_COLUMNS)
+    sums = (F.sum(part.cast("decimal(38)")).alias(name) for name, part in hashes.items())
+    entries = checkpoint(archived_trips.groupBy(*ENTRY).agg(F.count("*").alias("trips"), *sums))
+    content, entry = ["trips", *hashes], F.struct(*ENTRY)
+    originals = entries.groupBy(*content).agg(F.min(entry).alias("original"))
+    repeats = lookup(entries, originals, content).where(entry != F.col("original"))
+    origin = (F.col("original")[name].alias(f"original_{name}") for name in ENTRY)
+    return repeats.select(*ENTRY, *origin, F.col("trips").alias("trip_count"))
+
+
 def _choose_versions(rides: DataFrame) -> DataFrame:
     """Two aggregations that both combine before they shuffle, unless a ride's rows lie together."""
     versions = rides.groupBy(*rides.columns).count()

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeline.quality import coverage
 from spokeline.quality.clocks import audit_durations, with_real_instants
-from spokeline.quality.duplicates import deduplicate
+from spokeline.quality.duplicates import deduplicate, repeated_entries
+from spokeline.quality.feed import daily_delays
 from spokeline.quality.profile import profile_columns
+from spokeline.quality.station_ids import id_variants
 from spokeline.quality.validation import validate
 from spokeline.schema import TRIP_COLUMNS
-from spokeline.sources.tables import TABLE_LAYOUTS, read_table, read_trips
+from spokeline.sources.archives import archive_trips
+from spokeline.sources.tables import TABLE_LAYOUTS, read_prepared_trips, read_table, read_trips
 from spokeline.storage import scratch_folder
 
 
@@ -39,3 +43,23 @@ def zone_aware_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_real_instants(read_trips(spark, data_dir)).select(
         "layout", "ride_id", "started_utc", "ended_utc", "clock_seconds", "elapsed_seconds"
     )
+
+
+def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips each standard report uses, and why it leaves out the others."""
+    return coverage.report_coverage(read_prepared_trips(spark, data_dir))
+
+
+def station_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of station ids, such as 094 for 94, which the reports count apart."""
+    return id_variants(read_trips(spark, data_dir))
+
+
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the feed's messages and redeliveries, and how long after their trips they came."""
+    return daily_delays(read_table(spark, data_dir, "trip_feed"))
+
+
+def archive_repeated_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived CSV files that hold the same trips as another one, under whatever name."""
+    return repeated_entries(archive_trips(read_table(spark, data_dir, "trip_archives")))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.operators.prepare import AGE_YEAR, MAX_AGE, MIN_AGE
-from spokeline.storage import literal_path
+from spokeline.storage import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +41,8 @@ def validate(trips: DataFrame, folder: str) -> Validated:
     """
     verdict = F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
     judged = trips.withColumn("reasons", broken_rules()).withColumn("verdict", verdict)
-    writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("verdict").parquet(folder)
+    stored = replace_table(judged, folder, split_by=["verdict"])
 
-    stored = trips.sparkSession.read.schema(judged.schema).parquet(literal_path(folder))
     is_clean = F.col("verdict") == "clean"
     clean, quarantined = stored.agg(F.count_if(is_clean), F.count_if(~is_clean)).first()
     expected = trips.count()

@@ -122,8 +122,10 @@ def _unpack(archives: DataFrame, preview: int | None = None) -> DataFrame:
     if "is_large" in archives.columns:
         is_large = F.col("is_large").eqNullSafe(True)
         entries = _in_tasks(archives.where(is_large), unzip.list_entries, _LOCATED_ENTRY)
-        # A stated number of partitions keeps Spark from merging these tiny rows into one task.
-        large = unpack(entries.repartition(archives.sparkSession.sparkContext.defaultParallelism))
+        # A stated number of partitions keeps Spark from merging these tiny rows into one task, and
+        # ranges, unlike hashes, never put two of a few entries together.
+        cores = archives.sparkSession.sparkContext.defaultParallelism
+        large = unpack(entries.repartitionByRange(cores, *ENTRY))
         blocks = unpack(archives.where(~is_large)).unionByName(_dealt_out(large))
     else:
         blocks = unpack(archives)
@@ -144,7 +146,9 @@ def _judged(blocks: DataFrame) -> DataFrame:
 
 
 def _one_row_per_record(blocks: DataFrame) -> DataFrame:
-    records = blocks.select("*", F.posexplode("records").alias("index", "record")).drop("records")
+    # For a plain explode, Spark adds a filter that works out the whole header check once more.
+    exploded = blocks.select("*", F.posexplode_outer("records").alias("index", "record"))
+    records = exploded.where(F.col("index").isNotNull()).drop("records")
     return records.withColumn("record_no", F.col("first_record_no") + F.col("index"))
 
 

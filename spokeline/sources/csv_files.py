@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spokeline.schema import TIME_FORMAT
-from spokeline.storage import literal_path
+from spokeline.storage import check_replaceable, literal_path
 
 # Quotes are doubled, backslashes are plain text, nothing is trimmed and times are UTC.
 _DIALECT = {
@@ -25,14 +25,14 @@ RECORDS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Replace a folder with CSV files that each have a header. Null is an empty field."""
-    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", records_per_file)
-    writer.options(**_DIALECT).csv(folder)
+    """Replace a table with CSV files that each have a header. Null is an empty field."""
+    check_replaceable(rows.sparkSession, folder)
+    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=records_per_file).csv(folder)
 
 
 def write_report(report: DataFrame, folder: str) -> None:
     """Replace a folder with exactly one CSV file in the report's order. Meant for aggregates."""
-    write_csv(report.coalesce(1), folder, records_per_file=0)
+    report.coalesce(1).write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=0).csv(folder)
 
 
 def read_csv(

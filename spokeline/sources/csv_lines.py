@@ -22,10 +22,11 @@ BROKEN_QUOTING = "broken_quoting"
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the ``*.csv`` files directly inside a folder, numbered from 1 in each file."""
     text = spark.read.text(literal_path(folder), lineSep="\n", pathGlobFilter="*.csv")
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     # Stored, because the running numbers depend on how a scan happens to split the files.
     lines = spill(
         text.select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
             F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line_text"),
@@ -35,7 +36,8 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("lines"), F.max("serial").alias("last_serial")
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_line_no - F.col("last_serial")).alias("shift"))
+    shift = (last_line_no - F.col("last_serial")).alias("shift")
+    shifts = splits.select("file_name", "split", shift)
     return lookup(lines, shifts, ["file_name", "split"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from spokeline.operators.harmonize import combine
 from spokeline.operators.lookup import lookup
-from spokeline.storage import finished_writes, literal_path
+from spokeline.storage import finished_writes, literal_path, replace_table
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -80,8 +80,7 @@ class UpsertTable:
             # A repeated micro-batch still has to be computed, or its stream's state stays behind.
             rows.write.format("noop").mode("append").save()
         else:
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.mode("overwrite").parquet(f"{self.folder}/{part}")
+            replace_table(rows, f"{self.folder}/{part}")
 
     def _scan(self, *parts: str) -> DataFrame:
         folders = (literal_path(f"{self.folder}/{part}") for part in parts)

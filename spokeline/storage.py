@@ -1,13 +1,25 @@
-"""Intermediate data in the cluster's shared folder, where it outlives any executor."""
+"""Output folders, and intermediate data in the shared folder, where it outlives any executor."""
 
 from __future__ import annotations
 
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
+_PARQUET_OPTIONS = {
+    # The marker is how a finished write is told from one that was stopped.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # These hardly ever repeat, and trying a dictionary for them takes a quarter of a write's time.
+    "parquet.enable.dictionary#ride_id": False,
+    "parquet.enable.dictionary#started_at": False,
+    "parquet.enable.dictionary#ended_at": False,
+}
+# What Spark puts into a table's folder: markers, checksums, data files and partition folders.
+_TABLE_FILES = "{_*,.*.crc,.spark-staging-*,part-*,*=*}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -49,16 +61,30 @@ def spill(frame: DataFrame) -> DataFrame:
 
     It costs more than a checkpoint, but readers can prune columns and Spark knows its true size.
     """
-    folder = scratch_folder(frame.sparkSession, "spill")
-    frame.write.mode("append").parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return replace_table(frame, scratch_folder(frame.sparkSession, "spill"))
+
+
+def replace_table(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> DataFrame:
+    """Make some rows the whole of a Parquet table, and return them as read from there."""
+    spark = rows.sparkSession
+    check_replaceable(spark, folder)
+    writer = rows.write.mode("overwrite").options(**_PARQUET_OPTIONS)
+    writer.option("partitionOverwriteMode", "static").partitionBy(*split_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder)).select(rows.columns)
+
+
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds more than a table, so a swapped argument can't wipe out data."""
+    file_system, path = _resolve(spark, folder)
+    has_others = len(_glob(spark, folder, "*")) > len(_glob(spark, folder, _TABLE_FILES))
+    if has_others or file_system.isFile(path):
+        raise FileExistsError(f"{folder} holds files that are no part of a table")
 
 
 def finished_writes(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Names of the subfolders matching a glob pattern whose Spark write was committed."""
-    file_system, markers = _resolve(spark, f"{literal_path(folder)}/{pattern}/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+    markers = _glob(spark, folder, f"{pattern}/_SUCCESS")
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
 def input_files(scan: DataFrame) -> list[str]:
@@ -78,6 +104,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    file_system, path = _resolve(spark, f"{literal_path(folder)}/{pattern}")
+    return file_system.globStatus(path) or []
+
+
 def _resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, so that any scheme Spark reads works."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from spokeline.schema import TRIP_SCHEMA
 from spokeline.sources.archives import ENTRY, archive_entries, archive_trips, is_lopsided, rejects
+from spokeline.sources.tables import stream_table
 from spokeline.sources.unzip import BROKEN_ARCHIVE
-from spokeline.storage import checkpoint_with_totals, exists, literal_path
+from spokeline.storage import checkpoint_with_totals, exists, literal_path, replace_table
 from spokeline.streaming.job import StreamJob
 
 _SCHEMAS = {
@@ -28,11 +29,12 @@ class ArchiveIngest(StreamJob):
     output. The log is written last: an archive that it lists is loaded in full.
     """
 
+    def source(self, data_dir: str) -> DataFrame:
+        return stream_table(self.spark, data_dir, "trip_archives")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         def write(rows: DataFrame, table: str) -> DataFrame:
-            folder = f"{self.folder}/{table}/batch={batch_id}"
-            rows.write.mode("overwrite").parquet(folder)
-            return self.spark.read.schema(_SCHEMAS[table]).parquet(literal_path(folder))
+            return replace_table(rows, f"{self.folder}/{table}/batch={batch_id}")
 
         inventory = archive_entries(batch).select(
             *ENTRY, "accepted", "reason", "detail", "entry_bytes", "archive_bytes"

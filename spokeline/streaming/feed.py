@@ -10,11 +10,16 @@ from spokeline.operators.chunks import drop_nearby_copies
 from spokeline.plans.daily_report import DailyReport
 from spokeline.plans.trip_store import MESSAGE_ORDER
 from spokeline.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from spokeline.sources.upsert_table import UpsertTable
+from spokeline.sources.tables import stream_table
 from spokeline.streaming.job import StreamJob
 
 
-class CurrentTrips(StreamJob):
+class _FeedJob(StreamJob):
+    def source(self, data_dir: str) -> DataFrame:
+        return stream_table(self.spark, data_dir, "trip_feed")
+
+
+class CurrentTrips(_FeedJob):
     """Keeps the latest version of every ride, and how many different messages there were on it.
 
     The state holds each ride's latest message, so a micro-batch writes the rides that it touches
@@ -26,7 +31,7 @@ class CurrentTrips(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{TRIP_SCHEMA}, message_id bigint, sent_at timestamp, versions bigint"
-        self._trips = UpsertTable(spark, f"{folder}/trips", schema, key=["ride_id"])
+        self._trips = self.table("trips", schema, key=["ride_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         on_rides = stream.where(F.col("ride_id").isNotNull())
@@ -46,7 +51,7 @@ class CurrentTrips(StreamJob):
         return self._trips.read()
 
 
-class LiveDailyReport(StreamJob):
+class LiveDailyReport(_FeedJob):
     """Keeps each day's trip count and mean duration, counting every ride in its latest version.
 
     A streaming aggregate can't take back what a correction replaces, so this feeds a DailyReport.
@@ -63,7 +68,7 @@ class LiveDailyReport(StreamJob):
         return self._report.read()
 
 
-class StationWindows(StreamJob):
+class StationWindows(_FeedJob):
     """Counts each station's departures in one-hour windows that start every quarter of an hour.
 
     A message sent more than two hours after its trip began is late and goes to the subfolder
@@ -79,12 +84,9 @@ class StationWindows(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_disorder: str | None = None):
         super().__init__(spark, folder)
         self._max_disorder = max_disorder
-        self._windows = UpsertTable(
-            spark,
-            f"{folder}/windows",
-            "start_station_id string, window_start timestamp, window_end timestamp, departures bigint",
-            key=["start_station_id", "window_start"],
-        )
+        window = "window_start timestamp, window_end timestamp"
+        schema = f"start_station_id string, {window}, departures bigint"
+        self._windows = self.table("windows", schema, key=["start_station_id", "window_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         timely = self._complete(stream).where(~self._is_late()).select(*self._DEPARTURE)

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from spokeline.sources.upsert_table import UpsertTable
+
 # State grows with the data, so it is kept on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,6 +35,14 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def table(self, name: str, schema: str, key: Sequence[str]) -> UpsertTable:
+        """One of the job's stored tables, in a subfolder of that name."""
+        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key)
+
+    @abstractmethod
+    def source(self, data_dir: str) -> DataFrame:
+        """The job's input as a stream of the raw tables in a data folder."""
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan."""
         return stream
@@ -55,10 +65,12 @@ class StreamJob(ABC):
         main = self.transform(stream).writeStream.outputMode(self.output_mode)
         writers = {"main": main.foreachBatch(self.store)}
         for name, rows in self.set_aside(stream).items():
-            writers[name] = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+            path = f"{self.folder}/{name}"
+            writers[name] = rows.writeStream.format("parquet").option("path", path)
+        progress = f"{self.folder}/_progress"
         with _state_on_disk(stream.sparkSession):
             return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/_progress/{name}")
+                writer.trigger(**trigger).start(checkpointLocation=f"{progress}/{name}")
                 for name, writer in writers.items()
             ]
 

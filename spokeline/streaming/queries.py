@@ -8,8 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.schema import L1, L2
-from spokeline.sources.tables import stream_prepared_trips, stream_table
 from spokeline.storage import scratch_folder
 from spokeline.streaming import feed, reports
 from spokeline.streaming.archives import ArchiveIngest
@@ -18,46 +16,46 @@ from spokeline.streaming.archives import ArchiveIngest
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log, after each arriving archive's trips were added to a table exactly once."""
     job = ArchiveIngest(spark, scratch_folder(spark, "stream"))
-    return job.run(stream_table(spark, data_dir, "trip_archives"))
+    return job.run(job.source(data_dir))
 
 
 def stream_current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every trip in the feed."""
     job = feed.CurrentTrips(spark, scratch_folder(spark, "stream"))
-    return job.run(stream_table(spark, data_dir, "trip_feed"))
+    return job.run(job.source(data_dir))
 
 
 def stream_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trip counts and mean durations from the feed, with corrected trips taken back."""
     job = feed.LiveDailyReport(spark, scratch_folder(spark, "stream"))
-    return job.run(stream_table(spark, data_dir, "trip_feed"))
+    return job.run(job.source(data_dir))
 
 
 def stream_station_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's departures in sliding one-hour windows, without the feed's late messages."""
     job = feed.StationWindows(spark, scratch_folder(spark, "stream"))
-    return job.run(stream_table(spark, data_dir, "trip_feed"))
+    return job.run(job.source(data_dir))
 
 
 def stream_monthly_top_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's most popular start station, from streams of both layouts."""
     job = reports.MonthlyTopStation(spark, scratch_folder(spark, "stream"))
-    return job.run(stream_prepared_trips(spark, data_dir))
+    return job.run(job.source(data_dir))
 
 
 def stream_recent_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each day's three busiest stations for the last two weeks."""
     job = reports.RecentTopStations(spark, scratch_folder(spark, "stream"))
-    return job.run(stream_prepared_trips(spark, data_dir, L2))
+    return job.run(job.source(data_dir))
 
 
 def stream_rider_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running trip counts and mean durations by gender and by age."""
     job = reports.RiderDurations(spark, scratch_folder(spark, "stream"))
-    return job.run(stream_prepared_trips(spark, data_dir, L1))
+    return job.run(job.source(data_dir))
 
 
 def stream_station_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of back-to-back departures at each station."""
     job = reports.BusySpells(spark, scratch_folder(spark, "stream"))
-    return job.run(stream_prepared_trips(spark, data_dir, L2))
+    return job.run(job.source(data_dir))

@@ -16,7 +16,8 @@ from spokeline.reports.standard import (
     busiest_stations,
     station_counts,
 )
-from spokeline.sources.upsert_table import UpsertTable
+from spokeline.schema import L1, L2
+from spokeline.sources.tables import stream_prepared_trips
 from spokeline.storage import checkpoint
 from spokeline.streaming.job import StreamJob
 
@@ -35,7 +36,10 @@ class MonthlyTopStation(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"year int, month int, {_STATION_SCHEMA}, station_count bigint"
-        self._report = UpsertTable(spark, f"{folder}/report", schema, key=self._MONTH)
+        self._report = self.table("report", schema, key=self._MONTH)
+
+    def source(self, data_dir: str) -> DataFrame:
+        return stream_prepared_trips(self.spark, data_dir)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return station_counts(stream.where(F.col("start_station_id").isNotNull()), self._MONTH)
@@ -59,15 +63,13 @@ class RecentTopStations(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         day = f"start_date date, {_STATION_SCHEMA}"
-        self._tallies = UpsertTable(
-            spark,
-            f"{folder}/tallies",
-            f"{day}, trip_count bigint, duration_count bigint, duration_sum double",
-            key=["start_date", *STATION],
-        )
-        self._board = UpsertTable(
-            spark, f"{folder}/board", f"{day}, station_count bigint, rank int", ["start_date", "rank"]
-        )
+        tallies = f"{day}, trip_count bigint, duration_count bigint, duration_sum double"
+        board = f"{day}, station_count bigint, rank int"
+        self._tallies = self.table("tallies", tallies, key=["start_date", *STATION])
+        self._board = self.table("board", board, key=["start_date", "rank"])
+
+    def source(self, data_dir: str) -> DataFrame:
+        return stream_prepared_trips(self.spark, data_dir, L2)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("start_date", *STATION, "tripduration")
@@ -90,7 +92,10 @@ class RiderDurations(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "dimension string, segment string, trip_count bigint, avg_trip_duration double"
-        self._figures = UpsertTable(spark, f"{folder}/figures", schema, key=["dimension", "segment"])
+        self._figures = self.table("figures", schema, key=["dimension", "segment"])
+
+    def source(self, data_dir: str) -> DataFrame:
+        return stream_prepared_trips(self.spark, data_dir, L1)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Values that no report uses are folded into null, which leaves a few hundred groups."""
@@ -102,12 +107,13 @@ class RiderDurations(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        segments = F.create_map(F.lit("gender"), "gender", F.lit("age"), F.col("age").cast("string"))
+        age = F.col("age").cast("string")
+        segments = F.create_map(F.lit("gender"), "gender", F.lit("age"), age)
         in_segments = batch.select("*", F.explode(segments).alias("dimension", "segment"))
         tallies = tally(in_segments.where(F.col("segment").isNotNull()), "dimension", "segment")
         is_shown = (F.col("dimension") == "gender") | (F.col("trip_count") >= MIN_TRIPS_PER_AGE)
-        figures = tallies.where(is_shown).select("dimension", "segment", "trip_count", mean_duration())
-        self._figures.replace(figures, batch_id)
+        figures = tallies.select("dimension", "segment", "trip_count", mean_duration())
+        self._figures.replace(figures.where(is_shown), batch_id)
 
     def result(self) -> DataFrame:
         return self._figures.read()
@@ -130,7 +136,10 @@ class BusySpells(StreamJob):
             "start_station_id string, slot bigint, "
             "first_departure timestamp, last_departure timestamp, departures bigint"
         )
-        self._slots = UpsertTable(spark, f"{folder}/slots", schema, key=["start_station_id", "slot"])
+        self._slots = self.table("slots", schema, key=["start_station_id", "slot"])
+
+    def source(self, data_dir: str) -> DataFrame:
+        return stream_prepared_trips(self.spark, data_dir, L2)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         departures = stream.dropna(subset=["start_station_id", "started_at"])

@@ -38,8 +38,8 @@ _RIDERS = ["Subscriber", "Customer", "member", "casual", " CASUAL ", "Member\t",
 # Around a month's end, both clock changes and the turn of the year.
 _OLDER_DAYS = ["2019-09-30", "2019-10-01", "2019-11-02", "2019-11-03", "2019-11-03", "2019-12-31"]
 _NEWER_DAYS = [
-    "2020-01-01", "2020-02-22", "2020-02-23", "2020-03-07", "2020-03-08", "2020-03-09", "2020-03-22",
-    "2020-03-23",
+    "2020-01-01", "2020-02-22", "2020-02-23", "2020-03-07", "2020-03-08", "2020-03-09",
+    "2020-03-22", "2020-03-23",
 ]
 
 
@@ -118,7 +118,8 @@ def _newer_trip(dice: Random) -> dict:
 
 
 def _message(dice: Random, number: int) -> dict:
-    start, end = (time.replace(tzinfo=UTC) for time in _times(dice, _NEWER_DAYS[3:] + ["2020-04-01"]))
+    days = _NEWER_DAYS[3:] + ["2020-04-01"]
+    start, end = (time.replace(tzinfo=UTC) for time in _times(dice, days))
     delay = timedelta(seconds=dice.choice([-60, 600, 600, 7200, 7200.001, 500_000]))
     return _newer_trip(dice) | {
         "message_id": number,
@@ -144,6 +145,9 @@ def _files(dice: Random) -> list[tuple[str, str]]:
         [make(dice) for _ in range(120)] for make in (_older_trip, _newer_trip, _canonical_trip)
     )
     shuffled = dice.sample(list(newer[0]), len(newer[0]))
+    all_quoted = csv_text(newer, shuffled, quoting=csv.QUOTE_ALL, lineterminator="\n")
+    without_bike = [name for name in older[0] if name != "bikeid"]
+    with_repeats = ["ride_id", "note", "", *newer[0], "note"]
     ragged = '1,2019-10-01 08:00:00\n\n""\n \n2' + ",x" * 20 + '\n3,a"b,c""\n4,bare\rreturn'
     typed = "i,b,d,day,time,flag,mixed,,none,i\n" + "\n".join(
         [
@@ -154,9 +158,9 @@ def _files(dice: Random) -> list[tuple[str, str]]:
     )
     return [
         ("a/Trips_2019_Q4.csv", csv_text(older)),
-        ("b_Trips_2019_Q4.csv", csv_text(older[:9], [c for c in older[0] if c != "bikeid"]) + ragged),
-        ("Trips_2020_Q1.csv", csv_text(newer, shuffled, quoting=csv.QUOTE_ALL, lineterminator="\n")),
-        ("twice_Trips_2020_Q1.csv", csv_text(newer[:5], ["ride_id", "note", "", *newer[0], "note"])),
+        ("b_Trips_2019_Q4.csv", csv_text(older[:9], without_bike) + ragged),
+        ("Trips_2020_Q1.csv", all_quoted),
+        ("twice_Trips_2020_Q1.csv", csv_text(newer[:5], with_repeats)),
         ("Trips_2019_Q4.csv/all.csv", csv_text(canonical, TRIP_COLUMNS)),
         ("Trips_2020_Q1.csv_Trips_2019_Q4.csv", csv_text(older[:3])),
         ("wrong_Trips_2019_Q4.csv", csv_text(newer[:3])),

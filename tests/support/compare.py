@@ -37,7 +37,8 @@ def sql_result(query, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         result = database.sql(duckdb_sql(query))
         return result.columns, result.fetchall()
 

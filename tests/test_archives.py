@@ -1,4 +1,5 @@
 import io
+from collections import Counter
 from random import Random
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from spokeline.quality.queries import archive_repeated_entries
 from spokeline.sources import archives, queries, unzip
 from spokeline.sources.archive_folders import read_archive_folder
 from spokeline.sources.csv_lines import infer_file_schemas
@@ -77,6 +79,16 @@ def test_rejects(spark, any_tables):
     assert all(detail for *_, detail in result)
 
 
+def test_repeated_entries(spark, any_tables):
+    originals, expected = {}, []
+    for entry in sorted(readable_entries(any_tables), key=lambda entry: entry.key):
+        if not entry.missing_columns and (trips := Counter(entry.trips())):
+            original = originals.setdefault(frozenset(trips.items()), entry.key)
+            if original != entry.key:
+                expected.append((*entry.key, *original, trips.total()))
+    assert_same_rows(archive_repeated_entries(spark, any_tables), expected)
+
+
 def test_entries_get_the_types_that_they_would_get_as_plain_files(spark, any_tables):
     def quoted(record):
         return ",".join('"' + (field or "").replace('"', '""') + '"' for field in record)
@@ -149,7 +161,8 @@ def test_records_are_cut_alike_wherever_the_blocks_end(text, block_chars):
 
 
 def unpack_locally(row):
-    columns = {"problem": pa.string(), "first_record_no": pa.int64(), "records": pa.list_(pa.string())}
+    text = pa.string()
+    columns = {"problem": text, "first_record_no": pa.int64(), "records": pa.list_(text)}
     batches = unzip.unpack([pa.RecordBatch.from_pylist([row])], pa.schema(columns), preview=None)
     return [block for batch in batches for block in batch.to_pylist()]
 
@@ -172,6 +185,7 @@ def test_no_damage_to_an_archive_raises_or_alters_its_records():
         # Deliberately corrupted bytes.
         content = bytearray(sound["content"])
         for _ in range(dice.randint(1, 3)):
-            content[dice.randrange(len(content))] = dice.choice([0, 1, 12, 14, 255, dice.randrange(256)])
+            damage = dice.choice([0, 1, 12, 14, 255, dice.randrange(256)])
+            content[dice.randrange(len(content))] = damage
         for block in unpack_locally(sound | {"content": bytes(content)}):
             assert block["records"] in (None, ["1,2"])

@@ -1,9 +1,20 @@
+from datetime import date
+from pathlib import Path
+
 import pytest
 
-from spokeline import cli
+from spokeline import cli, commands
 from spokeline.catalog import all_queries
 from spokeline.plans.report_run import ReportsFailed, read_reports
-from tests.support.builders import archive, csv_text, drop_folder, l1_trip, l2_trip
+from tests.support.builders import (
+    archive,
+    at,
+    csv_text,
+    drop_folder,
+    l1_trip,
+    l2_trip,
+    write_tables,
+)
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -20,6 +31,21 @@ def data(tmp_path):
     return drop_folder(tmp_path / "data", [older, newer])
 
 
+@pytest.fixture
+def table(run, data, tmp_path):
+    assert run("ingest", data, tmp_path / "landed trips") == 0
+    return tmp_path / "landed trips"
+
+
+@pytest.fixture
+def output_of(spark, run, tmp_path):
+    def output(*arguments):
+        assert run(*arguments, "--output", tmp_path / "output") == 0
+        return spark.read.parquet(str(tmp_path / "output"))
+
+    return output
+
+
 def test_reports_from_archives_equal_those_from_the_landed_table(spark, run, data, tmp_path):
     assert run("report", data, tmp_path / "direct", "--run-folder", tmp_path / "run") == 0
     assert run("ingest", data, tmp_path / "table") == 0
@@ -44,10 +70,61 @@ def test_load_csv(spark, run, tmp_path):
     (tmp_path / "Trips_2020_Q1.csv").write_text(csv_text([l2_trip()]) + '"never closed\n')
     assert run("load-csv", tmp_path, tmp_path / "table", tmp_path / "bad") == 0
     loaded, refused = (spark.read.parquet(str(tmp_path / name)) for name in ("table", "bad"))
-    assert rows_of(loaded.select("line_no", "member_casual", "tripduration")) == [(2, "member", 300.0)]
+    kept = loaded.select("line_no", "member_casual", "tripduration")
+    assert rows_of(kept) == [(2, "member", 300.0)]
     assert rows_of(refused.select("line_no", "reason")) == [(3, "broken_quoting")]
 
 
+def test_an_export_loads_again_and_validates(spark, run, table, tmp_path):
+    assert run("export-csv", table, tmp_path / "files") == 0
+    assert run("load-csv", tmp_path / "files", tmp_path / "again", tmp_path / "bad") == 0
+    assert run("validate", tmp_path / "again", tmp_path / "judged") == 0
+    verdicts = spark.read.parquet(str(tmp_path / "judged")).select("verdict")
+    assert rows_of(verdicts) == [("clean",)] * 3
+
+
+def test_a_redelivered_file_replaces_its_trips(output_of, data, tmp_path):
+    assert output_of("redeliver", data, tmp_path / "store").count() == 3
+    drop_folder(Path(data), [archive("redone.zip", ("Trips_2019_Q4.csv", csv_text([l1_trip()])))])
+    current = output_of("redeliver", data, tmp_path / "store")
+    assert_same_rows(current.select("archive_path"), [("newer.zip",), ("redone.zip",)])
+
+
+def test_a_correction_reaches_the_stored_trips_and_the_daily_report(output_of, table, tmp_path):
+    moved = {"ride_id": "1", "started_at": at("2020-01-05"), "tripduration": 100.0}
+    write_tables(tmp_path, trip_feed=[{"message_id": 7, "sent_at": at("2020-04-01"), **moved}])
+    feed = tmp_path / "trip_feed.parquet"
+    merged = output_of("merge", table, feed, tmp_path / "trips")
+    assert_same_rows(merged.select("ride_id", "message_id"), [("0A", None), ("1", 7)])
+    refreshed = output_of("refresh", table, feed, tmp_path / "daily")
+    assert rows_of(refreshed) == [(date(2020, 1, 5), 2, 200.0)]
+
+
+def test_a_stream_goes_on_where_it_stopped(output_of, tmp_path):
+    for count in (1, 2):
+        tables = write_tables(tmp_path / "tables", trips_l1=[l1_trip()])
+        figures = output_of("stream", "rider_durations", tables, tmp_path / "store")
+        assert rows_of(figures) == [("gender", "Female", count, 600.0)]
+
+
+def test_one_run_trains_and_another_predicts(run, output_of, table, tmp_path):
+    assert run("train", "duration", table, tmp_path / "model") == 0
+    predicted = output_of("predict", "duration", table, tmp_path / "model")
+    assert_same_rows(predicted.select("predicted_duration"), [(None,), (None,), (300.0,)])
+
+
+@pytest.mark.parametrize("target", ["", "older.zip"], ids=["folder", "file"])
+def test_archives_are_not_replaced_by_a_table(run, data, caplog, target):
+    assert run("ingest", data, Path(data) / target) == 1
+    assert "no part of a table" in caplog.text
+    assert [file.is_file() for file in Path(data).iterdir()] == [True, True]
+
+
+def test_a_table_that_is_not_canonical_is_refused(run, empty_tables, tmp_path, caplog):
+    assert run("report-table", f"{empty_tables}/trips_l1.parquet", tmp_path / "reports") == 1
+    assert "needs the columns" in caplog.text
+
+
 def test_queries_are_listed_and_run_by_name(spark, run, empty_tables, tmp_path, capsys):
     assert run("queries") == 0
     listing = capsys.readouterr().out
@@ -62,5 +139,5 @@ def test_failed_reports_give_a_failing_exit_code(run, monkeypatch):
     def fail(*_):
         raise ReportsFailed({"trips_per_day": OSError("disk full")})
 
-    monkeypatch.setattr(cli, "report_on_archives", fail)
+    monkeypatch.setattr(commands, "report_on_archives", fail)
     assert run("report", "data", "reports") == 1

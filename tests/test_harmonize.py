@@ -71,7 +71,10 @@ def test_layout_follows_the_base_name(name, layout):
 
 
 def test_files_with_inferred_types_combine_by_name(spark, tmp_path):
-    rows = {"Trips_2019_Q4.csv": [l1_trip()], "Trips_2020_Q1.csv": [l2_trip(start_station_id="QX1")]}
+    rows = {
+        "Trips_2019_Q4.csv": [l1_trip()],
+        "Trips_2020_Q1.csv": [l2_trip(start_station_id="QX1")],
+    }
     for name, content in rows.items():
         (tmp_path / name).write_text(csv_text(content))
     files = {name: read_csv(spark, str(tmp_path / name)) for name in rows}

@@ -41,6 +41,12 @@ def test_pagerank_converges_where_the_walk_swings_back_and_forth(spark):
     assert scores == pytest.approx(exact_pagerank(weights), rel=1e-3)
 
 
+def test_pagerank_converges_on_a_long_one_way_ring(spark):
+    weights = {(str(n), str((n + 1) % 23)): 1 for n in range(23)} | {("outside", "0"): 1}
+    scores = dict(rows_of(pagerank(edge_frame(spark, weights))))
+    assert scores == pytest.approx(exact_pagerank(weights), rel=1e-3)
+
+
 def test_service_areas(spark, any_tables):
     ends = [ride[:2] for ride in rides(spark, any_tables)]
     departures = Counter(start for start, _ in ends)
@@ -77,6 +83,18 @@ def test_a_long_chain_beats_a_slow_shortcut_but_not_an_equal_one(spark):
     assert_same_rows(found, ((node, *path) for node, path in dijkstra(weights, "0").items()))
 
 
+def test_paths_are_the_same_when_the_edges_are_cut_into_many_blocks(spark):
+    dice = Random(8)
+    weights = {
+        (str(dice.randrange(60)), str(dice.randrange(60))): dice.randint(1, 4) for _ in range(200)
+    }
+    weights |= {("0", "far"): 2**62}
+    origin = spark.createDataFrame([("0",)], ["node"])
+    beyond_any_sum = {("far", "too far"): 2**62}
+    found = shortest_paths(edge_frame(spark, weights | beyond_any_sum), origin, edges_at_once=7)
+    assert_same_rows(found, ((node, *path) for node, path in dijkstra(weights, "0").items()))
+
+
 def test_communities(spark, any_tables):
     weights = {(a, b): count for (a, b), count in route_counts(spark, any_tables).items() if a != b}
     rows = rows_of(queries.station_communities(spark, any_tables))

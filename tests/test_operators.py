@@ -19,7 +19,8 @@ from tests.support.plain_graphs import connected_sets
 )
 def test_top_k_ties(spark, ties, ranks):
     rows = spark.createDataFrame([(None, n) for n in (9, 9, 9, 5, 1)], "g string, n int")
-    assert sorted(row.rank for row in top_k_per_group(rows, ["g"], [F.desc("n")], 2, ties).collect()) == ranks
+    leaders = top_k_per_group(rows, ["g"], [F.desc("n")], 2, ties)
+    assert sorted(row.rank for row in leaders.collect()) == ranks
 
 
 def test_top_k_refuses_an_unknown_tie_rule(spark):
@@ -31,7 +32,8 @@ def test_top_k_refuses_an_unknown_tie_rule(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join(spark, settings, broadcast_bytes, how):
     settings({BROADCAST_LIMIT_SETTING: broadcast_bytes, ROWS_PER_TASK_SETTING: 10})
-    rows = [("hot", None)] * 100 + [(None, "hot")] * 50 + [(None, None)] * 30 + [("a", "b"), ("c", "d")]
+    rows = [("hot", None)] * 100 + [(None, "hot")] * 50 + [(None, None)] * 30
+    rows += [("a", "b"), ("c", "d")]
     table = {("hot", None): 1, (None, None): 2, ("a", "b"): 3, ("unused", "key"): 4}
     expected = {
         "inner": [(*key, table[key]) for key in rows if key in table],
@@ -59,7 +61,8 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark, settings):
         }
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id")
-    joined = lookup(spark.range(0, 60_000, numPartitions=40).select(key), spark.range(60_000), ["id"])
+    rows = spark.range(0, 60_000, numPartitions=40).select(key)
+    joined = lookup(rows, spark.range(60_000), ["id"])
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 60_000
     assert max(per_task) < 5000
@@ -69,7 +72,8 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark, settings):
 def test_order_statistics_are_exact_at_any_resolution(spark, resolution):
     dice = Random(3)
     draws = [None, 7.0, 1e300, -1e300] + [dice.gauss(0, 3) for _ in range(300)]
-    rows = [(dice.choice([None, "hot", str(dice.randrange(150))]), dice.choice(draws)) for _ in range(2000)]
+    keys = (dice.choice([None, "hot", str(dice.randrange(150))]) for _ in range(2000))
+    rows = [(key, dice.choice(draws)) for key in keys]
     groups = defaultdict(list)
     for key, value in sorted((row for row in rows if row[1] is not None), key=lambda row: row[1]):
         groups[key].append(value)

@@ -31,7 +31,8 @@ def test_a_failed_report_is_named_and_a_restart_completes_the_run_without_a_scan
     broken = replace(REPORTS[1], build=lambda rows: failing(REPORTS[1].build(rows)))
 
     run_reports(all_trips, folder, run_folder, REPORTS[:1])
-    with pytest.raises(ReportsFailed, match="(?s)trips_per_day: .*this report is broken") as failure:
+    named = "(?s)trips_per_day: .*this report is broken"
+    with pytest.raises(ReportsFailed, match=named) as failure:
         run_reports(all_trips, folder, run_folder, [broken, REPORTS[0], *REPORTS[2:]])
     assert list(failure.value.errors) == ["trips_per_day"]
     assert read_reports(spark, folder, REPORTS[3:4]).count() > 15
@@ -48,7 +49,8 @@ def test_reports_on_archives_cover_exactly_the_accepted_records(spark, any_table
     if accepted:
         run_reports(trips(spark, accepted), str(tmp_path / "expected"))
 
-    count = report_on_archives(spark, drop_folder(tmp_path / "data", rows), str(tmp_path / "reports"))
+    data = drop_folder(tmp_path / "data", rows)
+    count = report_on_archives(spark, data, str(tmp_path / "reports"))
     assert count == (len(accepted) or None)
     assert_same_rows(
         read_reports(spark, str(tmp_path / "reports")),
@@ -63,13 +65,19 @@ def test_a_run_describes_what_it_loads_and_names_what_it_skips(spark, tmp_path,
     (tmp_path / "data" / "b.zip").touch()
     report_on_archives(spark, data, str(tmp_path / "reports"))
 
-    assert "a.zip/Trips_2019_Q4.csv: 2 rows, 12 columns (trip_id string, start_time timestamp" in caplog.text
+    shape = "2 rows, 12 columns (trip_id string, start_time timestamp"
+    assert f"a.zip/Trips_2019_Q4.csv: {shape}" in caplog.text
     assert "Skipping a.zip/docks.csv: missing_columns" in caplog.text
     assert "Skipping b.zip: broken_archive" in caplog.text
     assert "Reporting on 2 trips" in caplog.text
+    logged = read_csv(spark, str(tmp_path / "reports" / LOAD_LOG))
     assert_same_rows(
-        read_csv(spark, str(tmp_path / "reports" / LOAD_LOG)).select("entry_name", "reason", "row_count"),
-        [("Trips_2019_Q4.csv", None, 2), ("docks.csv", "missing_columns", 0), (None, "broken_archive", None)],
+        logged.select("entry_name", "reason", "row_count"),
+        [
+            ("Trips_2019_Q4.csv", None, 2),
+            ("docks.csv", "missing_columns", 0),
+            (None, "broken_archive", None),
+        ],
     )
 
 
@@ -85,7 +93,8 @@ def test_ingest_splits_by_month_and_replaces_the_table(spark, settings, awkward_
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     table = tmp_path / "table"
     ancient = csv_text([l1_trip(start_time="0001-01-01 00:00:00")])
-    earlier = drop_folder(tmp_path / "earlier", [archive("old.zip", ("Trips_2019_Q4.csv", ancient))])
+    old = archive("old.zip", ("Trips_2019_Q4.csv", ancient))
+    earlier = drop_folder(tmp_path / "earlier", [old])
     assert records_of(ingest_archives(spark, earlier, str(table)))[0]["started_at"].year == 1
 
     rows = read_rows(awkward_tables, "trip_archives")

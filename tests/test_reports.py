@@ -75,7 +75,8 @@ def test_age_limits_ties_and_missing_means(spark):
 
 
 def departure(day, station_id, name="Mill Quay"):
-    return {"started_at": day and at(day), "start_station_id": station_id, "start_station_name": name}
+    station = {"start_station_id": station_id, "start_station_name": name}
+    return {"started_at": day and at(day), **station}
 
 
 def test_station_ties_go_to_the_smaller_id_as_text_and_a_renamed_station_counts_twice(spark):

@@ -21,7 +21,9 @@ def test_duration_quantiles_are_within_one_percent_of_their_rank(spark, any_tabl
         durations[station].append(seconds)
     rows = sorted(rows_of(queries.approx_duration_quantiles(spark, any_tables)))
     assert [row[:3] for row in rows] == [
-        (station, percent, len(own)) for station, own in durations.items() for percent in (50, 90, 99)
+        (station, percent, len(own))
+        for station, own in durations.items()
+        for percent in (50, 90, 99)
     ]
     for station, percent, count, estimate in rows:
         assert estimate in durations[station]
@@ -50,7 +52,8 @@ def test_distinct_counts_are_within_five_percent(spark, any_tables):
 def assert_finds_frequent_routes(result, trips):
     exact = Counter(rows_of(trips.select(*ROUTE).dropna()))
     total, rows = exact.total(), rows_of(result)
-    assert {route for route, count in exact.items() if count >= total / 1000} <= {r[:2] for r in rows}
+    frequent = {route for route, count in exact.items() if count >= total / 1000}
+    assert frequent <= {row[:2] for row in rows}
     assert len({row[:2] for row in rows}) == len(rows)
     for start, end, estimate, stated_total in rows:
         assert stated_total == total
@@ -83,5 +86,7 @@ def test_the_trip_sample_stands_for_all_trips(spark, any_tables):
     }
     for limit in range(100, 3000, 100):
         exact = sum(seconds is not None and seconds <= limit for *_, seconds, _ in trips)
-        weighted = sum(w for *_, seconds, _, w in sample if seconds is not None and seconds <= limit)
+        weighted = sum(
+            weight for *_, seconds, _, weight in sample if seconds is not None and seconds <= limit
+        )
         assert abs(weighted - exact) * math.sqrt(len(sample)) <= 3 * len(trips)

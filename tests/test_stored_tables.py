@@ -59,7 +59,8 @@ def test_an_unfinished_write_is_invisible_and_a_finished_one_is_not_repeated(spa
 
 def feed_in_parts(spark, data_dir):
     """The newest third of the messages first, so that later parts bring outdated versions."""
-    messages = sorted(read_rows(data_dir, "trip_feed"), key=lambda row: row["sent_at"], reverse=True)
+    messages = read_rows(data_dir, "trip_feed")
+    messages.sort(key=lambda row: row["sent_at"], reverse=True)
     size = math.ceil(len(messages) / 3)
     return [frame(spark, messages[i * size : (i + 1) * size], "trip_feed") for i in (1, 0, 2)]
 
@@ -102,12 +103,13 @@ def test_corrected_absurd_durations_leave_no_trace_in_the_mean(spark, tmp_path):
 
     absurd = {"huge": 1e300, "nan": math.nan, "endless": math.inf}
     stored = [message(0, ride, 1, seconds) for ride, seconds in {**absurd, "sound": 100.5}.items()]
-    stored += [message(0, "moved", 2, 7.0), message(0, "a", 3, math.inf), message(0, "b", 3, math.inf)]
+    stored += [message(0, "moved", 2, 7.0), *(message(0, ride, 3, math.inf) for ride in "ab")]
     report = DailyReport(spark, str(tmp_path))
     report.create(trips(spark, stored))
     corrections = [message(n, ride, 1, 10.0) for n, ride in enumerate([*absurd, "moved", "a"])]
     report.apply(frame(spark, corrections, "trip_feed"))
-    assert_same_rows(report.read(), [(date(2020, 4, 1), 6, 150.5 / 6), (date(2020, 4, 3), 1, math.inf)])
+    expected = [(date(2020, 4, 1), 6, 150.5 / 6), (date(2020, 4, 3), 1, math.inf)]
+    assert_same_rows(report.read(), expected)
 
 
 def latest_deliveries(archives):
@@ -131,7 +133,8 @@ def test_deliveries_may_be_loaded_in_any_order_again_and_after_a_stop(
     spark, awkward_tables, tmp_path, step
 ):
     rows = read_rows(awkward_tables, "trip_archives")
-    loads = [frame(spark, part, "trip_archives") for part in (rows[:2], rows[2:3], rows[3:])][::step]
+    parts = [rows[:2], rows[2:3], rows[3:]][::step]
+    loads = [frame(spark, part, "trip_archives") for part in parts]
     delivered = DeliveredTrips(spark, str(tmp_path))
     with stopped_after_writing("/trips/"):
         delivered.load(loads[2])

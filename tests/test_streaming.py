@@ -11,7 +11,15 @@ from spokeline.sources.archive_folders import watch_archive_folder
 from spokeline.sources.tables import SCHEMAS, stream_prepared_trips, stream_table
 from spokeline.streaming import feed, queries, reports
 from spokeline.streaming.archives import ArchiveIngest
-from tests.support.builders import archive, at, csv_text, drop_folder, l2_trip, read_rows, write_tables
+from tests.support.builders import (
+    archive,
+    at,
+    csv_text,
+    drop_folder,
+    l2_trip,
+    read_rows,
+    write_tables,
+)
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.plain_loader import archived_trips, csv_entries, is_broken, zip_archives
 from tests.support.stops import stopped_after_writing
@@ -54,7 +62,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("query", JOBS)
-def test_batches_order_and_restarts_do_not_change_the_result(spark, awkward_tables, tmp_path, query):
+def test_batches_order_and_restarts_do_not_change_the_result(
+    spark, awkward_tables, tmp_path, query
+):
     job = run_with_a_stop(spark, *JOBS[query], awkward_tables, tmp_path)
     assert_matches_sql(job.result(), query, awkward_tables)
     assert not spark.streams.active
@@ -72,7 +82,9 @@ def is_late(message):
         (queries.stream_station_windows, "late", is_late),
     ],
 )
-def test_messages_are_set_aside_exactly_once(spark, awkward_tables, tmp_path, query, table, belongs):
+def test_messages_are_set_aside_exactly_once(
+    spark, awkward_tables, tmp_path, query, table, belongs
+):
     job = run_with_a_stop(spark, *JOBS[query], awkward_tables, tmp_path)
     expected = [(m["message_id"],) for m in read_rows(awkward_tables, "trip_feed") if belongs(m)]
     assert expected
@@ -103,7 +115,8 @@ def test_archives_are_loaded_exactly_once(spark, awkward_tables, tmp_path):
     rows = read_rows(awkward_tables, "trip_archives")
     assert_same_rows(job.trips(), archived_trips(rows))
     assert_same_rows(job.result(), expected_load_log(rows))
-    assert ("data/zero.zip", "broken_archive") in rows_of(job.rejects().select("archive_path", "reason"))
+    refused = rows_of(job.rejects().select("archive_path", "reason"))
+    assert ("data/zero.zip", "broken_archive") in refused
 
 
 def test_a_watched_folder_is_followed_while_the_job_runs(spark, tmp_path):
@@ -119,7 +132,8 @@ def test_a_watched_folder_is_followed_while_the_job_runs(spark, tmp_path):
             running.processAllAvailable()
     finally:
         running.stop()
-    assert_same_rows(job.result().select("archive_path", "trip_count"), [("1.zip", 1), ("2.zip", 2)])
+    loaded = job.result().select("archive_path", "trip_count")
+    assert_same_rows(loaded, [("1.zip", 1), ("2.zip", 2)])
 
 
 def deliver_starts(spark, job, inbox, *starts):
@@ -128,7 +142,8 @@ def deliver_starts(spark, job, inbox, *starts):
 
 
 def test_a_late_departure_joins_two_spells(spark, tmp_path):
-    deliver = partial(deliver_starts, spark, reports.BusySpells(spark, str(tmp_path / "job")), tmp_path)
+    job = reports.BusySpells(spark, str(tmp_path / "job"))
+    deliver = partial(deliver_starts, spark, job, tmp_path)
     assert deliver("2020-01-01 23:50:00", "2020-01-02 00:10:00", "2020-01-02 00:20:01") == []
     assert deliver("2020-01-02 00:00:00") == [
         ("10", datetime(2020, 1, 1, 23, 50), datetime(2020, 1, 2, 0, 10), 3)
@@ -139,7 +154,8 @@ def test_days_leave_the_board_as_they_age(spark, tmp_path):
     job = reports.RecentTopStations(spark, str(tmp_path / "job"))
 
     def deliver(*days):
-        board = deliver_starts(spark, job, tmp_path, *(f"2020-01-{day:02} 08:00:00" for day in days))
+        starts = (f"2020-01-{day:02} 08:00:00" for day in days)
+        board = deliver_starts(spark, job, tmp_path, *starts)
         return {row[0].day: row[3] for row in board}
 
     assert deliver(1, 2) == {1: 1, 2: 1}
@@ -152,7 +168,8 @@ def test_bounded_disorder_keeps_what_is_within_the_bound(spark, tmp_path):
     for number, start in enumerate(["2020-04-10 12:00", "2020-04-09 12:00", "2020-04-01 12:00"]):
         message = {"message_id": number, "ride_id": str(number), "start_station_id": str(number)}
         message |= {"started_at": at(start), "sent_at": at(start)}
-        windows = job.run(stream_table(spark, write_tables(tmp_path, trip_feed=[message]), "trip_feed"))
+        data_dir = write_tables(tmp_path, trip_feed=[message])
+        windows = job.run(stream_table(spark, data_dir, "trip_feed"))
     assert_same_rows(windows.groupBy("start_station_id").sum("departures"), [("0", 4), ("1", 4)])
 
 
