@@ -29,7 +29,8 @@ def score_trips(trips: DataFrame) -> DataFrame:
     held against the other rides on its route, and against the whole network as far as those are
     too few to go by. The score is the greatest of these signs:
 
-    * ``lost_bike``, ``too_slow``, ``too_fast``: the log duration is far from the typical one;
+    * ``too_slow``, ``too_fast``: the log duration is far from the typical one;
+    * ``lost_bike``: the bike was away for six hours or more;
     * ``false_start``: the bike was back in its station within a minute;
     * ``faulty_dock``: a false start at a station that has far more of them than chance explains;
     * ``impossible_speed``: the two points are too far apart for the duration;
@@ -41,10 +42,11 @@ def score_trips(trips: DataFrame) -> DataFrame:
         "speed": F.try_divide(3.6 * trip_distance_m(), duration),
     }
     is_bad = duration.isNull() | (duration <= 0)
+    is_lost = duration >= LOST_BIKE_SECONDS
     at_faulty_dock = _is_false_start() & (F.col("dock_score") >= ALERT_SCORE)
     score = F.greatest(
         F.zeroifnull(F.abs(deviation)),
-        F.when(is_bad | _is_false_start(), ALERT_SCORE),
+        F.when(is_bad | is_lost | _is_false_start(), ALERT_SCORE),
         F.when(at_faulty_dock, F.col("dock_score")),
         F.when(speed > TOP_SPEED_KMH, ALERT_SCORE + F.log2(speed / TOP_SPEED_KMH)),
     )
@@ -53,7 +55,7 @@ def score_trips(trips: DataFrame) -> DataFrame:
         .when(at_faulty_dock, "faulty_dock")
         .when(_is_false_start(), "false_start")
         .when(speed > TOP_SPEED_KMH, "impossible_speed")
-        .when((deviation >= ALERT_SCORE) & (duration >= LOST_BIKE_SECONDS), "lost_bike")
+        .when(is_lost, "lost_bike")
         .when(deviation >= ALERT_SCORE, "too_slow")
         .when(deviation <= -ALERT_SCORE, "too_fast")
     )

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.dates import is_weekend
+from spokeline.models.holdout import Holdout
+from spokeline.operators.lookup import lookup, measure
 from spokeline.operators.ranking import top_k_per_group
 from spokeline.storage import checkpoint_with_totals
 
@@ -29,10 +31,15 @@ def daily_departures(trips: DataFrame) -> DataFrame:
 def forecast_departures(history: DataFrame, first_date: Column, last_date: Column) -> DataFrame:
     """``predicted_trips`` for each station of the stored daily departures, on each of the dates."""
     history = history.dropna(subset=["start_station_id", "start_date"])
-    weight = F.col("departures") / (1 + F.datediff(first_date, "start_date") / _MEMORY_DAYS) ** 2
+    days = measure(history.groupBy("start_date").agg(F.sum("departures").alias("day_total")))
+    levels = _network_levels(days.rows)
+    # No date counts for more than a usual busy one, be it a festival or a file loaded many times.
+    damping = F.least(max(levels) / F.col("day_total"), F.lit(1.0))
+    fading = (1 + F.datediff(first_date, "start_date") / _MEMORY_DAYS) ** -2
+    weight = F.col("departures") * damping * fading
     on_weekend = is_weekend("start_date")
     stations, totals = checkpoint_with_totals(
-        history.groupBy("start_station_id").agg(
+        lookup(history, days, ["start_date"]).groupBy("start_station_id").agg(
             F.sum(F.when(on_weekend, weight).otherwise(0)).alias("weekends"),
             F.sum(F.when(on_weekend, 0).otherwise(weight)).alias("weekdays"),
         ),
@@ -45,18 +52,25 @@ def forecast_departures(history: DataFrame, first_date: Column, last_date: Colum
     seen = F.when(on_weekend, F.col("weekends")).otherwise(F.col("weekdays"))
     expected = share * F.when(on_weekend, weekends).otherwise(weekdays)
     leaning = (seen + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
-    level = F.get(F.lit(_network_levels(history)), F.weekday("start_date"))
+    level = F.get(F.lit(levels), F.weekday("start_date"))
     dates = stations.withColumn("start_date", F.explode(F.sequence(first_date, last_date)))
     return dates.select(
         "start_station_id", "start_date", (level * share * leaning).alias("predicted_trips")
     )
 
 
-def _network_levels(history: DataFrame) -> list[float]:
+def backtest(days: Holdout) -> DataFrame:
+    """The forecast for the held-out part of daily departures, beside the ``actual_trips``."""
+    forecast = forecast_departures(days.earlier, days.first_date, days.last_date)
+    key = ["start_station_id", "start_date"]
+    actual = F.coalesce("departures", F.lit(0)).alias("actual_trips")
+    return forecast.join(days.held_out, key, "left").select(*key, actual, "predicted_trips")
+
+
+def _network_levels(days: DataFrame) -> list[float]:
     """The expected departures from Monday to Sunday. An unseen weekday gets the others' mean."""
-    days = history.groupBy("start_date").agg(F.sum("departures").alias("departures"))
     by_weekday = days.withColumn("weekday", F.weekday("start_date"))
     recent = top_k_per_group(by_weekday, ["weekday"], [F.desc("start_date")], _LEVEL_WEEKS)
-    levels = dict(recent.groupBy("weekday").agg(F.median("departures")).collect())
+    levels = dict(recent.groupBy("weekday").agg(F.median("day_total")).collect())
     mean = sum(levels.values()) / max(len(levels), 1)
     return [levels.get(weekday, mean) for weekday in range(7)]

@@ -34,19 +34,20 @@ class DurationModel:
     def fit(cls, trips: DataFrame) -> DurationModel | None:
         """Learn from the measurable ones among prepared trips; None if there are none.
 
-        Trips with the same traits are merged into one weighted example first. That gives the same
-        fit, and leaves the solver a few thousand rows however many trips there are.
+        Trips with the same traits are merged into one example first, which leaves the solver a few
+        thousand rows however many trips there are. An example weighs as much as the square root of
+        its trips, so that a flood of copies of one trip can't take over the fit.
         """
         examples, labels = checkpoint_with_totals(
             measurable(trips)
             .groupBy(*_traits())
-            .agg(F.avg(F.log("tripduration")).alias("label"), F.count("*").alias("trips")),
+            .agg(F.avg(F.log("tripduration")).alias("label"), F.sqrt(F.count("*")).alias("weight")),
             shortest=F.min("label"),
             longest=F.max("label"),
         )
         if labels.shortest is None:
             return None
-        learner = LinearRegression(weightCol="trips", regParam=1e-3, solver="normal")
+        learner = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
         line = learner.fit(examples.withColumn("features", array_to_vector(F.array(*_features()))))
         coefficients = line.coefficients.toArray().tolist()
         return cls(line.intercept, coefficients, [labels.shortest, labels.longest])

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.models.anomalies import score_trips
-from spokeline.models.demand import daily_departures, forecast_departures
+from spokeline.models.demand import backtest, daily_departures
 from spokeline.models.destination import DestinationModel
 from spokeline.models.duration import DurationModel, measurable
 from spokeline.models.holdout import hold_out_recent
 from spokeline.models.rider_type import RiderTypeModel, is_casual
+from spokeline.models.scorecard import scorecard
 from spokeline.models.station_clusters import cluster_stations
 from spokeline.operators.prepare import ROUTE, on_routes
 from spokeline.schema import L2
@@ -40,11 +41,8 @@ def rider_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast of every station's departures on each recent day."""
-    split = hold_out_recent(checkpoint(daily_departures(read_prepared_trips(spark, data_dir))))
-    forecast = forecast_departures(split.earlier, split.first_date, split.last_date)
-    key = ["start_station_id", "start_date"]
-    actual = F.coalesce("departures", F.lit(0)).alias("actual_trips")
-    return forecast.join(split.held_out, key, "left").select(*key, actual, "predicted_trips")
+    days = checkpoint(daily_departures(read_prepared_trips(spark, data_dir)))
+    return backtest(hold_out_recent(days))
 
 
 def destination_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +52,11 @@ def destination_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("ride_id", "started_at", *ROUTE, "predicted_stations")
 
 
+def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each predictive model's error on the last two weeks, beside that of a naive guess."""
+    return scorecard(read_prepared_trips(spark, data_dir))
+
+
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four kinds of stations, told apart by the hours at which their trips start."""
     return cluster_stations(read_prepared_trips(spark, data_dir))

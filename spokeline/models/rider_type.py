@@ -77,9 +77,8 @@ def _regress(examples: DataFrame) -> tuple[float, dict[str, dict[str, float]]]:
     examples = checkpoint(examples.select(words.alias("words"), "label", "count"))
     encoder = CountVectorizer(inputCol="words", outputCol="features").fit(examples)
     # This solver searches along each step. Plain Newton steps diverge on such uneven weights.
-    regression = LogisticRegression(
-        family="binomial", weightCol="count", regParam=3e-4, standardization=False, tol=1e-4
-    ).fit(encoder.transform(examples))
+    learner = LogisticRegression(family="binomial", weightCol="count", regParam=3e-3)
+    regression = learner.fit(encoder.transform(examples))
     weights = {trait: {} for trait in _TRAITS}
     for word, weight in zip(encoder.vocabulary, regression.coefficients.toArray().tolist()):
         trait, value = word.split("=")

@@ -16,7 +16,7 @@ from spokeline.operators.prepare import prepare
 from spokeline.operators.tally import tally_measures
 from spokeline.reports.standard import REPORTS, Report
 from spokeline.sources.csv_files import read_csv, write_report
-from spokeline.storage import finished_writes, literal_path, replace_table, scratch_folder
+from spokeline.storage import is_finished, literal_path, replace_table, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -70,9 +70,8 @@ def summarize(
         F.grouping_id().alias("grain"), *tally_measures(trips)
     )
     # A summary that was made for other grains must not be taken up.
-    name = f"summary-{zlib.crc32(repr(grains).encode()):08x}"
-    folder = f"{run_folder}/{name}"
-    if not finished_writes(spark, run_folder, name):
+    folder = f"{run_folder}/summary-{zlib.crc32(repr(grains).encode()):08x}"
+    if not is_finished(spark, folder):
         return replace_table(summary, folder)
     log.info("Resuming from %s", folder)
     return spark.read.schema(summary.schema).parquet(literal_path(folder))
@@ -84,11 +83,10 @@ def write_reports(
     """Write the reports side by side from their summary, and return the number of trips in it."""
 
     def tallies_for(report: Report) -> DataFrame:
-        left_out = (key not in report.grain for key in reversed(_keys(reports)))
-        return summary.where(F.col("grain") == sum(out << bit for bit, out in enumerate(left_out)))
+        return summary.where(F.col("grain") == _grouping_id(report.grain, _keys(reports)))
 
     def write(report: Report) -> None:
-        write_report(report.build(tallies_for(report)), f"{reports_folder}/{report.name}.csv")
+        write_report(report.build(tallies_for(report)), _folder_of(report, reports_folder))
         log.info("Wrote %s", report.name)
 
     with ThreadPoolExecutor(len(reports)) as pool:
@@ -110,22 +108,31 @@ def read_reports(
     spark: SparkSession, reports_folder: str, reports: Sequence[Report] = REPORTS
 ) -> DataFrame:
     """The rows of all reports found in a folder, each with its ``position`` in its file."""
-    written = finished_writes(spark, reports_folder)
 
     def read(report: Report) -> DataFrame:
-        path = f"{reports_folder}/{report.name}.csv"
+        path = _folder_of(report, reports_folder)
         return read_csv(spark, path, report.schema, keep_empty_text=True).withColumns(
             {"report": F.lit(report.name), "position": F.monotonically_increasing_id()}
         )
 
+    written = (each for each in reports if is_finished(spark, _folder_of(each, reports_folder)))
     rows = reduce(
         partial(DataFrame.unionByName, allowMissingColumns=True),
-        (read(report) for report in reports if f"{report.name}.csv" in written),
+        map(read, written),
         spark.createDataFrame([], REPORT_ROWS_SCHEMA).limit(0),
     )
     in_file_order = Window.partitionBy("report").orderBy("position")
     return rows.withColumn("position", F.row_number().over(in_file_order))
 
 
+def _folder_of(report: Report, reports_folder: str) -> str:
+    return f"{reports_folder}/{report.name}.csv"
+
+
 def _keys(reports: Sequence[Report]) -> list[str]:
     return list(dict.fromkeys(key for report in reports for key in report.grain))
+
+
+def _grouping_id(grain: Sequence[str], keys: Sequence[str]) -> int:
+    """Spark's number for a grouping set: a bit for each key that it leaves out, the last lowest."""
+    return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grain)

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parsing makes a byte of trips costly, so even files of a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     # Unlike the default INT96, these carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -18,6 +20,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -25,4 +28,9 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. No result of the library depends on these settings."""
     chosen = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_WIDTH, None) is None:
+        # On one machine, a stream would spend its time opening the default 200 state stores.
+        spark.conf.set(_SHUFFLE_WIDTH, 2 * context.defaultParallelism)
+    return spark

@@ -24,6 +24,8 @@ MIN_LARGE_BYTES = 2 << 20
 # full tasks. The archives of a folder with less than this per core are shuffled into small tasks.
 _SHUFFLED_BYTES_PER_CORE = 256 << 20
 _BYTES_PER_SMALL_TASK = 8 << 20
+# One task looks up the sizes of this many files.
+_SIZES_PER_TASK = 2000
 
 
 def read_archive_folder(
@@ -31,9 +33,10 @@ def read_archive_folder(
 ) -> DataFrame:
     """The ``*.zip`` files directly inside a folder, with their file names as ``archive_path``."""
     files = _zip_files(spark.read, folder)
+    uris = input_files(files)
     cores = spark.sparkContext.defaultParallelism
     listing, totals = checkpoint_with_totals(
-        files.select(*_origin(), "length").coalesce(cores),
+        files.select(*_origin(), "length").coalesce(max(cores, len(uris) // _SIZES_PER_TASK)),
         files=F.count("*"),
         size=F.zeroifnull(F.sum("length")),
         largest=F.zeroifnull(F.max("length")),
@@ -49,14 +52,9 @@ def read_archive_folder(
         located = _with_location(files, limit, large_bytes)
         located = located.coalesce(max(cores, totals.size // MAX_CONTENT_BYTES))
         archives = archives.unionByName(located, allowMissingColumns=True)
-
-    uris = input_files(files)
-    if len(uris) == totals.files:
-        return archives
-    # Spark lists empty files but yields no row for them. They are broken archives all the same.
-    names = pa.table({"archive_path": [unquote(uri.rpartition("/")[2]) for uri in uris]})
-    empty = spark.createDataFrame(names).join(listing, "archive_path", "anti").coalesce(1)
-    return archives.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    if len(uris) > totals.files:
+        archives = archives.unionByName(_empty_files(uris, listing), allowMissingColumns=True)
+    return archives
 
 
 def watch_archive_folder(
@@ -86,5 +84,12 @@ def _with_location(files: DataFrame, limit: int, large_bytes: int) -> DataFrame:
     return files.where(F.col("length") > limit).select(*_origin(), location, is_large)
 
 
+def _empty_files(uris: list[str], listing: DataFrame) -> DataFrame:
+    """Spark lists empty files but yields no row for them. They are broken archives all the same."""
+    names = pa.table({"archive_path": [unquote(uri.rpartition("/")[2]) for uri in uris]})
+    empty = listing.sparkSession.createDataFrame(names).join(listing, "archive_path", "anti")
+    return empty.coalesce(1).withColumn("content", F.lit(b""))
+
+
 def _origin() -> tuple[Column, Column]:
     return base_name("path").alias("archive_path"), F.col("modificationTime").alias("modified_at")

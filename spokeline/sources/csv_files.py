@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spokeline.schema import TIME_FORMAT
-from spokeline.storage import check_replaceable, literal_path
+from spokeline.storage import WITH_SUCCESS_MARKER, check_replaceable, literal_path
 
 # Quotes are doubled, backslashes are plain text, nothing is trimmed and times are UTC.
 _DIALECT = {
@@ -27,12 +27,12 @@ RECORDS_PER_FILE = 1_000_000
 def write_csv(rows: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Replace a table with CSV files that each have a header. Null is an empty field."""
     check_replaceable(rows.sparkSession, folder)
-    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=records_per_file).csv(folder)
+    _overwrite(rows, folder, records_per_file)
 
 
 def write_report(report: DataFrame, folder: str) -> None:
     """Replace a folder with exactly one CSV file in the report's order. Meant for aggregates."""
-    report.coalesce(1).write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=0).csv(folder)
+    _overwrite(report.coalesce(1), folder, records_per_file=0)
 
 
 def read_csv(
@@ -51,3 +51,8 @@ def read_csv(
         # Spark reads every value equal to this option as null, and its default is the empty text.
         reader = reader.option("nullValue", uuid.uuid4().hex)
     return reader.csv(literal_path(path), schema=schema, inferSchema=schema is None)
+
+
+def _overwrite(rows: DataFrame, folder: str, records_per_file: int) -> None:
+    writer = rows.write.mode("overwrite").options(**_DIALECT, **WITH_SUCCESS_MARKER)
+    writer.option("maxRecordsPerFile", records_per_file).csv(folder)

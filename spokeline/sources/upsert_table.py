@@ -8,18 +8,20 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokeline.operators.harmonize import combine
-from spokeline.operators.lookup import lookup
-from spokeline.storage import finished_writes, literal_path, replace_table
+from spokeline.operators.lookup import lookup, measure
+from spokeline.storage import is_finished, literal_path, names_in, replace_table, stored_bytes
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+# Reading one more subfolder is reckoned to cost as much as rewriting this many bytes.
+_COST_OF_A_PART = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -28,12 +30,13 @@ class UpsertTable:
     folder: str
     schema: StructType | str
     key: Sequence[str]
-    # Changes are folded into a new snapshot once reading would take more subfolders than this.
+    # Changes are folded into a new snapshot once reading would take more subfolders than this. A
+    # very large table waits longer, until they have cost as much as rewriting it does.
     max_parts: int = 16
 
     def version(self) -> int:
         """The number of the last committed write, or -1 for a new table."""
-        return max(map(_number, self._parts()), default=-1)
+        return next(map(_number, self._newest_first()), -1)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the last."""
@@ -41,8 +44,8 @@ class UpsertTable:
 
     def changes_after(self, version: int) -> DataFrame:
         """The current rows of all keys that were upserted after a version."""
-        changes = [part for part in self._parts() if part.endswith(_CHANGES)]
-        return self._overlay([part for part in changes if _number(part) > version])
+        newer = takewhile(lambda part: _number(part) > version, self._newest_first())
+        return self._overlay(sorted(part for part in newer if part.endswith(_CHANGES)))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -54,8 +57,11 @@ class UpsertTable:
         Writing a version a second time changes nothing, so a stream can pass its batch id.
         """
         self._write(rows, version, _CHANGES)
-        if len(self._live_parts()) > self.max_parts:
-            self.compact()
+        parts = self._live_parts()
+        if len(parts) > self.max_parts:
+            reading_cost = len(parts) ** 2 * _COST_OF_A_PART
+            if reading_cost >= stored_bytes(self.spark, self._path(parts[0])):
+                self.compact()
 
     def compact(self) -> None:
         """Fold all changes into a snapshot, which any Parquet reader can use as it is."""
@@ -63,38 +69,49 @@ class UpsertTable:
 
     def superseded_folders(self) -> list[str]:
         """Subfolders that only older versions need. Their retention is up to the table's owner."""
-        live = self._live_parts()
-        return [f"{self.folder}/{part}" for part in self._parts() if part not in live]
+        return sorted(map(self._path, set(self._newest_first()) - set(self._live_parts())))
 
-    def _parts(self) -> list[str]:
-        return finished_writes(self.spark, self.folder, f"*-{{{_CHANGES},{_SNAPSHOT}}}")
+    def _path(self, part: str) -> str:
+        return f"{self.folder}/{part}"
+
+    def _newest_first(self) -> Iterator[str]:
+        """The committed subfolders. Each is checked only when it is asked for."""
+        parts = names_in(self.spark, self.folder, f"*-{{{_CHANGES},{_SNAPSHOT}}}")
+        return (part for part in reversed(parts) if is_finished(self.spark, self._path(part)))
 
     def _live_parts(self, version: int | None = None) -> list[str]:
-        parts = [part for part in self._parts() if version is None or _number(part) <= version]
-        snapshots = [i for i, part in enumerate(parts) if part.endswith(_SNAPSHOT)]
-        return parts[max(snapshots, default=0) :]
+        """A version's last snapshot and the changes since, oldest first."""
+        parts = []
+        for part in self._newest_first():
+            if version is None or _number(part) <= version:
+                parts.insert(0, part)
+                if part.endswith(_SNAPSHOT):
+                    break
+        return parts
 
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        part = f"{self.version() + 1 if version is None else version:010d}-{kind}"
-        if finished_writes(self.spark, self.folder, part):
+        path = self._path(f"{self.version() + 1 if version is None else version:010d}-{kind}")
+        if is_finished(self.spark, path):
             # A repeated micro-batch still has to be computed, or its stream's state stays behind.
             rows.write.format("noop").mode("append").save()
         else:
-            replace_table(rows, f"{self.folder}/{part}")
+            replace_table(rows, path)
 
     def _scan(self, *parts: str) -> DataFrame:
-        folders = (literal_path(f"{self.folder}/{part}") for part in parts)
+        folders = (literal_path(self._path(part)) for part in parts)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _overlay(self, parts: list[str]) -> DataFrame:
         """Each key's rows from the last of the parts that holds the key."""
         if len(parts) <= 1:
             return self._scan(*parts)
-        layers = [self._scan(part).withColumn("_layer", F.lit(i)) for i, part in enumerate(parts)]
-        tops = combine(layers[1:]).groupBy(*self.key).agg(F.max("_layer").alias("_top"))
-        below = lookup(combine(layers[:-1]), tops, self.key, "left")
-        uncovered = below.where(F.col("_layer") == F.coalesce("_top", F.lit(0))).drop("_top")
-        return uncovered.unionByName(layers[-1]).drop("_layer")
+        base, *later = parts
+        number = F.regexp_extract("_metadata.file_path", rf"/(\d+)-{_CHANGES}/[^/]+$", 1)
+        changes = self._scan(*later).withColumn("_number", number.cast("bigint"))
+        last = measure(changes.groupBy(*self.key).agg(F.max("_number").alias("_number")))
+        if len(later) > 1:
+            changes = lookup(changes, last, [*self.key, "_number"], "semi")
+        return lookup(self._scan(base), last, self.key, "anti").unionByName(changes.drop("_number"))
 
 
 def _number(part: str) -> int:

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
+# The marker tells a finished write from one that was stopped. Some clusters turn it off.
+WITH_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _PARQUET_OPTIONS = {
-    # The marker is how a finished write is told from one that was stopped.
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    **WITH_SUCCESS_MARKER,
     # These hardly ever repeat, and trying a dictionary for them takes a quarter of a write's time.
     "parquet.enable.dictionary#ride_id": False,
     "parquet.enable.dictionary#started_at": False,
@@ -81,17 +82,27 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"{folder} holds files that are no part of a table")
 
 
-def finished_writes(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """Names of the subfolders matching a glob pattern whose Spark write was committed."""
-    markers = _glob(spark, folder, f"{pattern}/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to a folder was committed."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names of what lies directly in a folder and matches a glob pattern."""
+    if not (found := _glob(spark, folder, pattern)):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return sorted(path.rpartition("/")[2] for path in _as_texts(spark, paths))
 
 
 def input_files(scan: DataFrame) -> list[str]:
-    """Like ``inputFiles``, but in one call to the JVM rather than two for every file."""
-    join = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join
-    uris = join("\n", scan._jdf.inputFiles())
-    return uris.split("\n") if uris else []
+    """The URIs of the files that a scan has listed."""
+    return _as_texts(scan.sparkSession, scan._jdf.inputFiles())
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def literal_path(path: str) -> str:
@@ -104,6 +115,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def _as_texts(spark: SparkSession, java_array) -> list[str]:
+    """Fetch an array in one call to the JVM. Iterating over it would take two for every element."""
+    lines = spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\n")
+    return lines.split("\n") if lines else []
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str):
     file_system, path = _resolve(spark, f"{literal_path(folder)}/{pattern}")
     return file_system.globStatus(path) or []

@@ -12,6 +12,7 @@ from spokeline.plans.daily_report import DailyReport
 from spokeline.plans.deliveries import DeliveredTrips
 from spokeline.plans.trip_store import TripStore
 from spokeline.quality.validation import validate
+from spokeline.sources import upsert_table
 from spokeline.sources.tables import read_trips
 from spokeline.sources.upsert_table import UpsertTable
 from tests.support.builders import at, frame, read_rows, trips
@@ -44,6 +45,15 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_keeps_earlier_versions(spar
     assert_same_rows(table.changes_after(0), changed)
 
 
+def test_a_table_that_is_costly_to_rewrite_puts_off_folding_its_changes(spark, table, monkeypatch):
+    monkeypatch.setattr(upsert_table, "_COST_OF_A_PART", 1)
+    table.replace(spark.createDataFrame([("a", 0), ("b", 0)], SCHEMA))
+    for value in range(1, 6):
+        table.upsert(spark.createDataFrame([("a", value)], SCHEMA))
+    assert table.superseded_folders() == []
+    assert_same_rows(table.read(), [("a", 5), ("b", 0)])
+
+
 def test_an_unfinished_write_is_invisible_and_a_finished_one_is_not_repeated(spark, table):
     table.upsert(spark.createDataFrame([("a", 1)], SCHEMA), version=0)
     # Made-up remains of a write that never got to commit.
