@@ -12,7 +12,7 @@ from spokeline.quality.profile import profile_columns
 from spokeline.quality.station_ids import id_variants
 from spokeline.quality.validation import validate
 from spokeline.schema import TRIP_COLUMNS
-from spokeline.sources.archives import archive_trips
+from spokeline.sources.archives import archive_entries, archive_trips, is_lopsided
 from spokeline.sources.tables import TABLE_LAYOUTS, read_prepared_trips, read_table, read_trips
 from spokeline.storage import scratch_folder
 
@@ -62,4 +62,6 @@ def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_repeated_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived CSV files that hold the same trips as another one, under whatever name."""
-    return repeated_entries(archive_trips(read_table(spark, data_dir, "trip_archives")))
+    archives = read_table(spark, data_dir, "trip_archives")
+    lopsided = archive_entries(archives).agg(is_lopsided(spark)).first()[0]
+    return repeated_entries(archive_trips(archives, deal_out=lopsided))
