@@ -38,6 +38,19 @@ def number_nodes(edges: pa.Table) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
 
 
+def lowest_reachable(nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of the numbered nodes in a task, the lowest one that edges connect it with."""
+    # Every tree hooks onto its lowest neighbour until no edge joins two.
+    root = np.arange(nodes)
+    while (apart := src != dst).any():
+        src, dst = src[apart], dst[apart]
+        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        src, dst = root[src], root[dst]
+    return root
+
+
 def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFrame:
     """Each ``node`` of the undirected edges ``src``, ``dst`` with its ``component``.
 
@@ -79,15 +92,7 @@ def _connect(arcs: pa.Table) -> pa.Table:
     keys = np.empty(len(nodes), np.int64)
     keys[ends] = [arcs["src_key"].to_numpy(), arcs["dst_key"].to_numpy()]
 
-    # Numbered in key order, every tree hooks onto its lowest neighbour until no arc joins two.
     by_key = np.argsort(keys)
-    src, dst = np.argsort(by_key)[ends]
-    root = np.arange(len(keys))
-    while (apart := src != dst).any():
-        src, dst = src[apart], dst[apart]
-        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
-        while not np.array_equal(root, jumped := root[root]):
-            root = jumped
-        src, dst = root[src], root[dst]
+    root = lowest_reachable(len(keys), *np.argsort(by_key)[ends])
     nodes = nodes.take(by_key)
     return pa.table({"node": nodes, "piece": nodes.take(root)})

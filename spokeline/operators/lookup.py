@@ -65,7 +65,31 @@ def lookup(
         table = measure(table)
     if table.fits_broadcast:
         return _join_null_safe(rows, F.broadcast(table.rows), on, how)
-    return _salted_join(rows, table.rows, on, how)
+    return salted_join(rows, table.rows, on, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", hint: str = ""
+) -> DataFrame:
+    """The shuffled form of ``lookup``, for a table that is known to grow with the rows.
+
+    The rows are read twice, the first time for a sample of their keys. ``hint`` may name a join
+    strategy for the table's side.
+    """
+    key_hash = F.xxhash64(*on).alias("_key_hash")
+    hot = _salts_of_hot_keys(rows.select(key_hash))
+
+    def with_salts(frame: DataFrame) -> DataFrame:
+        known = frame.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+        return known.fillna({"_salts": 1}).drop("_key_hash")
+
+    # Salting by input partition also spreads exact copies, which a hash of the row would not.
+    salt = F.pmod(F.spark_partition_id(), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    spread = with_salts(rows).withColumn("_salt", salt).drop("_salts")
+    repeated = with_salts(table).withColumn("_salt", every_salt).drop("_salts")
+    repeated = repeated.hint(hint) if hint else repeated
+    return _join_null_safe(spread, repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -90,22 +114,6 @@ def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
     return joined.drop(*aliases.values())
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*on).alias("_key_hash")
-    hot = _salts_of_hot_keys(rows.select(key_hash))
-
-    def with_salts(frame: DataFrame) -> DataFrame:
-        known = frame.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
-        return known.fillna({"_salts": 1}).drop("_key_hash")
-
-    # Salting by input partition also spreads exact copies, which a hash of the row would not.
-    salt = F.pmod(F.spark_partition_id(), "_salts")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    spread = with_salts(rows).withColumn("_salt", salt).drop("_salts")
-    repeated = with_salts(table).withColumn("_salt", every_salt).drop("_salts")
-    return _join_null_safe(spread, repeated, [*on, "_salt"], how).drop("_salt")
-
-
 def _salts_of_hot_keys(key_hashes: DataFrame) -> DataFrame:
     """The number of tasks that each hot key needs. The join gives the same rows for any number.
 
