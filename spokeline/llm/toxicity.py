@@ -36,13 +36,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Each fold is calibrated on dictionaries that haven't seen it. The final ones leave out no fold.
 _FOLDS = 3
 _NO_FOLD = _FOLDS
-# A word is typical of a class if it is this many times as common there, and the log-likelihood
-# ratio statistic of that difference is this high.
+# A word is typical of a class if it is this many times as common there, and a log-likelihood ratio
+# test leaves one chance in a thousand for that.
 _LEAST_CONTRAST = 30
-_LEAST_SIGNIFICANCE = 6
-# Each example puts its most typical words into the dictionary of its class. Taking only a few keeps
-# out the accidental vocabulary of a text that has many near copies.
-_WORDS_PER_EXAMPLE = 3
+_LEAST_SIGNIFICANCE = 10.83
+# Each example puts its most typical words into the dictionary of its class: only a few, and none far
+# behind its best. That keeps out the accidental vocabulary of a text with many near copies.
+_WORDS_PER_EXAMPLE = 5
+_SHARE_OF_BEST = 0.3
 _WORD_BYTES = 8
 # Examples are tallied on a grid of distances, which bounds what calibration collects.
 _STEPS_PER_UNIT = 16
@@ -140,7 +141,7 @@ def _distinct_words(texts: pa.Array) -> tuple:
 
 
 def _typical_words(vocabularies: DataFrame, most: int) -> dict[tuple[int, bool], np.ndarray]:
-    """For each fold left out and each class, up to ``most`` words, the most typical first."""
+    """For each fold left out and each class, up to ``most`` words, by falling ``contrast``."""
     cells = {
         (left_out, toxic): f"uses_{left_out}_{toxic}"
         for left_out in range(_FOLDS + 1)
@@ -165,8 +166,9 @@ def _typical_words(vocabularies: DataFrame, most: int) -> dict[tuple[int, bool],
     best = entries.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
     ranked = {cell: [] for cell in cells}
     for row in sorted(best.collect(), key=lambda row: row.place):
-        ranked[row.left_out, row.toxic].append(row.word)
-    return {cell: np.array(words, np.int64) for cell, words in ranked.items()}
+        ranked[row.left_out, row.toxic].append((row.word, row.contrast))
+    fields = [("word", np.int64), ("contrast", np.float64)]
+    return {cell: np.array(words, fields) for cell, words in ranked.items()}
 
 
 def _contrast(own: Column, other: Column, share: float) -> Column:
@@ -192,11 +194,12 @@ def _dictionary_contents(
         nominated = [[] for _ in texts]
         for (left_out, toxic), ranked in typical.items():
             usable = np.flatnonzero((fold != left_out) & (label == toxic))
-            places = pc.index_in(words[usable], pa.array(ranked)).fill_null(-1).to_numpy()
-            found = np.sort((owners[usable] * len(ranked) + places)[places >= 0])
-            owner, place = np.divmod(found, max(len(ranked), 1))
-            leading = np.arange(len(owner)) - np.searchsorted(owner, owner) < _WORDS_PER_EXAMPLE
-            for row, word in zip(owner[leading].tolist(), ranked[place[leading]].tolist()):
+            places = pc.index_in(words[usable], pa.array(ranked["word"])).fill_null(-1).to_numpy()
+            owner, place = np.divmod(np.sort((owners[usable] << 32 | places)[places >= 0]), 1 << 32)
+            found, best = ranked[place], np.searchsorted(owner, owner)
+            leading = np.arange(len(owner)) - best < _WORDS_PER_EXAMPLE
+            leading &= found["contrast"] >= _SHARE_OF_BEST * found["contrast"][best]
+            for row, word in zip(owner[leading].tolist(), found["word"][leading].tolist()):
                 nominated[row].append((left_out, word))
         return (nominated,)
 
