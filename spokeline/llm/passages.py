@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline.llm.chaining import Anchor, align, anchors_of, chains_of
@@ -98,7 +98,7 @@ class PassageFinder:
         cores = lookup(texts, holders.agg(F.collect_set("start").alias("cores")), _DOC)
         widen = partial(seeds_around, self.min_words, self.seed_words, self.spacing)
         shared = _shared_seeds(annotate(cores, ["text", "cores"], widen, SEED_COLUMNS))
-        return passages.union(self._align(texts, self._chain(shared, self.min_words)))
+        return _outermost(passages.union(self._align(texts, self._chain(shared, self.min_words))))
 
     def _chain(self, shared: DataFrame, seed_words: int) -> DataFrame:
         """One numbered row per ``chain`` between a document and a source."""
@@ -162,6 +162,14 @@ def _packed(high: str, low: str) -> Column:
     return F.shiftleft(F.col(high).cast("bigint"), 32) + F.col(low)
 
 
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Drop a passage that lies within another. Of equal ones, that of the first source stays."""
+    order = "start", F.desc("end"), "source_id", "source_start", "source_end", F.desc("similarity")
+    before = Window.partitionBy(*_DOC).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.zeroifnull(F.max("end").over(before))
+    return passages.withColumn("reach", reach).where("end > reach").drop("reach")
+
+
 def _shared_seeds(seeded: DataFrame) -> DataFrame:
     """Each occurrence of a seed that several documents have, with the first one as ``source_id``."""
     lists = spill(seeded.select(*_DOC, "seeds", "starts"))
