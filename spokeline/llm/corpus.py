@@ -37,6 +37,13 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
+def sample_by_hash(rows: DataFrame, column: str, size: int, row_count: int) -> DataFrame:
+    """At most ``size`` distinct values of a column, the same ones however the rows are partitioned."""
+    draw = F.pmod(F.xxhash64(column), 1 << 62) / (1 << 62)
+    likely = rows.select(column).where(draw * row_count <= 2 * size).distinct()
+    return likely.orderBy(draw, column).limit(size)
+
+
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.llm.corpus import let, text_or_empty
+from spokeline.llm.corpus import let, sample_by_hash, text_or_empty
 from spokeline.llm.label_model import LabelModel, Rule, fit_label_model
 from spokeline.llm.signals import with_signals
 from spokeline.storage import checkpoint, scratch_folder
@@ -33,6 +33,7 @@ LABELLERS = (
         bad="n_function_words < 0.03 * n_words AND n_words >= 30",
     ),
 )
+_EXAMPLES_PER_TASK = 1000
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,9 @@ def train_quality_classifier(
     spark, texts = docs.sparkSession, docs.select(text_or_empty().alias("text"))
     label_model = fit_label_model(with_signals(texts), labellers)
 
-    sample = _sample(texts, sample_size).union(spark.sql("SELECT '' AS text"))
+    sample = sample_by_hash(texts, "text", sample_size, texts.count())
+    tasks = min(spark.sparkContext.defaultParallelism, sample_size // _EXAMPLES_PER_TASK + 1)
+    sample = sample.union(spark.sql("SELECT '' AS text")).repartition(tasks, "text")
     good = label_model.posterior()
     classes = F.stack(F.lit(2), F.lit(1.0), good, F.lit(0.0), 1 - good).alias("label", "weight")
     examples = _with_features(with_signals(sample), buckets).select("features", classes)
@@ -82,13 +85,6 @@ def train_quality_classifier(
     return QualityClassifier(label_model, LogisticRegressionModel.load(folder))
 
 
-def _sample(texts: DataFrame, size: int) -> DataFrame:
-    draw = F.pmod(F.xxhash64("text"), 1 << 62) / (1 << 62)
-    likely = texts.where(draw * texts.count() <= 1.5 * size).distinct()
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    return likely.orderBy(draw, "text").limit(size).repartition(min(cores, size // 1000 + 1))
-
-
 def _with_features(texts: DataFrame, buckets: int) -> DataFrame:
     """Hashed counts of words, of marks and capitals, and of repetition, scaled to length 1."""
     words = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]++"), 0)

@@ -38,9 +38,7 @@ _HASHES_AT_ONCE = 1 << 16
 _LINKS_AT_ONCE = 1 << 20
 
 
-def simhash_components(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 1024
-) -> DataFrame:
+def simhash_components(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` as a signed number, and ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. A component
@@ -49,12 +47,11 @@ def simhash_components(
     Null, empty and blank texts have the fingerprint 0 and are linked like any other. A row with a
     null id links others but names nothing, so a component of only such rows has a null id. Repeated
     rows all come back, other columns are ignored, and an empty table gives an empty result.
-
-    Copies are compared once, as one fingerprint. A list of more than ``tile_size`` fingerprints is
-    cut into blocks, and each pair of blocks goes to a task of its own.
     """
     rows = spill(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
-    return _with_components(rows, max_distance, tile_size)
+    members = spill(link_fingerprints(rows, max_distance))
+    names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return salted_join(members, names, ["root"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -69,7 +66,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     rows = spill(printed.select("doc_id", F.xxhash64("text").alias("_text_hash"), "fingerprint"))
 
     # Components without any id are told apart by their ``root``.
-    members = _with_roots(rows, max_distance).groupBy("root", "doc_id", "_text_hash").count()
+    members = link_fingerprints(rows, max_distance).groupBy("root", "doc_id", "_text_hash").count()
     members = spill(members.withColumnRenamed("doc_id", "_id"))
     precedence = F.struct(F.isnull("_id"), *keys)
     groups = members.groupBy("root").agg(F.min(precedence).alias("first"), F.sum("count").alias("size"))
@@ -96,25 +93,12 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return annotate(docs, ["text"], step, "fingerprint bigint")
 
 
-def _fingerprint(text: bytes, size: int) -> bytes:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[offset:] for offset in range(min(size, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    ones = np.zeros(8 * _BYTES, np.int64)
-    for start in range(0, len(hashes), _HASHES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
-        ones += bits.reshape(-1, len(ones)).sum(axis=0, dtype=np.int32)
-    return np.packbits(2 * ones > len(hashes)).tobytes()
-
+def link_fingerprints(rows: DataFrame, max_distance: int, tile_size: int = 1024) -> DataFrame:
+    """Add to stored rows with a ``fingerprint`` the one that stands for its component, as ``root``.
 
-def _with_components(rows: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
-    members = spill(_with_roots(rows, max_distance, tile_size))
-    names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return salted_join(members, names, ["root"]).select("doc_id", "fingerprint", "component_id")
-
-
-def _with_roots(rows: DataFrame, max_distance: int, tile_size: int = 1024) -> DataFrame:
-    """Add a ``root``: one fingerprint that stands for the whole component."""
+    Copies are compared once, as one fingerprint. A list of more than ``tile_size`` fingerprints is
+    cut into blocks, and each pair of blocks is a tile that any task can take.
+    """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"No byte is sure to be shared at a distance of {max_distance} bits.")
     tiles = _tiles(_index(spill(rows.select("fingerprint").distinct()), max_distance), tile_size)
@@ -125,6 +109,17 @@ def _with_roots(rows: DataFrame, max_distance: int, tile_size: int = 1024) -> Da
     return joined.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
+def _fingerprint(text: bytes, size: int) -> bytes:
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(words[offset:] for offset in range(min(size, len(words))))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+    ones = np.zeros(8 * _BYTES, np.int64)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+        ones += bits.reshape(-1, len(ones)).sum(axis=0, dtype=np.int32)
+    return np.packbits(2 * ones > len(hashes)).tobytes()
+
+
 def _index(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """File each fingerprint under its ``shared`` bytes at several combinations of ``positions``.
 
