@@ -12,6 +12,7 @@ from spokeline.commands import COMMANDS, MODELS, STREAM_JOBS
 from spokeline.operators.harmonize import LayoutError
 from spokeline.plans.report_run import ReportsFailed
 from spokeline.session import build_session
+from spokeline.sources.unzip import StorageError
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ReportsFailed as failure:
         log.error("Failed reports: %s", ", ".join(failure.errors))
         return 1
-    except (FileExistsError, LayoutError) as refusal:
+    except (FileExistsError, LayoutError, StorageError) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

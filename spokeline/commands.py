@@ -12,6 +12,7 @@ from spokeline.models.saving import load_model, save_model
 from spokeline.operators.harmonize import harmonize
 from spokeline.operators.prepare import prepare
 from spokeline.plans.archive_jobs import ingest_archives, report_on_archives
+from spokeline.plans.consolidation import consolidate_tables
 from spokeline.plans.csv_jobs import load_csv_trips
 from spokeline.plans.daily_report import DailyReport
 from spokeline.plans.deliveries import DeliveredTrips
@@ -19,7 +20,7 @@ from spokeline.plans.report_run import run_reports
 from spokeline.plans.trip_store import TripStore
 from spokeline.quality import validation
 from spokeline.schema import CANONICAL
-from spokeline.sources.archive_folders import read_archive_folder, watch_archive_folder
+from spokeline.sources.archive_folders import read_archive_folder
 from spokeline.sources.archives import LOG_COLUMNS, archive_entries
 from spokeline.sources.csv_files import write_csv
 from spokeline.sources.csv_lines import read_csv_folder
@@ -87,6 +88,11 @@ def validate(spark: SparkSession, table: str, output: str) -> None:
     validation.validate(_trips(spark, table), output)
 
 
+def consolidate(spark: SparkSession, tables: str, output: str) -> None:
+    """Bring all raw tables together as one trusted trip table with a quarantine."""
+    consolidate_tables(spark, tables, output)
+
+
 def redeliver(spark: SparkSession, archives: str, store: str, *, output: str | None = None) -> None:
     """Load archives into a store in which a file that comes again replaces its earlier trips."""
     delivered = DeliveredTrips(spark, store)
@@ -116,7 +122,7 @@ def refresh(
 
 def watch(spark: SparkSession, archives: str, store: str, *, every: str | None = None) -> None:
     """Load the archives that are new since the last call, once or at an interval."""
-    ArchiveIngest(spark, store).run(watch_archive_folder(spark, archives), every)
+    ArchiveIngest(spark, store).watch(archives, every)
 
 
 def stream(
@@ -162,6 +168,7 @@ COMMANDS = (
     load_csv,
     export_csv,
     validate,
+    consolidate,
     redeliver,
     merge,
     refresh,

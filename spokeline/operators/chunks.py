@@ -33,14 +33,19 @@ def map_chunks(
     return rows.mapInArrow(apply, schema)
 
 
-def drop_nearby_copies(rows: DataFrame, key: Sequence[str], among: int = 100_000) -> DataFrame:
+def drop_nearby_copies(
+    rows: DataFrame, key: Sequence[str], among: int = 100_000, greatest: Sequence[str] = ()
+) -> DataFrame:
     """Keep one row per key ``among`` so many consecutive rows, without a shuffle.
 
+    It is the one that is ``greatest`` in the given columns, or else the first.
+
     On a stream, ``dropDuplicates`` doesn't combine before it shuffles, so a message that was
     delivered a billion times would land in one task. This goes ahead of it.
     """
 
     def first_of_each_key(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by([(name, "descending") for name in greatest]) if greatest else chunk
         numbered = chunk.select(key).append_column("_row", pa.array(np.arange(chunk.num_rows)))
         firsts = numbered.group_by(list(key), use_threads=False).aggregate([("_row", "min")])
         return chunk.take(firsts["_row_min"])

@@ -15,28 +15,25 @@ _TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean", "string")
 _INT, _BIGINT, _DOUBLE, _DATE, _TIMESTAMP, _BOOLEAN, _STRING = range(len(_TYPES))
 
 
-def infer_column_types(headers: DataFrame, values: DataFrame, file_key: Sequence[str]) -> DataFrame:
+def infer_column_types(fields: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Per file and header column, the narrowest type that fits all of its non-null values.
 
-    ``headers`` has each file's ``column_names``; ``values`` has one row per field, with its
-    ``index`` from 0 and its ``value``. A column without values is a string.
+    ``fields`` has one row per field, with its ``index`` from 0, its ``value``, and ``is_header`` if
+    that is a column's name. A column without values is a string.
     """
-    typed = values.select(*file_key, "index", _narrowest_type(F.col("value")).alias("type"))
-    seen = typed.groupBy(*file_key, "index").agg(
-        F.min("type").alias("narrowest"),
-        F.max("type").alias("widest"),
-        F.count("type").alias("value_count"),
-    )
-    columns = headers.select(*file_key, F.posexplode("column_names").alias("index", "column_name"))
-    widest = F.col("widest")
-    common = F.when((widest <= _DOUBLE) | (widest == F.col("narrowest")), widest).otherwise(_STRING)
-    return columns.join(seen, [*file_key, "index"], "left").select(
-        *file_key,
-        (F.col("index") + 1).alias("position"),
-        "column_name",
+    is_header, value = F.col("is_header"), F.col("value")
+    name, kind = F.when(is_header, value), F.when(~is_header, _narrowest_type(value))
+    # Counted first, because an aggregate of texts would make Spark sort all fields.
+    counts = fields.groupBy(*file_key, "index", is_header, name.alias("name"), kind.alias("type")).count()
+    widest = F.max("type")
+    common = F.when((widest <= _DOUBLE) | (widest == F.min("type")), widest).otherwise(_STRING)
+    columns = counts.groupBy(*file_key, (F.col("index") + 1).alias("position")).agg(
+        F.max("name").alias("column_name"),
         F.get(F.array(*map(F.lit, _TYPES)), common).alias("inferred_type"),
-        F.coalesce("value_count", F.lit(0)).alias("value_count"),
+        F.sum(F.when(F.isnotnull("type"), F.col("count")).otherwise(0)).alias("value_count"),
+        F.bool_or(is_header).alias("is_header"),
     )
+    return columns.where(is_header).drop("is_header")
 
 
 def _narrowest_type(value: Column) -> Column:

@@ -4,22 +4,29 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.operators.prepare import prepare
 from spokeline.operators.ranking import top_k_per_group
 from spokeline.plans.report_run import summarize, write_reports
-from spokeline.sources.archive_folders import read_archive_folder
+from spokeline.sources.archive_folders import SUFFIX, read_archive_folder
 from spokeline.sources.archives import (
     ENTRY,
-    archive_entries,
-    archive_trips,
     load_log,
-    trips_and_load_log,
+    stored_trips_and_inventory,
+    trips_and_inventory,
 )
 from spokeline.sources.csv_files import write_csv
-from spokeline.storage import checkpoint, exists, replace_table
+from spokeline.sources.folders import folder_digest
+from spokeline.storage import (
+    check_replaceable,
+    exists,
+    is_finished,
+    literal_path,
+    new_folder_name,
+    replace_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +34,7 @@ log = logging.getLogger(__name__)
 LOAD_LOG = "_load_log"
 # So many loaded and skipped entries are named on the console. The load log has them all.
 _ENTRIES_ON_CONSOLE = 10
+_SPLIT_BY = ("year", "month")
 
 
 def report_on_archives(
@@ -35,18 +43,20 @@ def report_on_archives(
     """The main job: write the standard reports, and a load log, for all archived trips.
 
     Each archive is read once. Broken archives and refused entries are skipped and named. Returns
-    the number of trips, or None, having written no report, if no entry could be loaded. See
-    ``run_reports`` for restarts.
+    the number of trips, or None, leaving the reports folder alone, if no entry could be loaded.
+    Restarted with the same ``run_folder`` on unchanged archives, it doesn't read them again.
     """
     if not exists(spark, data_folder):
         log.warning("Nothing to report on: %s doesn't exist", data_folder)
         return None
-    contents = trips_and_load_log(read_archive_folder(spark, data_folder))
-    summary = summarize(contents, run_folder, apart_by=["log_line"])
+    source = folder_digest(spark, data_folder, SUFFIX) if run_folder else ""
+    contents = trips_and_inventory(read_archive_folder(spark, data_folder))
+    summary = summarize(contents, run_folder, source, apart_by=["log_line"])
     is_tally = F.col("log_line").isNull()
-    entries = summary.where(~is_tally).select("log_line.*").distinct()
+    entries = load_log(summary.where(~is_tally).select("log_line.*")).distinct()
     if not _announce(entries):
         log.warning("Nothing to report on: no trip file in %s could be loaded", data_folder)
+        _keep_apart(entries, run_folder)
         return None
     write_csv(entries, f"{reports_folder}/{LOAD_LOG}")
     return write_reports(summary.where(is_tally), reports_folder)
@@ -56,25 +66,46 @@ def ingest_archives(spark: SparkSession, data_folder: str, table_folder: str) ->
     """Replace a Parquet table with all archived trips, prepared and split by year and month.
 
     ZIP files can be neither split nor pruned, so anything that is run more than once should read
-    this table. All archives are checked before the earlier table is touched. The trips aren't
-    shuffled: each task writes its own file for each month it meets.
+    this table. All archives are read, once, before the earlier table is touched. If none of them
+    holds a trip file, that table stays and is returned; without one the result is empty.
     """
-    archives = read_archive_folder(spark, data_folder)
-    entries = checkpoint(load_log(archive_entries(archives)).hint("rebalance"))
-    _announce(entries)
-    trips = replace_table(prepare(archive_trips(archives)), table_folder, ["year", "month"])
+    check_replaceable(spark, table_folder)
+    trips, inventory = stored_trips_and_inventory(read_archive_folder(spark, data_folder))
+    trips, entries = prepare(trips), load_log(inventory).hint("rebalance")
+    if not _announce(entries) and is_finished(spark, table_folder):
+        log.warning("Keeping %s: no trip file in %s could be loaded", table_folder, data_folder)
+        _keep_apart(entries)
+        return spark.read.schema(trips.schema).parquet(literal_path(table_folder)).select(trips.columns)
+    landed = replace_table(trips.hint("rebalance", *_SPLIT_BY), table_folder, _SPLIT_BY)
     write_csv(entries, f"{table_folder}/{LOAD_LOG}")
-    return trips
+    return landed
+
+
+def _keep_apart(entries: DataFrame, run_folder: str | None = None) -> None:
+    """Name every skip of a load that leaves its output alone.
+
+    The log goes to a folder that outlasts the run. A local run without one prints the rest of it.
+    """
+    if parent := run_folder or entries.sparkSession.conf.get("spark.checkpoint.dir", None):
+        write_csv(entries, folder := new_folder_name(parent, "load-log"))
+        log.warning("All skips are listed in %s", folder)
+    else:
+        for entry in entries.orderBy(*ENTRY).offset(_ENTRIES_ON_CONSOLE).toLocalIterator():
+            _log_entry(entry)
 
 
 def _announce(entries: DataFrame) -> bool:
     """Name the first loaded and skipped entries of a load log, and tell whether any is loaded."""
     firsts = top_k_per_group(entries, ["accepted"], ENTRY, _ENTRIES_ON_CONSOLE).collect()
     for entry in firsts:
-        name = "/".join(filter(None, (entry.archive_path, entry.entry_name)))
-        if entry.accepted:
-            shape = f"{entry.row_count} rows, {entry.column_count} columns"
-            log.info("Loading %s: %s (%s)", name, shape, entry.schema)
-        else:
-            log.warning("Skipping %s: %s (%s)", name, entry.reason, entry.detail)
+        _log_entry(entry)
     return any(entry.accepted for entry in firsts)
+
+
+def _log_entry(entry: Row) -> None:
+    name = "/".join(filter(None, (entry.archive_path, entry.entry_name)))
+    if entry.accepted:
+        shape = f"{entry.row_count} rows, {entry.column_count} columns"
+        log.info("Loading %s: %s (%s)", name, shape, entry.schema)
+    else:
+        log.warning("Skipping %s: %s (%s)", name, entry.reason, entry.detail)

@@ -12,23 +12,44 @@ from spokeline.operators.tally import TALLY_COLUMNS, mean_duration, tally, tally
 from spokeline.plans.trip_store import TripStore
 from spokeline.sources.upsert_table import UpsertTable
 
-_DAY_SCHEMA = (
+DAY_SCHEMA = (
     "start_date date, trip_count bigint, avg_trip_duration double, tallies array<struct<"
     "magnitude: double, trip_count: bigint, duration_count: bigint, duration_sum: double>>"
 )
 
 
+class DailyTallies:
+    """A stored row per start date, to which trips can be added and from which they can be taken."""
+
+    def __init__(self, table: UpsertTable):
+        self.table = table
+
+    def shift(self, trips: DataFrame, version: int) -> None:
+        """Add the trips whose ``sign`` is 1 and take back those with -1. Only their dates are written."""
+        shifts = _signed_tallies(trips)
+        if self.table.version() >= 0:
+            measured = measure(shifts)
+            affected = lookup(self.table.read(), measured, ["start_date"], "semi")
+            shifts = affected.select("start_date", F.inline("tallies")).unionByName(measured.rows)
+        self.table.upsert(_as_days(shifts), version)
+
+    def read(self) -> DataFrame:
+        """``start_date``, ``trip_count`` and ``avg_trip_duration`` of every date with trips."""
+        return self.table.read().where(F.col("trip_count") > 0).drop("tallies")
+
+
 class DailyReport:
-    """A stored report with one row per start date, and the few trip columns it was made from.
+    """Daily tallies, and the few trip columns that they were made from.
 
     A correction takes the replaced trips out of their dates' tallies and adds the new version to
-    its own, so only those dates are written. The report records which version of the trips it
-    reflects; after a stop, the next update picks up whatever it is behind.
+    its own. The report records which version of the trips it reflects; after a stop, the next update
+    picks up whatever it is behind.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._trips = TripStore(spark, f"{folder}/trips", ["ride_id", "started_at", "tripduration"])
-        self._days = UpsertTable(spark, f"{folder}/days", _DAY_SCHEMA, key=["start_date"])
+        self._days = UpsertTable(spark, f"{folder}/days", DAY_SCHEMA, key=["start_date"])
+        self._tallies = DailyTallies(self._days)
 
     def create(self, trips: DataFrame) -> None:
         """Start the report with these canonical trips, unless it exists already."""
@@ -44,8 +65,7 @@ class DailyReport:
         return self._days.version()
 
     def read(self) -> DataFrame:
-        """``start_date``, ``trip_count`` and ``avg_trip_duration`` of every date with trips."""
-        return self._days.read().where(F.col("trip_count") > 0).drop("tallies")
+        return self._tallies.read()
 
     def compare_with(self, version: int) -> DataFrame:
         """Each date's figures beside its count at an earlier version, and if it was rewritten."""
@@ -64,17 +84,15 @@ class DailyReport:
         trips = self._trips.table
         reflected, current = self._days.version(), trips.version()
         if reflected < 0:
-            self._days.replace(_as_days(_signed_tallies(trips.read(), 1)), current)
+            self._tallies.shift(trips.read().withColumn("sign", F.lit(1)), current)
         elif reflected < current:
             added = trips.changes_after(reflected)
             replaced = lookup(trips.read(reflected), added.select("ride_id"), ["ride_id"], "semi")
-            shifts = measure(_signed_tallies(added, 1).union(_signed_tallies(replaced, -1)))
-            affected = lookup(self._days.read(), shifts, ["start_date"], "semi")
-            standing = affected.select("start_date", F.inline("tallies"))
-            self._days.upsert(_as_days(standing.unionByName(shifts.rows)), current)
+            signed = added.withColumn("sign", F.lit(1)).union(replaced.withColumn("sign", F.lit(-1)))
+            self._tallies.shift(signed, current)
 
 
-def _signed_tallies(trips: DataFrame, sign: int) -> DataFrame:
+def _signed_tallies(trips: DataFrame) -> DataFrame:
     """Tallies per date and order of magnitude of the duration, negated if they are taken back.
 
     In one floating-point sum, an absurd duration would swallow the others, and correcting it
@@ -83,8 +101,10 @@ def _signed_tallies(trips: DataFrame, sign: int) -> DataFrame:
     duration = F.col("tripduration")
     thousands = F.rint(F.log10(F.abs(duration)) / 3)
     magnitude = F.when(is_finite(duration), thousands).otherwise(duration)
-    tallies = tally(trips, utc_date("started_at").alias("start_date"), magnitude.alias("magnitude"))
-    return tallies.withColumns({name: sign * F.col(name) for name in TALLY_COLUMNS})
+    start_date = utc_date("started_at").alias("start_date")
+    tallies = tally(trips, start_date, magnitude.alias("magnitude"), "sign")
+    signed = {name: F.col("sign") * F.col(name) for name in TALLY_COLUMNS}
+    return tallies.withColumns(signed).drop("sign")
 
 
 def _as_days(tallies: DataFrame) -> DataFrame:

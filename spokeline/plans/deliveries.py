@@ -17,6 +17,11 @@ from spokeline.storage import checkpoint_with_totals
 _DELIVERY = ("modified_at", *ENTRY)
 
 
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Of the entries with the same ``file_name``, the one that arrived last."""
+    return top_k_per_group(deliveries, ["file_name"], [F.desc(name) for name in _DELIVERY], k=1)
+
+
 class DeliveredTrips:
     """The trips of each file's latest accepted delivery, where a file is an entry's base name.
 
@@ -41,22 +46,17 @@ class DeliveredTrips:
     def load(self, archives: DataFrame) -> None:
         """Add archives. Only the files that they supersede or bring anew are parsed and written."""
         known = self._ledger.read()
-        accepted = archive_entries(archives).where("accepted")
-        delivered = accepted.select(*_DELIVERY, "entry_bytes", "archive_bytes")
+        delivered = archive_entries(archives).where("accepted").select(*_DELIVERY)
         new, totals = checkpoint_with_totals(
-            delivered.join(known, list(_DELIVERY), "anti"),
-            entries=F.count("*"),
-            lopsided=is_lopsided(archives.sparkSession),
+            delivered.join(known, list(_DELIVERY), "anti"), entries=F.count("*")
         )
         if not totals.entries:
             return
 
         new = new.select(base_name("entry_name").alias("file_name"), *_DELIVERY)
-        latest_first = [F.desc(name) for name in _DELIVERY]
         rivals = new.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
-        latest = top_k_per_group(rivals, ["file_name"], latest_first, k=1)
-        winners = measure(latest.where("is_new").select("file_name", *ENTRY))
-        trips = archive_trips(archives, only=winners, deal_out=totals.lopsided)
+        winners = measure(latest_deliveries(rivals).where("is_new").select("file_name", *ENTRY))
+        trips = archive_trips(archives, only=winners, deal_out=is_lopsided(archives))
         trips = trips.withColumn("file_name", base_name("entry_name"))
         # Each winner also leaves a row without a record, so that an empty file replaces its trips.
         changes = trips.unionByName(winners.rows, allowMissingColumns=True)

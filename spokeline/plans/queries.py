@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.plans.consolidation import consolidate_tables
 from spokeline.plans.csv_jobs import load_csv_trips
 from spokeline.plans.daily_report import DailyReport
 from spokeline.plans.deliveries import DeliveredTrips
@@ -52,10 +53,19 @@ def csv_load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_replace_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived trips, keeping only the latest delivery of each file."""
     delivered = DeliveredTrips(spark, scratch_folder(spark, "job"))
-    delivered.load(read_table(spark, data_dir, "trip_archives"))
+    archives, arrival = read_table(spark, data_dir, "trip_archives"), F.unix_micros("modified_at")
+    # In two loads, as they arrived, so that the later files replace trips that are stored already.
+    halfway = F.lit(archives.agg(F.percentile_approx(arrival, 0.5)).first()[0])
+    delivered.load(archives.where(arrival <= halfway))
+    delivered.load(archives.where(arrival > halfway))
     return delivered.read()
 
 
+def consolidate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sound ride once, from archives, CSV files, exports and the feed, with its origins."""
+    return consolidate_tables(spark, data_dir, scratch_folder(spark, "job"))
+
+
 def upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips after the feed's new and corrected trips were merged in."""
     store = TripStore(spark, scratch_folder(spark, "job"))

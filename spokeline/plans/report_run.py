@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-import zlib
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
+from hashlib import sha256
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +16,7 @@ from spokeline.operators.prepare import prepare
 from spokeline.operators.tally import tally_measures
 from spokeline.reports.standard import REPORTS, Report
 from spokeline.sources.csv_files import read_csv, write_report
-from spokeline.storage import is_finished, literal_path, replace_table, scratch_folder
+from spokeline.storage import input_digest, is_finished, literal_path, replace_table, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -47,21 +47,24 @@ def run_reports(
     The trips are scanned once, into a small stored summary from which the reports are written side
     by side. A failing report doesn't stop the others, and running again replaces them all.
 
-    ``run_folder`` names this run: restarted with the same one, it takes up the finished summary
-    instead of scanning again. New data therefore needs a new ``run_folder``, or none.
+    Restarted with the same ``run_folder``, a run takes up the finished summary instead of scanning
+    again, as long as the trips come from files of the same names and size.
     """
-    return write_reports(summarize(trips, run_folder, reports), reports_folder, reports)
+    source = input_digest(trips) if run_folder else ""
+    return write_reports(summarize(trips, run_folder, source, reports), reports_folder, reports)
 
 
 def summarize(
     trips: DataFrame,
-    run_folder: str | None = None,
+    run_folder: str | None,
+    source: str,
     reports: Sequence[Report] = REPORTS,
     apart_by: Sequence[str] = (),
 ) -> DataFrame:
     """Store tallies of canonical trips at each ``grain`` that a report needs, in one scan.
 
-    Rows that differ in the columns ``apart_by`` are never tallied together.
+    Rows that differ in the columns ``apart_by`` are never tallied together. A summary in the
+    ``run_folder`` is taken up only if it was made for the same grains and the same ``source``.
     """
     spark = trips.sparkSession
     run_folder = run_folder or scratch_folder(spark, "run")
@@ -69,8 +72,7 @@ def summarize(
     summary = prepare(trips).groupingSets(grains, *apart_by, *_keys(reports)).agg(
         F.grouping_id().alias("grain"), *tally_measures(trips)
     )
-    # A summary that was made for other grains must not be taken up.
-    folder = f"{run_folder}/summary-{zlib.crc32(repr(grains).encode()):08x}"
+    folder = f"{run_folder}/summary-{sha256(repr((grains, source)).encode()).hexdigest()[:16]}"
     if not is_finished(spark, folder):
         return replace_table(summary, folder)
     log.info("Resuming from %s", folder)

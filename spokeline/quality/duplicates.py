@@ -11,6 +11,8 @@ from spokeline.schema import TRIP_COLUMNS
 from spokeline.sources.archives import ENTRY
 from spokeline.storage import checkpoint
 
+# Of a ride's versions, the one that is greatest in these columns is kept.
+VERSION_ORDER = ("ended_at", *(name for name in TRIP_COLUMNS if name not in ("ride_id", "ended_at")))
 _RIDE = ("layout", "ride_id")
 
 
@@ -54,9 +56,8 @@ def repeated_entries(archived_trips: DataFrame) -> DataFrame:
 def _choose_versions(rides: DataFrame) -> DataFrame:
     """Two aggregations that both combine before they shuffle, unless a ride's rows lie together."""
     versions = rides.groupBy(*rides.columns).count()
-    details = [name for name in TRIP_COLUMNS if name not in ("ride_id", "ended_at")]
     chosen = versions.groupBy("ride_id", "layout").agg(
-        F.max(F.struct("ended_at", *details)).alias("kept"),
+        F.max(F.struct(*VERSION_ORDER)).alias("kept"),
         F.sum("count").alias("copies"),
         F.count("*").alias("versions"),
     )

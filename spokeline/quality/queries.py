@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.quality import coverage
 from spokeline.quality.clocks import audit_durations, with_real_instants
+from spokeline.quality.drift import monthly_drift
 from spokeline.quality.duplicates import deduplicate, repeated_entries
 from spokeline.quality.feed import daily_delays
 from spokeline.quality.profile import profile_columns
 from spokeline.quality.station_ids import id_variants
 from spokeline.quality.validation import validate
 from spokeline.schema import TRIP_COLUMNS
-from spokeline.sources.archives import archive_entries, archive_trips, is_lopsided
+from spokeline.sources.archives import archive_trips, is_lopsided
 from spokeline.sources.tables import TABLE_LAYOUTS, read_prepared_trips, read_table, read_trips
 from spokeline.storage import scratch_folder
 
@@ -45,6 +46,11 @@ def zone_aware_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far durations, ages, stations, bikes and riders moved from each month to the next."""
+    return monthly_drift(read_prepared_trips(spark, data_dir))
+
+
 def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips each standard report uses, and why it leaves out the others."""
     return coverage.report_coverage(read_prepared_trips(spark, data_dir))
@@ -63,5 +69,4 @@ def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_repeated_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived CSV files that hold the same trips as another one, under whatever name."""
     archives = read_table(spark, data_dir, "trip_archives")
-    lopsided = archive_entries(archives).agg(is_lopsided(spark)).first()[0]
-    return repeated_entries(archive_trips(archives, deal_out=lopsided))
+    return repeated_entries(archive_trips(archives, deal_out=is_lopsided(archives)))

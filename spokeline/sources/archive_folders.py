@@ -1,95 +1,104 @@
 """A folder of ZIP files as a table of archives: ``archive_path``, ``modified_at`` and ``content``.
 
 An archive that is too big for one row carries a ``location`` in place of its content, and is read
-in ranges. One that holds more than a core's share of the folder is also marked ``is_large``.
+in ranges. One that holds more than a core's share of the folder is marked ``is_large``.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from spokeline.functions.csv_text import base_name
+from spokeline.sources.folders import read_files, read_hidden_files, with_origin
 from spokeline.sources.tables import batch_limit
-from spokeline.storage import checkpoint_with_totals, input_files, literal_path
+from spokeline.sources.unzip import check_ranged_access
+from spokeline.storage import files_in, literal_path
 
 MAX_CONTENT_BYTES = 256 << 20
 # Below this size, dealing an archive out costs more than parsing it in one task.
 MIN_LARGE_BYTES = 2 << 20
+SUFFIX = ".zip"
 # Spark packs the biggest files into the same task, which only evens out if every core gets several
 # full tasks. The archives of a folder with less than this per core are shuffled into small tasks.
 _SHUFFLED_BYTES_PER_CORE = 256 << 20
 _BYTES_PER_SMALL_TASK = 8 << 20
-# One task looks up the sizes of this many files.
-_SIZES_PER_TASK = 2000
 
 
 def read_archive_folder(
-    spark: SparkSession, folder: str, large_bytes: int | None = None
+    spark: SparkSession,
+    folder: str,
+    large_bytes: int | None = None,
+    content_bytes: int = MAX_CONTENT_BYTES,
 ) -> DataFrame:
-    """The ``*.zip`` files directly inside a folder, with their file names as ``archive_path``."""
-    files = _zip_files(spark.read, folder)
-    uris = input_files(files)
+    """All ``*.zip`` files directly inside a folder, with their file names as ``archive_path``.
+
+    Spark reads those of up to ``content_bytes``. If there is a bigger one and PyArrow can't reach
+    the storage, this raises ``StorageError`` before any work is done.
+    """
+    listing, length = files_in(spark, folder, f"*{SUFFIX}"), F.col("length")
+    totals = (F.zeroifnull(total(length)) for total in (F.count, F.sum, F.min, F.max))
+    count, size, smallest, largest = listing.coalesce(1).agg(*totals).first()
     cores = spark.sparkContext.defaultParallelism
-    listing, totals = checkpoint_with_totals(
-        files.select(*_origin(), "length").coalesce(max(cores, len(uris) // _SIZES_PER_TASK)),
-        files=F.count("*"),
-        size=F.zeroifnull(F.sum("length")),
-        largest=F.zeroifnull(F.max("length")),
-    )
     if large_bytes is None:
-        large_bytes = max(totals.size // cores, MIN_LARGE_BYTES)
-    limit = min(large_bytes, MAX_CONTENT_BYTES)
-    archives = _with_content(files, limit)
-    if totals.size < cores * _SHUFFLED_BYTES_PER_CORE:
-        tasks = min(cores + totals.size // _BYTES_PER_SMALL_TASK, max(totals.files, 1))
+        large_bytes = max(size // cores, MIN_LARGE_BYTES)
+    marks = [(length > large_bytes).alias("is_large")] if largest > large_bytes else []
+
+    files = read_files(spark, folder, SUFFIX, "binaryFile")
+    archives = _with_content(files, content_bytes, *marks)
+    if size < cores * _SHUFFLED_BYTES_PER_CORE:
+        tasks = min(cores + size // _BYTES_PER_SMALL_TASK, max(count, 1))
         archives = archives.coalesce(cores).repartition(tasks, "archive_path")
-    if totals.largest > limit:
-        located = _with_location(files, limit, large_bytes)
-        located = located.coalesce(max(cores, totals.size // MAX_CONTENT_BYTES))
+    if largest > content_bytes:
+        located = _with_location(files, content_bytes, *marks)
+        check_ranged_access(located.first().location)
+        located = located.coalesce(max(cores, size // MAX_CONTENT_BYTES))
         archives = archives.unionByName(located, allowMissingColumns=True)
-    if len(uris) > totals.files:
-        archives = archives.unionByName(_empty_files(uris, listing), allowMissingColumns=True)
+    if count and not smallest:
+        archives = archives.unionByName(_empty_files(listing), allowMissingColumns=True)
     return archives
 
 
 def watch_archive_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the non-empty ``*.zip`` files that are moved into a folder."""
+    """A stream of the ``*.zip`` files that are moved into a folder, but for ``unwatched_archives``."""
     reader = spark.readStream.options(**batch_limit(spark, files_per_batch)).schema(
         "path string, modificationTime timestamp, length bigint, content binary"
     )
-    files = _zip_files(reader, folder)
-    located = _with_location(files, MAX_CONTENT_BYTES, large_bytes=MAX_CONTENT_BYTES)
+    files = with_origin(reader.load(literal_path(folder), "binaryFile", pathGlobFilter=f"*{SUFFIX}"))
+    located = _with_location(files, MAX_CONTENT_BYTES, F.lit(True).alias("is_large"))
     return _with_content(files, MAX_CONTENT_BYTES).unionByName(located, allowMissingColumns=True)
 
 
-def _zip_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    return reader.format("binaryFile").option("pathGlobFilter", "*.zip").load(literal_path(folder))
+def unwatched_archives(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame | None:
+    """The empty and the hidden ``*.zip`` files, which no stream sees, less the ``known`` paths.
+
+    None if that leaves nothing, which the listing alone tells.
+    """
+    listing = files_in(spark, folder, f"*{SUFFIX}").where("length = 0 OR file_name RLIKE '^[_.]'")
+    if listing.join(known, F.col("file_name") == F.col("archive_path"), "anti").isEmpty():
+        return None
+    archives = _empty_files(listing)
+    if (hidden := read_hidden_files(spark, folder, SUFFIX, "binaryFile")) is not None:
+        for part in (_with_content, _with_location):
+            archives = archives.unionByName(part(hidden, MAX_CONTENT_BYTES), allowMissingColumns=True)
+    return archives.join(known, "archive_path", "anti")
 
 
-def _with_content(files: DataFrame, limit: int) -> DataFrame:
+def _with_content(files: DataFrame, limit: int, *marks: Column) -> DataFrame:
     # The length filter is applied to the listing, so a bigger file's content is never loaded.
-    return files.where(F.col("length") <= limit).select(*_origin(), "content")
+    return files.where(F.col("length") <= limit).select(*_origin(), "content", *marks)
 
 
-def _with_location(files: DataFrame, limit: int, large_bytes: int) -> DataFrame:
-    location = F.col("_metadata.file_path").alias("location")
-    is_large = (F.col("length") > large_bytes).alias("is_large")
-    return files.where(F.col("length") > limit).select(*_origin(), location, is_large)
+def _with_location(files: DataFrame, limit: int, *marks: Column) -> DataFrame:
+    return files.where(F.col("length") > limit).select(*_origin(), "location", *marks)
 
 
-def _empty_files(uris: list[str], listing: DataFrame) -> DataFrame:
-    """Spark lists empty files but yields no row for them. They are broken archives all the same."""
-    names = pa.table({"archive_path": [unquote(uri.rpartition("/")[2]) for uri in uris]})
-    empty = listing.sparkSession.createDataFrame(names).join(listing, "archive_path", "anti")
-    return empty.coalesce(1).withColumn("content", F.lit(b""))
+def _empty_files(listing: DataFrame) -> DataFrame:
+    """They are broken archives like any other."""
+    empty = listing.where("length = 0").withColumnRenamed("file_name", "archive_path")
+    return empty.select("archive_path", "modified_at", F.lit(b"").alias("content"))
 
 
 def _origin() -> tuple[Column, Column]:
-    return base_name("path").alias("archive_path"), F.col("modificationTime").alias("modified_at")
+    return F.col("file_name").alias("archive_path"), F.col("modificationTime").alias("modified_at")

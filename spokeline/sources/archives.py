@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +22,7 @@ from spokeline.operators.inference import infer_column_types
 from spokeline.operators.layouts import check_layouts, declared_schema, records_to_trips
 from spokeline.operators.lookup import Measured, lookup
 from spokeline.sources import unzip
-from spokeline.storage import checkpoint_with_totals
+from spokeline.storage import spill
 
 ENTRY = ("archive_path", "entry_name")
 # The columns of the inventory that a load keeps as its log.
@@ -51,7 +51,7 @@ def archive_entries(archives: DataFrame, preview: int = 0) -> DataFrame:
 
 def load_log(entries: DataFrame) -> DataFrame:
     """Of an inventory, each entry's rows, columns and schema, and why anything is skipped."""
-    return entries.where(_is_logged()).select(*LOG_COLUMNS)
+    return entries.where("entry_name IS NOT NULL OR reason IS NOT NULL").select(*LOG_COLUMNS)
 
 
 def rejects(entries: DataFrame) -> DataFrame:
@@ -59,10 +59,17 @@ def rejects(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("reason").isNotNull()).select(*ENTRY, "reason", "detail")
 
 
-def is_lopsided(spark: SparkSession) -> Column:
-    """An aggregate of an inventory: whether one archive holds more than a core's share of it."""
-    share = F.sum(F.col("entry_bytes") / spark.sparkContext.defaultParallelism)
-    return F.max("archive_bytes") > F.greatest(share, F.lit(4 * unzip.BLOCK_CHARS))
+def is_lopsided(archives: DataFrame) -> bool:
+    """Whether one archive of a table holds more than a core's share. Nothing is inflated for this.
+
+    A folder's large archives are marked and dealt out anyway.
+    """
+    if "is_large" in archives.columns:
+        return False
+    entries = _in_tasks(_zipped(archives), unzip.list_entries, "entry_bytes long, archive_bytes long")
+    share = F.sum(F.col("entry_bytes") / archives.sparkSession.sparkContext.defaultParallelism)
+    dominates = F.max("archive_bytes") > F.greatest(share, F.lit(4 * unzip.BLOCK_CHARS))
+    return bool(entries.agg(dominates).first()[0])
 
 
 def archive_records(archives: DataFrame) -> DataFrame:
@@ -78,7 +85,7 @@ def archive_trips(
     """The records of all accepted entries as canonical trips, after their origin.
 
     With ``only``, a table of entries, no other archive is unpacked and no other entry parsed.
-    ``deal_out`` is for a table of archives whose inventory ``is_lopsided``.
+    ``deal_out`` is for a table of archives that ``is_lopsided``.
     """
     if only is None:
         blocks = _unpack(archives)
@@ -90,48 +97,65 @@ def archive_trips(
     return records_to_trips(records, keep=[*ENTRY, "record_no"])
 
 
-def trips_and_load_log(archives: DataFrame) -> DataFrame:
-    """Both from one pass over the archives. A row is a trip unless it has a ``log_line``."""
-    records = _accepted_records()
-    opens_entry = (F.coalesce("first_record_no", F.lit(1)) == 1) & _is_logged()
-    with_room_for_line = F.concat(F.coalesce(records, F.array()), F.array(F.lit(None)))
-    blocks = _judged(_unpack(archives)).withColumn(
-        "records", F.when(opens_entry, with_room_for_line).otherwise(records)
-    )
+def trips_and_inventory(archives: DataFrame, deal_out: bool = False) -> DataFrame:
+    """Both from one pass. A row is a trip, with its origin, unless it has an inventory's ``log_line``."""
+    blocks = _unpack(archives)
+    judged = _judged(_dealt_out(blocks) if deal_out else blocks)
+    records = _one_row_per_record(judged.withColumn("records", _with_entry_mark(_accepted_records())))
     log_line = F.when(F.col("record").isNull(), F.struct(*LOG_COLUMNS))
-    rows = _one_row_per_record(blocks).withColumn("log_line", log_line)
-    return records_to_trips(rows, keep=["log_line"])
+    return records_to_trips(records.withColumn("log_line", log_line), [*ENTRY, "record_no", "log_line"])
+
+
+def stored_trips_and_inventory(archives: DataFrame, deal_out: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The two as separate tables, for jobs that write both. Each entry is still inflated only once."""
+    contents, is_trip = spill(trips_and_inventory(archives, deal_out)), F.isnull("log_line")
+    return contents.where(is_trip).drop("log_line"), contents.where(~is_trip).select("log_line.*")
 
 
 def infer_entry_schemas(archives: DataFrame) -> DataFrame:
-    """The type of every column of every readable entry, from all of its records."""
-    headers, totals = checkpoint_with_totals(
-        _unpack(archives, preview=0), lopsided=is_lopsided(archives.sparkSession)
-    )
-    blocks = _dealt_out(_unpack(archives)) if totals.lopsided else _unpack(archives)
-    fields = F.posexplode(split_fields(F.col("record"))).alias("index", "value")
-    values = _one_row_per_record(blocks).select(*ENTRY, fields)
-    values = values.withColumn("value", field_value(F.col("value")))
-    return infer_column_types(headers, values, ENTRY)
+    """The type of every column of every readable entry, from all of its records, in one pass."""
+    blocks = _dealt_out(_unpack(archives)) if is_lopsided(archives) else _unpack(archives)
+    records = _one_row_per_record(blocks.withColumn("records", _with_entry_mark(F.col("records"))))
+    is_header = F.isnull("record")
+    texts = F.when(is_header, F.col("column_names")).otherwise(split_fields(F.col("record")))
+    fields = records.select(*ENTRY, is_header.alias("is_header"), F.posexplode(texts).alias("index", "value"))
+    return infer_column_types(fields.withColumn("value", field_value(F.col("value"))), ENTRY)
 
 
 def _unpack(archives: DataFrame, preview: int | None = None) -> DataFrame:
     """Blocks of consecutive records of one entry each, with the entry's ``column_names``."""
     unpack = partial(_in_tasks, function=unzip.unpack, schema=_BLOCK, preview=preview)
-    archives = archives.where(F.col("archive_path").endswith(".zip"))
+    archives = _zipped(archives)
     if "is_large" in archives.columns:
-        is_large = F.col("is_large").eqNullSafe(True)
-        entries = _in_tasks(archives.where(is_large), unzip.list_entries, _LOCATED_ENTRY)
-        # A stated number of partitions keeps Spark from merging these tiny rows into one task, and
-        # ranges, unlike hashes, never put two of a few entries together.
-        cores = archives.sparkSession.sparkContext.defaultParallelism
-        large = unpack(entries.repartitionByRange(cores, *ENTRY))
-        blocks = unpack(archives.where(~is_large)).unionByName(_dealt_out(large))
+        is_large = F.col("is_large")
+        large = unpack(_apart_by_entry(archives.where(is_large)))
+        blocks = unpack(archives.where(is_large.isNull() | ~is_large)).unionByName(_dealt_out(large))
     else:
         blocks = unpack(archives)
     return blocks.withColumn("column_names", _column_names()).drop("header")
 
 
+def _zipped(archives: DataFrame) -> DataFrame:
+    return archives.where(F.col("archive_path").endswith(".zip"))
+
+
+def _apart_by_entry(archives: DataFrame) -> DataFrame:
+    """Send the entries of the archives that are read in ranges to different tasks."""
+    if "location" not in archives.columns:
+        return archives
+    entries = _in_tasks(archives.where("location IS NOT NULL"), unzip.list_entries, _LOCATED_ENTRY)
+    # A stated number of partitions keeps Spark from merging these tiny rows into one task, and
+    # ranges, unlike hashes, never put two of a few entries together.
+    spread = entries.repartitionByRange(archives.sparkSession.sparkContext.defaultParallelism, *ENTRY)
+    return archives.where("location IS NULL").unionByName(spread, allowMissingColumns=True)
+
+
+def _with_entry_mark(records: Column) -> Column:
+    """Add a null to the first block of each entry, which becomes a row about the entry itself."""
+    marked = F.concat(F.coalesce(records, F.array()), F.array(F.lit(None)))
+    return F.when(F.coalesce("first_record_no", F.lit(1)) == 1, marked).otherwise(records)
+
+
 def _in_tasks(rows: DataFrame, function: Callable, schema: str, **options) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(partial(function, schema=arrow_schema, **options), schema)
@@ -156,10 +180,6 @@ def _accepted_records() -> Column:
     return F.when(F.col("accepted"), F.col("records"))
 
 
-def _is_logged() -> Column:
-    return F.col("entry_name").isNotNull() | F.col("reason").isNotNull()
-
-
 @cache
 def _verdict() -> dict[str, Column]:
     """What a checked header and any problem in unpacking mean for a load."""

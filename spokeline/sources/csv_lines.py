@@ -13,7 +13,8 @@ from spokeline.functions.csv_text import field_value, header_names, is_well_quot
 from spokeline.operators.inference import infer_column_types
 from spokeline.operators.lookup import Measured, lookup, measure
 from spokeline.operators.spread import spread
-from spokeline.storage import literal_path, spill
+from spokeline.sources.folders import read_files
+from spokeline.storage import spill
 
 LINE = ("file_name", "line_no")
 BROKEN_QUOTING = "broken_quoting"
@@ -21,13 +22,12 @@ BROKEN_QUOTING = "broken_quoting"
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the ``*.csv`` files directly inside a folder, numbered from 1 in each file."""
-    text = spark.read.text(literal_path(folder), lineSep="\n", pathGlobFilter="*.csv")
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    text = read_files(spark, folder, ".csv", "text", lineSep="\n")
     # Stored, because the running numbers depend on how a scan happens to split the files.
     lines = spill(
         text.select(
-            file_name.alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
+            "file_name",
+            "split",
             F.monotonically_increasing_id().alias("serial"),
             F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line_text"),
         )
@@ -84,4 +84,5 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     sound = below.where(is_well_quoted(text))
     fields = sound.select("file_name", F.posexplode(split_fields(text)).alias("index", "value"))
     values = fields.withColumn("value", field_value(F.col("value")))
-    return infer_column_types(headers.rows, values, ["file_name"])
+    names = headers.rows.select("file_name", F.posexplode("column_names"), F.lit(True))
+    return infer_column_types(values.withColumn("is_header", F.lit(False)).union(names), ["file_name"])

@@ -10,18 +10,20 @@ from spokeline.operators.prepare import prepare
 from spokeline.schema import L1, L2, TRIP_SCHEMA, Layout
 from spokeline.storage import literal_path
 
+_NEWER_EXPORT = (
+    "ride_id string, rideable_type string, started_at string, ended_at string, "
+    "start_station_name string, start_station_id string, end_station_name string, "
+    "end_station_id string, start_lat double, start_lng double, end_lat double, "
+    "end_lng double, member_casual string"
+)
 SCHEMAS = {
     "trips_l1": (
         "trip_id bigint, start_time string, end_time string, bikeid bigint, tripduration string, "
         "from_station_id bigint, from_station_name string, to_station_id bigint, "
         "to_station_name string, usertype string, gender string, birthyear int"
     ),
-    "trips_l2": (
-        "ride_id string, rideable_type string, started_at string, ended_at string, "
-        "start_station_name string, start_station_id string, end_station_name string, "
-        "end_station_id string, start_lat double, start_lng double, end_lat double, "
-        "end_lng double, member_casual string"
-    ),
+    "trips_l2": _NEWER_EXPORT,
+    "trips_spring": _NEWER_EXPORT,
     "trip_feed": f"message_id bigint, sent_at timestamp, {TRIP_SCHEMA}",
     "trip_archives": "archive_path string, modified_at timestamp, content binary",
     "trip_csv_lines": "file_name string, line_no bigint, line_text string",

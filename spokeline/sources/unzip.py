@@ -11,9 +11,11 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 from lzma import LZMAError
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,8 +27,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_CHARS = 1 << 20
 # A larger entry is unpacked twice, to check it and to emit it, rather than held in memory.
 HELD_ENTRY_BYTES = 128 << 20
-# A quote that stays open for this long is taken as never closed.
-MAX_RECORD_CHARS = 256 << 20
 # A damaged directory can state sizes that don't fit a bigint.
 _MAX_STATED_BYTES = 1 << 60
 
@@ -40,6 +40,7 @@ _ONE_LINE_RECORDS = re.compile(_PIECES.format(plain=r'[^"]', quoted=r'[^"\n]'))
 _ENDED_RECORD = re.compile(rf"({_RECORD})\n")
 _WHOLE_RECORD = re.compile(_RECORD)
 _RECORD_SO_FAR = re.compile(rf'{_RECORD}(?:"(?:[^"]++|"")*+(?:"\r)?)?')
+_ENDED_FIELDS = re.compile(r'(?:(?:"(?:[^"]++|"")*+"|(?!")[^,]*+),)*+')
 
 
 class StorageError(Exception):
@@ -60,16 +61,15 @@ _DAMAGE = (
 
 
 def list_entries(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Repeat each archive's row for every CSV entry, so that the entries can go to other tasks."""
+    """Repeat each archive's row for every CSV entry, with its sizes. Only directories are read."""
     for batch in batches:
         for archive in batch.to_pylist():
             with _open(archive) as source:
                 try:
-                    names = list(_csv_entries(zipfile.ZipFile(source)))
+                    entries = _csv_entries(zipfile.ZipFile(source))
                 except _DAMAGE:
-                    names = []
-            rows = [{**archive, "entry_name": name} for name in names or [None]]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+                    entries = []
+            yield pa.RecordBatch.from_pylist([archive | entry for entry in entries or [{}]], schema)
 
 
 def unpack(
@@ -90,23 +90,49 @@ def unpack(
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def read_records(text: io.TextIOBase, block_chars: int = BLOCK_CHARS) -> Iterator[list[str]]:
-    """Cut CSV text into blocks of non-empty records. Raises ValueError on broken quoting."""
+def read_records(
+    text: io.TextIOBase, block_chars: int = BLOCK_CHARS, carried: Callable[[str], str] = str
+) -> Iterator[list[str]]:
+    """Cut CSV text into blocks of non-empty records. Raises ValueError on broken quoting.
+
+    ``carried`` gives what the next block starts with, from the record that this one has left open.
+    """
     rest = ""
     while chunk := text.read(max(block_chars, len(rest))):
         lines, rest = _cut(rest + chunk)
-        if len(rest) > MAX_RECORD_CHARS or not _RECORD_SO_FAR.fullmatch(rest):
+        if not _RECORD_SO_FAR.fullmatch(rest):
             raise ValueError("broken quoting")
         yield [record for line in lines if (record := line.removesuffix("\r"))]
+        rest = carried(rest)
     if not _WHOLE_RECORD.fullmatch(rest):
         raise ValueError("broken quoting")
     if rest:
         yield [rest]
 
 
+def count_records(text: io.TextIOBase, block_chars: int = BLOCK_CHARS) -> int:
+    """Count and check records in constant memory, however long a record or an open quote is."""
+    return sum(map(len, read_records(text, block_chars, _quote_state)))
+
+
 def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a URI as Hadoop spells it."""
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="%:/@"))
+
+
+def check_ranged_access(uri: str) -> None:
+    _open({"location": uri}).close()
+
+
+def _quote_state(open_record: str) -> str:
+    """The shortest start of a record that may go on, and end, in just the same ways."""
+    field = open_record[_ENDED_FIELDS.match(open_record).end() :]
+    if field.startswith('"'):
+        _, closing, after = field[1:].replace('""', "").partition('"')
+        return f'"{closing}{after}'
+    if open_record in ("", "\r"):
+        return open_record
+    return "x" if field else ","
 
 
 def _cut(text: str) -> tuple[list[str], str]:
@@ -131,58 +157,73 @@ def _unpack_archive(archive: dict, preview: int | None) -> Iterator[dict]:
         except _DAMAGE as error:
             yield {"problem": BROKEN_ARCHIVE, "detail": repr(error)}
             return
-        names = [archive["entry_name"]] if archive.get("entry_name") else _csv_entries(zipped)
-        if not names:
+        if not (entries := _csv_entries(zipped)):
             yield {}
-        sizes = {name: min(zipped.getinfo(name).file_size, _MAX_STATED_BYTES) for name in names}
-        archive_bytes = min(sum(sizes.values()), _MAX_STATED_BYTES)
-        for name, size in sizes.items():
-            entry = {"entry_name": name, "entry_bytes": size, "archive_bytes": archive_bytes}
-            for row in _unpack_entry(zipped, name, preview):
-                yield entry | row
+        for entry in entries:
+            if archive.get("entry_name") in (None, entry["entry_name"]):
+                yield from (entry | row for row in _unpack_entry(zipped, entry["entry_name"], preview))
 
 
 def _unpack_entry(zipped: zipfile.ZipFile, name: str, preview: int | None) -> Iterator[dict]:
     """A checksum or quote can fail at the very end, so nothing is emitted before all was read."""
-    hold = preview is None and zipped.getinfo(name).file_size <= HELD_ENTRY_BYTES
-    held, first, count = [], [], 0
     try:
-        for records in _read_entry(zipped, name):
-            count += len(records)
-            first += records[: 1 + (preview or 0) - len(first)]
-            if hold:
-                held.append(records)
+        if zipped.getinfo(name).file_size <= HELD_ENTRY_BYTES:
+            blocks = list(_read_entry(zipped, name))
+            count = sum(map(len, blocks))
+        else:
+            with _open_entry(zipped, name) as text:
+                blocks, count = _read_entry(zipped, name), count_records(text)
     except _DAMAGE as error:
         yield {"problem": UNREADABLE_ENTRY, "detail": repr(error)}
         return
 
-    entry = {"header": first[0] if first else None, "row_count": max(count - 1, 0)}
+    blocks = filter(None, blocks)
+    header, *first_block = next(blocks, [None])
+    blocks, entry = chain([first_block], blocks), {"header": header, "row_count": max(count - 1, 0)}
     if preview is not None or count <= 1:
-        yield {**entry, "first_record_no": 1, "records": first[1:]}
+        first = list(islice(chain.from_iterable(blocks), preview or 0))
+        yield {**entry, "first_record_no": 1, "records": first}
         return
-    seen = 0
-    for records in held if hold else _read_entry(zipped, name):
-        if data := records if seen else records[1:]:
-            yield {**entry, "first_record_no": max(seen, 1), "records": data}
-        seen += len(records)
+    number = 1
+    for records in filter(None, blocks):
+        yield {**entry, "first_record_no": number, "records": records}
+        number += len(records)
 
 
 def _read_entry(zipped: zipfile.ZipFile, name: str) -> Iterator[list[str]]:
-    with io.TextIOWrapper(zipped.open(name), "utf-8-sig", "replace", newline="\n") as text:
+    with _open_entry(zipped, name) as text:
         yield from read_records(text)
 
 
-def _csv_entries(zipped: zipfile.ZipFile) -> list[str]:
-    """Distinct names; of entries with equal names, zipfile opens the last."""
-    names = dict.fromkeys(zipped.namelist())
-    return [name for name in names if name.endswith(".csv") and not name.startswith("__MACOSX")]
+def _open_entry(zipped: zipfile.ZipFile, name: str) -> io.TextIOBase:
+    return io.TextIOWrapper(zipped.open(name), "utf-8-sig", "replace", newline="\n")
+
+
+def _csv_entries(zipped: zipfile.ZipFile) -> list[dict]:
+    """Each name once, with the sizes that the directory states. Of namesakes, the last counts."""
+    sizes = {
+        info.filename: min(info.file_size, _MAX_STATED_BYTES)
+        for info in zipped.infolist()
+        if info.filename.endswith(".csv") and not info.filename.startswith("__MACOSX")
+    }
+    total = min(sum(sizes.values()), _MAX_STATED_BYTES)
+    return [
+        {"entry_name": name, "entry_bytes": size, "archive_bytes": total}
+        for name, size in sizes.items()
+    ]
 
 
 def _open(archive: dict) -> BinaryIO:
-    if archive.get("location"):
-        file_system, path = arrow_file_system(archive["location"])
+    if not (location := archive.get("location")):
+        return io.BytesIO(archive["content"])
+    try:
+        file_system, path = arrow_file_system(location)
         return io.BufferedReader(_StoredFile(file_system.open_input_file(path)), BLOCK_CHARS)
-    return io.BytesIO(archive["content"])
+    except (OSError, pa.ArrowException) as error:
+        raise StorageError(
+            f"{location} is too big for Spark's reader and has to be read in ranges by PyArrow, "
+            f"which needs its own access to that storage: {error}"
+        ) from error
 
 
 class _StoredFile(io.RawIOBase):

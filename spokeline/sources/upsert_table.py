@@ -9,7 +9,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokeline.operators.lookup import lookup, measure
-from spokeline.storage import is_finished, literal_path, names_in, replace_table, stored_bytes
+from spokeline.storage import OwnFolders, is_finished, literal_path, names_in, stored_bytes
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 # Reading one more subfolder is reckoned to cost as much as rewriting this many bytes.
@@ -33,6 +33,10 @@ class UpsertTable:
     # Changes are folded into a new snapshot once reading would take more subfolders than this. A
     # very large table waits longer, until they have cost as much as rewriting it does.
     max_parts: int = 16
+    # With a number, only so many of the last versions are sure to stay readable: the subfolders that
+    # this object has written for older ones are removed. What earlier runs wrote is never touched.
+    kept_versions: int | None = None
+    _own: OwnFolders = field(default_factory=OwnFolders, init=False, repr=False, compare=False)
 
     def version(self) -> int:
         """The number of the last committed write, or -1 for a new table."""
@@ -67,9 +71,10 @@ class UpsertTable:
         """Fold all changes into a snapshot, which any Parquet reader can use as it is."""
         self.replace(self.read(), self.version())
 
-    def superseded_folders(self) -> list[str]:
-        """Subfolders that only older versions need. Their retention is up to the table's owner."""
-        return sorted(map(self._path, set(self._newest_first()) - set(self._live_parts())))
+    def superseded_folders(self, version: int | None = None) -> list[str]:
+        """Subfolders that only versions before the given one need, by default before the last."""
+        live = self._live_parts(version)
+        return sorted(self._path(part) for part in self._newest_first() if live and part < live[0])
 
     def _path(self, part: str) -> str:
         return f"{self.folder}/{part}"
@@ -90,12 +95,16 @@ class UpsertTable:
         return parts
 
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        path = self._path(f"{self.version() + 1 if version is None else version:010d}-{kind}")
+        version = self.version() + 1 if version is None else version
+        path = self._path(f"{version:010d}-{kind}")
         if is_finished(self.spark, path):
             # A repeated micro-batch still has to be computed, or its stream's state stays behind.
             rows.write.format("noop").mode("append").save()
         else:
-            replace_table(rows, path)
+            self._own.write(rows, path)
+        if self.kept_versions is not None and version >= self.kept_versions:
+            oldest = version + 1 - max(self.kept_versions, 1)
+            self._own.remove_among(self.spark, self.superseded_folders(oldest))
 
     def _scan(self, *parts: str) -> DataFrame:
         folders = (literal_path(self._path(part)) for part in parts)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 # The marker tells a finished write from one that was stopped. Some clusters turn it off.
 WITH_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
@@ -20,6 +22,8 @@ _PARQUET_OPTIONS = {
 }
 # What Spark puts into a table's folder: markers, checksums, data files and partition folders.
 _TABLE_FILES = "{_*,.*.crc,.spark-staging-*,part-*,*=*}"
+# How Hadoop describes a file: its name, its length and when it was written.
+_FILE_STATUS = r"(?s)path=.*/([^/]*); isDirectory=false; length=(\d+);.* modification_time=(-?\d+)"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="spokeline-")
+        folder = _removed_at_exit(spark, Path(tempfile.mkdtemp(prefix="spokeline-")).as_uri())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -37,17 +41,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one, which goes away when the application ends."""
-    name = f"{purpose}-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, f"{shared_folder(spark)}/{name}")
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    return _removed_at_exit(spark, new_folder_name(shared_folder(spark), purpose))
+
+
+def new_folder_name(parent: str, purpose: str) -> str:
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame now and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored = frame.checkpoint()
+    # A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop that
+    # number would soon have millions of digits, so it is dropped once it means nothing.
+    plan = stored._jdf.queryExecution()
+    if int(plan.analyzed().stats().sizeInBytes()) < 2**63:
+        return stored
+    rows = spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(rows, spark)
 
 
 def checkpoint_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, Row]:
@@ -88,16 +100,33 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names of what lies directly in a folder and matches a glob pattern."""
-    if not (found := _glob(spark, folder, pattern)):
-        return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-    return sorted(path.rpartition("/")[2] for path in _as_texts(spark, paths))
+    """The sorted names of the few things that lie directly in a folder and match a glob pattern."""
+    return sorted(status.getPath().getName() for status in _glob(spark, folder, pattern))
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """The URIs of the files that a scan has listed."""
-    return _as_texts(scan.sparkSession, scan._jdf.inputFiles())
+def uris_in(spark: SparkSession, folder: str, pattern: str) -> dict[str, str]:
+    """The URIs, by name, of the few files that lie directly in a folder and match a glob pattern."""
+    paths = (status.getPath() for status in _glob(spark, folder, pattern) if status.isFile())
+    return {path.getName(): path.toUri().toString() for path in paths}
+
+
+def files_in(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``file_name``, ``length`` and ``modified_at`` of any number of files that match a pattern."""
+    statuses = _as_frame(spark, _glob(spark, folder, pattern))
+    name, length, millis = (F.regexp_extract("value", _FILE_STATUS, part) for part in (1, 2, 3))
+    return statuses.where(name != "").select(
+        name.alias("file_name"),
+        length.try_cast("bigint").alias("length"),
+        F.timestamp_millis(millis.try_cast("bigint")).alias("modified_at"),
+    )
+
+
+def input_digest(frame: DataFrame) -> str:
+    """A text that changes with the names or the total size of the files that a frame reads."""
+    names = _as_frame(frame.sparkSession, frame._jdf.inputFiles())
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [str(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size())]
+    return f"{names.agg(F.bit_xor(F.xxhash64('value'))).first()[0]} {sizes}"
 
 
 def stored_bytes(spark: SparkSession, folder: str) -> int:
@@ -115,10 +144,39 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def _as_texts(spark: SparkSession, java_array) -> list[str]:
-    """Fetch an array in one call to the JVM. Iterating over it would take two for every element."""
-    lines = spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\n")
-    return lines.split("\n") if lines else []
+class OwnFolders:
+    """Tables written through this object, which are the only things that it can remove again."""
+
+    def __init__(self):
+        self._written: set[str] = set()
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        replace_table(rows, folder)
+        self._written.add(folder)
+
+    def remove_among(self, spark: SparkSession, folders: Iterable[str]) -> None:
+        for folder in sorted(self._written.intersection(folders)):
+            file_system, path = _resolve(spark, folder)
+            file_system.delete(path, True)
+            self._written.remove(folder)
+
+
+def _removed_at_exit(spark: SparkSession, new_folder: str) -> str:
+    file_system, path = _resolve(spark, new_folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return file_system.makeQualified(path).toString()
+
+
+def _as_frame(spark: SparkSession, java_array) -> DataFrame:
+    """The elements of an array as the texts ``value``, without passing through Python."""
+    jvm, wrap = spark._jvm, spark._jvm.scala.Predef.genericWrapArray
+    texts = jvm.java.util.ArrayList()
+    if len(java_array):
+        objects = jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(wrap(java_array))
+        texts = wrap(jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(objects.toArray())).toSeq()
+    rows = spark._jsparkSession.createDataset(texts, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(rows.toDF(), spark)
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str):

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.schema import TRIP_SCHEMA
-from spokeline.sources.archives import ENTRY, archive_entries, archive_trips, is_lopsided, rejects
+from spokeline.sources.archive_folders import unwatched_archives, watch_archive_folder
+from spokeline.sources.archives import is_lopsided, rejects, stored_trips_and_inventory
 from spokeline.sources.tables import stream_table
 from spokeline.sources.unzip import BROKEN_ARCHIVE
-from spokeline.storage import checkpoint_with_totals, exists, literal_path, replace_table
-from spokeline.streaming.job import StreamJob
+from spokeline.storage import checkpoint, exists, literal_path, replace_table, scratch_folder
+from spokeline.streaming.job import StreamJob, await_all
 
 _SCHEMAS = {
     "trips": f"archive_path string, entry_name string, record_no bigint, {TRIP_SCHEMA}",
@@ -32,16 +33,24 @@ class ArchiveIngest(StreamJob):
     def source(self, data_dir: str) -> DataFrame:
         return stream_table(self.spark, data_dir, "trip_archives")
 
+    def watch(self, folder: str, every: str | None = None) -> DataFrame:
+        """Load what is new in a folder of ZIP files, once or at an interval, and return the log."""
+        self._sweep(folder)
+        queries = self.start(watch_archive_folder(self.spark, folder), every)
+        if every:
+            ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1).writeStream
+            sweeps = ticks.foreachBatch(lambda *_: self._sweep(folder)).trigger(processingTime=every)
+            queries.append(sweeps.start(checkpointLocation=scratch_folder(self.spark, "ticks")))
+        await_all(queries)
+        return self.result()
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         def write(rows: DataFrame, table: str) -> DataFrame:
             return replace_table(rows, f"{self.folder}/{table}/batch={batch_id}")
 
-        inventory = archive_entries(batch).select(
-            *ENTRY, "accepted", "reason", "detail", "entry_bytes", "archive_bytes"
-        )
-        entries, totals = checkpoint_with_totals(inventory, lopsided=is_lopsided(self.spark))
+        trips, entries = stored_trips_and_inventory(batch, deal_out=is_lopsided(batch))
         write(rejects(entries).hint("rebalance"), "rejects")
-        trips = write(archive_trips(batch, deal_out=totals.lopsided), "trips")
+        trips = write(trips, "trips")
         loaded = trips.groupBy("archive_path").agg(
             F.count("*").alias("trip_count"),
             F.min("started_at").alias("first_start"),
@@ -58,15 +67,22 @@ class ArchiveIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """The load log, with one row per archive."""
-        return self._read("load_log")
+        return self._read("load_log").drop("batch")
 
     def trips(self) -> DataFrame:
-        return self._read("trips")
+        return self._read("trips").drop("batch")
 
     def rejects(self) -> DataFrame:
-        return self._read("rejects")
+        return self._read("rejects").drop("batch")
+
+    def _sweep(self, folder: str) -> None:
+        """Load the new files that a stream doesn't see. These batches count down from -1."""
+        swept = self._read("load_log").where("batch < 0")
+        known = checkpoint(swept.select("archive_path", "batch"))
+        if (archives := unwatched_archives(self.spark, folder, known)) is not None:
+            self.store(archives, (known.agg(F.min("batch")).first()[0] or 0) - 1)
 
     def _read(self, table: str) -> DataFrame:
         folder = f"{self.folder}/{table}"
         found = [literal_path(folder)] if exists(self.spark, folder) else []
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(*found).drop("batch")
+        return self.spark.read.schema(f"{_SCHEMAS[table]}, batch bigint").parquet(*found)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.dates import HOUR
 from spokeline.operators.chunks import drop_nearby_copies
-from spokeline.plans.daily_report import DailyReport
+from spokeline.plans.daily_report import DAY_SCHEMA, DailyTallies
 from spokeline.plans.trip_store import MESSAGE_ORDER
 from spokeline.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from spokeline.sources.tables import stream_table
+from spokeline.streaming.changes import signed_changes
 from spokeline.streaming.job import StreamJob
 
 
@@ -54,18 +55,22 @@ class CurrentTrips(_FeedJob):
 class LiveDailyReport(_FeedJob):
     """Keeps each day's trip count and mean duration, counting every ride in its latest version.
 
-    A streaming aggregate can't take back what a correction replaces, so this feeds a DailyReport.
+    Each ride's counted version is kept in keyed state, so a micro-batch looks up only its own rides
+    and rewrites only their dates, however long the stream has run.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._report = DailyReport(spark, folder)
+        self._tallies = DailyTallies(self.table("days", DAY_SCHEMA, key=["start_date"]))
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return signed_changes(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._report.apply(batch)
+        self._tallies.shift(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self._report.read()
+        return self._tallies.read()
 
 
 class StationWindows(_FeedJob):

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeline.sources.upsert_table import UpsertTable
 
+KEPT_VERSIONS_SETTING = "spark.spokeline.stream.keptVersions"
+_DEFAULT_KEPT_VERSIONS = 10
 # State grows with the data, so it is kept on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,7 +39,8 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: str, key: Sequence[str]) -> UpsertTable:
         """One of the job's stored tables, in a subfolder of that name."""
-        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key)
+        kept = int(self.spark.conf.get(KEPT_VERSIONS_SETTING, str(_DEFAULT_KEPT_VERSIONS)))
+        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key, kept_versions=kept)
 
     @abstractmethod
     def source(self, data_dir: str) -> DataFrame:
@@ -76,11 +79,12 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Start, wait until the job ends or any part of it fails, and return the result."""
-        _await_all(self.start(stream, every))
+        await_all(self.start(stream, every))
         return self.result()
 
 
-def _await_all(queries: Sequence[StreamingQuery]) -> None:
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries end or one fails, and leave none running."""
     running = list(queries)
     try:
         while running:

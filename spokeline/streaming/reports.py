@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeline.functions.dates import MINUTE, seconds_between, time_slot
+from spokeline.functions.dates import DAY, MINUTE, second_of_day, seconds_between, time_slot
+from spokeline.operators.lookup import lookup, measure
 from spokeline.operators.prepare import MAX_AGE, MIN_AGE
 from spokeline.operators.ranking import recent_days, top_k_per_group
 from spokeline.operators.tally import mean_duration, tally
@@ -122,49 +125,60 @@ class RiderDurations(StreamJob):
 class BusySpells(StreamJob):
     """Finds the runs in which each departure from a station follows the last within ten minutes.
 
-    Departures in the same ten-minute slot always belong to one spell. So the job keeps a summary
-    per station and slot, and spells are chains of slots. Unlike a session window, this needs no
-    watermark, spreads a busy station over all tasks, and lets a late trip change a single row.
+    Spells are stored cut at midnight. A micro-batch chains its departures with the stored spells of
+    just the station days that it touches, and rewrites those. Reading joins the pieces at the seams.
+    Unlike a session window, this needs no watermark and spreads a busy station over all tasks.
     """
 
-    output_mode = "update"
     _GAP_SECONDS = 10 * MINUTE
+    _DAY = ("start_station_id", "day")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = (
-            "start_station_id string, slot bigint, "
+            "start_station_id string, day bigint, "
             "first_departure timestamp, last_departure timestamp, departures bigint"
         )
-        self._slots = self.table("slots", schema, key=["start_station_id", "slot"])
+        self._spells = self.table("spells", schema, key=self._DAY)
 
     def source(self, data_dir: str) -> DataFrame:
         return stream_prepared_trips(self.spark, data_dir, L2)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        departures = stream.dropna(subset=["start_station_id", "started_at"])
-        slot = time_slot("started_at", self._GAP_SECONDS).alias("slot")
-        return departures.groupBy("start_station_id", slot).agg(
+        return stream.select("start_station_id", "started_at").dropna()
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        # Departures in the same ten-minute slot belong to one spell, which leaves 144 rows a day.
+        day, slot = (time_slot("started_at", length) for length in (DAY, self._GAP_SECONDS))
+        slots = batch.groupBy("start_station_id", day.alias("day"), slot.alias("slot")).agg(
             F.min("started_at").alias("first_departure"),
             F.max("started_at").alias("last_departure"),
             F.count("*").alias("departures"),
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._slots.upsert(batch, batch_id)
+        new = measure(slots.drop("slot"), days=F.collect_set("day"))
+        # Rows are stored in the order of their days, so this filter skips most of a long history.
+        stored = self._spells.read().where(F.col("day").isin(list(new.totals.days)))
+        pieces = lookup(stored, new.select(*self._DAY), self._DAY, "semi").unionByName(new.rows)
+        self._spells.upsert(self._chained(pieces, self._DAY).sortWithinPartitions("day"), batch_id)
 
     def result(self) -> DataFrame:
         """The spells with at least two departures, those still going on included."""
-        in_order = Window.partitionBy("start_station_id").orderBy("slot")
-        pause = seconds_between(F.lag("last_departure").over(in_order), "first_departure")
-        numbered = (
-            self._slots.read()
-            .withColumn("opens_spell", pause > self._GAP_SECONDS)
-            .withColumn("spell", F.count_if("opens_spell").over(in_order))
+        pieces = self._spells.read().drop("day")
+        at_seam = (second_of_day("first_departure") < self._GAP_SECONDS) | (
+            second_of_day("last_departure") >= DAY - self._GAP_SECONDS
         )
-        spells = numbered.groupBy("start_station_id", "spell").agg(
+        # At most two pieces per date meet in a station's window.
+        stitched = self._chained(pieces.where(at_seam), ["start_station_id"])
+        return pieces.where(~at_seam).unionByName(stitched).where(F.col("departures") >= 2)
+
+    def _chained(self, pieces: DataFrame, group: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy("first_departure")
+        reach = F.max("last_departure").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = pieces.withColumn("opens", seconds_between(reach, "first_departure") > self._GAP_SECONDS)
+        numbered = marked.withColumn("spell", F.count_if("opens").over(in_order))
+        spells = numbered.groupBy(*group, "spell").agg(
             F.min("first_departure").alias("first_departure"),
             F.max("last_departure").alias("last_departure"),
             F.sum("departures").alias("departures"),
         )
-        return spells.where(F.col("departures") >= 2).drop("spell")
+        return spells.drop("spell")

@@ -32,6 +32,12 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
+def assert_columns(frame: DataFrame, declaration: str) -> None:
+    """The names and types, in order, as in ``"name string, count bigint"``."""
+    found = ", ".join(map(" ".join, frame.dtypes))
+    assert found == declaration, f"\n   got {found}\nwanted {declaration}"
+
+
 def sql_result(query, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query's DuckDB statement."""
     with duckdb.connect() as database:

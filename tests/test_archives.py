@@ -1,4 +1,5 @@
 import io
+import tracemalloc
 from collections import Counter
 from random import Random
 
@@ -105,8 +106,12 @@ def test_entries_get_the_types_that_they_would_get_as_plain_files(spark, any_tab
     )
 
 
-@pytest.mark.parametrize("large_bytes", [None, 0], ids=["in one piece", "in ranges"])
-def test_a_folder_reads_like_the_table(spark, awkward_tables, tmp_path, large_bytes):
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"large_bytes": 0}, {"large_bytes": 0, "content_bytes": 500}],
+    ids=["in one piece", "dealt out", "partly in ranges"],
+)
+def test_a_folder_reads_like_the_table(spark, awkward_tables, tmp_path, limits):
     rows = read_rows(awkward_tables, "trip_archives")
     folder = drop_folder(tmp_path / "drop [1] %41", rows)
     drop_folder(tmp_path / folder / "deeper", rows)
@@ -114,7 +119,7 @@ def test_a_folder_reads_like_the_table(spark, awkward_tables, tmp_path, large_by
     table = read_table(spark, awkward_tables, "trip_archives").withColumn(
         "archive_path", F.substring_index("archive_path", "/", -1)
     )
-    files = read_archive_folder(spark, folder, large_bytes)
+    files = read_archive_folder(spark, folder, **limits)
 
     assert_same_rows(archives.archive_trips(files), rows_of(archives.archive_trips(table)))
     refused, expected = (archives.rejects(archives.archive_entries(a)) for a in (files, table))
@@ -122,6 +127,31 @@ def test_a_folder_reads_like_the_table(spark, awkward_tables, tmp_path, large_by
     assert sorted(tmp_path.rglob("*")) == before
 
 
+@pytest.mark.parametrize("limits", [{}, {"content_bytes": 0}], ids=["by Spark", "in ranges"])
+def test_hidden_names_are_loaded_like_any_other(spark, tmp_path, limits):
+    counts = {"a.zip": 1, "_b.zip": 10, ".c.zip": 100, "_B é+%41 [x].zip": 2}
+    rows = [archive(n, ("Trips_2019_Q4.csv", csv_text([l1_trip()] * k))) for n, k in counts.items()]
+    folder = drop_folder(tmp_path / "drop [é]", [*rows, rows[0] | {"archive_path": "_not.zip.tmp"}])
+    (tmp_path / folder / "_empty.zip").touch()
+    (tmp_path / folder / "_folder.zip").mkdir()
+    files = read_archive_folder(spark, folder, **limits)
+    assert_same_rows(archives.archive_trips(files).groupBy("archive_path").count(), counts.items())
+    refused = archives.rejects(archives.archive_entries(files)).select("archive_path", "reason")
+    assert_same_rows(refused, [("_empty.zip", "broken_archive")])
+
+
+def test_only_an_archive_too_big_for_a_row_needs_access_through_arrow(spark, tmp_path, monkeypatch):
+    def refused(uri):
+        raise OSError("no credentials")
+
+    monkeypatch.setattr(unzip, "arrow_file_system", refused)
+    entry = "Trips_2019_Q4.csv", csv_text([l1_trip()])
+    folder = drop_folder(tmp_path, [archive("a.zip", entry), archive("_b.zip", entry)])
+    assert archives.archive_trips(read_archive_folder(spark, folder, large_bytes=0)).count() == 2
+    with pytest.raises(unzip.StorageError, match="its own access to that storage: no credentials"):
+        read_archive_folder(spark, folder, content_bytes=0)
+
+
 def test_one_large_entry_is_parsed_by_several_tasks(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
     rows = [l1_trip(trip_id=n, to_station_name=f"line\nbreak {n}") for n in range(1, 40_001)]
@@ -155,9 +185,12 @@ def test_records_are_cut_alike_wherever_the_blocks_end(text, block_chars):
         blocks = list(unzip.read_records(io.StringIO(text, newline="\n"), block_chars))
     except ValueError:
         assert parse_csv(text) is None
+        with pytest.raises(ValueError, match="quoting"):
+            unzip.count_records(io.StringIO(text, newline="\n"), block_chars)
     else:
         records = [parse_csv(record, one_line=True)[0] for block in blocks for record in block]
         assert records == parse_csv(text)
+        assert unzip.count_records(io.StringIO(text, newline="\n"), block_chars) == len(records)
 
 
 def unpack_locally(row):
@@ -178,6 +211,24 @@ def test_an_entry_too_large_to_hold_gives_the_same_blocks_and_none_if_its_end_is
     ]
 
 
+def test_a_record_of_any_length_is_loaded():
+    length = 257 << 20
+    blocks = unpack_locally(archive("a.zip", ("a.csv", b"a\nshort\n" + b"x" * length + b"\nend")))
+    assert [len(record) for block in blocks for record in block["records"]] == [5, length, 3]
+
+
+def test_a_quote_that_never_closes_is_refused_in_little_memory():
+    unclosed = archive("a.zip", ("a.csv", b'a\n"' + b"line\n" * (unzip.HELD_ENTRY_BYTES // 5 + 1)))
+    tracemalloc.start()
+    try:
+        (block,) = unpack_locally(unclosed)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert block["problem"] == "unreadable_entry"
+    assert peak < 16 * unzip.BLOCK_CHARS
+
+
 def test_no_damage_to_an_archive_raises_or_alters_its_records():
     sound = archive("a.zip", ("é.csv", "a,b\n1,2\n"))
     dice = Random(0)

@@ -55,7 +55,9 @@ def test_lines_of_a_folder_are_numbered_across_splits(spark, settings, tmp_path)
     # The second line's byte is deliberately not UTF-8.
     (tmp_path / "short.csv").write_bytes(b"\xef\xbb\xbfa\r\n\xff\r\nb\rc\n")
     (tmp_path / "notes.txt").write_text("not a table")
-    expected = [("long +%41.csv", n, text) for n, text in enumerate(long, 1)]
+    (tmp_path / "_hidden.csv").write_text("\n".join(long))
+    names = "long +%41.csv", "_hidden.csv"
+    expected = [(name, n, text) for name in names for n, text in enumerate(long, 1)]
     expected += [("short.csv", n, text) for n, text in enumerate(["a", "�", "b\rc"], 1)]
     assert_same_rows(read_csv_folder(spark, str(tmp_path)), expected)
 

@@ -1,4 +1,5 @@
 import logging
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -13,7 +14,16 @@ from spokeline.reports.standard import REPORTS
 from spokeline.schema import TRIP_COLUMNS
 from spokeline.sources.csv_files import read_csv
 from spokeline.sources.tables import read_trips
-from tests.support.builders import archive, at, csv_text, drop_folder, l1_trip, read_rows, trips
+from tests.support.builders import (
+    archive,
+    at,
+    csv_text,
+    drop_folder,
+    l1_trip,
+    read_rows,
+    trips,
+    write_tables,
+)
 from tests.support.compare import assert_matches_sql, assert_same_rows, records_of, rows_of
 from tests.support.plain_loader import archived_trips
 
@@ -89,6 +99,50 @@ def test_nothing_is_written_when_nothing_can_be_loaded(spark, tmp_path, caplog,
     assert not (tmp_path / "reports").exists()
 
 
+@pytest.mark.parametrize("has_run_folder", [True, False])
+def test_every_skip_is_named_when_nothing_can_be_loaded(spark, tmp_path, caplog, has_run_folder):
+    names = {f"{number}.zip" for number in range(25)}
+    data = drop_folder(tmp_path / "data", ({"archive_path": name, "content": b"?"} for name in names))
+    run_folder = str(tmp_path / "run") if has_run_folder else None
+    assert report_on_archives(spark, data, str(tmp_path / "reports"), run_folder) is None
+    if has_run_folder or spark.conf.get("spark.checkpoint.dir", None):
+        logged = read_csv(spark, re.search("listed in (.*)", caplog.text)[1])
+        assert {row["archive_path"] for row in records_of(logged)} == names
+    else:
+        assert set(re.findall(r"Skipping (\S+):", caplog.text)) == names
+
+
+def test_a_run_folder_is_taken_up_only_for_the_same_input(spark, tmp_path, caplog):
+    def run():
+        data, output, run_folder = (str(tmp_path / name) for name in ("data", "reports", "run"))
+        from_tables = run_reports(read_trips(spark, data), output, run_folder, REPORTS[:1])
+        return report_on_archives(spark, data, output, run_folder), from_tables
+
+    def deliver(count):
+        entry = "Trips_2019_Q4.csv", csv_text([l1_trip()] * count)
+        drop_folder(tmp_path / "data", [archive(f"{count}.zip", entry)])
+        write_tables(tmp_path / "data", trips_l1=[l1_trip()] * count)
+
+    caplog.set_level(logging.INFO, "spokeline")
+    deliver(1)
+    assert run() == run() == (1, 1)
+    deliver(1000)
+    assert run() == (1001, 1001)
+    assert caplog.text.count("Resuming") == 2
+
+
+def test_ingest_keeps_the_table_when_nothing_can_be_loaded(spark, tmp_path, caplog):
+    table, entry = str(tmp_path / "table"), ("Trips_2019_Q4.csv", csv_text([l1_trip()]))
+    broken = drop_folder(tmp_path / "broken", [{"archive_path": "a.zip", "content": b"?"}])
+    sound = drop_folder(tmp_path / "sound", [archive(f"{n}.zip", entry) for n in range(20)])
+    assert rows_of(ingest_archives(spark, broken, table)) == []
+    landed = rows_of(ingest_archives(spark, sound, table))
+    assert len(landed) == 20
+    assert len(list(tmp_path.glob("table/year=2019/month=10/*.parquet"))) == 1
+    assert_same_rows(ingest_archives(spark, broken, table), landed)
+    assert "Keeping" in caplog.text
+
+
 def test_ingest_splits_by_month_and_replaces_the_table(spark, settings, awkward_tables, tmp_path):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     table = tmp_path / "table"

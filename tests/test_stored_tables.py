@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -45,6 +46,16 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_keeps_earlier_versions(spar
     assert_same_rows(table.changes_after(0), changed)
 
 
+def test_old_versions_expire_unless_an_earlier_run_wrote_them(spark, table):
+    table.replace(spark.createDataFrame([("a", 0)], SCHEMA))
+    expiring = replace(table, kept_versions=2)
+    for value in range(1, 8):
+        expiring.upsert(spark.createDataFrame([("a", value)], SCHEMA))
+    versions = sorted(int(part.name.partition("-")[0]) for part in Path(table.folder).iterdir())
+    assert versions == [0, 6, 7]
+    assert [rows_of(table.read(version)) for version in (6, 7)] == [[("a", 6)], [("a", 7)]]
+
+
 def test_a_table_that_is_costly_to_rewrite_puts_off_folding_its_changes(spark, table, monkeypatch):
     monkeypatch.setattr(upsert_table, "_COST_OF_A_PART", 1)
     table.replace(spark.createDataFrame([("a", 0), ("b", 0)], SCHEMA))

@@ -1,9 +1,12 @@
 """Streams arrive in shuffled parts, and each job is stopped in mid-batch and started again."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from spokeline.schema import L1, L2
@@ -11,11 +14,13 @@ from spokeline.sources.archive_folders import watch_archive_folder
 from spokeline.sources.tables import SCHEMAS, stream_prepared_trips, stream_table
 from spokeline.streaming import feed, queries, reports
 from spokeline.streaming.archives import ArchiveIngest
+from spokeline.streaming.job import KEPT_VERSIONS_SETTING
 from tests.support.builders import (
     archive,
     at,
     csv_text,
     drop_folder,
+    l1_trip,
     l2_trip,
     read_rows,
     write_tables,
@@ -52,12 +57,12 @@ def run_with_a_stop(spark, job_class, source, stop_after, data_dir, tmp_path):
 
 JOBS = {
     queries.stream_current_trips: (feed.CurrentTrips, table_stream("trip_feed"), "trips"),
-    queries.stream_daily_reports: (feed.LiveDailyReport, table_stream("trip_feed"), "trips"),
+    queries.stream_daily_reports: (feed.LiveDailyReport, table_stream("trip_feed"), "days"),
     queries.stream_station_windows: (feed.StationWindows, table_stream("trip_feed"), "windows"),
     queries.stream_monthly_top_station: (reports.MonthlyTopStation, trip_stream(), "report"),
     queries.stream_recent_top_stations: (reports.RecentTopStations, trip_stream(L2), "tallies"),
     queries.stream_rider_durations: (reports.RiderDurations, trip_stream(L1), "figures"),
-    queries.stream_station_busy_spells: (reports.BusySpells, trip_stream(L2), "slots"),
+    queries.stream_station_busy_spells: (reports.BusySpells, trip_stream(L2), "spells"),
 }
 
 
@@ -136,6 +141,68 @@ def test_a_watched_folder_is_followed_while_the_job_runs(spark, tmp_path):
     assert_same_rows(loaded, [("1.zip", 1), ("2.zip", 2)])
 
 
+def test_watching_logs_empty_and_hidden_archives_once(spark, tmp_path):
+    def watch(*names):
+        entry = "Trips_2020_Q1.csv", csv_text([l2_trip()])
+        inbox = drop_folder(tmp_path / "inbox", [archive(name, entry) for name in names])
+        (tmp_path / "inbox" / "empty.zip").touch()
+        log = ArchiveIngest(spark, str(tmp_path / "job")).watch(inbox)
+        return log.select("archive_path", "status", "trip_count")
+
+    first = [("a.zip", "loaded", 1), ("_b.zip", "loaded", 1), ("empty.zip", "broken", 0)]
+    assert_same_rows(watch("a.zip", "_b.zip"), first)
+    with stopped_after_writing("/job/trips/"):
+        watch(".c.zip")
+    assert_same_rows(watch(), [*first, (".c.zip", "loaded", 1)])
+    assert ArchiveIngest(spark, str(tmp_path / "job")).trips().count() == 3
+
+
+def test_a_running_watch_picks_up_an_empty_archive(spark, tmp_path):
+    inbox, job = drop_folder(tmp_path / "inbox", []), ArchiveIngest(spark, str(tmp_path / "job"))
+
+    def wait_for(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not watching.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(job.watch, inbox, "200 milliseconds")
+        try:
+            wait_for(lambda: len(spark.streams.active) == 2)
+            (tmp_path / "inbox" / "late.zip").touch()
+            wait_for((tmp_path / "job/load_log/batch=-1/_SUCCESS").exists)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(job.result().select("archive_path", "status"), [("late.zip", "broken")])
+
+
+def test_a_small_batch_of_the_daily_report_does_not_touch_the_history(spark, tmp_path):
+    def deliver(rides, day):
+        times = {"sent_at": at(f"2020-05-0{day}"), "started_at": at(f"2020-04-0{day}")}
+        messages = [{"message_id": n, "ride_id": str(n), "tripduration": 6.0, **times} for n in rides]
+        (query,) = job.start(job.source(write_tables(tmp_path / "inbox", trip_feed=messages)))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsUpdated
+
+    job = feed.LiveDailyReport(spark, str(tmp_path / "job"))
+    assert (deliver(range(2000), day=1), deliver([7, 8], day=2)) == (2000, 2)
+    assert_same_rows(job.result().drop("start_date"), [(1998, 6.0), (2, 6.0)])
+    # Besides the keyed state, only rows per date are stored, so there is no history to scan.
+    stored = (pq.read_metadata(file).num_rows for file in (tmp_path / "job").rglob("*.parquet"))
+    assert sum(stored) == 3
+
+
+def test_a_stream_removes_its_old_snapshots(spark, settings, tmp_path):
+    settings({KEPT_VERSIONS_SETTING: 2})
+    for _ in range(4):
+        data_dir = write_tables(tmp_path / "inbox", trips_l1=[l1_trip()])
+    job = reports.RiderDurations(spark, str(tmp_path / "job"))
+    assert rows_of(job.run(trip_stream(L1)(spark, data_dir))) == [("gender", "Female", 4, 600.0)]
+    assert len(list(tmp_path.glob("job/figures/*"))) == 2
+
+
 def deliver_starts(spark, job, inbox, *starts):
     data_dir = write_tables(inbox, trips_l2=[l2_trip(started_at=start) for start in starts])
     return rows_of(job.run(stream_prepared_trips(spark, data_dir, L2)))
@@ -150,6 +217,14 @@ def test_a_late_departure_joins_two_spells(spark, tmp_path):
     ]
 
 
+def test_a_batch_stores_only_the_spells_of_the_days_that_it_touches(spark, tmp_path):
+    deliver = partial(deliver_starts, spark, reports.BusySpells(spark, str(tmp_path / "job")), tmp_path)
+    deliver(*(f"2020-01-{day:02} 08:{minute}:00" for day in range(1, 30) for minute in (15, 25)))
+    assert len(deliver("2020-01-09 08:35:00")) == 29
+    written = spark.read.parquet(str(max(tmp_path.glob("job/spells/*")))).drop("day")
+    assert rows_of(written) == [("10", datetime(2020, 1, 9, 8, 15), datetime(2020, 1, 9, 8, 35), 3)]
+
+
 def test_days_leave_the_board_as_they_age(spark, tmp_path):
     job = reports.RecentTopStations(spark, str(tmp_path / "job"))
 
