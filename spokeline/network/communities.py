@@ -1,53 +1,47 @@
-"""Communities of high modularity by a distributed Louvain method (Blondel et al., 2008).
+"""Communities of high modularity by a synchronous Louvain method, in joins and aggregates.
 
-Nodes are dealt into blocks with a bounded number of edges. In a sweep, each block moves its own
-nodes to their best neighbouring community while it takes all other nodes as fixed; Spark then
-exchanges the new memberships and deals again. Once sweeps stop paying, each community becomes one
-node of a smaller graph and the same is done there.
+In a sweep every node works out its best neighbouring community at once (Blondel et al., 2008; Lu,
+Halappanavar and Kalyanaraman, 2015). Moves that are each good alone can spoil each other, so a sweep
+counts only if it raises the modularity, and after a poor one only half as many nodes may move. When
+too little is left to gain, each community becomes one node of a smaller graph.
+
+Arcs are summed up in the tasks that hold them, so a hub's arcs never meet in one task, and nothing
+depends on how they are partitioned.
 """
 
 from __future__ import annotations
 
-import math
-import sys
+from dataclasses import replace
+from itertools import count
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.operators.lookup import Measured, lookup, measure
 from spokeline.storage import checkpoint_with_totals
 
-# Shipped with each task, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_DRAWS = 1 << 30
 
-# A sweep, or a level, that adds less modularity than this is the last.
-_MIN_GAIN = 1e-4
-# Blocks can keep undoing each other's moves, so a level is contracted after this many sweeps.
-_MAX_SWEEPS = 16
 
+def communities(edges: DataFrame, least_gain: float = 1e-3) -> DataFrame:
+    """The ``community`` of each ``node`` of undirected edges ``src``, ``dst``, ``weight``.
 
-def communities(edges: DataFrame, arcs_per_block: int = 500_000) -> DataFrame:
-    """The ``community`` of each text ``node`` of undirected edges ``src``, ``dst``, ``weight``."""
+    It goes on for as long as a sweep or a level can add ``least_gain`` to the modularity.
+    """
     weight = F.col("weight").cast("double")
-    # Each edge in both directions, and at both ends an empty loop, along which a node's block
-    # learns the node's own community.
+    # Each edge in both directions, and at both ends an empty loop, which makes a node's own
+    # community one of its options.
     there, back = ("src", "dst", weight), ("dst", "src", weight)
     loops = ("src", "src", F.lit(0.0), "dst", "dst", F.lit(0.0))
     arcs = edges.select(F.stack(F.lit(4), *there, *back, *loops).alias("src", "dst", "weight"))
     levels = []
     while True:
         arcs, totals = checkpoint_with_totals(
-            arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight")),
-            arcs=F.count("*"),
-            weight=F.sum("weight"),
+            arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), weight=F.sum("weight")
         )
-        blocks = max(1, math.ceil(totals.arcs / arcs_per_block))
-        members, gain = _settle(arcs, blocks, totals.weight)
+        members, gain = _settle(arcs, totals.weight or 1.0, least_gain)
         levels.append(members)
-        if gain < _MIN_GAIN:
+        if gain < least_gain:
             break
         arcs = _relabel(_relabel(arcs, "src", members), "dst", members)
 
@@ -63,69 +57,49 @@ def _relabel(rows: DataFrame, column: str, members: Measured) -> DataFrame:
     return joined.withColumn(column, F.col("label")).drop("label")
 
 
-def _settle(arcs: DataFrame, blocks: int, total_weight: float) -> tuple[Measured, float]:
+def _settle(arcs: DataFrame, total_weight: float, least_gain: float) -> tuple[Measured, float]:
     """Sweep from one community per node until it stops paying: the members, and the gain."""
-    neighbours = (
-        arcs.groupBy("dst")
-        .agg(F.sum("weight").alias("community_weight"))
-        .withColumn("community", F.col("dst"))
+    degrees = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+    best = alone = _assess(arcs, measure(degrees.withColumn("community", F.col("node"))), total_weight)
+    moving_share, sweeps = 1.0, count()
+    while moving_share * best.totals.promise >= least_gain:
+        moves = F.pmod(F.xxhash64("node", F.lit(next(sweeps))), _DRAWS) < moving_share * _DRAWS
+        chosen = F.when(moves, F.col("target")).otherwise(F.col("community"))
+        moved = replace(best, rows=best.rows.withColumn("community", chosen))
+        trial = _assess(arcs, moved, total_weight)
+        gain = trial.totals.modularity - best.totals.modularity
+        best = trial if gain > least_gain / 1000 else best
+        moving_share /= 2 if gain < least_gain else 1
+    return best, best.totals.modularity - alone.totals.modularity
+
+
+def _assess(arcs: DataFrame, members: Measured, total_weight: float) -> Measured:
+    """Each node's best ``target``, the ``modularity`` as it is, and the ``promise`` of all moves."""
+    volumes = members.rows.groupBy(F.col("community").alias("option"))
+    volumes = volumes.agg(F.sum("degree").alias("volume"))
+    labelled = lookup(arcs, members.select(dst="node", option="community"), ["dst"])
+    links = labelled.groupBy(F.col("src").alias("node"), "option").agg(
+        F.sum("weight").alias("weight"), F.expr("sum(if(src = dst, 0, weight)) AS pull")
     )
-
-    def move(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        # Every other block rests. If all moved, neighbours would swap places instead of meeting.
-        return _move_nodes(block, total_weight, rests=key[0] % 2 == 1)
-
-    level_gain = 0.0
-    for sweep in range(_MAX_SWEEPS):
-        dealt = lookup(arcs, neighbours, ["dst"]).groupBy(
-            F.pmod(F.xxhash64("src", F.lit(sweep)), F.lit(blocks))
-        )
-        nodes = measure(
-            dealt.applyInPandas(move, "node string, community string, degree double, gain double"),
-            gain=F.zeroifnull(F.sum("gain")),
-        )
-        level_gain += nodes.totals.gain
-        if blocks == 1 or (nodes.totals.gain < _MIN_GAIN and sweep > 0):
-            break
-        weights = nodes.rows.groupBy("community").agg(F.sum("degree").alias("community_weight"))
-        neighbours = lookup(nodes.select("community", dst="node").rows, weights, ["community"])
-    return nodes, level_gain
-
-
-def _move_nodes(block: pd.DataFrame, total_weight: float, rests: bool) -> pd.DataFrame:
-    """Move a block's nodes, one at a time, as long as that raises modularity."""
-    block = block.sort_values(["src", "dst"])
-    codes, names = pd.factorize(pd.concat([block["src"], block["dst"]]))
-    src, dst = codes.reshape(2, -1)
-    weight = block["weight"].to_numpy()
-    degree = np.bincount(src, weight)
-    pull = np.where(src == dst, 0.0, weight)
-    first_arc = np.searchsorted(src, np.arange(len(degree) + 1))
-
-    label_codes, labels = pd.factorize(block["community"])
-    community = np.empty(len(names), np.int64)
-    community[dst] = label_codes
-    community_weight = np.empty(len(labels))
-    community_weight[label_codes] = block["community_weight"].to_numpy()
-
-    gain = np.zeros(len(degree))
-    moving = not rests
-    while moving:
-        moving = False
-        for node, own_weight in enumerate(degree):
-            own_arcs = slice(first_arc[node], first_arc[node + 1])
-            options, option_of_arc = np.unique(community[dst[own_arcs]], return_inverse=True)
-            community_weight[community[node]] -= own_weight
-            expected = own_weight * community_weight[options] / total_weight
-            merit = 2 * (np.bincount(option_of_arc, pull[own_arcs]) - expected) / total_weight
-            advantage = merit.max() - merit[np.searchsorted(options, community[node])]
-            if advantage > 1e-9 * own_weight / total_weight:
-                community[node] = options[merit.argmax()]
-                gain[node] += advantage
-                moving = True
-            community_weight[community[node]] += own_weight
-
-    own = slice(len(degree))
-    return pd.DataFrame(
-        {"node": names[own], "community": labels[community[own]], "degree": degree, "gain": gain}
+    options = lookup(links, members.select("node", "degree", "community"), ["node"])
+    options = lookup(options, volumes, ["option"])
+
+    degree, volume, is_own = F.col("degree"), F.col("volume"), F.col("option") == F.col("community")
+    others = F.when(is_own, volume - degree).otherwise(volume)
+    merit = 2 * (F.col("pull") - degree * others / total_weight) / total_weight
+    offer = F.struct(merit.alias("merit"), "volume", "option")
+    share = (F.col("weight") - degree * volume / total_weight) / total_weight
+    nodes = options.groupBy("node", "degree", "community").agg(
+        F.max(offer).alias("best"),
+        F.max(F.when(is_own, offer)).alias("own"),
+        F.sum(F.when(is_own, share)).alias("share"),
+    )
+    # A node that is alone only joins something bigger, or two of them would just swap places.
+    may_move = "own.volume > degree OR (best.volume, best.option) > (own.volume, own.option)"
+    choice = F.when(F.expr(f"best.merit > own.merit AND ({may_move})"), F.col("best")).otherwise(F.col("own"))
+    gain = choice["merit"] - F.col("own.merit")
+    return measure(
+        nodes.withColumns({"target": choice["option"], "gain": gain}).drop("best", "own"),
+        modularity=F.zeroifnull(F.sum("share")),
+        promise=F.zeroifnull(F.sum("gain")),
     )

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.operators.lookup import lookup, measure
+from spokeline.operators.lookup import lookup, measure, rows_per_task
 from spokeline.storage import checkpoint_with_totals
 
 # A cycle takes a step from each of these columns to the next, and ends with a checkpoint.
@@ -34,15 +34,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
         "last_change": F.zeroifnull(F.max(F.abs(changes[-1]))),
         "products": F.array(*(F.sum(one * other) for one in changes for other in changes)),
     }
-    flows = _flows(edges, damping).repartition("src").persist()
+    flows = _flows(edges, damping).repartition("src", "salt").persist()
     try:
-        state = flows.where("is_anchor").select(F.col("src").alias("node"))
+        state = flows.where("is_anchor").select(F.col("src").alias("node"), "salts")
         # Exact for the total of every part of the graph that nothing leaves.
         start, bound = F.lit(1 / (1 - damping)), math.inf
         while True:
-            state = state.select("node", start.alias(_ESTIMATES[0]))
+            state = state.select("node", "salts", start.alias(_ESTIMATES[0]))
             for estimate in _ESTIMATES[1:]:
-                state = _step(flows, state, estimate)
+                state = _step(flows.drop("salts"), state, estimate)
             state, totals = checkpoint_with_totals(state, **figures)
             if totals.last_change <= tolerance / 2:
                 return state.select("node", (last / F.lit(totals.total)).alias("score"))
@@ -54,20 +54,26 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
 
 
 def _flows(edges: DataFrame, damping: float) -> DataFrame:
-    """Each edge's share of its source, and an empty loop that keeps each node in the sums."""
+    """Each edge's share of its source, and an empty loop that keeps each node in the sums.
+
+    The edges of a hub are dealt into as many ``salts`` as they need tasks.
+    """
     both_ends = F.stack(F.lit(2), "src", "weight", "dst", F.lit(None)).alias("src", "weight")
-    nodes = measure(edges.select(both_ends).groupBy("src").agg(F.sum("weight").alias("leaving")))
-    share = damping * F.col("weight") / F.col("leaving")
-    real = lookup(edges, nodes, ["src"]).select("src", "dst", share, F.lit(False))
-    anchors = nodes.rows.select("src", F.col("src").alias("dst"), F.lit(0.0), F.lit(True))
-    return real.union(anchors).toDF("src", "dst", "share", "is_anchor")
+    salts = (F.floor(F.count("weight") / rows_per_task(edges.sparkSession)) + 1).alias("salts")
+    nodes = edges.select(both_ends).groupBy("src").agg(F.sum("weight").alias("leaving"), salts)
+    nodes = measure(nodes)
+    share, salt = damping * F.col("weight") / F.col("leaving"), F.pmod(F.xxhash64("dst"), "salts")
+    real = lookup(edges, nodes, ["src"]).select("src", "dst", share, F.lit(False), salt, "salts")
+    anchors = nodes.rows.selectExpr("src", "src AS dst", "0D", "true", "0L", "salts")
+    return real.union(anchors).toDF("src", "dst", "share", "is_anchor", "salt", "salts")
 
 
 def _step(flows: DataFrame, state: DataFrame, estimate: str) -> DataFrame:
     """Add an estimate. The edges stay in place; only one sum per node and task is shuffled."""
     earlier = state.columns[1:]
-    sources = state.withColumnRenamed("node", "src").hint("shuffle_hash")
-    return flows.join(sources, "src").groupBy(F.col("dst").alias("node")).agg(
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    sources = state.withColumnRenamed("node", "src").withColumn("salt", every_salt).hint("shuffle_hash")
+    return flows.join(sources, ["src", "salt"]).groupBy(F.col("dst").alias("node")).agg(
         *(F.expr(f"max(if(is_anchor, {name}, NULL)) AS {name}") for name in earlier),
         F.expr(f"1 + sum(share * {earlier[-1]}) AS {estimate}"),
     )

@@ -23,7 +23,9 @@ from spokeline.storage import checkpoint
 # Shipped with each task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_UNREACHED = np.iinfo(np.int64).max
+# Costs are added without a sign, where two of them can't overflow, and then cut to this.
+MAX_COST = 2**63 - 1
+_UNREACHED = 2**64 - 1
 
 
 def shortest_paths(
@@ -32,7 +34,7 @@ def shortest_paths(
     """Every ``node`` that the origins reach, with the least ``cost`` and the fewest ``hops`` at it.
 
     ``edges`` are rows of ``src``, ``dst`` and a whole, positive ``weight``. The search runs until
-    nothing improves, so chains of any length are found.
+    nothing improves, so chains of any length are found. A cost beyond ``MAX_COST`` is given as that.
     """
     ranges = checkpoint(edges.orderBy("src"))
     schema = f"node {edges.schema['src'].dataType.simpleString()}, cost bigint, hops int"
@@ -55,16 +57,16 @@ def shortest_paths(
 def _follow_edges(edges: pa.Table) -> pa.Table:
     """The paths that some edges add to the known ones, which they carry for their ``src``."""
     nodes, (src, dst) = number_nodes(edges)
-    weight = edges["weight"].to_numpy()
-    cost, hops = np.full(len(nodes), _UNREACHED), np.zeros(len(nodes), np.int32)
-    cost[src] = edges["cost"].fill_null(_UNREACHED).to_numpy()
+    weight = edges["weight"].to_numpy().astype(np.uint64)
+    cost, hops = np.full(len(nodes), _UNREACHED, np.uint64), np.zeros(len(nodes), np.int32)
+    cost[src] = edges["cost"].cast(pa.uint64()).fill_null(_UNREACHED).to_numpy()
     hops[src] = edges["hops"].fill_null(0).to_numpy()
 
     improved = np.zeros(len(nodes), bool)
     followed = np.flatnonzero(edges["is_new"].fill_null(False).to_numpy())
-    while len(followed := followed[weight[followed] < _UNREACHED - cost[src[followed]]]):
-        ends = dst[followed]
-        new_cost, new_hops = cost[src[followed]] + weight[followed], hops[src[followed]] + 1
+    while len(followed):
+        ends, new_hops = dst[followed], hops[src[followed]] + 1
+        new_cost = np.minimum(cost[src[followed]] + weight[followed], MAX_COST)
         best_first = np.lexsort((new_hops, new_cost))
         ends, firsts = np.unique(ends[best_first], return_index=True)
         new_cost, new_hops = new_cost[best_first[firsts]], new_hops[best_first[firsts]]
@@ -72,4 +74,4 @@ def _follow_edges(edges: pa.Table) -> pa.Table:
         ends = ends[wins]
         cost[ends], hops[ends], improved[ends] = new_cost[wins], new_hops[wins], True
         followed = np.flatnonzero(np.isin(src, ends))
-    return pa.table({"node": nodes, "cost": cost, "hops": hops}).filter(improved)
+    return pa.table({"node": nodes, "cost": cost.view(np.int64), "hops": hops}).filter(improved)

@@ -8,9 +8,11 @@ import pytest
 from spokeline.network import queries
 from spokeline.network.communities import communities
 from spokeline.network.pagerank import pagerank
-from spokeline.network.paths import shortest_paths
+from spokeline.network.paths import MAX_COST, shortest_paths
+from spokeline.operators.lookup import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
 from spokeline.operators.prepare import ROUTE
 from spokeline.sources.tables import read_trips
+from tests.support.builders import l1_trip, write_tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_graphs import connected_sets, dijkstra, exact_pagerank, louvain, modularity
 
@@ -41,6 +43,13 @@ def test_pagerank_converges_where_the_walk_swings_back_and_forth(spark):
     assert scores == pytest.approx(exact_pagerank(weights), rel=1e-3)
 
 
+def test_pagerank_is_the_same_when_a_hub_is_split(spark, settings):
+    weights = {("hub", str(n)): n + 1 for n in range(30)} | {("0", "hub"): 1}
+    settings({ROWS_PER_TASK_SETTING: 4})
+    scores = dict(rows_of(pagerank(edge_frame(spark, weights))))
+    assert scores == pytest.approx(exact_pagerank(weights), rel=1e-3)
+
+
 def test_pagerank_converges_on_a_long_one_way_ring(spark):
     weights = {(str(n), str((n + 1) % 23)): 1 for n in range(23)} | {("outside", "0"): 1}
     scores = dict(rows_of(pagerank(edge_frame(spark, weights))))
@@ -90,9 +99,16 @@ def test_paths_are_the_same_when_the_edges_are_cut_into_many_blocks(spark):
     }
     weights |= {("0", "far"): 2**62}
     origin = spark.createDataFrame([("0",)], ["node"])
-    beyond_any_sum = {("far", "too far"): 2**62}
+    beyond_any_sum = {("far", "too far"): 2**62, ("too far", "farther"): MAX_COST}
     found = shortest_paths(edge_frame(spark, weights | beyond_any_sum), origin, edges_at_once=7)
-    assert_same_rows(found, ((node, *path) for node, path in dijkstra(weights, "0").items()))
+    expected = dijkstra(weights, "0") | {"too far": (MAX_COST, 2), "farther": (MAX_COST, 3)}
+    assert_same_rows(found, ((node, *path) for node, path in expected.items()))
+
+
+def test_a_station_behind_an_absurdly_long_ride_is_still_reached(spark, tmp_path):
+    data_dir = write_tables(tmp_path, trips_l1=[l1_trip(tripduration="1e19")])
+    found = queries.travel_times_from_hub(spark, data_dir)
+    assert_same_rows(found, [("10", "10", 0, 0), ("20", "10", MAX_COST, 1)])
 
 
 def test_communities(spark, any_tables):
@@ -108,11 +124,21 @@ def test_communities(spark, any_tables):
     assert modularity(weights, community) >= 0.9 * modularity(weights, louvain(weights))
 
 
-def test_communities_are_as_good_when_the_graph_is_cut_into_many_blocks(spark):
+def test_communities_are_good_where_they_blend_into_each_other(spark):
     dice, weights = Random(2), Counter()
     while len(weights) < 4000:
         a = dice.randrange(600)
         b = dice.randrange(600) if dice.random() < 0.2 else (a + dice.randint(1, 25)) % 600
         weights[str(a), str(b + (a == b))] += dice.randint(1, 5)
-    found = dict(rows_of(communities(edge_frame(spark, weights), arcs_per_block=800)))
+    found = dict(rows_of(communities(edge_frame(spark, weights))))
     assert modularity(weights, found) >= 0.95 * modularity(weights, louvain(weights))
+
+
+def test_communities_do_not_depend_on_partitions_or_broadcasts(spark, settings):
+    weights = {(f"{town}{a}", f"{town}{b}"): 3 for town in "xyz" for a in range(4) for b in range(a)}
+    weights |= {("x0", "y0"): 1, ("y1", "z1"): 1}
+    found = rows_of(communities(edge_frame(spark, weights).coalesce(1)))
+    assert len({community for _, community in found}) == 3
+    assert all(node[0] == community[0] for node, community in found)
+    settings({BROADCAST_LIMIT_SETTING: 0, ROWS_PER_TASK_SETTING: 3})
+    assert_same_rows(communities(edge_frame(spark, weights).repartition(5)), found)
