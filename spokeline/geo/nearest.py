@@ -1,15 +1,20 @@
-"""Finding the nearest station by a grid join, which pairs a point only with stations around it."""
+"""Finding the nearest station by a grid join, which pairs a point only with stations around it.
+
+Space is cut into cubes as wide as the search reaches, and a point starts with the 27 around it. For
+as long as any cube holds a crowd, the cubes are cut finer. At each step a point keeps only those that
+could hold something nearer than a station it has already seen, so it never meets a whole crowd.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeline.functions.geometry import distance_m, in_space, is_valid, point
-from spokeline.operators.harmonize import combine
-from spokeline.operators.lookup import lookup
+from spokeline.functions.geometry import Point, distance_m, in_space, is_valid, point
+from spokeline.operators.lookup import Measured, lookup, measure
 from spokeline.operators.ranking import top_k_per_group
 from spokeline.storage import checkpoint
 
@@ -17,65 +22,79 @@ from spokeline.storage import checkpoint
 TIE_M = 0.001
 
 _START = ("start_lat", "start_lng")
-_CUBE = ("cube_x", "cube_y", "cube_z")
+_AXES = "xyz"
+_CUTS_PER_EDGE = 4
 
 
 def nearest_stations(
-    trips: DataFrame, positions: DataFrame, within_m: float = 500.0, crowd: int = 64
+    trips: DataFrame, positions: DataFrame, within_m: float = 500.0, crowd: int = 16
 ) -> DataFrame:
     """The trips that began away from a dock, with ``nearest_station_id`` and ``distance_m``.
 
     Both are null if no station is ``within_m`` metres. Of equally near stations, the one with more
-    recorded points wins, then the smaller id. Where a point would meet more than ``crowd``
-    stations, the search starts with a smaller radius and widens only for the points left over.
+    recorded points wins, then the smaller id. A cube with over ``crowd`` stations is cut finer.
     """
     dockless = trips.where(F.col("start_station_id").isNull() & is_valid(point("start_")))
-    stations = checkpoint(_preferred(positions, ["lat", "lng"]))
-    pending = dockless.select(*_START).distinct()
-    found = []
-    for radius in _narrower_radii(stations, within_m, crowd):
-        found.append(checkpoint(_nearest_within(pending, stations, radius, within_m)))
-        pending = pending.join(found[-1], list(_START), "left_anti")
-    found.append(_nearest_within(pending, stations, within_m, within_m))
-    return lookup(dockless, combine(found), _START, "left")
-
-
-def _narrower_radii(stations: DataFrame, within_m: float, crowd: int) -> list[float]:
-    """Ascending radii to try before ``within_m``, such that the search starts without a crowd."""
-
-    def is_crowded(radius: float) -> bool:
-        cubes = _cubes_in_reach(stations, radius).groupBy(*_CUBE).count()
-        return not cubes.where(F.col("count") > crowd).isEmpty()
-
-    radii = [within_m]
-    while radii[0] > TIE_M and is_crowded(radii[0]):
-        radii.insert(0, radii[0] / 4)
-    return radii[:-1]
-
-
-def _nearest_within(
-    points: DataFrame, stations: DataFrame, radius: float, within_m: float
-) -> DataFrame:
-    """The points that have a station within ``radius``, with the nearest."""
-    distance, least = F.col("distance_m"), F.col("least")
-    cubes = {name: F.floor(axis / radius) for name, axis in zip(_CUBE, in_space(point("start_")))}
-    pairs = (
-        lookup(points.withColumns(cubes), _cubes_in_reach(stations, radius), _CUBE)
-        .withColumn("distance_m", distance_m(point("start_"), point()))
-        .where(distance <= min(radius + TIE_M, within_m))
-        .withColumn("least", F.min(distance).over(Window.partitionBy(*_START)))
+    pairs = candidate_pairs(dockless.select(*_START).distinct(), positions, within_m, crowd)
+    least = F.min("distance_m").over(Window.partitionBy(*_START))
+    tied = pairs.withColumn("least", least).where(F.col("distance_m") <= F.col("least") + TIE_M)
+    nearest = _preferred(tied, _START).withColumnRenamed("station_id", "nearest_station_id")
+    return lookup(dockless, nearest.select(*_START, "nearest_station_id", "distance_m"), _START, "left")
+
+
+def candidate_pairs(points: DataFrame, positions: DataFrame, within_m: float, crowd: int) -> DataFrame:
+    """Each point with the few stations that may be its nearest, and their ``distance_m``."""
+    stations, edge = checkpoint(_preferred(positions, ["lat", "lng"])), within_m + 2 * TIE_M
+    shifts = F.explode(F.lit([list(shift) for shift in product((-1, 0, 1), repeat=len(_AXES))]))
+    shifted = F.zip_with(_cube(point(), edge), "shift", lambda step, by: step + by)
+    members = stations.withColumn("shift", shifts).withColumn("cube", shifted)
+    points = points.withColumns({"cube": _cube(point("start_"), edge), "bound": F.lit(within_m)})
+    while True:
+        parts = _parts(members, edge)
+        points = checkpoint(_promising(points, parts))
+        members = stations.withColumn("cube", _cube(point(), edge))
+        if parts.totals.fullest <= crowd or edge < TIE_M:
+            break
+        edge /= _CUTS_PER_EDGE
+    pairs = lookup(points, members, ["cube"])
+    pairs = pairs.withColumn("distance_m", distance_m(point("start_"), point()))
+    return pairs.where(F.col("distance_m") <= F.least(F.col("bound") + TIE_M, F.lit(within_m)))
+
+
+def _cube(place: Point, edge: float) -> Column:
+    return F.array(*(F.floor(axis / edge) for axis in in_space(place)))
+
+
+def _parts(members: DataFrame, edge: float) -> Measured:
+    """Each ``part`` of a ``cube`` that has stations: the box around them, and a ``sample`` of one."""
+    sides = [
+        side(axis).alias(f"{side.__name__}_{name}")
+        for axis, name in zip(in_space(point()), _AXES)
+        for side in (F.min, F.max)
+    ]
+    parts = members.groupBy("cube", _cube(point(), edge).alias("part")).agg(
+        *sides, F.min(F.struct(*point())).alias("sample"), F.count("*").alias("stations")
     )
-    nearest = _preferred(pairs.where((least <= radius) & (distance <= least + TIE_M)), _START)
-    return nearest.select(*_START, F.col("station_id").alias("nearest_station_id"), distance)
+    return measure(parts, fullest=F.zeroifnull(F.max("stations")))
 
 
-def _cubes_in_reach(stations: DataFrame, radius: float) -> DataFrame:
-    """Each station once for every cube, of edge ``radius``, that may hold a point that near."""
-    reach = radius + 2 * TIE_M
-    for name, axis in zip(_CUBE, in_space(point())):
-        span = F.sequence(F.floor((axis - reach) / radius), F.floor((axis + reach) / radius))
-        stations = stations.withColumn(name, F.explode(span))
-    return stations
+def _promising(points: DataFrame, parts: Measured) -> DataFrame:
+    """Move each point on to the parts of its cubes whose boxes lie within its ``bound``."""
+    outside = (
+        F.greatest(F.col(f"min_{name}") - axis, axis - F.col(f"max_{name}"), F.lit(0))
+        for axis, name in zip(in_space(point("start_")), _AXES)
+    )
+    in_reach = F.col("to_box") <= F.col("bound") + 2 * TIE_M
+    to_sample = distance_m(point("start_"), point("sample."))
+    return (
+        lookup(points, parts, ["cube"])
+        .withColumn("to_box", F.sqrt(sum(length**2 for length in outside)))
+        .where(in_reach)
+        .select(*_START, "to_box", "part", F.least("bound", to_sample).alias("bound"))
+        .withColumn("bound", F.min("bound").over(Window.partitionBy(*_START)))
+        .where(in_reach)
+        .select(*_START, "bound", F.col("part").alias("cube"))
+    )
 
 
 def _preferred(stations: DataFrame, group: Sequence[str]) -> DataFrame:

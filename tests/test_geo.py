@@ -4,10 +4,11 @@ from itertools import product
 from random import Random
 from statistics import fmean
 
+import numpy as np
 import pytest
 
 from spokeline.geo import maps, queries
-from spokeline.geo.nearest import nearest_stations
+from spokeline.geo.nearest import candidate_pairs, nearest_stations
 from spokeline.geo.positions import station_positions
 from spokeline.schema import L2
 from spokeline.sources.tables import read_trips
@@ -78,6 +79,32 @@ def test_nearest_station_among_crowded_stations(spark, tmp_path):
     assert_matches_sql(found, queries.nearest_station, data_dir)
 
 
+def test_a_point_near_a_crowd_meets_only_a_few_of_its_stations(spark):
+    def place(north, east):
+        return 10 + north * METRE, east * METRE / math.cos(math.radians(10))
+
+    dice = Random(5)
+    crowd = [(str(n), 1, *place(dice.uniform(-20, 20), dice.uniform(-20, 20))) for n in range(4000)]
+    crowd += [("nearer", 1, *place(30.0005, 0)), ("busier", 2, *place(30, 0))]
+    points = [place(400 * math.cos(n), 400 * math.sin(n)) for n in range(200)]
+    stations = spark.createDataFrame(crowd, "station_id string, points long, lat double, lng double")
+    ridden = trips(spark, starts(points))
+    pairs = candidate_pairs(ridden.select("start_lat", "start_lng"), stations, 500.0, crowd=16)
+    assert pairs.count() < 10 * len(points)
+
+    def nearest(lat, lng):
+        lats, lngs = np.radians([station[2:] for station in crowd]).T
+        north, east = np.sin((lats - math.radians(lat)) / 2), np.sin((lngs - math.radians(lng)) / 2)
+        chords = np.sqrt(north**2 + np.cos(lats) * math.cos(math.radians(lat)) * east**2)
+        metres = 2 * 6_371_000 * np.arcsin(chords)
+        tied = (crowd[index] for index in np.flatnonzero(metres <= metres.min() + 0.001))
+        return min(tied, key=lambda station: (-station[1], station[0]))[0]
+
+    assert nearest(*points[0]) == "busier"
+    found = nearest_stations(ridden, stations).select("start_lat", "start_lng", "nearest_station_id")
+    assert_same_rows(found, ((*point, nearest(*point)) for point in points))
+
+
 def test_hotspots(spark, any_tables):
     cells = defaultdict(list)
     for row, side in product(read_rows(any_tables, "trips_l2"), ("start", "end")):
