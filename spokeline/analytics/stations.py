@@ -89,11 +89,12 @@ def trending(trips: DataFrame, k: int = 10, days: int = RECENT_DAYS) -> DataFram
     The last date and the ``days`` before it are compared with as many dates before those.
     """
     days_ago, change = F.col("days_ago"), F.col("change")
-    aged = trips.withColumn("days_ago", F.datediff(last_start_date(trips), "start_date"))
+    daily = checkpoint(trips.groupBy("start_date", "start_station_id").count())
+    aged = daily.withColumn("days_ago", F.datediff(last_start_date(daily), "start_date"))
     compared = aged.where(F.col("start_station_id").isNotNull() & (days_ago <= 2 * days + 1))
     counts = compared.groupBy("start_station_id").agg(
-        F.count_if(days_ago <= days).alias("recent_count"),
-        F.count_if(days_ago > days).alias("earlier_count"),
+        F.sum(F.when(days_ago <= days, F.col("count")).otherwise(0)).alias("recent_count"),
+        F.sum(F.when(days_ago > days, F.col("count")).otherwise(0)).alias("earlier_count"),
     )
     moved = (
         counts.withColumn("change", F.col("recent_count") - F.col("earlier_count"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.operators.ranking import RECENT_DAYS
+from spokeline.schema import L2
 
 
 class Holdout(NamedTuple):
@@ -28,3 +29,8 @@ def hold_out_recent(trips: DataFrame, days: int = RECENT_DAYS) -> Holdout:
     first_date = F.date_sub(last_date, days)
     is_recent = F.col("start_date") >= first_date
     return Holdout(trips.where(~is_recent), trips.where(is_recent), first_date, last_date)
+
+
+def hold_out_located(trips: DataFrame) -> Holdout:
+    """The split for models that need coordinates, which only the newer ``layout`` has."""
+    return hold_out_recent(trips.where(F.col("layout") == L2.name))

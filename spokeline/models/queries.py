@@ -13,19 +13,18 @@ from spokeline.models.anomalies import score_trips
 from spokeline.models.demand import backtest, daily_departures
 from spokeline.models.destination import DestinationModel
 from spokeline.models.duration import DurationModel, measurable
-from spokeline.models.holdout import hold_out_recent
+from spokeline.models.holdout import hold_out_located, hold_out_recent
 from spokeline.models.rider_type import RiderTypeModel, is_casual
 from spokeline.models.scorecard import scorecard
 from spokeline.models.station_clusters import cluster_stations
-from spokeline.operators.prepare import ROUTE, on_routes
-from spokeline.schema import L2
+from spokeline.operators.prepare import ROUTE, on_routes, prepare
 from spokeline.sources.tables import read_prepared_trips, read_trips
 from spokeline.storage import checkpoint
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted duration of recent trips, from their two points, start, bike and rider type."""
-    split = hold_out_recent(read_prepared_trips(spark, data_dir, L2))
+    split = hold_out_located(prepare(read_trips(spark, data_dir)))
     model = DurationModel.fit(split.earlier)
     predicted = _predict(model, measurable(split.held_out), "predicted_duration")
     return predicted.select("ride_id", "started_at", "tripduration", "predicted_duration")
@@ -33,7 +32,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rider_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each recent trip was a casual rider's."""
-    split = hold_out_recent(read_prepared_trips(spark, data_dir, L2))
+    split = hold_out_located(prepare(read_trips(spark, data_dir)))
     predicted = _predict(RiderTypeModel.fit(split.earlier), split.held_out, "casual_probability")
     label = is_casual().alias("is_casual")
     return predicted.select("ride_id", "started_at", label, "casual_probability")
@@ -54,7 +53,7 @@ def destination_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each predictive model's error on the last two weeks, beside that of a naive guess."""
-    return scorecard(read_prepared_trips(spark, data_dir))
+    return scorecard(read_trips(spark, data_dir))
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

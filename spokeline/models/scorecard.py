@@ -10,22 +10,28 @@ from pyspark.sql import functions as F
 from spokeline.models.demand import backtest, daily_departures
 from spokeline.models.destination import DestinationModel
 from spokeline.models.duration import DurationModel, measurable
-from spokeline.models.holdout import Holdout, hold_out_recent
+from spokeline.models.holdout import Holdout, hold_out_located, hold_out_recent
 from spokeline.models.rider_type import RiderTypeModel, is_casual
 from spokeline.operators.harmonize import combine
-from spokeline.operators.prepare import on_routes
-from spokeline.storage import checkpoint
+from spokeline.operators.prepare import ROUTE, on_routes, prepare
+from spokeline.storage import checkpoint, spill
+
+_USED_COLUMNS = (
+    *("layout", "rideable_type", "member_casual", "birthyear", *ROUTE),
+    *("started_at", "ended_at", "tripduration", "start_lat", "start_lng", "end_lat", "end_lng"),
+)
 
 
 def scorecard(trips: DataFrame) -> DataFrame:
     """Per ``model``, the mean ``error`` and ``baseline_error`` over its held-out ``cases``.
 
-    Lower is better in every ``metric``. A model with nothing to learn from, or to be judged on,
-    among the prepared trips has no row.
+    Lower is better in every ``metric``. Each model is split and fitted as it is on its own. One with
+    nothing to learn from, or to be judged on, has no row. The canonical trips, with their
+    ``layout``, are read once.
     """
-    split = hold_out_recent(trips)
-    days = hold_out_recent(checkpoint(daily_departures(trips)))
-    lines = [_duration(split), _rider_type(split), _destination(split), _demand(days)]
+    trips = prepare(spill(trips.select(*_USED_COLUMNS)))
+    located, days = hold_out_located(trips), hold_out_recent(checkpoint(daily_departures(trips)))
+    lines = _duration(located), _rider_type(located), _destination(hold_out_recent(trips)), _demand(days)
     return combine(line for line in lines if line is not None).where(F.col("cases") > 0)
 
 
@@ -70,8 +76,9 @@ def _destination(split: Holdout) -> DataFrame | None:
 
 
 def _demand(days: Holdout) -> DataFrame:
-    """Against one number for all stations and dates."""
-    station_days = F.count_distinct("start_station_id") * F.count_distinct("start_date")
+    """Against one number for all stations and calendar dates."""
+    dates = F.datediff(days.first_date, F.min("start_date"))
+    station_days = F.count_distinct("start_station_id") * dates
     mean = days.earlier.dropna().agg(F.try_divide(F.sum("departures"), station_days)).scalar()
     cases = backtest(days).withColumn("baseline", mean)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -15,8 +16,11 @@ from spokeline.functions.dates import is_weekend, utc_hour
 from spokeline.operators.tally import known_groups
 from spokeline.storage import checkpoint
 
+log = logging.getLogger(__name__)
+
 # The 24 hours of a weekday, then those of a weekend day.
 _SLOTS = 48
+_MOST_ITERATIONS = 100
 
 
 def hourly_profiles(trips: DataFrame, min_departures: int = 10) -> DataFrame:
@@ -61,10 +65,13 @@ def _best_k_means(profiles: DataFrame, k: int, seeds: range) -> KMeansModel:
     """One run can stop in a poor optimum or leave a cluster empty, so several run side by side."""
 
     def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=k, seed=seed, initSteps=k, maxIter=100, tol=5e-4)
+        learner = KMeans(k=k, seed=seed, initSteps=k, maxIter=_MOST_ITERATIONS, tol=5e-4)
         return learner.setPredictionCol("cluster").fit(profiles)
 
     spark = profiles.sparkSession
     with ThreadPoolExecutor(len(seeds)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(fit), seed) for seed in seeds]
-    return min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)
+    best = min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MOST_ITERATIONS:
+        log.warning("The station clusters hadn't settled after %d iterations", _MOST_ITERATIONS)
+    return best

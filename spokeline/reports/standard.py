@@ -8,11 +8,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline.operators.prepare import MAX_AGE, MIN_AGE
-from spokeline.operators.ranking import RECENT_DAYS, recent_days, top_k_per_group
+from spokeline.operators.ranking import RECENT_DAYS, top_k_per_group
 from spokeline.operators.tally import mean_duration, tally
 
 # A station is its id together with its name, so a renamed station counts as two.
@@ -38,9 +38,17 @@ def most_popular_starting_station_per_month(trips: DataFrame) -> DataFrame:
 
 
 def top_stations_of_recent_days(trips: DataFrame, k: int = 3, days: int = RECENT_DAYS) -> DataFrame:
-    """The ``k`` busiest start stations on the data's last date and each of the ``days`` before."""
-    leaders = busiest_stations(recent_days(trips, days), ["start_date"], k)
-    return leaders.orderBy("start_date", "rank")
+    """The ``k`` busiest start stations on the data's last date and each of the ``days`` before.
+
+    The leaders of all dates are found first, so that one scan serves for the last date too. Trips
+    without a station are ranked apart until then, because they may be the ones that set it.
+    """
+    counts = station_counts(trips, ["start_date"]).withColumn("docked", F.isnotnull("start_station_id"))
+    leaders = top_k_per_group(counts, ["start_date", "docked"], _busiest_first(), k)
+    # At most two times k rows per calendar date meet in this window.
+    age = F.datediff(F.max("start_date").over(Window.partitionBy()), "start_date")
+    recent = leaders.withColumn("age", age).where(F.col("docked") & (F.col("age") <= days))
+    return recent.drop("docked", "age").orderBy("start_date", "rank")
 
 
 def duration_by_gender(trips: DataFrame, genders: Sequence[str] = GENDERS) -> DataFrame:
@@ -79,7 +87,11 @@ def station_counts(trips: DataFrame, period: Sequence[str] = ()) -> DataFrame:
 def busiest_stations(trips: DataFrame, period: Sequence[str], k: int) -> DataFrame:
     """Each period's ``k`` busiest start stations. Ties go to the smaller id as text, then name."""
     counts = station_counts(trips.where(F.col("start_station_id").isNotNull()), period)
-    return top_k_per_group(counts, period, [F.desc("station_count"), *STATION], k)
+    return top_k_per_group(counts, period, _busiest_first(), k)
+
+
+def _busiest_first() -> list[Column | str]:
+    return [F.desc("station_count"), *STATION]
 
 
 @dataclass(frozen=True)
