@@ -34,6 +34,7 @@ LABELLERS = (
     ),
 )
 _EXAMPLES_PER_TASK = 1000
+_LENGTH_WEIGHT = 3
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,9 @@ def train_quality_classifier(
     good = label_model.posterior()
     classes = F.stack(F.lit(2), F.lit(1.0), good, F.lit(0.0), 1 - good).alias("label", "weight")
     examples = _with_features(with_signals(sample), buckets).select("features", classes)
+    # The lasso keeps the scorer from learning single examples by their rare words.
     regression = LogisticRegression(
-        weightCol="weight", regParam=1e-5, standardization=False, maxIter=60, tol=1e-5
+        weightCol="weight", regParam=3e-3, elasticNetParam=1.0, maxIter=40, tol=1e-4
     )
     # A fresh model holds on to its training data and session, which tasks can't be sent.
     folder = f"{scratch_folder(spark, 'quality')}/scorer"
@@ -95,11 +97,8 @@ def _with_features(texts: DataFrame, buckets: int) -> DataFrame:
 
 
 def _word_terms(words: Column) -> Column:
-    """Each word once, one and the same term for all repeats, and one for the order of length."""
-
-    def terms(distinct: Column) -> Column:
-        repeats = F.array_repeat(F.lit("<repeat>"), ((F.size(words) - F.size(distinct)) ** 0.5).cast("int"))
-        length = F.concat(F.lit("<length>"), F.floor(F.log2(F.size(words) + 1)))
-        return F.concat(distinct, repeats, F.array_repeat(length, 3))
-
-    return let(F.array_distinct(words), terms)
+    """Each word once, a term for each word that echoes the last, and one for the text's length."""
+    echoes = F.filter(words, lambda word, place: word == F.get(words, place - 1))
+    length = F.concat(F.lit("<length>"), F.floor(F.log2(F.size(words) + 1)))
+    marks = F.array_repeat(F.lit("<echo>"), F.size(echoes)), F.array_repeat(length, _LENGTH_WEIGHT)
+    return F.concat(F.array_distinct(words), *marks)
