@@ -23,6 +23,7 @@ MOST_RULES = 12
 _BELIEF_ON_GOOD, _BELIEF_ON_BAD, _BELIEVED_GOOD_SHARE = 0.98, 0.5, 0.8
 _BELIEF_WEIGHT = 10
 _TOLERANCE = 1e-7
+_MOST_ITERATIONS = 5000
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def fit_label_model(rows: DataFrame, rules: Sequence[Rule]) -> LabelModel:
 
     share = _BELIEVED_GOOD_SHARE
     on_good, on_bad = np.full(len(rules), _BELIEF_ON_GOOD), np.full(len(rules), _BELIEF_ON_BAD)
-    while True:
+    for _ in range(_MOST_ITERATIONS):
         earlier = np.hstack([share, on_good, on_bad])
         for_weights, against_weights = _vote_weights(on_good, on_bad)
         evidence = in_favour @ for_weights + against @ against_weights
@@ -83,8 +84,8 @@ def fit_label_model(rows: DataFrame, rules: Sequence[Rule]) -> LabelModel:
         on_good = _rate(good @ in_favour, good @ against, _BELIEF_ON_GOOD)
         on_bad = np.maximum(_rate(bad @ against, bad @ in_favour, _BELIEF_ON_BAD), 1 - on_good)
         if np.abs(np.hstack([share, on_good, on_bad]) - earlier).max() < _TOLERANCE:
-            accuracies = tuple(on_good.tolist()), tuple(on_bad.tolist())
-            return LabelModel(tuple(rules), float(share), *accuracies)
+            break
+    return LabelModel(tuple(rules), float(share), tuple(on_good.tolist()), tuple(on_bad.tolist()))
 
 
 def _vote_weights(on_good: np.ndarray, on_bad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -113,45 +113,48 @@ class PassageFinder:
         # A document has one match per seed, so its own length bounds these sets.
         pairs = matches.groupBy(*_DOC, *_SOURCE)
         pairs = pairs.agg(F.collect_set(_packed("start", "source_start")).alias("matches"))
-
-        def chains(packed: list[int]) -> list[list[Anchor]]:
-            unpacked = (divmod(match, 1 << 32) for match in packed)
-            return list(chains_of(anchors_of(unpacked, seed_words, self.spacing)))
-
-        def step(matches: pa.Array) -> tuple:
-            return (list(map(chains, matches.to_pylist())),)
-
+        step = partial(_chain_matches, seed_words, self.spacing)
         chained = annotate(pairs, ["matches"], step, _CHAINS, _MATCHES_AT_ONCE)
         rows = chained.select(*_DOC, *_SOURCE, F.explode("chains").alias("chain"))
         return spill(rows.withColumn("number", F.monotonically_increasing_id()))
 
     def _align(self, texts: DataFrame, chains: DataFrame) -> DataFrame:
-        def step(*columns: pa.Array) -> tuple:
-            return (list(map(self._align_chain, *(column.to_pylist() for column in columns))),)
-
+        step = partial(_align_chains, self.min_words, self.min_similarity)
         inputs, outputs = ["words", "source_words", "chain"], f"found array<struct<{_ALIGNED}>>"
         aligned = annotate(chains.join(_excerpts(texts, chains), "number"), inputs, step, outputs)
         passages = aligned.select(*_DOC, "source_id", F.inline("found"))
         order = "start", "end", "source_id", "source_start", "source_end", "similarity"
         return spill(passages.select(*_DOC, *order))
 
-    def _align_chain(self, words: bytes, source_words: bytes, chain: list[dict]) -> list[tuple]:
+
+def _chain_matches(seed_words: int, spacing: int, matches: pa.Array) -> tuple:
+    def chains(packed: list[int]) -> list[list[Anchor]]:
+        unpacked = (divmod(match, 1 << 32) for match in packed)
+        return list(chains_of(anchors_of(unpacked, seed_words, spacing)))
+
+    return (list(map(chains, matches.to_pylist())),)
+
+
+def _align_chains(min_words: int, min_similarity: float, *columns: pa.Array) -> tuple:
+    def passages(words: bytes, source_words: bytes, chain: list[dict]) -> list[tuple]:
         anchors = [Anchor(**anchor) for anchor in chain]
-        offset, source_offset = (max(at // _PAGE_WORDS - 1, 0) * _PAGE_WORDS for at in anchors[0][:2])
-        within = [Anchor(at - offset, source_at - source_offset, n) for at, source_at, n in anchors]
+        shift, source_shift = (max(at // _PAGE_WORDS - 1, 0) * _PAGE_WORDS for at in anchors[0][:2])
+        within = [Anchor(at - shift, source_at - source_shift, n) for at, source_at, n in anchors]
         excerpts = memoryview(words).cast("I"), memoryview(source_words).cast("I")
         return [
             (
-                found.start + offset,
-                found.end + offset,
-                found.source_start + source_offset,
-                found.source_end + source_offset,
+                found.start + shift,
+                found.end + shift,
+                found.source_start + source_shift,
+                found.source_end + source_shift,
                 found.similarity,
             )
-            for found in align(*excerpts, within, self.min_similarity)
-            if found.end - found.start >= self.min_words and found.similarity >= self.min_similarity
+            for found in align(*excerpts, within, min_similarity)
+            if found.end - found.start >= min_words and found.similarity >= min_similarity
         ]
 
+    return (list(map(passages, *(column.to_pylist() for column in columns))),)
+
 
 def _key() -> list[Column]:
     return [F.col("doc_id"), F.hash("text").alias("version")]

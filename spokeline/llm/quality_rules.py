@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokeline.llm.label_model import Rule, fit_label_model
 from spokeline.llm.signals import with_signals
-from spokeline.storage import spill
+from spokeline.storage import checkpoint
 
 RULES = (
     Rule.on("length", "n_words", good=">= 50", bad="< 10"),
@@ -49,7 +49,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
     empty result. Texts are measured whole and once, by built-in functions and without a shuffle.
     ``text`` itself isn't returned, because the measured rows are stored while the model is fitted.
     """
-    measured = spill(with_signals(docs).drop("text"))
+    measured = checkpoint(with_signals(docs).drop("text"))
     quality = fit_label_model(measured, rules).posterior()
     objections = F.array(*(F.when(rule.vote() < 0, rule.name) for rule in rules))
     base_failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")

@@ -34,8 +34,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, learnt from the labels that aren't held out."""
-    docs = _texts(spark, data_dir)
-    scored = toxicity_model_of(docs, data_dir).score(docs)
+    scored = toxicity_model_of(spark, data_dir).score(_texts(spark, data_dir))
     held_out = is_held_out(F.col("doc_id")).alias("held_out")
     return scored.select("doc_id", held_out, "score", "predicted", "bytes_saved")
 
@@ -120,11 +119,11 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_model_of(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """A model trained on those documents that have a label in the folder and aren't held out."""
-    labels = read_corpus_table(docs.sparkSession, data_dir, "labels").select("doc_id", "toxic")
+def toxicity_model_of(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model trained on the folder's documents that have a label and aren't held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "toxic")
     usable = labels.dropna().where(~is_held_out(F.col("doc_id"))).distinct()
-    return train_toxicity_model(lookup(docs.select("doc_id", "text"), usable, ["doc_id"]))
+    return train_toxicity_model(lookup(_texts(spark, data_dir), usable, ["doc_id"]))
 
 
 def default_tokenizer(folder: str | None = None) -> BpeTokenizer:
