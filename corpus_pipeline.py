@@ -1,7 +1,7 @@
 """From raw documents to token ids: toxicity, near duplicates, test sets, secrets, encoding.
 
 Each stage takes a session, the documents that the stage before has kept, and the data folder with
-the ``labels`` and ``benchmark`` tables. All but the last return documents with the columns that they
+the labelled documents and the ``benchmark``. All but the last return documents with the columns that they
 were given, whatever these are named, and with ``n_chars`` following any edit of the text. Nulls may
 be anywhere, a null text counts as empty, texts are read whole, and no documents give no documents.
 """
@@ -19,8 +19,9 @@ from spokeline.storage import is_finished, literal_path, replace_table, scratch_
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled documents finds toxic. Empty texts and repeated rows stay."""
-    return revise(docs, lambda rows: toxicity_model_of(rows, sf_dir).score(rows).where("predicted = 0"))
+    """Drop what a model of the folder's labels finds toxic. Empty texts and repeated rows stay."""
+    model = toxicity_model_of(spark, sf_dir)
+    return revise(docs, lambda rows: model.score(rows).where("predicted = 0"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
