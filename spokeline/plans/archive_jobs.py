@@ -23,8 +23,8 @@ from spokeline.storage import (
     check_replaceable,
     exists,
     is_finished,
-    literal_path,
     new_folder_name,
+    read_like,
     replace_table,
 )
 
@@ -75,7 +75,7 @@ def ingest_archives(spark: SparkSession, data_folder: str, table_folder: str) ->
     if not _announce(entries) and is_finished(spark, table_folder):
         log.warning("Keeping %s: no trip file in %s could be loaded", table_folder, data_folder)
         _keep_apart(entries)
-        return spark.read.schema(trips.schema).parquet(literal_path(table_folder)).select(trips.columns)
+        return read_like(trips, table_folder)
     landed = replace_table(trips.hint("rebalance", *_SPLIT_BY), table_folder, _SPLIT_BY)
     write_csv(entries, f"{table_folder}/{LOAD_LOG}")
     return landed

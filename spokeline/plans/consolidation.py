@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.functions.csv_text import base_name
@@ -19,7 +19,7 @@ from spokeline.quality.validation import broken_rules
 from spokeline.schema import L1, L2, TRIP_COLUMNS
 from spokeline.sources.archives import ENTRY, archive_entries, archive_trips, is_lopsided, rejects
 from spokeline.sources.tables import read_table
-from spokeline.storage import checkpoint, replace_table
+from spokeline.storage import checkpoint, replace_table, spill
 
 log = logging.getLogger(__name__)
 
@@ -57,13 +57,12 @@ def consolidate(sources: Mapping[str, DataFrame], folder: str) -> DataFrame:
     ``verdict=trusted``, or with its ``source`` and ``reasons`` under ``verdict=quarantine``, as do all
     trips without a ride id. The stored rows are then counted against those that were read.
 
-    It takes one scan and one shuffle, before which each task cuts a ride down to one row.
+    The sources are read once and shuffled once, before which each task cuts a ride down to one row.
     """
-    read = Observation()
     candidates = combine(_as_candidates(trips, name) for name, trips in sources.items())
     # Each trip without an id is a group of its own.
     apart = F.when(F.isnull("ride_id"), F.monotonically_increasing_id())
-    numbered = candidates.observe(read, F.count("*").alias("rows")).withColumn("apart", apart)
+    numbered = spill(candidates.withColumn("apart", apart))
     seen_in = (F.when(F.bool_or(F.col("version.source") == name), name) for name in sorted(sources))
     rides = numbered.groupBy("ride_id", "apart").agg(
         F.max("version").alias("winner"),
@@ -80,8 +79,8 @@ def consolidate(sources: Mapping[str, DataFrame], folder: str) -> DataFrame:
     counts = F.count_if(is_trusted), F.count_if(~is_trusted), F.zeroifnull(F.sum(F.col("copies") - 1))
     outcome = tuple(stored.agg(*counts).first())
     log.info("%d trips are trusted, %d are quarantined and %d lost to another version", *outcome)
-    if sum(outcome) != read.get["rows"]:
-        raise RuntimeError(f"trusted, quarantined and losing trips {outcome} aren't {read.get['rows']}")
+    if sum(outcome) != (expected := numbered.count()):
+        raise RuntimeError(f"trusted, quarantined and losing trips {outcome} aren't {expected}")
     return stored.where(is_trusted).select(*TRIP_COLUMNS, "copies", "sources")
 
 

@@ -83,7 +83,13 @@ def replace_table(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) ->
     check_replaceable(spark, folder)
     writer = rows.write.mode("overwrite").options(**_PARQUET_OPTIONS)
     writer.option("partitionOverwriteMode", "static").partitionBy(*split_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder)).select(rows.columns)
+    return read_like(rows, folder)
+
+
+def read_like(rows: DataFrame, folder: str) -> DataFrame:
+    """A Parquet table with the columns of some rows, in their order even if it is split by some."""
+    table = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+    return table.select([f"`{name.replace('`', '``')}`" for name in rows.columns])
 
 
 def check_replaceable(spark: SparkSession, folder: str) -> None:
