@@ -68,7 +68,8 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.01) -> Auto
         # States with the most evidence go first, since the test is sharpest for them.
         parent, symbol = max(frontier, key=lambda edge: edge[0].counts[edge[1]])
         state = parent.children[symbol]
-        if twin := next((other for other in settled if _compatible(other, state, significance)), None):
+        alike = (other for other in settled if _compatible(other, state, significance))
+        if twin := next(alike, None):
             parent.children[symbol] = twin
             _fold(state, twin)
         else:

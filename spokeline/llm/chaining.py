@@ -61,14 +61,16 @@ class _FenwickMaximum:
 
 
 def anchors_of(matches: Iterable[tuple[int, int]], seed_words: int, spacing: int) -> list[Anchor]:
-    """Fuse seeds that follow each other within ``spacing`` words at the same offset in both texts."""
+    """Fuse seeds that lie within ``spacing`` words and at the same offset between the texts."""
     runs: list[list[int]] = []
     for offset, start in sorted((source_start - start, start) for start, source_start in matches):
         if runs and runs[-1][0] == offset and start - runs[-1][2] <= spacing:
             runs[-1][2] = start
         else:
             runs.append([offset, start, start])
-    return sorted(Anchor(first, first + offset, last - first + seed_words) for offset, first, last in runs)
+    return sorted(
+        Anchor(first, first + offset, last - first + seed_words) for offset, first, last in runs
+    )
 
 
 def chains_of(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
@@ -124,7 +126,9 @@ def align(
         back = _extend(words[:start][::-1], source[:source_start][::-1], penalty)
         on = _extend(words[end:], source[source_end:], penalty)
         edits += back[2] + on[2]
-        yield Alignment(start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits)
+        yield Alignment(
+            start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits
+        )
 
 
 def _extend(

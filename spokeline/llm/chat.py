@@ -65,7 +65,9 @@ def link_tool_calls(turns: DataFrame, schemas: Mapping[str, Mapping]) -> DataFra
     results = traffic.where(is_result).withColumn("call_id", F.get("ids", 0))
 
     def mentions(column: str) -> DataFrame:
-        return callers.select(*_TURN, F.explode(column).alias("call_id"), F.lit(column).alias("use"))
+        return callers.select(
+            *_TURN, F.explode(column).alias("call_id"), F.lit(column).alias("use")
+        )
 
     owners = mentions("ids").groupBy(*_CALL).agg(F.min("turn_key").alias("owner"))
     owners = checkpoint(owners)
@@ -86,7 +88,9 @@ def link_tool_calls(turns: DataFrame, schemas: Mapping[str, Mapping]) -> DataFra
     unlinked = _hash_join(results, answers.select("conv_id", "answer.turn_key"), _TURN, "anti")
     others = turns.where(~is_traffic).unionByName(unlinked.select(turns.columns))
     every = linked.select(*turns.columns, "links").unionByName(others, allowMissingColumns=True)
-    rendered = annotate(every, ["text", "role", "turn", "links"], partial(_render, schemas), _OUTPUTS)
+    rendered = annotate(
+        every, ["text", "role", "turn", "links"], partial(_render, schemas), _OUTPUTS
+    )
     return rendered.drop("text", "turn_key", "links")
 
 
@@ -145,7 +149,9 @@ def _render(schemas: Mapping, texts: pa.Array, *columns: pa.Array) -> tuple:
     rows = []
     for text, role, turn, links in zip(as_strings(texts), *(each.to_pylist() for each in columns)):
         if role == "assistant" and OPENING_TAG in text:
-            messages, errors = _exchange(text, {link["call_id"]: link["text"] for link in links or ()}, schemas)
+            messages, errors = _exchange(
+                text, {link["call_id"]: link["text"] for link in links or ()}, schemas
+            )
         else:
             messages = [{"role": role, "content": text}]
             errors = ["unlinked_result"] * (role == "tool") + ["unknown_role"] * (role not in ROLES)
@@ -156,7 +162,7 @@ def _render(schemas: Mapping, texts: pa.Array, *columns: pa.Array) -> tuple:
 
 
 def _exchange(text: str, links: Mapping[str, str | None], schemas: Mapping) -> tuple[list, list]:
-    """An assistant turn and its results. ``links`` has a result, or None for an earlier turn's id."""
+    """An assistant turn and its results. In ``links``, None marks the id of an earlier turn."""
     prose, calls, malformed = read_calls(text)
     own, duplicates = {}, []
     for call in calls:
@@ -180,7 +186,11 @@ def _exchange(text: str, links: Mapping[str, str | None], schemas: Mapping) -> t
 
     listed = [call._asdict() for call in ordered + cyclic + duplicates]
     results = [
-        {"role": "tool", "tool_call_id": call.id, "content": read_object(links[call.id]).get("content")}
+        {
+            "role": "tool",
+            "tool_call_id": call.id,
+            "content": read_object(links[call.id]).get("content"),
+        }
         for call in ordered + cyclic
         if call.id in links
     ]

@@ -28,7 +28,9 @@ from spokeline.storage import spill
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SPANS = "array<struct<start: int, end: int>>"
-_OUTPUTS = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}, clean_text string"
+_OUTPUTS = (
+    f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}, clean_text string"
+)
 
 
 def decontaminate(
@@ -38,7 +40,7 @@ def decontaminate(
     block_bytes: int = 4 << 20,
     shard_bytes: int = SHARD_SIZE,
 ) -> DataFrame:
-    """Mark and remove every occurrence of a phrase of the ``benchmark`` items (``item_id``, ``text``).
+    """Mark and remove all phrases of the items of a ``benchmark`` (``item_id``, ``text``).
 
     A phrase is ``phrase_words`` consecutive words of an item, or all words of a shorter item. Words
     are those of ``folded_words``, so ASCII case and punctuation don't matter. Adds:
@@ -55,7 +57,8 @@ def decontaminate(
     The benchmark is measured and broadcast in blocks of about ``block_bytes``, with one pass over
     the documents for each. An index covers whole texts, of about ``shard_bytes`` together.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    items = items.dropna(subset="text").distinct()
     item_bytes = F.octet_length("text") + F.zeroifnull(F.octet_length("item_id"))
     blocks = (items.agg(F.sum(item_bytes)).first()[0] or 0) // block_bytes + 1
 
@@ -71,7 +74,7 @@ def decontaminate(
 
 
 def _phrases_of(items: Sequence[tuple[str | None, str]], size: int) -> tuple:
-    """The items' vocabulary, their distinct phrases as rows of codes, and the ids of each phrase."""
+    """The items' vocabulary, their distinct phrases as rows of codes, and each one's ids."""
     words = Words([text.encode() for _, text in items])
     per_item = np.where(words.counts > 0, np.maximum(words.counts - size + 1, 1), 0)
     item_of = np.repeat(np.arange(len(items)), per_item)
@@ -81,7 +84,9 @@ def _phrases_of(items: Sequence[tuple[str | None, str]], size: int) -> tuple:
 
     phrases, phrase_of, repeats = np.unique(padded, axis=0, return_inverse=True, return_counts=True)
     ids = pa.array([item_id for item_id, _ in items], pa.string())
-    owners = pa.LargeListArray.from_arrays(bounds_of(repeats), ids.take(item_of[np.argsort(phrase_of)]))
+    owners = pa.LargeListArray.from_arrays(
+        bounds_of(repeats), ids.take(item_of[np.argsort(phrase_of)])
+    )
     return words.vocabulary, phrases, owners
 
 

@@ -1,7 +1,7 @@
 """The kinds of personal data: how each is recognised, and how a stand-in for it is made.
 
-All of it is column expressions. A mention is what a text says, its identity is what all spellings of
-one entity have in common, and a surrogate is a made-up identity of the same shape.
+All of it is column expressions. A mention is what a text says, its identity is what all spellings
+of one entity have in common, and a surrogate is a made-up identity of the same shape.
 """
 
 from __future__ import annotations
@@ -18,15 +18,21 @@ from spokeline.llm.corpus import let
 # Common given names by script and gender.
 GIVEN_NAMES = {
     ("Latin", "female"): (
-        "Alice Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Hannah Isabel "
-        "Jane Jennifer Julia Laura Linda Lucía Maria Marie Mary Monika Olivia Petra Sarah Sophie Susan"
+        "Alice Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Hannah "
+        "Isabel Jane Jennifer Julia Laura Linda Lucía Maria Marie Mary Monika Olivia Petra Sarah "
+        "Sophie Susan"
     ).split(),
     ("Latin", "male"): (
-        "Andreas Antoine Antonio Carlos Charles Daniel David Diego François George Hans James Javier "
-        "John José Juan Klaus Lukas Mark Michael Paul Peter Pierre Richard Robert Stefan Thomas William"
+        "Andreas Antoine Antonio Carlos Charles Daniel David Diego François George Hans James "
+        "Javier John José Juan Klaus Lukas Mark Michael Paul Peter Pierre Richard Robert Stefan "
+        "Thomas William"
+    ).split(),
+    ("Cyrillic", "female"): (
+        "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна"
+    ).split(),
+    ("Cyrillic", "male"): (
+        "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей"
     ).split(),
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος".split(),
 }
@@ -113,7 +119,7 @@ def _invent_digits(digits: Column, seed: Column, extra: Column) -> Column:
 
 
 def _invent_card(digits: Column, seed: Column, extra: Column) -> Column:
-    """The first digit, which tells the card network, stays. The last is a valid Luhn check digit."""
+    """The first digit, which tells the card network, stays. The last is a Luhn check digit."""
 
     def luhn_value(digit: Column, place: Column) -> Column:
         doubled = digit.cast("int") * (2 - place % 2)
@@ -187,7 +193,10 @@ FORMATTED_KINDS = {
         lambda mention, surrogate: surrogate,
     ),
     "card": Kind(
-        r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}", _digits, _invent_card, _spell_number
+        r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
+        _digits,
+        _invent_card,
+        _spell_number,
     ),
     "ssn": Kind(r"\d{3}-\d{2}-\d{4}", _digits, _invent_digits, _spell_number),
     "phone": Kind(
@@ -197,4 +206,6 @@ FORMATTED_KINDS = {
         _spell_number,
     ),
 }
-KINDS = FORMATTED_KINDS | {"family_name": Kind(NAME, _family_stem, _invent_stem, _spell_family_name)}
+KINDS = FORMATTED_KINDS | {
+    "family_name": Kind(NAME, _family_stem, _invent_stem, _spell_family_name)
+}

@@ -4,9 +4,9 @@ Each seed is joined with its first occurrence in the corpus, so a passage in a m
 gives a million matches and not their square. The matches between a document and one source are
 chained, and each chain is aligned on just the pages of words around it. Texts are never paired.
 
-A short seed may first occur in a document that holds only a scrap of the passage. So wherever a seed
-has led to no passage, all its holders are seeded again with runs as long as a passage, and the first
-holder of such a run can't be a scrap.
+A short seed may first occur in a document that holds only a scrap of the passage. So wherever a
+seed has led to no passage, all its holders are seeded again with runs as long as a passage, and the
+first holder of such a run can't be a scrap.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ _ALIGNED = "start: int, end: int, source_start: int, source_end: int, similarity
 
 @dataclass(frozen=True)
 class PassageFinder:
-    """A passage has ``min_words`` words or more, and ``min_similarity`` by word edits to its source.
+    """A passage has at least ``min_words`` words, and ``min_similarity`` to its source.
 
     Seeds are ``seed_words`` long and at most ``spacing`` words apart. Every exact repeat of
     ``min_words`` words is reported. An edited one is found if it has kept a seed of its source,
@@ -78,9 +78,9 @@ class PassageFinder:
         """One row per passage of a ``doc_id`` that a document with a smaller ``source_id`` has too.
 
         ``start``, ``end``, ``source_start`` and ``source_end`` count ``folded_words`` from 0, with
-        exclusive ends, and ``similarity`` is 1 less the edits per word. Rows with the same id are no
-        source for each other, and a row with a null id takes no part. Other columns are ignored, and
-        an empty table gives an empty result.
+        exclusive ends, and ``similarity`` is 1 less the edits per word. Rows with the same id are
+        no source for each other, and a row with a null id takes no part. Other columns are ignored,
+        and an empty table gives an empty result.
         """
         return self._passages(docs).drop("version").distinct()
 
@@ -90,7 +90,9 @@ class PassageFinder:
         shared = _shared_seeds(annotate(texts, ["text"], winnow, SEED_COLUMNS))
         passages = self._align(texts, self._chain(shared, self.seed_words))
 
-        repeats = shared.where("doc_id > source_id").select(*_DOC, "seed", F.col("start").alias("at"))
+        repeats = shared.where("doc_id > source_id").select(
+            *_DOC, "seed", F.col("start").alias("at")
+        )
         inside = F.expr("doc_id = id AND version = text_hash AND at >= start AND at < end")
         spans = passages.select(*_DOC, "start", "end").toDF("id", "text_hash", "start", "end")
         fruitless = repeats.join(spans, inside, "anti").select("seed").distinct()
@@ -174,10 +176,12 @@ def _outermost(passages: DataFrame) -> DataFrame:
 
 
 def _shared_seeds(seeded: DataFrame) -> DataFrame:
-    """Each occurrence of a seed that several documents have, with the first one as ``source_id``."""
+    """Each occurrence of a seed that several documents have, the first being ``source_id``."""
     lists = spill(seeded.select(*_DOC, "seeds", "starts"))
     seeds = lists.select(*_DOC, F.inline(F.arrays_zip("seeds", "starts")).alias("seed", "start"))
-    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    holders = seeds.groupBy("seed").agg(
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
+    )
     return spill(salted_join(seeds, holders.where("source_id < last").drop("last"), ["seed"]))
 
 
@@ -197,7 +201,9 @@ def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
     requests = requests.union(requests_for("source_words", _SOURCE, "source_start"))
     wanted = lookup(texts, requests.groupBy(*_DOC).agg(F.collect_set("page").alias("wanted")), _DOC)
     outputs = "pages array<struct<page: bigint, content: binary>>"
-    pages = annotate(wanted, ["text", "wanted"], _read_pages, outputs).select(*_DOC, F.inline("pages"))
+    pages = annotate(wanted, ["text", "wanted"], _read_pages, outputs).select(
+        *_DOC, F.inline("pages")
+    )
     served = salted_join(requests, pages.distinct(), [*_DOC, "page"])
 
     def joined(is_own: bool) -> Column:
@@ -205,7 +211,9 @@ def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
         contents = F.sort_array(pages)["content"].cast("array<string>")
         return F.array_join(contents, "").cast("binary")
 
-    return served.groupBy("number").agg(joined(True).alias("words"), joined(False).alias("source_words"))
+    return served.groupBy("number").agg(
+        joined(True).alias("words"), joined(False).alias("source_words")
+    )
 
 
 def _read_pages(texts: pa.Array, wanted: pa.Array) -> tuple:

@@ -1,8 +1,8 @@
-"""Replacing personal data by surrogates that read like the real thing, with built-in functions only.
+"""Replacing personal data by surrogates that read like the real thing, in plain Spark SQL.
 
 A surrogate follows from a secret key and the entity, so all mentions of an entity in the corpus get
-the same one. It is checked against all real entities and all other surrogates of its kind, and drawn
-again if it is taken, so different entities stay different and none turns into a real one.
+the same one. It is checked against all real entities and all other surrogates of its kind, and
+drawn again if it is taken, so different entities stay different and none turns into a real one.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 from collections.abc import Callable
+from functools import partial
 from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
@@ -37,12 +38,13 @@ _ENTITIES = "array<struct<kind: string, surrogate: string>>"
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Add a ``clean_text`` with surrogates, and the ``entities`` (``kind``, ``surrogate``) in order.
+    """Add a ``clean_text`` with surrogates, and its ``entities`` (``kind``, ``surrogate``).
 
     E-mail and IP addresses, card, social security and phone numbers keep their script, separators
     and length; only a format that has no free values left grows. A name is recognised after a title
-    or from a common given name on, and then wherever its document repeats a part of it. Family names
-    keep their script and gendered ending. Given names are swapped within their script and gender.
+    or from a common given name on, and then wherever its document repeats a part of it. Family
+    names keep their script and gendered ending. Given names are swapped within their script and
+    gender.
 
     Null and empty texts, and those without personal data, stay as they are and aren't shuffled.
     Every row comes back, whatever its id, and a column named like an added one is replaced. If two
@@ -56,7 +58,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     mentions = checkpoint(_identified(personal, secret))
     entities = mentions.where(F.col("kind") != GIVEN_NAME).select("kind", "identity").distinct()
-    assigned = salted_join(mentions, _assign_surrogates(entities, secret), ["kind", "identity"], "left")
+    assigned = salted_join(
+        mentions, _assign_surrogates(entities, secret), ["kind", "identity"], "left"
+    )
     spelled = F.coalesce(
         _by_kind(lambda kind: kind.spell(F.col("mention"), F.col("surrogate"))),
         _given_name_swaps(secret)[F.col("mention")],
@@ -84,7 +88,9 @@ def _with_patterns(docs: DataFrame) -> DataFrame:
     people = F.regexp_extract_all("text", F.lit(WORD_START + PERSON), 1)
     names = F.array_distinct(F.regexp_extract_all(F.array_join(people, " "), F.lit(NAME), 0))
     before, after = _mention_pattern(r"(?=\p{Lu})(?:<names>)").split("<names>")
-    pattern = F.concat(F.lit(before), F.array_join(F.array_append(names, "(?!)"), "|"), F.lit(after))
+    pattern = F.concat(
+        F.lit(before), F.array_join(F.array_append(names, "(?!)"), "|"), F.lit(after)
+    )
     return docs.withColumns({"row": F.monotonically_increasing_id(), "pattern": pattern})
 
 
@@ -106,9 +112,7 @@ def _assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     taken, settled = waiting.toDF(*value), None
     for attempt in count():
         seed = F.sha2(F.concat_ws(":", F.lit(secret), F.lit(attempt), "kind", "identity"), 256)
-        candidate = let(
-            seed, lambda seed: _by_kind(lambda kind: kind.candidate(F.col("identity"), seed, attempt))
-        )
+        candidate = let(seed, partial(_candidate, attempt))
         claims = waiting.withColumn("surrogate", candidate).groupBy(*value).agg(F.min("identity"))
         granted = claims.toDF(*value, "identity").join(taken, value, "anti")
         drawn, totals = checkpoint_with_totals(
@@ -121,6 +125,10 @@ def _assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
         taken = taken.union(drawn.where(~is_open).select(*value))
 
 
+def _candidate(attempt: int, seed: Column) -> Column:
+    return _by_kind(lambda kind: kind.candidate(F.col("identity"), seed, attempt))
+
+
 def _given_name_swaps(secret: str) -> Column:
     """Each given name's successor when its group is shuffled by the key, so no two share one."""
     swaps = {}

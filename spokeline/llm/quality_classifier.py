@@ -21,7 +21,9 @@ LABELLERS = (
     Rule.on("words", "n_words", good=">= 50", bad="< 10"),
     Rule.on("characters", "word_chars", good=">= 200", bad="< 50"),
     Rule.on("vocabulary", "n_distinct_words", good=">= 40", bad="< 10"),
-    Rule.on("variety", "try_divide(ln(n_distinct_words), ln(n_words))", good=">= 0.85", bad="< 0.75"),
+    Rule.on(
+        "variety", "try_divide(ln(n_distinct_words), ln(n_words))", good=">= 0.85", bad="< 0.75"
+    ),
     Rule.on("reuse", "try_divide(n_words, n_distinct_words)", good="<= 2.5", bad=">= 5"),
     Rule.on("repeated_lines", "try_divide(n_dup_lines, n_lines)", good="<= 0.1", bad="> 0.3"),
     Rule.on("symbols", "try_divide(n_symbols, n_words)", good="<= 0.05", bad=">= 0.2"),
@@ -64,9 +66,9 @@ def train_quality_classifier(
     """Estimate the labellers' accuracies on all documents, and fit a scorer to their posteriors.
 
     Labellers are conditions on the counts of ``with_signals``. The scorer is a logistic regression
-    over ``buckets`` hashed features. It learns from at most ``sample_size`` distinct texts, drawn by
-    their hash, and from the empty text, so an empty table gives a classifier too. Each is an example
-    of both classes, weighted by its posterior.
+    over ``buckets`` hashed features. It learns from at most ``sample_size`` distinct texts, drawn
+    by their hash, and from the empty text, so an empty table gives a classifier too. Each is an
+    example of both classes, weighted by its posterior.
     """
     spark, texts = docs.sparkSession, docs.select(text_or_empty().alias("text"))
     label_model = fit_label_model(with_signals(texts), labellers)

@@ -17,7 +17,9 @@ RULES = (
     Rule.on("repeated_lines", "try_divide(n_dup_lines, n_lines)", good="<= 0.1", bad="> 0.3"),
     Rule.on("repeated_phrases", "try_divide(n_repeat_words, n_words)", good="<= 0.05", bad="> 0.2"),
     # Unlike the plain share of distinct words, this ratio hardly falls as a text gets longer.
-    Rule.on("variety", "try_divide(ln(n_distinct_words), ln(n_words))", good=">= 0.85", bad="< 0.7"),
+    Rule.on(
+        "variety", "try_divide(ln(n_distinct_words), ln(n_words))", good=">= 0.85", bad="< 0.7"
+    ),
     Rule.on("capitals", "try_divide(n_capitals, n_letters)", good="<= 0.15", bad=">= 0.5"),
     Rule.on("plain_words", "try_divide(n_plain_words, n_words)", good=">= 0.9", bad="< 0.7"),
     Rule(
@@ -33,7 +35,9 @@ RULES = (
 )
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
+) -> DataFrame:
     """Weigh the votes of rules on each document by accuracies that are learnt from all documents.
 
     Adds the counts of ``with_signals``, which the rules may use beside the documents' own columns,
@@ -44,9 +48,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
     - ``base_failed``: it has under ten words, or more than a fifth of them are in repeated phrases;
     - ``kept``: it hasn't failed so, and its quality reaches ``threshold``. A tie is kept.
 
-    Null and empty texts have no words, and so fail. Repeated rows all count and all come back, other
-    columns may be null, and one named like an added column is replaced. An empty table gives an
-    empty result. Texts are measured whole and once, by built-in functions and without a shuffle.
+    Null and empty texts have no words, and so fail. Repeated rows all count and all come back,
+    other columns may be null, and one named like an added column is replaced. An empty table gives
+    an empty result. Texts are measured whole and once, by built-in functions and without a shuffle.
     ``text`` itself isn't returned, because the measured rows are stored while the model is fitted.
     """
     measured = checkpoint(with_signals(docs).drop("text"))

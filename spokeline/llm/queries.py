@@ -74,7 +74,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a checksum of the fixed kinds."""
+    """Each document's secrets as ``kind:start:end``, and totals of the fixed kinds."""
     docs = _texts(spark, data_dir)
 
     def listed(secrets: Column) -> Column:
@@ -111,7 +111,7 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text less the passages that an earlier one holds, and where these came from."""
+    """Each document's text less the passages that an earlier one holds, and their sources."""
     return (
         PassageFinder()
         .remove_repeats(_texts(spark, data_dir))

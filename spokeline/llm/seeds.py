@@ -19,26 +19,33 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 def winnowed_seeds(size: int, spacing: int, texts: pa.Array) -> tuple:
-    """The smallest of every ``spacing`` consecutive runs of ``size`` words (Schleimer et al., 2003)."""
+    """The smallest of any ``spacing`` runs of ``size`` words (Schleimer et al., 2003)."""
     words = Words(as_bytes(texts))
     hashes = _run_hashes(words, size)
     minima = _sliding(np.minimum, np.pad(hashes, spacing - 1), spacing)
-    return _listed(words, hashes, np.flatnonzero(hashes == _sliding(np.maximum, minima, spacing)), spacing)
+    picked = np.flatnonzero(hashes == _sliding(np.maximum, minima, spacing))
+    return _listed(words, hashes, picked, spacing)
 
 
-def seeds_around(size: int, core_size: int, spacing: int, texts: pa.Array, cores: pa.Array) -> tuple:
+def seeds_around(
+    size: int, core_size: int, spacing: int, texts: pa.Array, cores: pa.Array
+) -> tuple:
     """Every run of ``size`` words that holds one of the shorter runs starting at ``cores``."""
     words = Words(as_bytes(texts))
     starts, bounds = flattened(cores)
     firsts = np.repeat(words.bounds[:-1], np.diff(bounds))
-    lowest, highest = merge_spans(firsts + np.maximum(starts + core_size - size, 0), firsts + starts + 1)
+    lowest, highest = merge_spans(
+        firsts + np.maximum(starts + core_size - size, 0), firsts + starts + 1
+    )
     return _listed(words, _run_hashes(words, size), ranges(lowest, highest - lowest), spacing)
 
 
 def _run_hashes(words: Words, size: int) -> np.ndarray:
-    """An odd polynomial hash of the run that starts at each word, or 0 if its text ends too soon."""
+    """An odd polynomial hash of the run from each word on, or 0 if its text ends too soon."""
     count = len(words.codes)
-    powers, inverses = (np.full(count, pow(_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
+    powers, inverses = (
+        np.full(count, pow(_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1)
+    )
     sums = np.pad(words.hashes() * powers, (1, size - 1)).cumsum()
     fits = np.arange(count) + size <= np.repeat(words.bounds[1:], words.counts)
     return ((sums[size:] - sums[:count]) * inverses | 1) * fits
@@ -53,11 +60,12 @@ def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _listed(words: Words, hashes: np.ndarray, places: np.ndarray, spacing: int) -> tuple:
-    """The seeds of each text and their starts. One that keeps recurring is listed once per stretch."""
+    """The seeds of each text and their starts. One that recurs is listed once per stretch."""
     places = places[hashes[places] != 0]
     firsts = words.bounds[words.text_of(places)]
     stretches = places - (places - firsts) % spacing
-    is_new = (np.diff(hashes[places], prepend=np.uint64(0)) != 0) | (np.diff(stretches, prepend=-1) != 0)
+    is_new = np.diff(hashes[places], prepend=np.uint64(0)) != 0
+    is_new |= np.diff(stretches, prepend=-1) != 0
     places, starts = places[is_new], (places - firsts)[is_new]
     bounds = np.searchsorted(places, words.bounds)
     columns = hashes[places].view(np.int64), starts

@@ -20,9 +20,10 @@ def with_signals(docs: DataFrame) -> DataFrame:
       code points in them.
     - ``n_symbols``, ``n_capitals``, ``n_letters``: characters of ``#*$%&|<>``, in upper case, and
       letters of any script.
-    - ``n_lines``, ``n_dup_lines``, ``n_ended_lines``: lines with a word, those that equal an earlier
-      line, and those that end as a sentence does.
-    - ``n_repeat_words``: words in a run of five that occurs more than once, its first time included.
+    - ``n_lines``, ``n_dup_lines``, ``n_ended_lines``: lines with a word, those that equal an
+      earlier line, and those that end as a sentence does.
+    - ``n_repeat_words``: words in a run of five that occurs more than once, its first time
+      included.
     - ``n_plain_words``, ``n_function_words``: words of letters with at most one punctuation mark,
       and words of up to three lower-case letters.
     """
@@ -64,7 +65,7 @@ def _ends_a_sentence(line: Column) -> Column:
 
 
 def _count_repeat_words(words: Column) -> Column:
-    """Different hashes prove that nothing repeats. Only the other texts have their windows sorted."""
+    """Different hashes prove that nothing repeats. Only other texts need their windows sorted."""
 
     def window(start: Column) -> list[Column]:
         return [words[start + offset] for offset in range(_REPEAT_WINDOW)]
@@ -93,7 +94,8 @@ def _starts_of_equal_neighbours(windows: Column) -> Column:
 
 def _count_covered(starts: Column) -> Column:
     """Each window adds its words up to where the next one starts."""
-    added = F.transform(
-        starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(_REPEAT_WINDOW))
-    )
-    return F.aggregate(added, F.lit(0), lambda total, words: total + words)
+
+    def added(start: Column, place: Column) -> Column:
+        return F.least(F.get(starts, place + 1) - start, F.lit(_REPEAT_WINDOW))
+
+    return F.aggregate(F.transform(starts, added), F.lit(0), lambda total, words: total + words)

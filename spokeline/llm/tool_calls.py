@@ -47,7 +47,9 @@ class Call(NamedTuple):
 
 def canonical_json(value: Any) -> str:
     """Sorted keys, no white space and no needless escapes, so equal values give equal texts."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return json.dumps(
+        value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False
+    )
 
 
 def read_object(text: Any) -> dict | None:
@@ -61,7 +63,7 @@ def read_object(text: Any) -> dict | None:
 
 
 def read_calls(text: str) -> tuple[str, list[Call], int]:
-    """A turn's text without its calls, the calls, and the number of unreadable ones, which stay in."""
+    """A turn's text less its calls, the calls, and how many unreadable ones were left in."""
     prose, *blocks = text.split(OPENING_TAG)
     pieces, calls = [prose], []
     for block in blocks:
@@ -79,7 +81,7 @@ def read_calls(text: str) -> tuple[str, list[Call], int]:
 
 
 def in_dependency_order(calls: Sequence[Call]) -> tuple[list[Call], list[Call]]:
-    """Calls with distinct ids, each after those it needs and else as written, and those in cycles."""
+    """Calls with distinct ids, each after those it needs, and the rest, which cycles block."""
     place_of = {call.id: place for place, call in enumerate(calls)}
     missing, followers = [0] * len(calls), defaultdict(list)
     for place, call in enumerate(calls):
@@ -99,15 +101,16 @@ def in_dependency_order(calls: Sequence[Call]) -> tuple[list[Call], list[Call]]:
 def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
     """Where a value breaks a JSON Schema, and by which keyword. A reference fits any schema.
 
-    Checked are ``type``, ``enum``, ``required``, ``properties``, ``additionalProperties``, ``items``,
-    and the inclusive bounds of numbers and of the lengths of strings and arrays.
+    Checked are ``type``, ``enum``, ``required``, ``properties``, ``additionalProperties``,
+    ``items``, and the inclusive bounds of numbers and of the lengths of strings and arrays.
     """
     if schema is False:
         yield f"{path} not allowed"
     if isinstance(schema, bool) or _is_reference(value):
         return
     names = schema.get("type", _TYPES)
-    if not any(type(value) in _TYPES[name] for name in ([names] if isinstance(names, str) else names)):
+    names = [names] if isinstance(names, str) else names
+    if not any(type(value) in _TYPES[name] for name in names):
         yield f"{path} type"
         return
     if canonical_json(value) not in map(canonical_json, schema.get("enum", [value])):
@@ -121,7 +124,9 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
         for place, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{place}]")
     if isinstance(value, dict):
-        yield from (f"{path}.{name} required" for name in schema.get("required", ()) if name not in value)
+        yield from (
+            f"{path}.{name} required" for name in schema.get("required", ()) if name not in value
+        )
         properties, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for name, item in value.items():
             yield from violations(item, properties.get(name, others), f"{path}.{name}")
@@ -133,7 +138,9 @@ def _number(text: str) -> int | float:
 
 
 def _parts(value: Any) -> Sequence:
-    return list(value.values()) if isinstance(value, dict) else value if isinstance(value, list) else ()
+    if isinstance(value, dict):
+        return list(value.values())
+    return value if isinstance(value, list) else ()
 
 
 def _nests_deeper(value: Any, levels: int) -> bool:

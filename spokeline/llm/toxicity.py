@@ -1,8 +1,8 @@
 """Toxicity by compression distance.
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. A window of a document
-that the toxic dictionary compresses better is closer to toxic text, and a calibrated curve turns the
-bytes saved into a probability.
+that the toxic dictionary compresses better is closer to toxic text, and a calibrated curve turns
+the bytes saved into a probability.
 
 Toxic text is mostly ordinary text with a few other words. Dictionaries of the most frequent
 substrings would differ only by chance, and that chance would drown those words. So training picks
@@ -40,8 +40,8 @@ _NO_FOLD = _FOLDS
 # test leaves one chance in a thousand for that.
 _LEAST_CONTRAST = 30
 _LEAST_SIGNIFICANCE = 10.83
-# Each example puts its most typical words into the dictionary of its class: only a few, and none far
-# behind its best. That keeps out the accidental vocabulary of a text with many near copies.
+# Each example puts its most typical words into the dictionary of its class: only a few, and none
+# far behind its best. That keeps out the accidental vocabulary of a text with many near copies.
 _WORDS_PER_EXAMPLE = 5
 _SHARE_OF_BEST = 0.3
 _WORD_BYTES = 8
@@ -80,8 +80,8 @@ class Dictionaries:
         )
         dictionary.precompute_compress(compression_params=parameters)
         compressor = zstandard.ZstdCompressor(compression_params=parameters, dict_data=dictionary)
-        # A block that would shrink by only a few bytes is stored as it is. With a run of zeros ahead
-        # every block is worth compressing, so even one matched word shows in its length.
+        # A block that would shrink by only a few bytes is stored as it is. With a run of zeros
+        # ahead every block is worth compressing, so even one matched word shows in its length.
         lead = bytes(self.window_words)
         return lambda window: compressor.compress(lead + window)
 
@@ -96,10 +96,10 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every window of every text, without a shuffle.
 
-        Adds ``score``, the probability of being toxic, ``predicted``, which is 1 from a score of 0.5
-        on, and ``bytes_saved`` in the most toxic window. Only the text counts. A null or empty one
-        scores as a text without any toxic word does. Every row comes back, and a column named like
-        an added one is replaced.
+        Adds ``score``, the probability of being toxic, ``predicted``, which is 1 from a score of
+        0.5 on, and ``bytes_saved`` in the most toxic window. Only the text counts. A null or empty
+        one scores as a text without any toxic word does. Every row comes back, and a column named
+        like an added one is replaced.
         """
 
         def step(texts: pa.Array) -> tuple:

@@ -42,13 +42,16 @@ def round_tripped(docs):
     return tokenizer.decode(tokenizer.encode(docs))
 
 
-# Each operator, a figure of its result, and that figure for a null text and for the second long one.
+# Each operator, a figure of its result, and that figure for a null text and for the second long
+# one.
 OPERATORS = {
     "quality rules": (judge_quality, "n_words", 0, 60_005),
     "toxicity": (toxicity_scored, "predicted", 0, 0),
     "decontamination": (decontaminated, "n_hit", 0, 3),
     "tokens": (round_tripped, "endswith(replace(decoded, ' '), 'mnop</w>')", False, True),
-    "classifier": (lambda docs: train_quality_classifier(docs).score(docs), "score < 1", True, True),
+    "classifier": (
+        lambda docs: train_quality_classifier(docs).score(docs), "score < 1", True, True
+    ),
     "simhash": (simhash_components, "component_id", 0, 20),
     "secrets": (lambda docs: train_secret_scanner(docs).scan(docs), "size(secrets)", 0, 1),
     "personal data": (lambda docs: replace_personal_data(docs, "key"), "size(entities)", 0, 1),

@@ -20,7 +20,8 @@ COLUMNS = "conv_id string, turn int, role string, text string, errors string"
 
 
 def call(call_id, name="add", **arguments):
-    return f"<tool_call>{json.dumps({'name': name, 'id': call_id, 'arguments': arguments})}</tool_call>"
+    body = json.dumps({"name": name, "id": call_id, "arguments": arguments})
+    return f"<tool_call>{body}</tool_call>"
 
 
 def ref(call_id):
@@ -42,7 +43,9 @@ CONVERSATIONS = {
         result("y", {"z": 3, "ok": True}),
         result("x"),
     ],
-    "across turns": [says(call("x", a=1)), says(call("y", a=ref("x"))), result("y"), result("x", 7)],
+    "across turns": [
+        says(call("x", a=1)), says(call("y", a=ref("x"))), result("y"), result("x", 7)
+    ],
     "cycle": [says(call("x", a=ref("y")), call("y", a=ref("x"))), result("x"), result("y")],
     "forward": [says(call("x", a=ref("y"))), result("x"), says(call("y", a=1)), result("y")],
     "reused id": [says(call("x", a=1), call("x", a=2)), result("x"), says(call("x", a=3))],
@@ -60,7 +63,9 @@ def records(spark):
         for name, turns in CONVERSATIONS.items()
         for number, turn in enumerate(turns)
     ]
-    rows += [row for row in rows if row[0] == "sound"] + [("unnumbered", None, "user", "x" * 10**6, "")]
+    rows += [row for row in rows if row[0] == "sound"] + [
+        ("unnumbered", None, "user", "x" * 10**6, "")
+    ]
     linked = link_tool_calls(spark.createDataFrame(rows[::-1], COLUMNS), SCHEMAS)
     return {record["conv_id"]: record for record in records_of(assemble_conversations(linked))}
 
@@ -135,7 +140,9 @@ def test_arguments_are_held_against_their_schema(value, schema, faults):
     assert list(violations(value, schema)) == faults
 
 
-@pytest.mark.parametrize("value", ["NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 10**5], ids=range(5))
+@pytest.mark.parametrize(
+    "value", ["NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 10**5], ids=range(5)
+)
 def test_json_without_a_canonical_form_is_unreadable(value):
     assert read_object(f'{{"a": {value}}}') is None
 

@@ -81,12 +81,16 @@ def test_blocks_and_shards_change_nothing(spark, sizes):
         row, words = found[doc_id], words_of(texts[doc_id])
         assert (row["n_words"], row["n_hit"], row["item_ids"]) == (n_words, len(hit), ids)
         assert {at for span in row["spans"] for at in range(*span.values())} == hit
-        assert words_of(row["clean_text"]) == tuple(w for at, w in enumerate(words) if at not in hit)
+        assert words_of(row["clean_text"]) == tuple(
+            w for at, w in enumerate(words) if at not in hit
+        )
 
 
 def test_overlapping_hits_are_cut_as_one_span(spark):
     texts = ["Über: One, two; THREE four. Rest", "the end is one", "two three"]
-    found = by_id(decontaminate(documents(spark, texts), benchmark(spark, [(7, "one two three four")]), 3))
+    found = by_id(
+        decontaminate(documents(spark, texts), benchmark(spark, [(7, "one two three four")]), 3)
+    )
     assert found[0]["spans"] == [{"start": 1, "end": 5}]
     assert [found[doc_id]["clean_text"] for doc_id in range(3)] == ["Über: . Rest", *texts[1:]]
 

@@ -25,7 +25,9 @@ TEXTS = {
     "second scrap": amid(11, SHORTEST[10:]),
     "original": amid(12, PASSAGE),
     "copy": amid(13, [word.upper() + "," if word.isascii() else word for word in PASSAGE]),
-    "edited": amid(14, [*PASSAGE[:40], "new", *PASSAGE[41:90], "x", "y", *PASSAGE[90:150], *PASSAGE[153:]]),
+    "edited": amid(
+        14, [*PASSAGE[:40], "new", *PASSAGE[41:90], "x", "y", *PASSAGE[90:150], *PASSAGE[153:]]
+    ),
     "reordered": amid(15, [*PASSAGE[120:], *PASSAGE[:70]]),
     "too short": amid(16, PASSAGE[:49]),
     "behind scraps": amid(17, SHORTEST),
@@ -57,7 +59,9 @@ def test_an_edited_passage_is_one_alignment(found):
 
 
 def test_swapped_parts_are_two_passages(found):
-    assert described(found["reordered"]) == [(30, 110, 2, 150, 230, 1.0), (110, 180, 2, 30, 100, 1.0)]
+    assert described(found["reordered"]) == [
+        (30, 110, 2, 150, 230, 1.0), (110, 180, 2, 30, 100, 1.0)
+    ]
 
 
 def test_earlier_scraps_do_not_hide_a_repeat(found):
@@ -87,7 +91,10 @@ def test_the_query_finds_what_comparing_all_runs_finds(spark, medium_tables):
 
 
 def chain_score(chain):
-    skipped = sum(b.start + b.source_start - a.start - a.source_start - 2 * a.length for a, b in pairwise(chain))
+    skipped = sum(
+        b.start + b.source_start - a.start - a.source_start - 2 * a.length
+        for a, b in pairwise(chain)
+    )
     return sum(anchor.length for anchor in chain) - GAP_COST * skipped
 
 
@@ -113,7 +120,9 @@ def test_seeds_fuse_only_along_one_diagonal():
 
 
 def test_a_chain_is_split_at_an_unrelated_gap():
-    words, source = [*range(60), *[-1] * 40, *range(60, 120)], [*range(60), *[-2] * 40, *range(60, 120)]
+    words, source = [*range(60), *[-1] * 40, *range(60, 120)], [
+        *range(60), *[-2] * 40, *range(60, 120)
+    ]
     aligned = align(words, source, [Anchor(20, 20, 8), Anchor(130, 130, 8)], 0.8)
     assert list(aligned) == [(0, 60, 0, 60, 0), (100, 160, 100, 160, 0)]
 

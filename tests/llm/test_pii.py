@@ -11,9 +11,13 @@ from spokeline.llm.pii import replace_personal_data
 from tests.llm.texts import ODD_TEXTS, by_id, documents, stored
 
 TEXTS = {
-    "formats": "Mail ann.lee7@mail.example.com, $1 from 10.0.254.3; 123-45-6789. Call +1 (184) 555-7766!",
+    "formats": (
+        "Mail ann.lee7@mail.example.com, $1 from 10.0.254.3; 123-45-6789. Call +1 (184) 555-7766!"
+    ),
     "spellings": "ANN.LEE7@MAIL.EXAMPLE.COM 184.555.7766 4111 1111 1111 1111 4111111111111111",
-    "people": "Anna Schmidt met Dr. Peter Müller-Lang. Later Schmidt's cat bit Peter. Lang laughed.",
+    "people": (
+        "Anna Schmidt met Dr. Peter Müller-Lang. Later Schmidt's cat bit Peter. Lang laughed."
+    ),
     "other people": "Mrs. Schmidt, Иван Петров and Ольга Петрова, пётр@почта.рф",
     "harmless": "Version 2.0. of 1.2.3.4.5 cost 999.1.1.1 on 2020-03-08. Mark my words, Schmidt.",
 }
@@ -57,7 +61,9 @@ def test_names_keep_gender_script_and_coreference(replaced):
     anna, schmidt, peter, mueller, lang, *later = surrogates(replaced["people"])
     assert later == [schmidt, peter, lang]
     assert anna in GIVEN_NAMES["Latin", "female"] and peter in GIVEN_NAMES["Latin", "male"]
-    assert not {anna, schmidt, peter, mueller, lang} & {"Anna", "Schmidt", "Peter", "Müller", "Lang"}
+    assert not {anna, schmidt, peter, mueller, lang} & {
+        "Anna", "Schmidt", "Peter", "Müller", "Lang"
+    }
 
     elsewhere, ivan, petrov, olga, petrova, email = surrogates(replaced["other people"])
     assert elsewhere == schmidt
@@ -74,14 +80,18 @@ def test_texts_without_personal_data_stay(replaced):
 
 def test_the_key_decides_the_surrogates(spark, replaced):
     docs = documents(spark, [TEXTS["formats"]])
-    same, other = (replace_personal_data(docs, key).first().clean_text for key in ("test key", "new"))
+    same, other = (
+        replace_personal_data(docs, key).first().clean_text for key in ("test key", "new")
+    )
     assert same == replaced["formats"]["clean_text"] != other
 
 
 def test_entities_stay_distinct_when_their_format_runs_out(spark):
     # Every name that a consonant and a vowel can make is real here, so none is free.
     names = [first + second for first in "BCDFGHKLMNPRSTVZ" for second in "aeiou"]
-    rows = by_id(replace_personal_data(documents(spark, [f"Mr. {name}" for name in names * 2]), "key"))
+    rows = by_id(
+        replace_personal_data(documents(spark, [f"Mr. {name}" for name in names * 2]), "key")
+    )
     given = [surrogates(rows[doc_id])[0] for doc_id in sorted(rows)]
     assert given[: len(names)] == given[len(names) :]
     assert len(set(given) - set(names)) == len(names)

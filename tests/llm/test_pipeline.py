@@ -25,10 +25,14 @@ TEXTS = [
 def corpus(tmp_path_factory):
     labels = pa.table({"doc_id": range(5, 200), "toxic": [int(at < 40) for at in range(5, 200)]})
     benchmark = pa.table({"item_id": [1, 2], "text": [ITEM, "write to a"]})
-    return write_corpus(tmp_path_factory.mktemp("corpus"), TEXTS, labels=labels, benchmark=benchmark)
+    return write_corpus(
+        tmp_path_factory.mktemp("corpus"), TEXTS, labels=labels, benchmark=benchmark
+    )
 
 
-def test_every_stage_takes_effect_and_a_finished_one_is_not_repeated(spark, corpus, tmp_path, monkeypatch):
+def test_every_stage_takes_effect_and_a_finished_one_is_not_repeated(
+    spark, corpus, tmp_path, monkeypatch
+):
     encoded = by_id(corpus_pipeline.run(spark, corpus, str(tmp_path)))
     assert set(encoded) == {*range(40, 200), 201, 203}
     cleaned = [prose(40), f"{prose(201)} .", f"{prose(203)} password=[SECRET]"]
@@ -36,7 +40,9 @@ def test_every_stage_takes_effect_and_a_finished_one_is_not_repeated(spark, corp
     for place, doc_id in enumerate((40, 201, 203)):
         assert encoded[doc_id]["token_ids"] == expected[place]["token_ids"]
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES]
+    )
     assert by_id(corpus_pipeline.run(spark, corpus, str(tmp_path))) == encoded
 
 
@@ -54,6 +60,10 @@ def test_a_stage_copes_with_awkward_and_empty_tables(spark, corpus, name, stage)
     if name != "tokens":
         assert result.dtypes == docs.dtypes
         assert all(row[column] == column for row in kept for column in CLASHING)
-        assert all(row["n_chars"] == (row["text"] and len(row["text"])) for row in kept if row["text"] != "")
+        assert all(
+            row["n_chars"] == (row["text"] and len(row["text"]))
+            for row in kept
+            if row["text"] != ""
+        )
         edits = name in ("decontamination", "secrets")
         assert any(row["text"] == LONG_TEXT for row in kept) != edits

@@ -44,7 +44,9 @@ def test_no_link_is_missed_in_crowds_and_chains(spark, distance, tile_size):
 
     def flipped(value, count):
         # One bit in each of several bytes, which is the worst case for an index of bytes.
-        return value ^ sum(1 << 8 * byte + draw.randrange(8) for byte in draw.sample(range(8), count))
+        return value ^ sum(
+            1 << 8 * byte + draw.randrange(8) for byte in draw.sample(range(8), count)
+        )
 
     prints = [draw.getrandbits(64)]
     for _ in range(200):
@@ -68,7 +70,9 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(5, one), (3, one.replace(" ", "  ")), (None, one), (7, two), (7, two), (7, three)]
     rows += [(None, four), (None, four), (8, None), (9, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    assert_same_rows(drop_near_duplicates(docs), [rows[1], (7, two), (7, three), rows[6], (8, None)])
+    assert_same_rows(
+        drop_near_duplicates(docs), [rows[1], (7, two), (7, three), rows[6], (8, None)]
+    )
     assert_same_rows(
         simhash_components(docs).drop("fingerprint"),
         [(5, 3), (3, 3), (None, 3), *[(7, 7)] * 3, *[(None, None)] * 2, (8, 8), (9, 8)],

@@ -41,7 +41,7 @@ def prose(seed: int, words: int = 120) -> str:
 
 
 def junk(seed: int) -> str:
-    """Deliberately corrupted text, made up for the tests: symbols, shouting, lists or stammering."""
+    """Deliberately corrupted text, made up for the tests: symbols, shouts, lists or echoes."""
     words = prose(seed).split()
     return [
         " ".join(f"{word}###" for word in words),
