@@ -1,13 +1,16 @@
 """From raw documents to token ids: toxicity, near duplicates, test sets, secrets, encoding.
 
 Each stage takes a session, the documents that the stage before has kept, and the data folder with
-the labelled documents and the ``benchmark``. All but the last return documents with the columns that they
-were given, whatever these are named, and with ``n_chars`` following any edit of the text. Nulls may
-be anywhere, a null text counts as empty, texts are read whole, and no documents give no documents.
+the labelled documents and the ``benchmark``. All but the last return documents with the columns
+that they were given, whatever these are named, and with ``n_chars`` following any edit of the text.
+Nulls may be anywhere, a null text counts as empty, texts are read whole, and no documents give no
+documents.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.llm.corpus import on_all_cores, read_corpus_table, revise
@@ -15,6 +18,7 @@ from spokeline.llm.decontamination import decontaminate
 from spokeline.llm.queries import default_tokenizer, toxicity_model_of
 from spokeline.llm.secret_scan import train_secret_scanner
 from spokeline.llm.simhash import drop_near_duplicates
+from spokeline.session import build_session
 from spokeline.storage import is_finished, literal_path, replace_table, scratch_folder
 
 
@@ -32,7 +36,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the phrases of the benchmark, and drop a document that consisted of nothing else."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return revise(docs, lambda rows: decontaminate(rows, benchmark).where("n_hit = 0 OR n_hit < n_words"))
+    return revise(
+        docs, lambda rows: decontaminate(rows, benchmark).where("n_hit = 0 OR n_hit < n_words")
+    )
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +47,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Swap each row's text for ``token_ids``, ``n_tokens`` and ``ids_sha256``, replacing namesakes."""
+    """Swap each text for ``token_ids``, ``n_tokens`` and ``ids_sha256``, replacing namesakes."""
     return default_tokenizer().encode(on_all_cores(docs)).drop("text")
 
 
@@ -69,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> Dat
             replace_table(stage(spark, docs, sf_dir), table)
         docs = spark.read.parquet(literal_path(table))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean and encode a corpus.")
+    parser.add_argument("tables", help="folder of documents, labels and benchmark, as NAME.parquet")
+    parser.add_argument("output", help="folder that gets one table per stage; the last is 'tokens'")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.tables, arguments.output)
