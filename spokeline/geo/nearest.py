@@ -1,8 +1,9 @@
 """Finding the nearest station by a grid join, which pairs a point only with stations around it.
 
 Space is cut into cubes as wide as the search reaches, and a point starts with the 27 around it. For
-as long as any cube holds a crowd, the cubes are cut finer. At each step a point keeps only those that
-could hold something nearer than a station it has already seen, so it never meets a whole crowd.
+as long as any cube holds a crowd, the cubes are cut finer. At each step a point keeps only those
+that could hold something nearer than a station it has already seen, so it never meets a whole
+crowd.
 """
 
 from __future__ import annotations
@@ -39,10 +40,14 @@ def nearest_stations(
     least = F.min("distance_m").over(Window.partitionBy(*_START))
     tied = pairs.withColumn("least", least).where(F.col("distance_m") <= F.col("least") + TIE_M)
     nearest = _preferred(tied, _START).withColumnRenamed("station_id", "nearest_station_id")
-    return lookup(dockless, nearest.select(*_START, "nearest_station_id", "distance_m"), _START, "left")
+    return lookup(
+        dockless, nearest.select(*_START, "nearest_station_id", "distance_m"), _START, "left"
+    )
 
 
-def candidate_pairs(points: DataFrame, positions: DataFrame, within_m: float, crowd: int) -> DataFrame:
+def candidate_pairs(
+    points: DataFrame, positions: DataFrame, within_m: float, crowd: int
+) -> DataFrame:
     """Each point with the few stations that may be its nearest, and their ``distance_m``."""
     stations, edge = checkpoint(_preferred(positions, ["lat", "lng"])), within_m + 2 * TIE_M
     shifts = F.explode(F.lit([list(shift) for shift in product((-1, 0, 1), repeat=len(_AXES))]))
@@ -66,7 +71,7 @@ def _cube(place: Point, edge: float) -> Column:
 
 
 def _parts(members: DataFrame, edge: float) -> Measured:
-    """Each ``part`` of a ``cube`` that has stations: the box around them, and a ``sample`` of one."""
+    """Each ``part`` of a ``cube`` with stations: the box around them, and one as a ``sample``."""
     sides = [
         side(axis).alias(f"{side.__name__}_{name}")
         for axis, name in zip(in_space(point()), _AXES)

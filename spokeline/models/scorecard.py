@@ -25,13 +25,14 @@ _USED_COLUMNS = (
 def scorecard(trips: DataFrame) -> DataFrame:
     """Per ``model``, the mean ``error`` and ``baseline_error`` over its held-out ``cases``.
 
-    Lower is better in every ``metric``. Each model is split and fitted as it is on its own. One with
-    nothing to learn from, or to be judged on, has no row. The canonical trips, with their
+    Lower is better in every ``metric``. Each model is split and fitted as it is on its own. One
+    with nothing to learn from, or to be judged on, has no row. The canonical trips, with their
     ``layout``, are read once.
     """
     trips = prepare(spill(trips.select(*_USED_COLUMNS)))
     located, days = hold_out_located(trips), hold_out_recent(checkpoint(daily_departures(trips)))
-    lines = _duration(located), _rider_type(located), _destination(hold_out_recent(trips)), _demand(days)
+    everywhere = hold_out_recent(trips)
+    lines = _duration(located), _rider_type(located), _destination(everywhere), _demand(days)
     return combine(line for line in lines if line is not None).where(F.col("cases") > 0)
 
 

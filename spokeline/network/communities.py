@@ -1,9 +1,9 @@
 """Communities of high modularity by a synchronous Louvain method, in joins and aggregates.
 
 In a sweep every node works out its best neighbouring community at once (Blondel et al., 2008; Lu,
-Halappanavar and Kalyanaraman, 2015). Moves that are each good alone can spoil each other, so a sweep
-counts only if it raises the modularity, and after a poor one only half as many nodes may move. When
-too little is left to gain, each community becomes one node of a smaller graph.
+Halappanavar and Kalyanaraman, 2015). Moves that are each good alone can spoil each other, so a
+sweep counts only if it raises the modularity, and after a poor one only half as many nodes may
+move. When too little is left to gain, each community becomes one node of a smaller graph.
 
 Arcs are summed up in the tasks that hold them, so a hub's arcs never meet in one task, and nothing
 depends on how they are partitioned.
@@ -60,7 +60,9 @@ def _relabel(rows: DataFrame, column: str, members: Measured) -> DataFrame:
 def _settle(arcs: DataFrame, total_weight: float, least_gain: float) -> tuple[Measured, float]:
     """Sweep from one community per node until it stops paying: the members, and the gain."""
     degrees = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    best = alone = _assess(arcs, measure(degrees.withColumn("community", F.col("node"))), total_weight)
+    best = alone = _assess(
+        arcs, measure(degrees.withColumn("community", F.col("node"))), total_weight
+    )
     moving_share, sweeps = 1.0, count()
     while moving_share * best.totals.promise >= least_gain:
         moves = F.pmod(F.xxhash64("node", F.lit(next(sweeps))), _DRAWS) < moving_share * _DRAWS
@@ -74,7 +76,7 @@ def _settle(arcs: DataFrame, total_weight: float, least_gain: float) -> tuple[Me
 
 
 def _assess(arcs: DataFrame, members: Measured, total_weight: float) -> Measured:
-    """Each node's best ``target``, the ``modularity`` as it is, and the ``promise`` of all moves."""
+    """Each node's best ``target``, the ``modularity`` now, and the ``promise`` of all moves."""
     volumes = members.rows.groupBy(F.col("community").alias("option"))
     volumes = volumes.agg(F.sum("degree").alias("volume"))
     labelled = lookup(arcs, members.select(dst="node", option="community"), ["dst"])
@@ -96,7 +98,7 @@ def _assess(arcs: DataFrame, members: Measured, total_weight: float) -> Measured
     )
     # A node that is alone only joins something bigger, or two of them would just swap places.
     may_move = "own.volume > degree OR (best.volume, best.option) > (own.volume, own.option)"
-    choice = F.when(F.expr(f"best.merit > own.merit AND ({may_move})"), F.col("best")).otherwise(F.col("own"))
+    choice = F.expr(f"if(best.merit > own.merit AND ({may_move}), best, own)")
     gain = choice["merit"] - F.col("own.merit")
     return measure(
         nodes.withColumns({"target": choice["option"], "gain": gain}).drop("best", "own"),

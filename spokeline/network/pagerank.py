@@ -72,8 +72,9 @@ def _step(flows: DataFrame, state: DataFrame, estimate: str) -> DataFrame:
     """Add an estimate. The edges stay in place; only one sum per node and task is shuffled."""
     earlier = state.columns[1:]
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-    sources = state.withColumnRenamed("node", "src").withColumn("salt", every_salt).hint("shuffle_hash")
-    return flows.join(sources, ["src", "salt"]).groupBy(F.col("dst").alias("node")).agg(
+    sources = state.withColumnRenamed("node", "src").withColumn("salt", every_salt)
+    joined = flows.join(sources.hint("shuffle_hash"), ["src", "salt"])
+    return joined.groupBy(F.col("dst").alias("node")).agg(
         *(F.expr(f"max(if(is_anchor, {name}, NULL)) AS {name}") for name in earlier),
         F.expr(f"1 + sum(share * {earlier[-1]}) AS {estimate}"),
     )

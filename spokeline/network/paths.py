@@ -34,7 +34,8 @@ def shortest_paths(
     """Every ``node`` that the origins reach, with the least ``cost`` and the fewest ``hops`` at it.
 
     ``edges`` are rows of ``src``, ``dst`` and a whole, positive ``weight``. The search runs until
-    nothing improves, so chains of any length are found. A cost beyond ``MAX_COST`` is given as that.
+    nothing improves, so chains of any length are found. A cost beyond ``MAX_COST`` is given as
+    that.
     """
     ranges = checkpoint(edges.orderBy("src"))
     schema = f"node {edges.schema['src'].dataType.simpleString()}, cost bigint, hops int"

@@ -24,7 +24,8 @@ def infer_column_types(fields: DataFrame, file_key: Sequence[str]) -> DataFrame:
     is_header, value = F.col("is_header"), F.col("value")
     name, kind = F.when(is_header, value), F.when(~is_header, _narrowest_type(value))
     # Counted first, because an aggregate of texts would make Spark sort all fields.
-    counts = fields.groupBy(*file_key, "index", is_header, name.alias("name"), kind.alias("type")).count()
+    traits = is_header, name.alias("name"), kind.alias("type")
+    counts = fields.groupBy(*file_key, "index", *traits).count()
     widest = F.max("type")
     common = F.when((widest <= _DOUBLE) | (widest == F.min("type")), widest).otherwise(_STRING)
     columns = counts.groupBy(*file_key, (F.col("index") + 1).alias("position")).agg(

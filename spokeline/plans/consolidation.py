@@ -33,7 +33,9 @@ def consolidate_tables(spark: SparkSession, data_dir: str, folder: str) -> DataF
     ``skipped_entries`` and ``skipped_lines`` beside it. A second run replaces all three.
     """
     archives = read_table(spark, data_dir, "trip_archives")
-    inventory = archive_entries(archives).select(*ENTRY, "modified_at", "accepted", "reason", "detail")
+    inventory = archive_entries(archives).select(
+        *ENTRY, "modified_at", "accepted", "reason", "detail"
+    )
     entries = checkpoint(inventory.withColumn("file_name", base_name("entry_name")))
     replace_table(rejects(entries).hint("rebalance"), f"{folder}/skipped_entries")
     latest = measure(latest_deliveries(entries.where("accepted")).select(*ENTRY))
@@ -50,12 +52,12 @@ def consolidate_tables(spark: SparkSession, data_dir: str, folder: str) -> DataF
 
 
 def consolidate(sources: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Store one version of each ride of some named tables of canonical trips; return the sound ones.
+    """Store one version of each ride in some named tables of trips, and return the sound ones.
 
     The latest feed message wins, and without one the version that ``deduplicate`` would keep. Each
     winner has the number of its ride's ``copies`` and the names of their ``sources``. It goes under
-    ``verdict=trusted``, or with its ``source`` and ``reasons`` under ``verdict=quarantine``, as do all
-    trips without a ride id. The stored rows are then counted against those that were read.
+    ``verdict=trusted``, or with its ``source`` and ``reasons`` under ``verdict=quarantine``, as do
+    all trips without a ride id. The stored rows are then counted against those that were read.
 
     The sources are read once and shuffled once, before which each task cuts a ride down to one row.
     """
@@ -76,8 +78,8 @@ def consolidate(sources: Mapping[str, DataFrame], folder: str) -> DataFrame:
     stored = replace_table(winners.withColumn("verdict", verdict), folder, split_by=["verdict"])
 
     is_trusted = F.col("verdict") == "trusted"
-    counts = F.count_if(is_trusted), F.count_if(~is_trusted), F.zeroifnull(F.sum(F.col("copies") - 1))
-    outcome = tuple(stored.agg(*counts).first())
+    losers = F.zeroifnull(F.sum(F.col("copies") - 1))
+    outcome = tuple(stored.agg(F.count_if(is_trusted), F.count_if(~is_trusted), losers).first())
     log.info("%d trips are trusted, %d are quarantined and %d lost to another version", *outcome)
     if sum(outcome) != (expected := numbered.count()):
         raise RuntimeError(f"trusted, quarantined and losing trips {outcome} aren't {expected}")

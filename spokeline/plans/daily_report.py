@@ -25,7 +25,7 @@ class DailyTallies:
         self.table = table
 
     def shift(self, trips: DataFrame, version: int) -> None:
-        """Add the trips whose ``sign`` is 1 and take back those with -1. Only their dates are written."""
+        """Add trips whose ``sign`` is 1 and take back those with -1, writing only their dates."""
         shifts = _signed_tallies(trips)
         if self.table.version() >= 0:
             measured = measure(shifts)
@@ -42,8 +42,8 @@ class DailyReport:
     """Daily tallies, and the few trip columns that they were made from.
 
     A correction takes the replaced trips out of their dates' tallies and adds the new version to
-    its own. The report records which version of the trips it reflects; after a stop, the next update
-    picks up whatever it is behind.
+    its own. The report records which version of the trips it reflects; after a stop, the next
+    update picks up whatever it is behind.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -88,7 +88,9 @@ class DailyReport:
         elif reflected < current:
             added = trips.changes_after(reflected)
             replaced = lookup(trips.read(reflected), added.select("ride_id"), ["ride_id"], "semi")
-            signed = added.withColumn("sign", F.lit(1)).union(replaced.withColumn("sign", F.lit(-1)))
+            signed = added.withColumn("sign", F.lit(1)).union(
+                replaced.withColumn("sign", F.lit(-1))
+            )
             self._tallies.shift(signed, current)
 
 

@@ -14,11 +14,11 @@ _SERIES = ("month_start", "column_name")
 
 
 def monthly_drift(trips: DataFrame) -> DataFrame:
-    """How far each column's distribution in prepared trips has moved since the last month with trips.
+    """How far each column's distribution has moved since the last month with trips.
 
     The ``distance``, from 0 to 1, is that of Kolmogorov and Smirnov for numbers and the total
-    variation for texts. It is null if either month has no value. The trips are scanned once, into
-    counts per month and value.
+    variation for texts. It is null if either month has no value. Prepared trips are scanned once,
+    into counts per month and value.
     """
     counts = checkpoint(_value_counts(trips))
     months = counts.groupBy(*_SERIES).agg(F.sum("count").alias("value_count"))
@@ -31,9 +31,13 @@ def monthly_drift(trips: DataFrame) -> DataFrame:
     pairs = checkpoint(months.withColumns(earlier).dropna())
 
     # A month's shares count for its own pair, and against the pair in which it is the earlier one.
-    sides = F.stack(F.lit(2), "month_start", "value_count", "previous_month_start", -F.col("previous_count"))
+    sides = F.stack(
+        F.lit(2), "month_start", "value_count", "previous_month_start", -F.col("previous_count")
+    )
     roles = pairs.select(*_SERIES, sides.alias("seen_in", "signed_total"))
-    shares = lookup(counts.withColumnRenamed("month_start", "seen_in"), roles, ["seen_in", "column_name"])
+    shares = lookup(
+        counts.withColumnRenamed("month_start", "seen_in"), roles, ["seen_in", "column_name"]
+    )
     change = F.sum(F.try_divide("count", "signed_total")).alias("change")
     changes = shares.groupBy(*_SERIES, "number", "text").agg(change)
 
@@ -49,10 +53,12 @@ def monthly_drift(trips: DataFrame) -> DataFrame:
 
 def _value_counts(trips: DataFrame) -> DataFrame:
     """Nulls get a row with the count 0, so that every month has every column."""
-    values = [part for name in NUMBERS for part in (F.lit(name), F.col(name).cast("double"), F.lit(None))]
+    values = [
+        part for name in NUMBERS for part in (F.lit(name), F.col(name).cast("double"), F.lit(None))
+    ]
     values += [part for name in TEXTS for part in (F.lit(name), F.lit(None), F.col(name))]
     columns = F.stack(F.lit(len(NUMBERS + TEXTS)), *values).alias("column_name", "number", "text")
-    stacked = trips.withColumn("month_start", F.trunc("start_date", "month")).select("month_start", columns)
+    stacked = trips.select(F.trunc("start_date", "month").alias("month_start"), columns)
     count = F.count_if(F.isnotnull("number") | F.isnotnull("text")).alias("count")
     return stacked.groupBy(*_SERIES, "number", "text").agg(count)
 
@@ -70,5 +76,6 @@ def _distances(changes: DataFrame) -> DataFrame:
     )
     before = F.sum("change").over(Window.partitionBy(*_SERIES).orderBy("range")) - F.col("change")
     gap = F.greatest(F.abs(before + F.col("lowest")), F.abs(before + F.col("highest")))
-    distance = F.when(F.col("column_name").isin(*NUMBERS), F.max("gap")).otherwise(F.sum("variation") / 2)
+    is_number = F.col("column_name").isin(*NUMBERS)
+    distance = F.when(is_number, F.max("gap")).otherwise(F.sum("variation") / 2)
     return summaries.withColumn("gap", gap).groupBy(*_SERIES).agg(distance.alias("distance"))

@@ -12,7 +12,9 @@ from spokeline.sources.archives import ENTRY
 from spokeline.storage import checkpoint
 
 # Of a ride's versions, the one that is greatest in these columns is kept.
-VERSION_ORDER = ("ended_at", *(name for name in TRIP_COLUMNS if name not in ("ride_id", "ended_at")))
+VERSION_ORDER = (
+    "ended_at", *(name for name in TRIP_COLUMNS if name not in ("ride_id", "ended_at"))
+)
 _RIDE = ("layout", "ride_id")
 
 

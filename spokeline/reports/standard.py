@@ -43,7 +43,9 @@ def top_stations_of_recent_days(trips: DataFrame, k: int = 3, days: int = RECENT
     The leaders of all dates are found first, so that one scan serves for the last date too. Trips
     without a station are ranked apart until then, because they may be the ones that set it.
     """
-    counts = station_counts(trips, ["start_date"]).withColumn("docked", F.isnotnull("start_station_id"))
+    counts = station_counts(trips, ["start_date"]).withColumn(
+        "docked", F.isnotnull("start_station_id")
+    )
     leaders = top_k_per_group(counts, ["start_date", "docked"], _busiest_first(), k)
     # At most two times k rows per calendar date meet in this window.
     age = F.datediff(F.max("start_date").over(Window.partitionBy()), "start_date")

@@ -61,11 +61,13 @@ def read_archive_folder(
 def watch_archive_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the ``*.zip`` files that are moved into a folder, but for ``unwatched_archives``."""
+    """A stream of the ``*.zip`` files moved into a folder, but for ``unwatched_archives``."""
     reader = spark.readStream.options(**batch_limit(spark, files_per_batch)).schema(
         "path string, modificationTime timestamp, length bigint, content binary"
     )
-    files = with_origin(reader.load(literal_path(folder), "binaryFile", pathGlobFilter=f"*{SUFFIX}"))
+    files = with_origin(
+        reader.load(literal_path(folder), "binaryFile", pathGlobFilter=f"*{SUFFIX}")
+    )
     located = _with_location(files, MAX_CONTENT_BYTES, F.lit(True).alias("is_large"))
     return _with_content(files, MAX_CONTENT_BYTES).unionByName(located, allowMissingColumns=True)
 
@@ -81,7 +83,9 @@ def unwatched_archives(spark: SparkSession, folder: str, known: DataFrame) -> Da
     archives = _empty_files(listing)
     if (hidden := read_hidden_files(spark, folder, SUFFIX, "binaryFile")) is not None:
         for part in (_with_content, _with_location):
-            archives = archives.unionByName(part(hidden, MAX_CONTENT_BYTES), allowMissingColumns=True)
+            archives = archives.unionByName(
+                part(hidden, MAX_CONTENT_BYTES), allowMissingColumns=True
+            )
     return archives.join(known, "archive_path", "anti")
 
 

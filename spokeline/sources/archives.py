@@ -66,7 +66,9 @@ def is_lopsided(archives: DataFrame) -> bool:
     """
     if "is_large" in archives.columns:
         return False
-    entries = _in_tasks(_zipped(archives), unzip.list_entries, "entry_bytes long, archive_bytes long")
+    entries = _in_tasks(
+        _zipped(archives), unzip.list_entries, "entry_bytes long, archive_bytes long"
+    )
     share = F.sum(F.col("entry_bytes") / archives.sparkSession.sparkContext.defaultParallelism)
     dominates = F.max("archive_bytes") > F.greatest(share, F.lit(4 * unzip.BLOCK_CHARS))
     return bool(entries.agg(dominates).first()[0])
@@ -98,16 +100,22 @@ def archive_trips(
 
 
 def trips_and_inventory(archives: DataFrame, deal_out: bool = False) -> DataFrame:
-    """Both from one pass. A row is a trip, with its origin, unless it has an inventory's ``log_line``."""
+    """Both from one pass. A row is a trip, with its origin, unless it has a ``log_line``."""
     blocks = _unpack(archives)
     judged = _judged(_dealt_out(blocks) if deal_out else blocks)
-    records = _one_row_per_record(judged.withColumn("records", _with_entry_mark(_accepted_records())))
+    records = _one_row_per_record(
+        judged.withColumn("records", _with_entry_mark(_accepted_records()))
+    )
     log_line = F.when(F.col("record").isNull(), F.struct(*LOG_COLUMNS))
-    return records_to_trips(records.withColumn("log_line", log_line), [*ENTRY, "record_no", "log_line"])
+    return records_to_trips(
+        records.withColumn("log_line", log_line), [*ENTRY, "record_no", "log_line"]
+    )
 
 
-def stored_trips_and_inventory(archives: DataFrame, deal_out: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The two as separate tables, for jobs that write both. Each entry is still inflated only once."""
+def stored_trips_and_inventory(
+    archives: DataFrame, deal_out: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The two as separate tables, for jobs that write both. Each entry is inflated once."""
     contents, is_trip = spill(trips_and_inventory(archives, deal_out)), F.isnull("log_line")
     return contents.where(is_trip).drop("log_line"), contents.where(~is_trip).select("log_line.*")
 
@@ -118,7 +126,9 @@ def infer_entry_schemas(archives: DataFrame) -> DataFrame:
     records = _one_row_per_record(blocks.withColumn("records", _with_entry_mark(F.col("records"))))
     is_header = F.isnull("record")
     texts = F.when(is_header, F.col("column_names")).otherwise(split_fields(F.col("record")))
-    fields = records.select(*ENTRY, is_header.alias("is_header"), F.posexplode(texts).alias("index", "value"))
+    fields = records.select(
+        *ENTRY, is_header.alias("is_header"), F.posexplode(texts).alias("index", "value")
+    )
     return infer_column_types(fields.withColumn("value", field_value(F.col("value"))), ENTRY)
 
 
@@ -129,7 +139,8 @@ def _unpack(archives: DataFrame, preview: int | None = None) -> DataFrame:
     if "is_large" in archives.columns:
         is_large = F.col("is_large")
         large = unpack(_apart_by_entry(archives.where(is_large)))
-        blocks = unpack(archives.where(is_large.isNull() | ~is_large)).unionByName(_dealt_out(large))
+        others = unpack(archives.where(is_large.isNull() | ~is_large))
+        blocks = others.unionByName(_dealt_out(large))
     else:
         blocks = unpack(archives)
     return blocks.withColumn("column_names", _column_names()).drop("header")
@@ -146,7 +157,9 @@ def _apart_by_entry(archives: DataFrame) -> DataFrame:
     entries = _in_tasks(archives.where("location IS NOT NULL"), unzip.list_entries, _LOCATED_ENTRY)
     # A stated number of partitions keeps Spark from merging these tiny rows into one task, and
     # ranges, unlike hashes, never put two of a few entries together.
-    spread = entries.repartitionByRange(archives.sparkSession.sparkContext.defaultParallelism, *ENTRY)
+    spread = entries.repartitionByRange(
+        archives.sparkSession.sparkContext.defaultParallelism, *ENTRY
+    )
     return archives.where("location IS NULL").unionByName(spread, allowMissingColumns=True)
 
 

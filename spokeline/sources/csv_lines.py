@@ -85,4 +85,6 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     fields = sound.select("file_name", F.posexplode(split_fields(text)).alias("index", "value"))
     values = fields.withColumn("value", field_value(F.col("value")))
     names = headers.rows.select("file_name", F.posexplode("column_names"), F.lit(True))
-    return infer_column_types(values.withColumn("is_header", F.lit(False)).union(names), ["file_name"])
+    return infer_column_types(
+        values.withColumn("is_header", F.lit(False)).union(names), ["file_name"]
+    )

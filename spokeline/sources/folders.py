@@ -14,9 +14,10 @@ from spokeline.storage import files_in, literal_path, uris_in
 
 
 def read_files(spark: SparkSession, folder: str, suffix: str, kind: str, **options) -> DataFrame:
-    """The rows of all files with a suffix directly in a folder, as one of Spark's readers gives them.
+    """The rows of all files with a suffix directly in a folder, from one of Spark's readers.
 
-    Each row also has its ``file_name``, the file's URI as ``location``, and where its ``split`` starts.
+    Each row also has its ``file_name``, the file's URI as ``location``, and where its ``split``
+    starts.
     """
     reader = spark.read.format(kind).options(**options, pathGlobFilter=f"*{suffix}")
     visible = with_origin(reader.load(literal_path(folder)))
@@ -29,8 +30,8 @@ def read_hidden_files(
 ) -> DataFrame | None:
     """Like ``read_files``, for just the hidden names. None if there are none.
 
-    They are linked under plain names into a Hadoop view file system that exists only in the reader's
-    options. So executors read them in place, with the same access as any other file.
+    They are linked under plain names into a Hadoop view file system that exists only in the
+    reader's options. So executors read them in place, with the same access as any other file.
     """
     if not (uris := uris_in(spark, folder, f"[_.]*{suffix}")):
         return None
@@ -39,7 +40,9 @@ def read_hidden_files(
     options |= {f"fs.viewfs.mounttable.{view}.link./{link}": uri for link, uri in links.items()}
     files = spark.read.load([f"viewfs://{view}/{link}" for link in links], kind, **options)
     name, parent = F.unhex("file_name").cast("string"), next(iter(uris.values())).rpartition("/")[0]
-    location = F.concat(F.lit(f"{parent}/"), F.replace(F.url_encode(name), F.lit("+"), F.lit("%20")))
+    location = F.concat(
+        F.lit(f"{parent}/"), F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
+    )
     return with_origin(files).withColumns({"file_name": name, "location": location})
 
 

@@ -161,7 +161,9 @@ def _unpack_archive(archive: dict, preview: int | None) -> Iterator[dict]:
             yield {}
         for entry in entries:
             if archive.get("entry_name") in (None, entry["entry_name"]):
-                yield from (entry | row for row in _unpack_entry(zipped, entry["entry_name"], preview))
+                yield from (
+                    entry | row for row in _unpack_entry(zipped, entry["entry_name"], preview)
+                )
 
 
 def _unpack_entry(zipped: zipfile.ZipFile, name: str, preview: int | None) -> Iterator[dict]:

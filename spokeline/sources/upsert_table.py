@@ -33,8 +33,9 @@ class UpsertTable:
     # Changes are folded into a new snapshot once reading would take more subfolders than this. A
     # very large table waits longer, until they have cost as much as rewriting it does.
     max_parts: int = 16
-    # With a number, only so many of the last versions are sure to stay readable: the subfolders that
-    # this object has written for older ones are removed. What earlier runs wrote is never touched.
+    # With a number, only so many of the last versions are sure to stay readable: the subfolders
+    # that this object has written for older ones are removed. What earlier runs wrote is never
+    # touched.
     kept_versions: int | None = None
     _own: OwnFolders = field(default_factory=OwnFolders, init=False, repr=False, compare=False)
 

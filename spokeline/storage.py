@@ -111,7 +111,7 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def uris_in(spark: SparkSession, folder: str, pattern: str) -> dict[str, str]:
-    """The URIs, by name, of the few files that lie directly in a folder and match a glob pattern."""
+    """The URIs, by name, of the few files directly in a folder that match a glob pattern."""
     paths = (status.getPath() for status in _glob(spark, folder, pattern) if status.isFile())
     return {path.getName(): path.toUri().toString() for path in paths}
 
@@ -180,7 +180,8 @@ def _as_frame(spark: SparkSession, java_array) -> DataFrame:
     texts = jvm.java.util.ArrayList()
     if len(java_array):
         objects = jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(wrap(java_array))
-        texts = wrap(jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(objects.toArray())).toSeq()
+        described = jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(objects.toArray())
+        texts = wrap(described).toSeq()
     rows = spark._jsparkSession.createDataset(texts, jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(rows.toDF(), spark)
 

@@ -38,8 +38,9 @@ class ArchiveIngest(StreamJob):
         self._sweep(folder)
         queries = self.start(watch_archive_folder(self.spark, folder), every)
         if every:
-            ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1).writeStream
-            sweeps = ticks.foreachBatch(lambda *_: self._sweep(folder)).trigger(processingTime=every)
+            ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+            sweeps = ticks.writeStream.trigger(processingTime=every)
+            sweeps = sweeps.foreachBatch(lambda *_: self._sweep(folder))
             queries.append(sweeps.start(checkpointLocation=scratch_folder(self.spark, "ticks")))
         await_all(queries)
         return self.result()

@@ -35,9 +35,8 @@ def signed_changes(feed: DataFrame) -> DataFrame:
         "ride_id",
     )
     rides = drop_nearby_copies(messages, ["ride_id"], greatest=_ORDER).groupBy("ride_id")
-    changes = rides.applyInPandasWithState(
-        _replace_version, "version string, sign bigint", _STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    outputs, never = "version string, sign bigint", GroupStateTimeout.NoTimeout
+    changes = rides.applyInPandasWithState(_replace_version, outputs, _STATE, "append", never)
     values = F.from_json("version", "start_micros bigint, tripduration double")
     return changes.select(values.alias("values"), "sign").select(
         F.timestamp_micros("values.start_micros").alias("started_at"), "values.tripduration", "sign"

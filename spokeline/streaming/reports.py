@@ -126,8 +126,9 @@ class BusySpells(StreamJob):
     """Finds the runs in which each departure from a station follows the last within ten minutes.
 
     Spells are stored cut at midnight. A micro-batch chains its departures with the stored spells of
-    just the station days that it touches, and rewrites those. Reading joins the pieces at the seams.
-    Unlike a session window, this needs no watermark and spreads a busy station over all tasks.
+    just the station days that it touches, and rewrites those. Reading joins the pieces at the
+    seams. Unlike a session window, this needs no watermark and spreads a busy station over all
+    tasks.
     """
 
     _GAP_SECONDS = 10 * MINUTE
@@ -174,7 +175,9 @@ class BusySpells(StreamJob):
     def _chained(self, pieces: DataFrame, group: Sequence[str]) -> DataFrame:
         in_order = Window.partitionBy(*group).orderBy("first_departure")
         reach = F.max("last_departure").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = pieces.withColumn("opens", seconds_between(reach, "first_departure") > self._GAP_SECONDS)
+        marked = pieces.withColumn(
+            "opens", seconds_between(reach, "first_departure") > self._GAP_SECONDS
+        )
         numbered = marked.withColumn("spell", F.count_if("opens").over(in_order))
         spells = numbered.groupBy(*group, "spell").agg(
             F.min("first_departure").alias("first_departure"),

@@ -13,6 +13,18 @@ from pyspark.sql import DataFrame
 from spokeline.equivalent_sql import duckdb_sql
 from spokeline.sources.tables import SCHEMAS
 
+_SPARK_TYPES = {
+    "BOOLEAN": "boolean",
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "HUGEINT": "bigint",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp",
+}
+
 
 def records_of(frame: DataFrame) -> list[dict]:
     """A result's rows as dictionaries, with times as naive UTC."""
@@ -38,20 +50,21 @@ def assert_columns(frame: DataFrame, declaration: str) -> None:
     assert found == declaration, f"\n   got {found}\nwanted {declaration}"
 
 
-def sql_result(query, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a query's DuckDB statement."""
+def sql_result(query, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with Spark's names for their types, and the rows of a query's DuckDB statement."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(name)
         result = database.sql(duckdb_sql(query))
-        return result.columns, result.fetchall()
+        types = (_SPARK_TYPES[str(kind)] for kind in result.types)
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def assert_matches_sql(frame: DataFrame, query, data_dir: str) -> None:
     columns, rows = sql_result(query, data_dir)
-    assert frame.columns == columns, f"\n   got {frame.columns}\nwanted {columns}"
+    assert_columns(frame, ", ".join(map(" ".join, columns)))
     assert_same_rows(frame, rows)
 
 

@@ -23,7 +23,9 @@ def test_one_version_of_each_ride_is_trusted_and_the_rest_is_accounted_for(spark
     texts = [*csv_text([l1_trip(trip_id=1)]).splitlines(), '"broken']
     data_dir = write_tables(
         tmp_path / "data",
-        trip_archives=[delivery(1, "replaced"), delivery(2, "1"), delivery(3, "x") | {"content": b""}],
+        trip_archives=[
+            delivery(1, "replaced"), delivery(2, "1"), delivery(3, "x") | {"content": b""}
+        ],
         trip_csv_lines=[
             {"file_name": "Trips_2019_Q4.csv", "line_no": number, "line_text": text}
             for number, text in enumerate(texts)
@@ -57,7 +59,9 @@ def test_one_version_of_each_ride_is_trusted_and_the_rest_is_accounted_for(spark
         stored("trips/verdict=quarantine", "ride_id", "source", "reasons"),
         [*[(None, "trips_l1", ["no_ride_id"])] * 2, ("spoilt", "trip_feed", ["bad_duration"])],
     )
-    assert_same_rows(stored("skipped_entries", "archive_path", "reason"), [("3.zip", "broken_archive")])
+    assert_same_rows(
+        stored("skipped_entries", "archive_path", "reason"), [("3.zip", "broken_archive")]
+    )
     assert_same_rows(stored("skipped_lines", "line_no", "reason"), [(2, "broken_quoting")])
     assert "3 trips are trusted, 3 are quarantined and 6 lost" in caplog.text
 
@@ -69,8 +73,12 @@ def test_the_query_equals_choosing_row_by_row(spark, awkward_tables):
 
     def is_sound(trip):
         seconds, born = trip["tripduration"], trip["birthyear"]
-        complete = None not in (trip["started_at"], trip["ended_at"], trip["start_station_id"], seconds)
-        return complete and (seconds > 0 or math.isnan(seconds)) and (born is None or 1919 <= born <= 2003)
+        complete = None not in (
+            trip["started_at"], trip["ended_at"], trip["start_station_id"], seconds
+        )
+        return complete and (seconds > 0 or math.isnan(seconds)) and (
+            born is None or 1919 <= born <= 2003
+        )
 
     tables = {
         "trip_archives": queries.archive_replace_redelivered(spark, awkward_tables),

@@ -87,7 +87,9 @@ def test_a_point_near_a_crowd_meets_only_a_few_of_its_stations(spark):
     crowd = [(str(n), 1, *place(dice.uniform(-20, 20), dice.uniform(-20, 20))) for n in range(4000)]
     crowd += [("nearer", 1, *place(30.0005, 0)), ("busier", 2, *place(30, 0))]
     points = [place(400 * math.cos(n), 400 * math.sin(n)) for n in range(200)]
-    stations = spark.createDataFrame(crowd, "station_id string, points long, lat double, lng double")
+    stations = spark.createDataFrame(
+        crowd, "station_id string, points long, lat double, lng double"
+    )
     ridden = trips(spark, starts(points))
     pairs = candidate_pairs(ridden.select("start_lat", "start_lng"), stations, 500.0, crowd=16)
     assert pairs.count() < 10 * len(points)
@@ -101,7 +103,9 @@ def test_a_point_near_a_crowd_meets_only_a_few_of_its_stations(spark):
         return min(tied, key=lambda station: (-station[1], station[0]))[0]
 
     assert nearest(*points[0]) == "busier"
-    found = nearest_stations(ridden, stations).select("start_lat", "start_lng", "nearest_station_id")
+    found = nearest_stations(ridden, stations).select(
+        "start_lat", "start_lng", "nearest_station_id"
+    )
     assert_same_rows(found, ((*point, nearest(*point)) for point in points))
 
 

@@ -135,7 +135,9 @@ def test_communities_are_good_where_they_blend_into_each_other(spark):
 
 
 def test_communities_do_not_depend_on_partitions_or_broadcasts(spark, settings):
-    weights = {(f"{town}{a}", f"{town}{b}"): 3 for town in "xyz" for a in range(4) for b in range(a)}
+    weights = {
+        (f"{town}{a}", f"{town}{b}"): 3 for town in "xyz" for a in range(4) for b in range(a)
+    }
     weights |= {("x0", "y0"): 1, ("y1", "z1"): 1}
     found = rows_of(communities(edge_frame(spark, weights).coalesce(1)))
     assert len({community for _, community in found}) == 3

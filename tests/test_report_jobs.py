@@ -102,7 +102,9 @@ def test_nothing_is_written_when_nothing_can_be_loaded(spark, tmp_path, caplog,
 @pytest.mark.parametrize("has_run_folder", [True, False])
 def test_every_skip_is_named_when_nothing_can_be_loaded(spark, tmp_path, caplog, has_run_folder):
     names = {f"{number}.zip" for number in range(25)}
-    data = drop_folder(tmp_path / "data", ({"archive_path": name, "content": b"?"} for name in names))
+    data = drop_folder(
+        tmp_path / "data", ({"archive_path": name, "content": b"?"} for name in names)
+    )
     run_folder = str(tmp_path / "run") if has_run_folder else None
     assert report_on_archives(spark, data, str(tmp_path / "reports"), run_folder) is None
     if has_run_folder or spark.conf.get("spark.checkpoint.dir", None):

@@ -43,7 +43,9 @@ def test_a_folder_job_inflates_each_entry_once(spark, tmp_path, inflations, job)
     assert inflations.value == len(ARCHIVES)
 
 
-@pytest.mark.parametrize("analysis", [top_stations_of_recent_days, trending, scorecard, monthly_drift])
+@pytest.mark.parametrize(
+    "analysis", [top_stations_of_recent_days, trending, scorecard, monthly_drift]
+)
 def test_an_analysis_reads_each_trip_once(spark, small_tables, analysis):
     trips, counted = prepare(read_trips(spark, small_tables)), spark.sparkContext.accumulator(0)
 

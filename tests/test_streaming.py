@@ -181,7 +181,9 @@ def test_a_running_watch_picks_up_an_empty_archive(spark, tmp_path):
 def test_a_small_batch_of_the_daily_report_does_not_touch_the_history(spark, tmp_path):
     def deliver(rides, day):
         times = {"sent_at": at(f"2020-05-0{day}"), "started_at": at(f"2020-04-0{day}")}
-        messages = [{"message_id": n, "ride_id": str(n), "tripduration": 6.0, **times} for n in rides]
+        messages = [
+            {"message_id": n, "ride_id": str(n), "tripduration": 6.0, **times} for n in rides
+        ]
         (query,) = job.start(job.source(write_tables(tmp_path / "inbox", trip_feed=messages)))
         query.awaitTermination()
         return query.lastProgress.stateOperators[0].numRowsUpdated
@@ -218,7 +220,9 @@ def test_a_late_departure_joins_two_spells(spark, tmp_path):
 
 
 def test_a_batch_stores_only_the_spells_of_the_days_that_it_touches(spark, tmp_path):
-    deliver = partial(deliver_starts, spark, reports.BusySpells(spark, str(tmp_path / "job")), tmp_path)
+    deliver = partial(
+        deliver_starts, spark, reports.BusySpells(spark, str(tmp_path / "job")), tmp_path
+    )
     deliver(*(f"2020-01-{day:02} 08:{minute}:00" for day in range(1, 30) for minute in (15, 25)))
     assert len(deliver("2020-01-09 08:35:00")) == 29
     written = spark.read.parquet(str(max(tmp_path.glob("job/spells/*")))).drop("day")

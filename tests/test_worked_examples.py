@@ -55,7 +55,11 @@ def test_weekday_weekend_profile(run):
     columns = f"day_type string, hour int, trip_count bigint, trips_per_day double, {MEAN}"
     assert_same_rows(
         run("weekday_weekend_profile", columns, trips_l2=trips),
-        [("weekday", 8, 2, 2 / 3, 200.0), ("weekday", 9, 1, 1 / 3, 60.0), ("weekend", 8, 2, 2.0, 60.0)],
+        [
+            ("weekday", 8, 2, 2 / 3, 200.0),
+            ("weekday", 9, 1, 1 / 3, 60.0),
+            ("weekend", 8, 2, 2.0, 60.0),
+        ],
     )
 
 
@@ -128,7 +132,12 @@ def test_duration_percentiles_per_day(run):
     columns = "start_date date, duration_count bigint, p50 double, p90 double, p99 double, "
     undated = [l1_trip(start_time=None), l1_trip(tripduration="n/a")]
     assert_same_rows(
-        run("duration_percentiles_per_day", columns + "max_duration double", trips_l1=undated, trips_l2=trips),
+        run(
+            "duration_percentiles_per_day",
+            columns + "max_duration double",
+            trips_l1=undated,
+            trips_l2=trips,
+        ),
         [(jan(1), 4, 50.0, 800.0, 1070.0, 1100.0), (None, 1, 600.0, 600.0, 600.0, 600.0)],
     )
 
@@ -139,7 +148,11 @@ def test_route_duration_outliers(run):
     trips += [ride("2020-01-01", length, "ba") for length in (*seconds[:8], 9000)]
     columns = f"ride_id string, started_at timestamp, {ENDS}, tripduration double, "
     assert_same_rows(
-        run("route_duration_outliers", columns + "route_trips bigint, upper_limit double", trips_l2=trips),
+        run(
+            "route_duration_outliers",
+            columns + "route_trips bigint, upper_limit double",
+            trips_l2=trips,
+        ),
         [("0A", clock("2020-01-01"), "a", "b", 111.0, 10, 110.0)],
     )
 
@@ -159,7 +172,9 @@ def test_top_routes_per_month(run):
 
 
 def test_gender_gap_by_age_band(run):
-    riders = [("Male", 1999, 100), ("Male", 1990, 300), ("Female", 1995, 400), ("Female", 1995, 800)]
+    riders = [
+        ("Male", 1999, 100), ("Male", 1990, 300), ("Female", 1995, 400), ("Female", 1995, 800)
+    ]
     riders += [("Male", 2003, 50), ("Male", 2004, 1), ("female", 1995, 1), ("Male", 1995, "n/a")]
     trips = [l1_trip(gender=g, birthyear=year, tripduration=str(s)) for g, year, s in riders]
     columns = "age_band int, male_count bigint, female_count bigint, male_avg double, "
@@ -188,7 +203,15 @@ def test_rider_type_by_month(run):
 def test_station_directory(run):
     trips = [
         ride("2020-01-02", 60, "aa", start_lat=1.0, start_lng=8.0, end_lat=2.0, end_lng=7.0),
-        ride("2020-01-01", 60, "ab", start_station_name=None, start_lat=91.0, end_lat=0.0, end_lng=0.0),
+        ride(
+            "2020-01-01",
+            60,
+            "ab",
+            start_station_name=None,
+            start_lat=91.0,
+            end_lat=0.0,
+            end_lng=0.0,
+        ),
     ]
     columns = "station_id string, station_name string, lat double, lng double, "
     columns += "first_seen timestamp, last_seen timestamp, departures bigint, arrivals bigint"
@@ -204,7 +227,8 @@ def test_station_directory(run):
 def test_station_name_history(run):
     names = [(1, "Old"), (4, "Old"), (4, "Old"), (4, "New"), (6, "Old"), (6, "New"), (9, "Old")]
     trips = [ride(str(jan(day)), start_station_name=name) for day, name in [*names, (7, None)]]
-    columns = "station_id string, version int, station_name string, valid_from date, valid_to date, "
+    columns = "station_id string, version int, station_name string, valid_from date, "
+    columns += "valid_to date, "
     assert_same_rows(
         run("station_name_history", columns + "active_days bigint", trips_l2=trips),
         [
@@ -241,10 +265,14 @@ def test_trending_stations(run):
 
 
 def test_station_daily_balance(run):
-    trips = [ride("2020-01-01 23:59:30"), ride("2020-01-03", 60, "aa"), ride("2020-01-03", 60, "-a")]
+    trips = [
+        ride("2020-01-01 23:59:30"), ride("2020-01-03", 60, "aa"), ride("2020-01-03", 60, "-a")
+    ]
     columns = "station_id string, activity_date date, departures bigint, arrivals bigint, "
     assert_same_rows(
-        run("station_daily_balance", columns + "net_flow bigint, running_net bigint", trips_l2=trips),
+        run(
+            "station_daily_balance", columns + "net_flow bigint, running_net bigint", trips_l2=trips
+        ),
         [("a", jan(1), 1, 0, -1, -1), ("b", jan(2), 0, 1, 1, 1), ("a", jan(3), 1, 2, 1, 0)],
     )
 
@@ -260,7 +288,9 @@ def test_station_idle_spells(run):
     trips = [ride("2020-01-01", 60, "a-"), ride("2020-01-08 23:59:30", 60, "-a")]
     trips += [ride("2020-01-16"), ride("2020-03-01", 60, "cc")]
     columns = "station_id string, idle_from date, idle_to date, idle_days int"
-    assert_same_rows(run("station_idle_spells", columns, trips_l2=trips), [("a", jan(2), jan(8), 7)])
+    assert_same_rows(
+        run("station_idle_spells", columns, trips_l2=trips), [("a", jan(2), jan(8), 7)]
+    )
 
 
 def test_bike_relocations_across_weeks(run):
@@ -277,7 +307,9 @@ def test_bike_relocations_across_weeks(run):
 
 def test_bike_utilization_across_weeks(run):
     day = 86_400
-    trips = [old_ride("2019-10-01", 10 * day)] * 2 + [old_ride("2019-10-05"), old_ride("2019-11-05", 0)]
+    trips = [old_ride("2019-10-01", 10 * day)] * 2 + [
+        old_ride("2019-10-05"), old_ride("2019-11-05", 0)
+    ]
     trips += [old_ride("2019-10-10", 2 * day), old_ride("2019-10-20", day)]
     columns = "bikeid bigint, trip_count bigint, first_start timestamp, last_end timestamp, "
     columns += "busy_seconds bigint, longest_idle_seconds bigint, utilization double"
@@ -292,7 +324,9 @@ def test_column_profile(run):
     trips = [l2_trip(start_lat=lat, ride_id=ride_id, ended_at="later") for lat, ride_id in values]
     columns = "layout string, column_name string, row_count bigint, null_count bigint, "
     profile = run("column_profile", columns + "distinct_count bigint", trips_l2=trips)
-    assert profile.where("layout = 'l1' AND row_count + null_count + distinct_count = 0").count() == 16
+    assert profile.where(
+        "layout = 'l1' AND row_count + null_count + distinct_count = 0"
+    ).count() == 16
     assert_same_rows(
         profile.where("layout = 'l2' AND column_name IN ('start_lat', 'ride_id', 'ended_at')"),
         [("l2", "start_lat", 5, 1, 2), ("l2", "ride_id", 5, 2, 3), ("l2", "ended_at", 5, 5, 0)],
@@ -304,7 +338,9 @@ def test_deduplicate_trips_settles_ties(run):
     trips += [ride("2020-01-01", 60, route, ride_id="tie") for route in ("-z", "bc", "az")]
     trips += [l2_trip(ride_id="nan", start_lat=lat) for lat in (math.inf, math.nan)]
     columns = f"layout string, {TRIP_SCHEMA}, copies bigint, versions bigint"
-    kept = run("deduplicate_trips", columns, trips_l1=[l1_trip()], trips_l2=[*trips, l2_trip(ride_id=None)])
+    kept = run(
+        "deduplicate_trips", columns, trips_l1=[l1_trip()], trips_l2=[*trips, l2_trip(ride_id=None)]
+    )
     assert_same_rows(
         kept.select("layout", "ride_id", "end_station_id", "start_lat", "copies", "versions"),
         [
@@ -339,7 +375,9 @@ def test_zone_aware_durations_where_the_clocks_change(run):
     columns = "layout string, ride_id string, started_utc timestamp, ended_utc timestamp, "
     columns += "clock_seconds bigint, elapsed_seconds bigint"
     assert_same_rows(
-        run("zone_aware_durations", columns, trips_l2=[*trips, l2_trip(ended_at=None)]).drop("layout"),
+        run(
+            "zone_aware_durations", columns, trips_l2=[*trips, l2_trip(ended_at=None)]
+        ).drop("layout"),
         [
             ("spring", clock("2020-03-08 07:50"), clock("2020-03-08 08:10"), 4800, 1200),
             ("skipped", clock("2020-03-08 08:30"), clock("2020-03-08 08:40"), 4200, 600),
@@ -359,9 +397,13 @@ def test_report_coverage(run):
         "average_trip_duration_per_day": {"used": 14, "no_duration": 2},
         "trips_per_day": {"used": 16},
         "most_popular_starting_station_per_month": {"used": 15, "no_start_station": 1},
-        "top_3_stations_last_two_weeks": {"used": 1, "no_start_station": 1, "no_start_date": 2, "too_early": 12},
+        "top_3_stations_last_two_weeks": {
+            "used": 1, "no_start_station": 1, "no_start_date": 2, "too_early": 12
+        },
         "gender_trip_duration_analysis": {"used": 11, "other_gender": 1, "no_gender": 4},
-        "top_ages_longest_shortest_trips": {"used": 10, "rare_age": 1, "implausible_age": 1, "no_age": 4},
+        "top_ages_longest_shortest_trips": {
+            "used": 10, "rare_age": 1, "implausible_age": 1, "no_age": 4
+        },
     }
     assert_same_rows(
         run("report_coverage", columns, trips_l1=older, trips_l2=newer),
@@ -442,10 +484,16 @@ def test_archive_infer_schema(run):
 
 
 def test_csv_malformed_lines(run):
-    files = lines("a.csv", "a,b", '"1,2",3', "1,", "", "1", "1,2,", '"1"x,2') + lines("b.csv", "", "1")
+    files = lines(
+        "a.csv", "a,b", '"1,2",3', "1,", "", "1", "1,2,", '"1"x,2'
+    ) + lines("b.csv", "", "1")
     columns = "file_name string, line_no bigint, problem string, expected_fields int, "
     assert_same_rows(
-        run("csv_malformed_lines", columns + "found_fields int, line_text string", trip_csv_lines=files),
+        run(
+            "csv_malformed_lines",
+            columns + "found_fields int, line_text string",
+            trip_csv_lines=files,
+        ),
         [
             ("a.csv", 9, "too_few_fields", 2, 1, "1"),
             ("a.csv", 10, "too_many_fields", 2, 3, "1,2,"),
@@ -469,6 +517,11 @@ def test_monthly_distribution_drift(run):
         "gender": (0, 4, None),
     }
     assert_same_rows(
-        run("monthly_distribution_drift", columns, trips_l1=older, trips_l2=[*newer, l2_trip(started_at=None)]),
+        run(
+            "monthly_distribution_drift",
+            columns,
+            trips_l1=older,
+            trips_l2=[*newer, l2_trip(started_at=None)],
+        ),
         ((jan(1), name, date(2019, 10, 1), *values) for name, values in figures.items()),
     )
