@@ -12,7 +12,8 @@ import json
 import re
 import sys
 from array import array
-from itertools import pairwise
+from collections.abc import Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +24,20 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from spokeline.llm.bpe_trie import TrieEncoder
-from spokeline.llm.shards import annotate, as_bytes, bounds_of, ranges
+from spokeline.llm.shards import SHARD_SIZE, annotate, as_bytes, bounds_of, ranges
 
 # Shipped with each task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SHARD_BYTES = 4 << 20
 # A task forgets the pieces that it has encoded when they take about this much memory.
-_MEMORY_BYTES = 64 << 20
+_MEMORY_BYTES = 128 << 20
 _BYTES_PER_ENTRY = 140
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-# Has white space in all the surroundings in which texts are cut.
-_PROBE = "One two,  3 4.\n\nIt 's\t(é) \n é!\r\nx "
+# Latin, Greek and Cyrillic, whose letters are normalized alike whatever their neighbours are.
+_PLAIN_LETTERS = range(0x500)
+_MARKS = b".,;:!?#$%&*"
+# Has all the surroundings in which texts are cut.
+_PROBE = "One twoTwo,  3 4.\n\nIt 's\t(é) \n É!\r\nx.y; z#$ Été "
 
 
 class BpeTokenizer:
@@ -53,6 +56,9 @@ class BpeTokenizer:
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._decoder = (definition["decoder"] or {}).get("type")
         self._check_supported(definition)
+        self._plain_letters = self._tabulate_letters()
+        self._plain_piece = re.compile(f" [{''.join(map(chr, self._plain_letters)).strip()}]+")
+        self._check_pieces()
 
         self._ids = model["vocab"] | self._added
         word_end = model["end_of_word_suffix"] or ""
@@ -69,7 +75,7 @@ class BpeTokenizer:
         shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(self))
         memory = _Memory(lambda: cloudpickle.loads(shared.value))
         outputs = "token_ids array<int>, n_tokens bigint, ids_sha256 string"
-        return annotate(docs, ["text"], memory.encode_shard, outputs, _SHARD_BYTES)
+        return annotate(docs, ["text"], memory.encode_shard, outputs)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the ``decoded`` text of each row's ``token_ids``, special tokens included.
@@ -90,16 +96,32 @@ class BpeTokenizer:
                 return ([text.decode(errors="replace") for text in texts.to_pylist()],)
             return (texts.view(pa.large_string()),)
 
-        return annotate(rows, ["token_ids"], step, "decoded string", _SHARD_BYTES // 4)
+        return annotate(rows, ["token_ids"], step, "decoded string", SHARD_SIZE // 4)
 
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each piece of text, packed as 32-bit integers."""
-        split = [self._split(piece.decode(errors="replace")) for piece in pieces]
-        distinct = {word for words in split for word in words}.difference(self._added.values())
-        encodings = self._encoder.encode(distinct) | {token: [token] for token in self._added.values()}
-        packed = {word: array("i", ids).tobytes() for word, ids in encodings.items()}
+        split = [self._words_of(piece.decode(errors="replace")) for piece in pieces]
+        packed = {token: array("i", [token]).tobytes() for token in self._added.values()}
+        for word, ids in self._encoder.encode(set(chain.from_iterable(split)) - packed.keys()):
+            packed[word] = array("i", ids).tobytes()
         return [b"".join(map(packed.__getitem__, words)) for words in split]
 
+    def _words_of(self, piece: str) -> Sequence[str | int]:
+        """Most pieces are a space and plain letters, for which a table does the library's work."""
+        if self._plain_piece.fullmatch(piece):
+            return (piece.translate(self._plain_letters),)
+        return self._split(piece)
+
+    def _tabulate_letters(self) -> dict[int, str]:
+        """What the library makes of a leading space, and of each letter inside a word."""
+        space = self._split(" a")[0].removesuffix("a")
+        table = {ord(" "): space}
+        for letter in filter(str.isalpha, map(chr, _PLAIN_LETTERS)):
+            word, *others = self._split(f" a{letter}a")
+            if not others:
+                table[ord(letter)] = word[len(space) + 1 : -1]
+        return table
+
     def _split(self, text: str) -> list[str | int]:
         """The words of a text in the byte-level alphabet, and the ids of its added tokens."""
         words = []
@@ -128,9 +150,12 @@ class BpeTokenizer:
             or len(set(map("".join, model["merges"]))) < len(model["merges"])
         ):
             raise ValueError("Only plain byte-level BPE tokenizers are supported.")
-        pieces = _cut([_PROBE.encode()])[0].to_pylist()
-        if [word for piece in pieces for word in self._split(piece.decode())] != self._split(_PROBE):
-            raise ValueError("The tokenizer's words reach across the start of white space.")
+
+    def _check_pieces(self) -> None:
+        probe = " ".join([_PROBE, *self._added])
+        pieces = map(bytes.decode, _cut([probe.encode()])[0].to_pylist())
+        if list(chain.from_iterable(map(self._words_of, pieces))) != self._split(probe):
+            raise ValueError("The tokenizer's words reach across white space or punctuation.")
 
 
 def _byte_of_letter() -> dict[int, int]:
@@ -176,14 +201,17 @@ class _Memory:
 def _cut(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where a new word is sure to start, and give the bounds of each text's pieces.
 
-    That is at white space after a visible ASCII character, and at a space before one.
+    That is at white space after a visible ASCII character, at some marks after an ASCII letter, and
+    at a space before one.
     """
     content, text_bounds = b"".join(texts), bounds_of(list(map(len, texts)))
     codes = np.frombuffer(content, np.uint8)
     is_visible, is_space = (codes > 0x20) & (codes < 0x7F), codes == 0x20
+    is_letter = (codes | 0x20) - np.uint8(ord("a")) < 26
     starts_piece = np.zeros(len(codes) + 1, bool)
     starts_piece[1:-1] = is_visible[:-1] & (is_space | (codes == 0x0A))[1:]
-    starts_piece[:-2] |= is_space[:-1] & is_visible[1:]
+    starts_piece[1:-1] |= is_letter[:-1] & np.isin(codes[1:], list(_MARKS), kind="sort")
+    starts_piece[:-2] |= is_space[:-1] & is_letter[1:]
     starts_piece[text_bounds] = True
     cuts = np.flatnonzero(starts_piece)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]

@@ -9,8 +9,7 @@ once for each prefix, however many words share it.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Mapping, Sequence
-from os.path import commonprefix
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark import cloudpickle
 
@@ -19,8 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A symbol is one character. Where word ends are marked, the last one is moved out of the alphabet.
 _WORD_END_SHIFT = 0x1000
+_NO_TOKEN = -1
 _UNMERGED = (-1, None, None)
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_ANSWERS = 1 << 19
 
 
 class TrieEncoder:
@@ -30,7 +30,6 @@ class TrieEncoder:
         self._shift = _WORD_END_SHIFT if word_end else 0
         self._rank_of_pair: dict[tuple[int, int], int] = {}
         self._origin: dict[int, tuple[int, int, int]] = {}
-        self._known_apart: dict[tuple[int, int], bool] = {}
 
         letters = [token for token in ids if len(token) == 1]
         spelling = {ids[letter]: letter for letter in letters}
@@ -43,48 +42,63 @@ class TrieEncoder:
                 self._rank_of_pair[left, right] = rank
                 self._origin[token] = (rank, left, right)
         self._token_of = {symbols: token for token, symbols in spelling.items()}
-        self._longest = max(map(len, self._token_of))
+        self._length_of = {token: len(symbols) for token, symbols in spelling.items()}
+        self._beginnings = {word[:end] for word in self._token_of for end in range(len(word) + 1)}
+        self._known_endings: dict[str, tuple] = {}
+        self._known_apart: dict[int, bool] = {}
 
-    def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """The token ids of each of some distinct words that aren't empty."""
+    def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
+        """Each of some words that aren't empty, once, with its token ids."""
         root: dict = {}
-        for word in words:
+        # In sorted order each word finds the nodes of the last one in the processor's cache.
+        for word in sorted(words):
             _insert(root, self._symbols(word))[None] = word
-        if len(self._known_apart) > _REMEMBERED_PAIRS:
-            self._known_apart.clear()
+        for known in (self._known_endings, self._known_apart):
+            if len(known) > _REMEMBERED_ANSWERS:
+                known.clear()
 
-        # For each prefix on the current path: its last token, and the length of what comes before.
-        states: list[tuple[int | None, int]] = [(None, 0)]
-        encodings, pending = {}, [(0, "", *edge) for edge in root.values()]
+        # The last token of each prefix on the current path, from the empty one on.
+        last_tokens = [_NO_TOKEN]
+        pending = [(1, "", edge) for edge in root.values()]
         while pending:
-            depth, tail, label, node = pending.pop()
-            del states[depth + 1 :]
+            prefixes, tail, (label, node) = pending.pop()
+            del last_tokens[prefixes:]
             for symbol in label:
-                tail = (tail + symbol)[-self._longest :]
-                states.append(self._next_state(states, tail))
-            for key, edge in node.items():
-                if key is None:
-                    encodings[edge] = _tokens_of(states)
-                else:
-                    pending.append((len(states) - 1, tail, *edge))
-        return encodings
+                tail = self._advance(last_tokens, tail + symbol)
+            if word := node.pop(None, None):
+                yield word, self._tokens_of(last_tokens)
+            for edge in node.values():
+                pending.append((len(last_tokens), tail, edge))
 
     def _symbols(self, word: str) -> str:
         return word[:-1] + chr(ord(word[-1]) + self._shift)
 
-    def _next_state(self, states: list, tail: str) -> tuple[int, int]:
-        """The state of the prefix that ends in ``tail``, given those of all shorter prefixes."""
-        token_of, known_apart = self._token_of, self._known_apart
-        for size in range(len(tail), 0, -1):
-            if (token := token_of.get(tail[-size:])) is not None:
-                pair = (states[-size][0], token)
-                if (apart := known_apart.get(pair)) is None:
-                    apart = known_apart[pair] = self._stay_apart(*pair)
-                if apart:
-                    return token, len(states) - size
-        raise ValueError(f"The vocabulary has no token for the end of {tail!r}.")
-
-    def _stay_apart(self, left: int | None, right: int) -> bool:
+    def _advance(self, last_tokens: list[int], tail: str) -> str:
+        """Append the last token of the prefix that ends in ``tail``; return what of it still matters."""
+        tail, candidates = self._known_endings.get(tail) or self._endings(tail)
+        for token, length in candidates:
+            pair = last_tokens[-length] << 32 | token
+            if (apart := self._known_apart.get(pair)) is None:
+                apart = self._known_apart[pair] = self._stay_apart(last_tokens[-length], token)
+            if apart:
+                last_tokens.append(token)
+                return tail
+        raise ValueError("The vocabulary lacks a token for a single symbol.")
+
+    def _endings(self, tail: str) -> tuple[str, tuple[tuple[int, int], ...]]:
+        """The longest end of a tail that some token begins with, and the tokens that it ends in."""
+        ends = [tail[start:] for start in range(len(tail) + 1) if tail[start:] in self._beginnings]
+        tokens = tuple((self._token_of[end], len(end)) for end in ends if end in self._token_of)
+        return self._known_endings.setdefault(tail, (ends[0], tokens))
+
+    def _tokens_of(self, last_tokens: list[int]) -> list[int]:
+        tokens, end = [], len(last_tokens) - 1
+        while end:
+            tokens.append(token := last_tokens[end])
+            end -= self._length_of[token]
+        return tokens[::-1]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges of two neighbours, latest first, and see if one across was ever due."""
         due_before = sys.maxsize
         while self._rank_of_pair.get((left, right), due_before) >= due_before:
@@ -102,19 +116,14 @@ class TrieEncoder:
 
 def _insert(node: dict, symbols: str) -> dict:
     """The node of a word in a trie whose edges map a first symbol to a label and a child."""
-    while symbols:
-        label, child = node.get(symbols[0]) or node.setdefault(symbols[0], (symbols, {}))
-        if not symbols.startswith(label):
-            shared = commonprefix([label, symbols])
-            rest = label[len(shared) :]
-            label, child = node[symbols[0]] = (shared, {rest[0]: (rest, child)})
-        node, symbols = child, symbols[len(label) :]
+    start, end = 0, len(symbols)
+    while start < end:
+        first = symbols[start]
+        label, child = node.get(first) or node.setdefault(first, (symbols[start:], {}))
+        if not symbols.startswith(label, start):
+            shared = 1
+            while symbols.startswith(label[shared], start + shared):
+                shared += 1
+            label, child = node[first] = (label[:shared], {label[shared]: (label[shared:], child)})
+        node, start = child, start + len(label)
     return node
-
-
-def _tokens_of(states: list) -> list[int]:
-    tokens, end = [], len(states) - 1
-    while end:
-        token, end = states[end]
-        tokens.append(token)
-    return tokens[::-1]
