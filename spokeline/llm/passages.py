@@ -90,13 +90,7 @@ class PassageFinder:
         shared = _shared_seeds(annotate(texts, ["text"], winnow, SEED_COLUMNS))
         passages = self._align(texts, self._chain(shared, self.seed_words))
 
-        repeats = shared.where("doc_id > source_id").select(
-            *_DOC, "seed", F.col("start").alias("at")
-        )
-        inside = F.expr("doc_id = id AND version = text_hash AND at >= start AND at < end")
-        spans = passages.select(*_DOC, "start", "end").toDF("id", "text_hash", "start", "end")
-        fruitless = repeats.join(spans, inside, "anti").select("seed").distinct()
-        holders = lookup(shared, fruitless, ["seed"], "semi").groupBy(*_DOC)
+        holders = lookup(shared, _fruitless(shared, passages), ["seed"], "semi").groupBy(*_DOC)
         cores = lookup(texts, holders.agg(F.collect_set("start").alias("cores")), _DOC)
         widen = partial(seeds_around, self.min_words, self.seed_words, self.spacing)
         shared = _shared_seeds(annotate(cores, ["text", "cores"], widen, SEED_COLUMNS))
@@ -185,20 +179,33 @@ def _shared_seeds(seeded: DataFrame) -> DataFrame:
     return spill(salted_join(seeds, holders.where("source_id < last").drop("last"), ["seed"]))
 
 
+def _fruitless(shared: DataFrame, passages: DataFrame) -> DataFrame:
+    """The seeds that some document repeats outside all of its passages."""
+    repeats = shared.where("doc_id > source_id").withColumn("page", _page_of(F.col("start")))
+    # Joined page by page, since a long text may have very many of both.
+    pages = F.explode(F.sequence(_page_of(F.col("start")), _page_of(F.col("end"))))
+    spans = passages.select(*_DOC, pages, "start", "end").toDF("id", "hash", "leaf", "first", "end")
+    inside = "doc_id = id AND version = hash AND page = leaf AND start >= first AND start < end"
+    return repeats.join(spans, F.expr(inside), "anti").select("seed").distinct()
+
+
+def _page_of(place: Column) -> Column:
+    return F.floor(place / _PAGE_WORDS)
+
+
 def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
     """For each chain ``number``, the ``words`` and ``source_words`` of the pages around it."""
 
-    def requests_for(side: str, key: list[str], start: str) -> DataFrame:
+    def requests_for(is_own: bool, key: list[str], start: str) -> DataFrame:
         first, last = F.col("chain")[0], F.element_at("chain", -1)
         pages = F.sequence(
-            F.greatest(F.floor(first[start] / _PAGE_WORDS) - 1, F.lit(0)),
-            F.floor((last[start] + last["length"]) / _PAGE_WORDS) + 1,
+            F.greatest(_page_of(first[start]) - 1, F.lit(0)),
+            _page_of(last[start] + last["length"]) + 1,
         )
-        wanted = chains.select("number", F.lit(side == "words"), *key, F.explode(pages))
+        wanted = chains.select("number", F.lit(is_own), *key, F.explode(pages))
         return wanted.toDF("number", "is_own", *_DOC, "page")
 
-    requests = requests_for("words", _DOC, "start")
-    requests = requests.union(requests_for("source_words", _SOURCE, "source_start"))
+    requests = requests_for(True, _DOC, "start").union(requests_for(False, _SOURCE, "source_start"))
     wanted = lookup(texts, requests.groupBy(*_DOC).agg(F.collect_set("page").alias("wanted")), _DOC)
     outputs = "pages array<struct<page: bigint, content: binary>>"
     pages = annotate(wanted, ["text", "wanted"], _read_pages, outputs).select(
