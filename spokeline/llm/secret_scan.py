@@ -14,15 +14,18 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
+from string import ascii_letters, ascii_lowercase, digits
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.llm.automata import Automaton, infer_automaton
+from spokeline.llm.corpus import sample_by_hash
 from spokeline.llm.shards import annotate, as_strings
+from spokeline.storage import checkpoint
 
 # Shipped with each task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,9 +46,10 @@ LEARNED = "learned"
 PLACEHOLDER = "[SECRET]"
 
 _CANDIDATE = re.compile(r"(?<![\w+/-])[\w+/-][\w+/.-]{10,}[\w+/-]={0,2}", re.ASCII)
-_LONG_WORD = "[A-Za-z]{12,}+"
-# The 68 characters of candidates, and the end. Ordinary text may go on with any of them this often.
-_ALPHABET_SIZE = 69
+_LONG_WORD = r"\s([A-Za-z]{12,}+)(?![\w+/-])"
+# The characters of candidates, and a space for either end.
+_ALPHABET = f"{ascii_letters}{digits}_+/.=- "
+# Ordinary text goes on with any character at all this often, and else as the corpus has it.
 _SURPRISE_SHARE = 0.1
 _OUTPUTS = "secrets array<struct<kind: string, start: int, end: int, bits: double>>, clean_text string"
 
@@ -93,7 +97,7 @@ class SecretScanner:
             return best
         if value.isdigit():
             return best + len(value) * math.log2(10)
-        unknown = -math.log2(_ALPHABET_SIZE)
+        unknown = math.log2(_SURPRISE_SHARE / len(_ALPHABET))
         return best - sum(self.letter_pairs.get(pair, unknown) for pair in pairwise(f" {value} "))
 
     def _spans(self, text: str, least_bits: float) -> list[_Span]:
@@ -128,12 +132,11 @@ def train_secret_scanner(
     if credentials is None:
         credentials = _matched_values(docs)
     values = credentials.select("kind", "value").dropna().where(F.length("value") <= longest_example)
-    draw = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    sample = values.distinct().withColumn("draw", draw).where(F.col("draw") <= examples_per_kind)
-    examples = defaultdict(list)
-    for kind, value, _ in sample.collect():
-        examples[kind].append(value)
-    formats = {kind: infer_automaton(values) for kind, values in sorted(examples.items())}
+    values = checkpoint(values.distinct())
+    formats = {}
+    for kind, count in sorted(values.groupBy("kind").count().collect()):
+        sample = sample_by_hash(values.where(F.col("kind") == kind), "value", examples_per_kind, count)
+        formats[kind] = infer_automaton(row.value for row in sample.collect())
     return SecretScanner(formats, _letter_pairs(docs))
 
 
@@ -158,22 +161,30 @@ def _matched_values(docs: DataFrame) -> DataFrame:
 
 
 def _letter_pairs(docs: DataFrame) -> dict[tuple[str, str], float]:
-    """The binary logarithm of a character's probability after a letter. A space marks both ends."""
-    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(_LONG_WORD), 0)).alias("word"))
+    """The binary logarithm of a character's probability after another. A space marks both ends."""
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(_LONG_WORD), 1)).alias("word"))
     framed = F.concat(F.lit(" "), "word", F.lit(" "))
     pairs = words.select(F.explode(F.regexp_extract_all(framed, F.lit("(?=(..))"), 1)).alias("pair"))
-    followers = defaultdict(Counter)
+    followers = {first: Counter(_usual_after(first)) for first in _ALPHABET}
     for (first, second), count in pairs.groupBy("pair").count().collect():
-        followers[first][second] = count
+        followers[first][second] += count
+    surprise = _SURPRISE_SHARE / len(_ALPHABET)
     return {
-        (first, second): math.log2(
-            (1 - _SURPRISE_SHARE) * counts[second] / counts.total() + _SURPRISE_SHARE / _ALPHABET_SIZE
-        )
-        for first, counts in followers.items()
-        for second in map(chr, range(0x20, 0x7F))
+        (first, second): math.log2((1 - _SURPRISE_SHARE) * seen[second] / seen.total() + surprise)
+        for first, seen in followers.items()
+        for second in _ALPHABET
     }
 
 
+def _usual_after(character: str) -> str:
+    """What any text has after a character, which is all there is to go by in a small corpus."""
+    if character.isdigit():
+        return f"{digits} "
+    if character.isalpha():
+        return f"{ascii_lowercase if character.islower() else ascii_letters} "
+    return _ALPHABET
+
+
 def _redact(text: str, spans: Iterable[_Span]) -> str:
     """Replace the values, one placeholder for any that overlap. Keywords stay."""
     pieces, position = [], 0
