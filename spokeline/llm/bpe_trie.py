@@ -1,9 +1,9 @@
 """Byte-pair encoding of many words at once, along a trie of them.
 
 The encoding of a word less its last token is the encoding of that prefix. So it is enough to know
-the last token of every prefix, and that is the one token ending there which merging would keep apart
-from the last token before it (Berglund and van der Merwe, 2023). A walk down a trie finds this state
-once for each prefix, however many words share it.
+the last token of every prefix, and that is the one token ending there which merging would keep
+apart from the last token before it (Berglund and van der Merwe, 2023). A walk down a trie finds
+this state once for each prefix, however many words share it.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ _REMEMBERED_ANSWERS = 1 << 19
 
 
 class TrieEncoder:
-    """Encodes words with a vocabulary in which each token is made by one merge of earlier tokens."""
+    """Encodes words with a vocabulary in which each token is one merge of earlier tokens."""
 
     def __init__(self, ids: Mapping[str, int], merges: Sequence[Sequence[str]], word_end: str = ""):
         self._shift = _WORD_END_SHIFT if word_end else 0
@@ -74,7 +74,7 @@ class TrieEncoder:
         return word[:-1] + chr(ord(word[-1]) + self._shift)
 
     def _advance(self, last_tokens: list[int], tail: str) -> str:
-        """Append the last token of the prefix that ends in ``tail``; return what of it still matters."""
+        """Append the last token of the prefix that ends in ``tail``; return the next tail."""
         tail, candidates = self._known_endings.get(tail) or self._endings(tail)
         for token, length in candidates:
             pair = last_tokens[-length] << 32 | token

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 import sys
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
@@ -51,7 +51,9 @@ _LONG_WORD = r"\s([A-Za-z]{12,}+)(?![\w+/-])"
 _ALPHABET = f"{ascii_letters}{digits}_+/.=- "
 # Ordinary text goes on with any character at all this often, and else as the corpus has it.
 _SURPRISE_SHARE = 0.1
-_OUTPUTS = "secrets array<struct<kind: string, start: int, end: int, bits: double>>, clean_text string"
+_OUTPUTS = (
+    "secrets array<struct<kind: string, start: int, end: int, bits: double>>, clean_text string"
+)
 
 
 class _Span(NamedTuple):
@@ -69,15 +71,16 @@ class SecretScanner:
     letter_pairs: Mapping[tuple[str, str], float]
 
     def scan(self, docs: DataFrame, least_bits: float = 16.0) -> DataFrame:
-        """Add each text's ``secrets`` and the ``clean_text`` with their values replaced. No shuffle.
+        """Add each text's ``secrets`` and the ``clean_text`` without their values. No shuffle.
 
-        A secret has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and the ``bits``
-        of its value, which are null if no format fits. All matches of ``PATTERNS`` are secrets, an
-        assignment from its keyword on. A candidate that isn't inside one of them is added as
-        ``learned`` from ``least_bits`` on. They are sorted by start, then in the order of the kinds.
+        A secret has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and the
+        ``bits`` of its value, which are null if no format fits. All matches of ``PATTERNS`` are
+        secrets, an assignment from its keyword on. A candidate that isn't inside one of them is
+        added as ``learned`` from ``least_bits`` on. They are sorted by start, then in the order of
+        the kinds.
 
-        Null and empty texts have no secrets and stay as they are. Every row comes back, and a column
-        named like an added one is replaced.
+        Null and empty texts have no secrets and stay as they are. Every row comes back, and a
+        column named like an added one is replaced.
         """
 
         def step(texts: pa.Array) -> tuple:
@@ -91,7 +94,7 @@ class SecretScanner:
         return annotate(docs, ["text"], step, _OUTPUTS)
 
     def bits(self, value: str) -> float:
-        """The binary logarithm of how much likelier the best format makes a value than prose does."""
+        """How much likelier the best format makes a value than ordinary text does, in bits."""
         likelihoods = [automaton.log_likelihood(value) for automaton in self.formats.values()]
         if (best := max(likelihoods, default=-math.inf)) == -math.inf:
             return best
@@ -122,7 +125,7 @@ def train_secret_scanner(
     examples_per_kind: int = 1000,
     longest_example: int = 256,
 ) -> SecretScanner:
-    """Learn formats from labelled ``credentials`` (``kind``, ``value``), and prose from all documents.
+    """Learn formats from ``credentials`` (``kind``, ``value``), and prose from all documents.
 
     Without credentials, what the fixed patterns find in the documents serves as labelled examples.
     A format is fitted on at most ``examples_per_kind`` distinct values, drawn by their hash among
@@ -131,11 +134,13 @@ def train_secret_scanner(
     """
     if credentials is None:
         credentials = _matched_values(docs)
-    values = credentials.select("kind", "value").dropna().where(F.length("value") <= longest_example)
-    values = checkpoint(values.distinct())
+    values = credentials.select("kind", "value").dropna()
+    values = checkpoint(values.where(F.length("value") <= longest_example).distinct())
     formats = {}
     for kind, count in sorted(values.groupBy("kind").count().collect()):
-        sample = sample_by_hash(values.where(F.col("kind") == kind), "value", examples_per_kind, count)
+        sample = sample_by_hash(
+            values.where(F.col("kind") == kind), "value", examples_per_kind, count
+        )
         formats[kind] = infer_automaton(row.value for row in sample.collect())
     return SecretScanner(formats, _letter_pairs(docs))
 
@@ -164,7 +169,9 @@ def _letter_pairs(docs: DataFrame) -> dict[tuple[str, str], float]:
     """The binary logarithm of a character's probability after another. A space marks both ends."""
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(_LONG_WORD), 1)).alias("word"))
     framed = F.concat(F.lit(" "), "word", F.lit(" "))
-    pairs = words.select(F.explode(F.regexp_extract_all(framed, F.lit("(?=(..))"), 1)).alias("pair"))
+    pairs = words.select(
+        F.explode(F.regexp_extract_all(framed, F.lit("(?=(..))"), 1)).alias("pair")
+    )
     followers = {first: Counter(_usual_after(first)) for first in _ALPHABET}
     for (first, second), count in pairs.groupBy("pair").count().collect():
         followers[first][second] += count
