@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from spokeline.llm.shards import annotate, as_bytes
 from spokeline.operators.components import connected_components, lowest_reachable
 from spokeline.operators.lookup import lookup, salted_join
-from spokeline.storage import spill
+from spokeline.storage import checkpoint, spill
 
 # Shipped with each task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -101,7 +101,10 @@ def link_fingerprints(rows: DataFrame, max_distance: int, tile_size: int = 1024)
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"No byte is sure to be shared at a distance of {max_distance} bits.")
-    tiles = _tiles(_index(spill(rows.select("fingerprint").distinct()), max_distance), tile_size)
+    # The index is many times as large as the fingerprints, so Spark mustn't merge their partitions.
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = checkpoint(rows.select("fingerprint").distinct().repartition(width, "fingerprint"))
+    tiles = _tiles(_index(distinct, max_distance), tile_size)
     in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
     links = in_order.mapInArrow(partial(_link_tiles, max_distance), "src bigint, dst bigint")
     roots = connected_components(links.distinct()).toDF("fingerprint", "root")
