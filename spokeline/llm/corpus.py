@@ -25,11 +25,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def on_all_cores(table: DataFrame) -> DataFrame:
-    """Deal out a table of a few megabytes, which is often one row group and so one task's work."""
+    """Deal out a table of a few megabytes that lies in too few files to keep the cores busy."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    if size > cores * _SMALL_BYTES_PER_CORE:
+        return table
     tasks = min(size // _LEAST_BYTES_PER_TASK, cores)
-    return table.repartition(tasks) if tasks > 1 and size <= cores * _SMALL_BYTES_PER_CORE else table
+    return table.repartition(tasks) if tasks > max(len(table.inputFiles()), 1) else table
 
 
 def is_held_out(doc_id: Column) -> Column:
