@@ -70,14 +70,14 @@ def ingest_archives(spark: SparkSession, data_folder: str, table_folder: str) ->
     holds a trip file, that table stays and is returned; without one the result is empty.
     """
     check_replaceable(spark, table_folder)
-    trips, inventory = stored_trips_and_inventory(read_archive_folder(spark, data_folder))
-    trips, entries = prepare(trips), load_log(inventory).hint("rebalance")
-    if not _announce(entries) and is_finished(spark, table_folder):
-        log.warning("Keeping %s: no trip file in %s could be loaded", table_folder, data_folder)
-        _keep_apart(entries)
-        return read_like(trips, table_folder)
-    landed = replace_table(trips.hint("rebalance", *_SPLIT_BY), table_folder, _SPLIT_BY)
-    write_csv(entries, f"{table_folder}/{LOAD_LOG}")
+    with stored_trips_and_inventory(read_archive_folder(spark, data_folder)) as (trips, inventory):
+        trips, entries = prepare(trips), load_log(inventory).hint("rebalance")
+        if not _announce(entries) and is_finished(spark, table_folder):
+            log.warning("Keeping %s: no trip file in %s could be loaded", table_folder, data_folder)
+            _keep_apart(entries)
+            return read_like(trips, table_folder)
+        landed = replace_table(trips.hint("rebalance", *_SPLIT_BY), table_folder, _SPLIT_BY)
+        write_csv(entries, f"{table_folder}/{LOAD_LOG}")
     return landed
 
 

@@ -9,7 +9,8 @@ hold up the job is unpacked entry by entry, and its records are dealt out to all
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ from spokeline.operators.inference import infer_column_types
 from spokeline.operators.layouts import check_layouts, declared_schema, records_to_trips
 from spokeline.operators.lookup import Measured, lookup
 from spokeline.sources import unzip
-from spokeline.storage import spill
+from spokeline.storage import spilled
 
 ENTRY = ("archive_path", "entry_name")
 # The columns of the inventory that a load keeps as its log.
@@ -112,12 +113,14 @@ def trips_and_inventory(archives: DataFrame, deal_out: bool = False) -> DataFram
     )
 
 
+@contextmanager
 def stored_trips_and_inventory(
     archives: DataFrame, deal_out: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """The two as separate tables, for jobs that write both. Each entry is inflated once."""
-    contents, is_trip = spill(trips_and_inventory(archives, deal_out)), F.isnull("log_line")
-    return contents.where(is_trip).drop("log_line"), contents.where(~is_trip).select("log_line.*")
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The two as separate tables for the length of a block. Each entry is inflated once."""
+    is_trip = F.isnull("log_line")
+    with spilled(trips_and_inventory(archives, deal_out)) as rows:
+        yield rows.where(is_trip).drop("log_line"), rows.where(~is_trip).select("log_line.*")
 
 
 def infer_entry_schemas(archives: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -77,6 +78,17 @@ def spill(frame: DataFrame) -> DataFrame:
     return replace_table(frame, scratch_folder(frame.sparkSession, "spill"))
 
 
+@contextmanager
+def spilled(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``spill``, but the scratch table is removed again as soon as the block ends."""
+    folder = scratch_folder(frame.sparkSession, "spill")
+    try:
+        yield replace_table(frame, folder)
+    finally:
+        file_system, path = _resolve(frame.sparkSession, folder)
+        file_system.delete(path, True)
+
+
 def replace_table(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Make some rows the whole of a Parquet table, and return them as read from there."""
     spark = rows.sparkSession

@@ -46,10 +46,13 @@ class ArchiveIngest(StreamJob):
         return self.result()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        with stored_trips_and_inventory(batch, deal_out=is_lopsided(batch)) as (trips, entries):
+            self._write_batch(trips, entries, batch_id)
+
+    def _write_batch(self, trips: DataFrame, entries: DataFrame, batch_id: int) -> None:
         def write(rows: DataFrame, table: str) -> DataFrame:
             return replace_table(rows, f"{self.folder}/{table}/batch={batch_id}")
 
-        trips, entries = stored_trips_and_inventory(batch, deal_out=is_lopsided(batch))
         write(rejects(entries).hint("rebalance"), "rejects")
         trips = write(trips, "trips")
         loaded = trips.groupBy("archive_path").agg(
