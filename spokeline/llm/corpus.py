@@ -40,7 +40,7 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def sample_by_hash(rows: DataFrame, column: str, size: int, row_count: int) -> DataFrame:
-    """At most ``size`` distinct values of a column, the same ones however the rows are partitioned."""
+    """At most ``size`` distinct values of a column, the same however it is partitioned."""
     draw = F.pmod(F.xxhash64(column), 1 << 62) / (1 << 62)
     likely = rows.select(column).where(draw * row_count <= 2 * size).distinct()
     return likely.orderBy(draw, column).limit(size)

@@ -1,11 +1,11 @@
 """Near duplicates by SimHash (Charikar, 2002), found through an inverted index of positional bytes.
 
-Two fingerprints that differ in ``d`` bits agree in at least ``8 - d`` of their eight bytes. The index
-lists the fingerprints that have a given byte at a given position. One such list holds a 256th of the
-corpus, so the lists are intersected before any pair is formed: a fingerprint is filed under
-combinations of all but one of the bytes that must agree. Within a combined list, the shared bytes of
-each pair are tallied, pairs below the guaranteed number are dropped, and the rest are verified by
-their bit distance. Only enough links to connect the verified pairs leave the task.
+Two fingerprints that differ in ``d`` bits agree in at least ``8 - d`` of their eight bytes. The
+index lists the fingerprints that have a given byte at a given position. One such list holds a 256th
+of the corpus, so the lists are intersected before any pair is formed: a fingerprint is filed under
+combinations of all but one of the bytes that must agree. Within a combined list, the shared bytes
+of each pair are tallied, pairs below the guaranteed number are dropped, and the rest are verified
+by their bit distance. Only enough links to connect the verified pairs leave the task.
 """
 
 from __future__ import annotations
@@ -54,7 +54,9 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_distance: in
     return salted_join(members, names, ["root"]).select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """Keep one row of each of the ``simhash_components``, with all its columns as they are.
 
     That is the row with the smallest id. Null ids come last, a tie goes to the smaller hash of the
@@ -69,7 +71,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     members = link_fingerprints(rows, max_distance).groupBy("root", "doc_id", "_text_hash").count()
     members = spill(members.withColumnRenamed("doc_id", "_id"))
     precedence = F.struct(F.isnull("_id"), *keys)
-    groups = members.groupBy("root").agg(F.min(precedence).alias("first"), F.sum("count").alias("size"))
+    groups = members.groupBy("root").agg(
+        F.min(precedence).alias("first"), F.sum("count").alias("size")
+    )
     grouped = salted_join(members, groups.where("size > 1"), ["root"])
     verdicts = grouped.select(*keys, (precedence == F.col("first")).alias("_stays"), "count")
 
