@@ -29,8 +29,8 @@ from spokeline.llm.shards import SHARD_SIZE, annotate, as_bytes, bounds_of, rang
 # Shipped with each task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task forgets the pieces that it has encoded when they take about this much memory.
-_MEMORY_BYTES = 128 << 20
+# A task remembers encoded pieces until they take this much memory. The common ones come early.
+_MEMORY_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 140
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 # Latin, Greek and Cyrillic, whose letters are normalized alike whatever their neighbours are.
@@ -129,7 +129,8 @@ class BpeTokenizer:
             if place % 2:
                 words.append(self._added[part])
             else:
-                part = self._normalizer.normalize_str(part) if self._normalizer is not None else part
+                if self._normalizer is not None:
+                    part = self._normalizer.normalize_str(part)
                 words += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(part)]
         return words
 
@@ -140,7 +141,8 @@ class BpeTokenizer:
 
     def _check_supported(self, definition: dict) -> None:
         model = definition["model"]
-        options = ["single_word", "lstrip", "rstrip"] + ["normalized"] * bool(definition["normalizer"])
+        options = ["single_word", "lstrip", "rstrip"]
+        options += ["normalized"] if definition["normalizer"] else []
         if (
             model["type"] != "BPE"
             or any(map(model.get, _UNSUPPORTED))
@@ -188,14 +190,14 @@ class _Memory:
         return pa.LargeListArray.from_arrays(bounds, ids), np.diff(bounds), checksums
 
     def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        if self._size > _MEMORY_BYTES:
-            self._encodings, self._size = {}, 0
         self._tokenizer = self._tokenizer or self._load_tokenizer()
-        new = [piece for piece in pieces if piece not in self._encodings]
-        encoded = self._tokenizer.encode_pieces(new)
-        self._encodings.update(zip(new, encoded))
-        self._size += _BYTES_PER_ENTRY * len(new) + sum(map(len, new + encoded))
-        return list(map(self._encodings.__getitem__, pieces))
+        known = list(map(self._encodings.get, pieces))
+        unknown = [piece for piece, ids in zip(pieces, known) if ids is None]
+        new = dict(zip(unknown, self._tokenizer.encode_pieces(unknown)))
+        if self._size < _MEMORY_BYTES:
+            self._encodings |= new
+            self._size += _BYTES_PER_ENTRY * len(new) + sum(map(len, chain(new, new.values())))
+        return [new[piece] if ids is None else ids for piece, ids in zip(pieces, known)]
 
 
 def _cut(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
