@@ -1,3 +1,4 @@
+import random
 from itertools import pairwise
 
 import pytest
@@ -73,6 +74,21 @@ def test_periodic_text_is_matched_whole(found):
     assert found["stammer again"]["n_repeated"] == 300
 
 
+def test_nearly_all_passages_with_random_edits_are_found(spark):
+    draw, originals = random.Random(1), [prose(seed, 100).split() for seed in range(200)]
+
+    def edited(words):
+        for _ in range(5):
+            at = draw.randrange(len(words))
+            words = [*words[:at], *draw.choice([[], ["x"], ["x", words[at]]]), *words[at + 1 :]]
+        return words
+
+    texts = map(amid, range(400), [*originals, *map(edited, originals)])
+    rows = by_id(PassageFinder().find(documents(spark, texts)))
+    assert all(row["source_id"] == doc_id - 200 for doc_id, row in rows.items())
+    assert sum(row["end"] - row["start"] >= 80 for row in rows.values()) >= 0.95 * len(originals)
+
+
 def test_the_query_finds_what_comparing_all_runs_finds(spark, medium_tables):
     rows = by_id(queries.deduplicated_passages(spark, medium_tables))
     texts, seen = stored(medium_tables, "documents", "text"), set()
