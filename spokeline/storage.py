@@ -7,7 +7,6 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = _removed_at_exit(spark, Path(tempfile.mkdtemp(prefix="spokeline-")).as_uri())
+        folder = _removed_at_exit(spark, "file:" + tempfile.mkdtemp(prefix="spokeline-"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
