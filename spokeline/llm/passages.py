@@ -44,9 +44,9 @@ _ALIGNED = "start: int, end: int, source_start: int, source_end: int, similarity
 class PassageFinder:
     """A passage has at least ``min_words`` words, and ``min_similarity`` to its source.
 
-    Seeds are ``seed_words`` long and at most ``spacing`` words apart. Every exact repeat of
-    ``min_words`` words is reported. An edited one is found if it has kept a seed of its source,
-    which any ``seed_words + spacing - 1`` unchanged words in a row make sure of.
+    Seeds are ``seed_words`` long, and any ``seed_words + spacing - 1`` words in a row hold one.
+    Every exact repeat of ``min_words`` words is reported; only if a still earlier document has most
+    of it may a stretch without a seed be left out. An edited passage needs one seed of its source.
     """
 
     min_words: int = 50
