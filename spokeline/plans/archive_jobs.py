@@ -22,7 +22,6 @@ from spokeline.sources.folders import folder_digest
 from spokeline.storage import (
     check_replaceable,
     exists,
-    is_finished,
     new_folder_name,
     read_like,
     replace_table,
@@ -72,7 +71,7 @@ def ingest_archives(spark: SparkSession, data_folder: str, table_folder: str) ->
     check_replaceable(spark, table_folder)
     with stored_trips_and_inventory(read_archive_folder(spark, data_folder)) as (trips, inventory):
         trips, entries = prepare(trips), load_log(inventory).hint("rebalance")
-        if not _announce(entries) and is_finished(spark, table_folder):
+        if not _announce(entries) and exists(spark, table_folder):
             log.warning("Keeping %s: no trip file in %s could be loaded", table_folder, data_folder)
             _keep_apart(entries)
             return read_like(trips, table_folder)
