@@ -51,7 +51,7 @@ def assert_columns(frame: DataFrame, declaration: str) -> None:
 
 
 def sql_result(query, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The columns, with Spark's names for their types, and the rows of a query's DuckDB statement."""
+    """The columns, typed as in Spark, and the rows of a query's DuckDB statement."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
