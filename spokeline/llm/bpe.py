@@ -30,7 +30,7 @@ from spokeline.llm.shards import SHARD_SIZE, annotate, as_bytes, bounds_of, rang
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A task remembers encoded pieces until they take this much memory. The common ones come early.
-_MEMORY_BYTES = 64 << 20
+_MEMORY_BYTES = 32 << 20
 _BYTES_PER_ENTRY = 140
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 # Latin, Greek and Cyrillic, whose letters are normalized alike whatever their neighbours are.
@@ -75,7 +75,7 @@ class BpeTokenizer:
         shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(self))
         memory = _Memory(lambda: cloudpickle.loads(shared.value))
         outputs = "token_ids array<int>, n_tokens bigint, ids_sha256 string"
-        return annotate(docs, ["text"], memory.encode_shard, outputs)
+        return annotate(docs, ["text"], memory.encode_shard, outputs, SHARD_SIZE // 2)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the ``decoded`` text of each row's ``token_ids``, special tokens included.
