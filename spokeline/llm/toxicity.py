@@ -6,8 +6,10 @@ the bytes saved into a probability.
 
 Toxic text is mostly ordinary text with a few other words. Dictionaries of the most frequent
 substrings would differ only by chance, and that chance would drown those words. So training picks
-what tells a class from the other, and each word is compressed as its 8-byte hash: a dictionary
-matches a whole word or nothing, and short words count as much as long ones.
+what tells a class from the other, and each word is compressed as two 8-byte hashes, of itself and
+of its stem. Short words then count as much as long ones, and a dictionary matches no scraps: it
+knows a word, or by half an inflected form that no example has, or nothing. Training treats a stem
+like any other word.
 """
 
 from __future__ import annotations
@@ -16,11 +18,12 @@ import sys
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -42,9 +45,12 @@ _LEAST_CONTRAST = 30
 _LEAST_SIGNIFICANCE = 10.83
 # Each example puts its most typical words into the dictionary of its class: only a few, and none
 # far behind its best. That keeps out the accidental vocabulary of a text with many near copies.
-_WORDS_PER_EXAMPLE = 5
+_WORDS_PER_EXAMPLE = 10
 _SHARE_OF_BEST = 0.3
-_WORD_BYTES = 8
+# Cutting a word after a few letters finds its stem in any language that inflects by endings.
+_STEM_LETTERS = 5
+_STEM_SEED = 1
+_WORD_BYTES = 16
 # Examples are tallied on a grid of distances, which bounds what calibration collects.
 _STEPS_PER_UNIT = 16
 _PENALTY = 0.1
@@ -116,7 +122,7 @@ def train_toxicity_model(
     """Train and calibrate on all rows of ``text`` and ``toxic``, which is 1 or 0.
 
     Rows with a null in either are ignored, and copies count once. A dictionary holds at most
-    ``dictionary_words`` words. Without toxic examples, the model finds nothing toxic.
+    ``dictionary_words`` words and stems. Without toxic examples, the model finds nothing toxic.
     """
     labelled = examples.select("text", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     examples = spill(labelled.distinct().withColumn("fold", F.pmod(F.hash("text"), _FOLDS)))
@@ -129,15 +135,33 @@ def train_toxicity_model(
     return ToxicityModel(trained[_NO_FOLD], _calibrate(examples, trained))
 
 
-def _hashed_words(texts: pa.Array) -> list[np.ndarray]:
+def _hashed_vocabulary(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of some texts, and for each distinct one a row of its own hash and its stem's."""
     words = Words([text.lower().encode() for text in as_strings(texts)])
-    hashes = words.hashes().view(np.int64)
-    return [hashes[start:end] for start, end in pairwise(words.bounds)]
+    spelled = words.vocabulary.view(pa.large_string())
+    stems = pc.utf8_slice_codeunits(spelled, 0, _STEM_LETTERS).dictionary_encode()
+
+    def hashes(values: pa.Array, seed: int) -> np.ndarray:
+        digests = map(xxhash.xxh64_intdigest, values.to_numpy(zero_copy_only=False), repeat(seed))
+        return np.fromiter(digests, np.uint64, len(values)).view(np.int64)
+
+    of_stems = hashes(stems.dictionary, _STEM_SEED)[stems.indices.to_numpy()]
+    return words, np.column_stack([hashes(words.vocabulary, 0), of_stems])
+
+
+def _hashed_words(texts: pa.Array) -> list[np.ndarray]:
+    words, hashes = _hashed_vocabulary(texts)
+    in_order = hashes.take(words.codes, axis=0)
+    return [in_order[start:end] for start, end in pairwise(words.bounds)]
 
 
 def _distinct_words(texts: pa.Array) -> tuple:
-    in_order = map(np.sort, _hashed_words(texts))
-    return ([np.append(words[:1], words[1:][words[1:] != words[:-1]]) for words in in_order],)
+    """Each word of a text once, with its stem. So a stem counts once for each of its forms."""
+    words, hashes = _hashed_vocabulary(texts)
+    uses = np.sort(np.repeat(np.arange(len(texts)), words.counts) << 32 | words.codes)
+    owners, codes = np.divmod(uses[np.diff(uses, prepend=-1) > 0], 1 << 32)
+    bounds = np.searchsorted(owners, np.arange(len(texts) + 1)) * hashes.shape[1]
+    return (pa.LargeListArray.from_arrays(bounds, hashes.take(codes, axis=0).ravel()),)
 
 
 def _typical_words(vocabularies: DataFrame, most: int) -> dict[tuple[int, bool], np.ndarray]:
@@ -188,14 +212,15 @@ def _dictionary_contents(
     """Cover each example with its most typical words. A dictionary is the union of these."""
 
     def nominate(texts: pa.Array, folds: pa.Array, labels: pa.Array) -> tuple:
-        words, bounds = flattened(pa.array(_distinct_words(texts)[0], pa.list_(pa.int64())))
+        words, bounds = flattened(*_distinct_words(texts))
         owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
         fold, label = (column.to_numpy(zero_copy_only=False)[owners] for column in (folds, labels))
         nominated = [[] for _ in texts]
         for (left_out, toxic), ranked in typical.items():
             usable = np.flatnonzero((fold != left_out) & (label == toxic))
             places = pc.index_in(words[usable], pa.array(ranked["word"])).fill_null(-1).to_numpy()
-            owner, place = np.divmod(np.sort((owners[usable] << 32 | places)[places >= 0]), 1 << 32)
+            uses = np.unique((owners[usable] << 32 | places)[places >= 0])
+            owner, place = np.divmod(uses, 1 << 32)
             found, best = ranked[place], np.searchsorted(owner, owner)
             leading = np.arange(len(owner)) - best < _WORDS_PER_EXAMPLE
             leading &= found["contrast"] >= _SHARE_OF_BEST * found["contrast"][best]

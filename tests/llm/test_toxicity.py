@@ -12,10 +12,10 @@ from tests.llm.texts import by_id, documents, prose, stored, write_corpus
 INSULTS = "grubnik zarp flonk snerdly vux".split()
 
 
-def insulting(seed, words=120):
+def insulting(seed, words=120, insults=INSULTS):
     draw, text = random.Random(seed), prose(seed, words).split()
     for place in draw.sample(range(words), 3):
-        text[place] = draw.choice(INSULTS)
+        text[place] = draw.choice(insults)
     return " ".join(text)
 
 
@@ -37,6 +37,20 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert {doc_id for doc_id, row in scored.items() if row["predicted"]} == set(range(40))
 
 
+def test_forms_that_no_example_has_are_known_by_their_stem(spark):
+    def inflected(seed):
+        # Made-up insults again, with endings that no other text has.
+        stems = "grubnik", "жлобрик"
+        return insulting(seed, insults=[f"{stem}{seed}{end}" for stem in stems for end in "aou"])
+
+    examples = [(inflected(seed), 1) for seed in range(30)]
+    examples += [(prose(seed), 0) for seed in range(100, 300)]
+    model = train_toxicity_model(spark.createDataFrame(examples, "text string, toxic int"))
+    texts = [*map(inflected, range(500, 520)), *map(prose, range(600, 660))]
+    scored = by_id(model.score(documents(spark, texts)))
+    assert {doc_id for doc_id, row in scored.items() if row["predicted"]} == set(range(20))
+
+
 def test_case_and_punctuation_hide_nothing(spark, model):
     shouted = insulting(700).upper().replace(" ", "!! ")
     assert model.score(documents(spark, [shouted])).first().predicted == 1
