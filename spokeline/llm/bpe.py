@@ -7,12 +7,14 @@ encodes the words, and the ids are gathered back into documents as arrays. Nothi
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import re
 import sys
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import chain, pairwise
 
 import numpy as np
@@ -180,7 +182,7 @@ class _Memory:
     def encode_shard(self, texts: pa.Array) -> tuple:
         pieces, piece_bounds = _cut(as_bytes(texts))
         pieces = pieces.dictionary_encode()
-        packed = self._recall(pieces.dictionary.to_pylist())
+        packed = self._recall(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         starts, order = bounds_of(list(map(len, packed))) // 4, pieces.indices.to_numpy()
         lengths = np.diff(starts)[order]
         ids = np.frombuffer(b"".join(packed), np.int32)[ranges(starts[order], lengths)]
@@ -193,13 +195,26 @@ class _Memory:
         self._tokenizer = self._tokenizer or self._load_tokenizer()
         known = list(map(self._encodings.get, pieces))
         unknown = [piece for piece, ids in zip(pieces, known) if ids is None]
-        new = dict(zip(unknown, self._tokenizer.encode_pieces(unknown)))
+        with _cycle_collector_paused():
+            new = dict(zip(unknown, self._tokenizer.encode_pieces(unknown)))
         if self._size < _MEMORY_BYTES:
             self._encodings |= new
             self._size += _BYTES_PER_ENTRY * len(new) + sum(map(len, chain(new, new.values())))
         return [new[piece] if ids is None else ids for piece, ids in zip(pieces, known)]
 
 
+@contextmanager
+def _cycle_collector_paused() -> Iterator[None]:
+    """A trie has no cycles, yet its many new nodes would keep Python searching for some."""
+    was_enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_enabled:
+            gc.enable()
+
+
 def _cut(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where a new word is sure to start, and give the bounds of each text's pieces.
 

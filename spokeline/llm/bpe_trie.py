@@ -9,6 +9,7 @@ this state once for each prefix, however many words share it.
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark import cloudpickle
@@ -45,7 +46,8 @@ class TrieEncoder:
         self._length_of = {token: len(symbols) for token, symbols in spelling.items()}
         self._beginnings = {word[:end] for word in self._token_of for end in range(len(word) + 1)}
         self._known_endings: dict[str, tuple] = {}
-        self._known_apart: dict[int, bool] = {}
+        # For each token, whether it stays apart from each of those that have come before it.
+        self._known_apart: dict[int, dict[int, bool]] = defaultdict(dict)
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each of some words that aren't empty, once, with its token ids."""
@@ -53,8 +55,10 @@ class TrieEncoder:
         # In sorted order each word finds the nodes of the last one in the processor's cache.
         for word in sorted(words):
             _insert(root, self._symbols(word))[None] = word
-        for known in (self._known_endings, self._known_apart):
-            if len(known) > _REMEMBERED_ANSWERS:
+        if len(self._known_endings) > _REMEMBERED_ANSWERS:
+            self._known_endings.clear()
+        if sum(map(len, self._known_apart.values())) > _REMEMBERED_ANSWERS:
+            for known in self._known_apart.values():
                 known.clear()
 
         # The last token of each prefix on the current path, from the empty one on.
@@ -76,20 +80,21 @@ class TrieEncoder:
     def _advance(self, last_tokens: list[int], tail: str) -> str:
         """Append the last token of the prefix that ends in ``tail``; return the next tail."""
         tail, candidates = self._known_endings.get(tail) or self._endings(tail)
-        for token, length in candidates:
-            pair = last_tokens[-length] << 32 | token
-            if (apart := self._known_apart.get(pair)) is None:
-                apart = self._known_apart[pair] = self._stay_apart(last_tokens[-length], token)
+        for token, length, known in candidates:
+            before = last_tokens[-length]
+            if (apart := known.get(before)) is None:
+                apart = known[before] = self._stay_apart(before, token)
             if apart:
                 last_tokens.append(token)
                 return tail
         raise ValueError("The vocabulary lacks a token for a single symbol.")
 
-    def _endings(self, tail: str) -> tuple[str, tuple[tuple[int, int], ...]]:
+    def _endings(self, tail: str) -> tuple[str, tuple[tuple[int, int, dict[int, bool]], ...]]:
         """The longest end of a tail that some token begins with, and the tokens that it ends in."""
         ends = [tail[start:] for start in range(len(tail) + 1) if tail[start:] in self._beginnings]
-        tokens = tuple((self._token_of[end], len(end)) for end in ends if end in self._token_of)
-        return self._known_endings.setdefault(tail, (ends[0], tokens))
+        tokens = [self._token_of[end] for end in ends if end in self._token_of]
+        found = tuple((token, self._length_of[token], self._known_apart[token]) for token in tokens)
+        return self._known_endings.setdefault(tail, (ends[0], found))
 
     def _tokens_of(self, last_tokens: list[int]) -> list[int]:
         tokens, end = [], len(last_tokens) - 1
