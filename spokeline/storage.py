@@ -161,6 +161,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Make an empty file, to serve as a marker. One that is already there stays as it is."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
 class OwnFolders:
     """Tables written through this object, which are the only things that it can remove again."""
 
