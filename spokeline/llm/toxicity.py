@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.llm.shards import annotate, as_strings, flattened
@@ -179,20 +179,14 @@ def _typical_words(vocabularies: DataFrame, most: int) -> dict[tuple[int, bool],
     uses = spill(words.groupBy("word").agg(*tallies))
     totals = uses.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in cells.values())).first()
 
-    def entry(left_out: int, toxic: bool) -> Column:
+    def best(left_out: int, toxic: bool) -> np.ndarray:
         own, other = cells[left_out, toxic], cells[left_out, not toxic]
         share = (totals[own] + 1) / (totals[own] + totals[other] + 2)
-        contrast = _contrast(F.col(own), F.col(other), share).alias("contrast")
-        return F.struct(F.lit(left_out).alias("left_out"), F.lit(toxic).alias("toxic"), contrast)
-
-    entries = uses.select("word", F.inline(F.array(*(entry(*cell) for cell in cells)))).dropna()
-    order = Window.partitionBy("left_out", "toxic").orderBy(F.desc("contrast"), "word")
-    best = entries.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
-    ranked = {cell: [] for cell in cells}
-    for row in sorted(best.collect(), key=lambda row: row.place):
-        ranked[row.left_out, row.toxic].append((row.word, row.contrast))
-    fields = [("word", np.int64), ("contrast", np.float64)]
-    return {cell: np.array(words, fields) for cell, words in ranked.items()}
+        rated = uses.select("word", _contrast(F.col(own), F.col(other), share).alias("contrast"))
+        ranked = rated.dropna().orderBy(F.desc("contrast"), "word").take(most)
+        return np.array(list(map(tuple, ranked)), [("word", np.int64), ("contrast", np.float64)])
+
+    return {cell: best(*cell) for cell in cells}
 
 
 def _contrast(own: Column, other: Column, share: float) -> Column:
