@@ -6,6 +6,9 @@ of the corpus, so the lists are intersected before any pair is formed: a fingerp
 combinations of all but one of the bytes that must agree. Within a combined list, the shared bytes
 of each pair are tallied, pairs below the guaranteed number are dropped, and the rest are verified
 by their bit distance. Only enough links to connect the verified pairs leave the task.
+
+With billions of fingerprints even the combined lists get long, and the last byte is combined too.
+That changes the cost, never the links.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from spokeline.llm.shards import annotate, as_bytes
 from spokeline.operators.components import connected_components, lowest_reachable
 from spokeline.operators.lookup import lookup, salted_join
-from spokeline.storage import checkpoint, spill
+from spokeline.storage import checkpoint_with_totals, spill
 
 # Shipped with each task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,6 +39,8 @@ _TILE = ("positions", "shared", "tile")
 # Bounds on what a task holds at once.
 _HASHES_AT_ONCE = 1 << 16
 _LINKS_AT_ONCE = 1 << 20
+# Comparing within lists of this mean length costs about as much as shuffling a larger index.
+_LONGEST_MEAN_LIST = 256
 
 
 def simhash_components(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -97,18 +102,24 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return annotate(docs, ["text"], step, "fingerprint bigint")
 
 
-def link_fingerprints(rows: DataFrame, max_distance: int, tile_size: int = 1024) -> DataFrame:
+def link_fingerprints(
+    rows: DataFrame, max_distance: int, tile_size: int = 1024, combined: int | None = None
+) -> DataFrame:
     """Add to stored rows with a ``fingerprint`` the one that stands for its component, as ``root``.
 
     Copies are compared once, as one fingerprint. A list of more than ``tile_size`` fingerprints is
-    cut into blocks, and each pair of blocks is a tile that any task can take.
+    cut into blocks, and each pair of blocks is a tile that any task can take. The fingerprints of a
+    list share ``combined`` bytes, by default the ``bytes_to_combine`` for their number.
     """
-    if not 0 <= max_distance < _BYTES:
-        raise ValueError(f"No byte is sure to be shared at a distance of {max_distance} bits.")
+    if not 0 <= max_distance <= _BYTES - (combined or 1):
+        raise ValueError(f"Too few bytes are sure to agree at a distance of {max_distance} bits.")
     # The index is many times as large as the fingerprints, so Spark mustn't merge their partitions.
     width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = checkpoint(rows.select("fingerprint").distinct().repartition(width, "fingerprint"))
-    tiles = _tiles(_index(distinct, max_distance), tile_size)
+    distinct, totals = checkpoint_with_totals(
+        rows.select("fingerprint").distinct().repartition(width, "fingerprint"), size=F.count("*")
+    )
+    combined = combined or bytes_to_combine(totals.size, max_distance)
+    tiles = _tiles(_index(distinct, max_distance, combined), tile_size)
     in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
     links = in_order.mapInArrow(partial(_link_tiles, max_distance), "src bigint, dst bigint")
     roots = connected_components(links.distinct()).toDF("fingerprint", "root")
@@ -116,6 +127,12 @@ def link_fingerprints(rows: DataFrame, max_distance: int, tile_size: int = 1024)
     return joined.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
+def bytes_to_combine(fingerprints: int, max_distance: int) -> int:
+    """All but one of the bytes that a near pair must share, or all if lists would be long."""
+    fewer = max(_BYTES - max_distance - 1, 1)
+    return fewer if fingerprints <= _LONGEST_MEAN_LIST * 256**fewer else _BYTES - max_distance
+
+
 def _fingerprint(text: bytes, size: int) -> bytes:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[offset:] for offset in range(min(size, len(words))))))
@@ -127,13 +144,12 @@ def _fingerprint(text: bytes, size: int) -> bytes:
     return np.packbits(2 * ones > len(hashes)).tobytes()
 
 
-def _index(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def _index(fingerprints: DataFrame, max_distance: int, combined: int) -> DataFrame:
     """File each fingerprint under its ``shared`` bytes at several combinations of ``positions``.
 
     At most ``max_distance`` bytes of a near pair differ, so it agrees on ``combined`` of any
     ``combined + max_distance`` positions.
     """
-    combined = max(_BYTES - max_distance - 1, 1)
     masks = [
         int.from_bytes(bytes(0xFF * (place in chosen) for place in range(_BYTES)), signed=True)
         for chosen in combinations(range(combined + max_distance), combined)

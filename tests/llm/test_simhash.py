@@ -6,7 +6,12 @@ import pytest
 import xxhash
 
 from spokeline.llm import queries
-from spokeline.llm.simhash import drop_near_duplicates, link_fingerprints, simhash_components
+from spokeline.llm.simhash import (
+    bytes_to_combine,
+    drop_near_duplicates,
+    link_fingerprints,
+    simhash_components,
+)
 from tests.llm.texts import ODD_TEXTS, by_id, prose, stored, write_corpus
 from tests.support.compare import assert_same_rows
 
@@ -38,8 +43,11 @@ def test_the_query_equals_comparing_all_pairs(spark, small_tables, tmp_path):
     )
 
 
-@pytest.mark.parametrize(("distance", "tile_size"), [(4, 1024), (4, 8), (1, 4), (7, 50)])
-def test_no_link_is_missed_in_crowds_and_chains(spark, distance, tile_size):
+@pytest.mark.parametrize(
+    ("distance", "tile_size", "combined"),
+    [(4, 1024, None), (4, 8, None), (1, 4, None), (7, 50, None), (4, 8, 4)],
+)
+def test_no_link_is_missed_in_crowds_and_chains(spark, distance, tile_size, combined):
     draw = random.Random(distance)
 
     def flipped(value, count):
@@ -55,11 +63,16 @@ def test_no_link_is_missed_in_crowds_and_chains(spark, distance, tile_size):
     draw.shuffle(prints)
     signed = [(doc_id, value - (value >> 63 << 64)) for doc_id, value in enumerate(prints)]
     rows = spark.createDataFrame(signed, "doc_id bigint, fingerprint bigint")
-    linked = by_id(link_fingerprints(rows, distance, tile_size))
+    linked = by_id(link_fingerprints(rows, distance, tile_size, combined))
     roots = [linked[doc_id]["root"] for doc_id in range(len(prints))]
     assert list(map(roots.index, roots)) == plain_components(prints, distance)
 
 
+@pytest.mark.parametrize("fingerprints", [10**3, 10**9, 10**10, 10**12])
+def test_lists_stay_short_in_a_corpus_of_any_size(fingerprints):
+    assert fingerprints / 256 ** bytes_to_combine(fingerprints, 4) <= 256
+
+
 def test_a_distance_that_no_byte_survives_is_refused(spark):
     with pytest.raises(ValueError, match="8 bits"):
         link_fingerprints(spark.range(1).toDF("fingerprint"), 8)
