@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from spokeline.llm.fm_index import PADDING, FmIndex
 from spokeline.llm.shards import SHARD_SIZE, annotate, as_bytes, bounds_of, ranges
 from spokeline.llm.words import Words, merge_spans
-from spokeline.storage import spill
+from spokeline.storage import OwnFolders, read_like, scratch_folder
 
 # Shipped with each task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -55,8 +55,10 @@ def decontaminate(
     named like an added one is replaced. With an empty benchmark nothing is hit.
 
     The benchmark is measured and broadcast in blocks of about ``block_bytes``, with one pass over
-    the documents for each. An index covers whole texts, of about ``shard_bytes`` together.
+    the documents for each. However many there are, at most two scratch copies of the documents
+    exist at a time. An index covers whole texts, of about ``shard_bytes`` together.
     """
+    spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     items = items.dropna(subset="text").distinct()
     item_bytes = F.octet_length("text") + F.zeroifnull(F.octet_length("item_id"))
@@ -64,12 +66,18 @@ def decontaminate(
 
     nothing = {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
     marked = docs.drop(*nothing).withColumns(nothing)
+    copies, folder = OwnFolders(), None
     for number in range(blocks):
+        if number:
+            uncut = marked.drop("clean_text")
+            outdated, folder = folder, scratch_folder(spark, "marked")
+            copies.write(uncut, folder)
+            copies.remove_among(spark, [outdated])
+            marked = read_like(uncut, folder)
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number).collect()
-        phrases = docs.sparkSession.sparkContext.broadcast(_phrases_of(block, phrase_words))
-        earlier = spill(marked) if number else marked
+        phrases = spark.sparkContext.broadcast(_phrases_of(block, phrase_words))
         step = partial(_search_shard, phrases)
-        marked = annotate(earlier, ["text", *nothing], step, _OUTPUTS, shard_bytes)
+        marked = annotate(marked, ["text", *nothing], step, _OUTPUTS, shard_bytes)
     return marked
 
 

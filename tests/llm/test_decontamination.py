@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from spokeline.llm import queries
 from spokeline.llm.decontamination import decontaminate
 from spokeline.llm.fm_index import PADDING, FmIndex, suffix_array
-from tests.llm.texts import ODD_TEXTS, by_id, documents, stored
+from spokeline.storage import names_in, shared_folder
+from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, stored
 
 SYMBOLS = st.lists(st.integers(0, 3), max_size=150)
 
@@ -86,6 +87,17 @@ def test_blocks_and_shards_change_nothing(spark, sizes):
         )
 
 
+def test_many_blocks_leave_one_scratch_copy(spark):
+    def copies():
+        return set(names_in(spark, shared_folder(spark), "marked-*"))
+
+    texts, before = [prose(seed, 20) for seed in range(4)], copies()
+    items = benchmark(spark, list(enumerate(texts)))
+    found = by_id(decontaminate(documents(spark, texts), items, block_bytes=150))
+    assert [row["n_hit"] for row in found.values()] == [20] * 4
+    assert len(copies() - before) == 1
+
+
 def test_overlapping_hits_are_cut_as_one_span(spark):
     texts = ["Über: One, two; THREE four. Rest", "the end is one", "two three"]
     found = by_id(
