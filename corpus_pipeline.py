@@ -10,6 +10,7 @@ documents.
 from __future__ import annotations
 
 import argparse
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,16 @@ from spokeline.llm.queries import default_tokenizer, toxicity_model_of
 from spokeline.llm.secret_scan import train_secret_scanner
 from spokeline.llm.simhash import drop_near_duplicates
 from spokeline.session import build_session
-from spokeline.storage import is_finished, literal_path, replace_table, scratch_folder
+from spokeline.storage import (
+    exists,
+    input_digest,
+    literal_path,
+    replace_table,
+    scratch_folder,
+    touch,
+)
+
+_INPUTS = "documents", "labels", "benchmark"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,15 +74,19 @@ def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> Dat
     """Apply the stages to the folder's ``documents``, each written as Parquet and read again.
 
     With a ``work_folder``, the stages' tables stay there, and a run that was stopped goes on after
-    the last finished one; give other documents another folder. Without one, they lie in the shared
-    folder until the application ends.
+    the last finished one. It starts over if the names or the size of the input files have changed.
+    Without a folder, the tables lie in the shared one until the application ends.
     """
     work_folder = work_folder or scratch_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    inputs = {name: read_corpus_table(spark, sf_dir, name) for name in _INPUTS}
+    digest = sha256(" ".join(map(input_digest, inputs.values())).encode()).hexdigest()
+    docs = inputs["documents"]
     for name, stage in STAGES:
         table = f"{work_folder}/{name}"
-        if not is_finished(spark, table):
+        marker = f"{table}/_inputs-{digest}"
+        if not exists(spark, marker):
             replace_table(stage(spark, docs, sf_dir), table)
+            touch(spark, marker)
         docs = spark.read.parquet(literal_path(table))
     return docs
 

@@ -46,6 +46,21 @@ def test_every_stage_takes_effect_and_a_finished_one_is_not_repeated(
     assert by_id(corpus_pipeline.run(spark, corpus, str(tmp_path))) == encoded
 
 
+def test_a_reused_folder_follows_changed_inputs(spark, tmp_path, monkeypatch):
+    stage = "decontamination", corpus_pipeline.cut_benchmark_passages
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage])
+
+    def kept(texts, item):
+        labels = pa.table({"doc_id": [0], "toxic": [0]})
+        benchmark = pa.table({"item_id": [1], "text": [item]})
+        folder = write_corpus(tmp_path, texts, labels=labels, benchmark=benchmark)
+        return set(by_id(corpus_pipeline.run(spark, folder, str(tmp_path / "stages"))))
+
+    assert kept([ITEM, prose(1)], ITEM) == {1}
+    assert kept([ITEM, prose(1), prose(2)], ITEM) == {1, 2}
+    assert kept([ITEM, prose(1), prose(2)], prose(1)) == {0, 2}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_copes_with_awkward_and_empty_tables(spark, corpus, name, stage):
     rows = [(None if doc_id is None else doc_id + 1000, text) for doc_id, text in ROWS]
