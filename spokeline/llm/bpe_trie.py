@@ -91,10 +91,16 @@ class TrieEncoder:
 
     def _endings(self, tail: str) -> tuple[str, tuple[tuple[int, int, dict[int, bool]], ...]]:
         """The longest end of a tail that some token begins with, and the tokens that it ends in."""
-        ends = [tail[start:] for start in range(len(tail) + 1) if tail[start:] in self._beginnings]
-        tokens = [self._token_of[end] for end in ends if end in self._token_of]
-        found = tuple((token, self._length_of[token], self._known_apart[token]) for token in tokens)
-        return self._known_endings.setdefault(tail, (ends[0], found))
+        longest = tail
+        while longest not in self._beginnings:
+            longest = longest[1:]
+        # Many tails have the same longest end, and share one answer.
+        if longest not in self._known_endings:
+            ends = (longest[start:] for start in range(len(longest)))
+            tokens = (self._token_of[end] for end in ends if end in self._token_of)
+            found = ((token, self._length_of[token], self._known_apart[token]) for token in tokens)
+            self._known_endings[longest] = longest, tuple(found)
+        return self._known_endings.setdefault(tail, self._known_endings[longest])
 
     def _tokens_of(self, last_tokens: list[int]) -> list[int]:
         tokens, end = [], len(last_tokens) - 1

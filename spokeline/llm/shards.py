@@ -25,6 +25,9 @@ Step = Callable[..., Sequence]
 SHARD_SIZE = 2 << 20
 # What a row counts for besides its content, so that a shard of empty texts is bounded too.
 _ROW_SIZE = 32
+# A batch is held outside the JVM's heap and again in Python, so it should be a few shards at most.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * SHARD_SIZE - (256 << 10)
 
 
 def annotate(
@@ -33,8 +36,11 @@ def annotate(
     """Add the columns that ``outputs`` declares, replacing any of the same names. No shuffle.
 
     The step gets each input column of a shard as an Arrow array, and returns one sequence of values
-    per output. ``shard_size`` counts the bytes or the elements of the first input.
+    per output. ``shard_size`` counts the bytes or the elements of the first input. A session that
+    hasn't chosen a size for its Arrow batches is given a small one.
     """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
     added = StructType.fromDDL(outputs)
     replaced = {name.lower() for name in added.names}
     kept = [place for place, name in enumerate(rows.columns) if name.lower() not in replaced]
@@ -48,6 +54,8 @@ def annotate(
                 _typed(values, field.type) for values, field in zip(results, added_fields)
             ]
             yield pa.record_batch(columns, [f"_{place}" for place in kept] + added_fields.names)
+        # The worker lives on, and its next task may need the memory outside of Arrow.
+        pa.default_memory_pool().release_unused()
 
     # Columns travel under their positions, since names may repeat or hold dots.
     numbered = rows.toDF(*(f"_{place}" for place in range(width)))
