@@ -6,7 +6,8 @@ chained, and each chain is aligned on just the pages of words around it. Texts a
 
 A short seed may first occur in a document that holds only a scrap of the passage. So wherever a
 seed has led to no passage, all its holders are seeded again with runs as long as a passage, and the
-first holder of such a run can't be a scrap.
+first holder of such a run can't be a scrap. An edited copy may have no such run, so the seeds that
+are still outside all passages are at last joined with every earlier holder.
 """
 
 from __future__ import annotations
@@ -88,25 +89,21 @@ class PassageFinder:
         texts = docs.select(*_key(), "text").dropna()
         winnow = partial(winnowed_seeds, self.seed_words, self.spacing)
         shared = _shared_seeds(annotate(texts, ["text"], winnow, SEED_COLUMNS))
-        passages = self._align(texts, self._chain(shared, self.seed_words))
+        passages = self._align(texts, self._chain(_first_matches(shared), self.seed_words))
 
-        holders = lookup(shared, _fruitless(shared, passages), ["seed"], "semi").groupBy(*_DOC)
+        fruitless = _outside(shared, passages).select("seed").distinct()
+        holders = lookup(shared, fruitless, ["seed"], "semi").groupBy(*_DOC)
         cores = lookup(texts, holders.agg(F.collect_set("start").alias("cores")), _DOC)
         widen = partial(seeds_around, self.min_words, self.seed_words, self.spacing)
-        shared = _shared_seeds(annotate(cores, ["text", "cores"], widen, SEED_COLUMNS))
-        return _outermost(passages.union(self._align(texts, self._chain(shared, self.min_words))))
+        runs = _shared_seeds(annotate(cores, ["text", "cores"], widen, SEED_COLUMNS))
+        exact = self._align(texts, self._chain(_first_matches(runs), self.min_words))
+        passages = passages.union(exact)
 
-    def _chain(self, shared: DataFrame, seed_words: int) -> DataFrame:
+        matches = _all_matches(spill(_outside(shared, passages)), shared)
+        return _outermost(passages.union(self._align(texts, self._chain(matches, self.seed_words))))
+
+    def _chain(self, matches: DataFrame, seed_words: int) -> DataFrame:
         """One numbered row per ``chain`` between a document and a source."""
-        first = F.min(_packed("version", "start")).alias("first")
-        origins = shared.where("doc_id = source_id").groupBy("seed").agg(first)
-        origins = origins.select(
-            "seed",
-            F.shiftright("first", 32).cast("int").alias("source_version"),
-            F.pmod("first", 1 << 32).alias("source_start"),
-        )
-        matches = salted_join(shared.where("doc_id > source_id"), origins, ["seed"])
-        # A document has one match per seed, so its own length bounds these sets.
         pairs = matches.groupBy(*_DOC, *_SOURCE)
         pairs = pairs.agg(F.collect_set(_packed("start", "source_start")).alias("matches"))
         step = partial(_chain_matches, seed_words, self.spacing)
@@ -179,14 +176,33 @@ def _shared_seeds(seeded: DataFrame) -> DataFrame:
     return spill(salted_join(seeds, holders.where("source_id < last").drop("last"), ["seed"]))
 
 
-def _fruitless(shared: DataFrame, passages: DataFrame) -> DataFrame:
-    """The seeds that some document repeats outside all of its passages."""
+def _first_matches(shared: DataFrame) -> DataFrame:
+    """Each repeat of a seed beside its first occurrence."""
+    first = F.min(_packed("version", "start")).alias("first")
+    origins = shared.where("doc_id = source_id").groupBy("seed").agg(first)
+    origins = origins.select(
+        "seed",
+        F.shiftright("first", 32).cast("int").alias("source_version"),
+        F.pmod("first", 1 << 32).alias("source_start"),
+    )
+    return salted_join(shared.where("doc_id > source_id"), origins, ["seed"])
+
+
+def _all_matches(repeats: DataFrame, held: DataFrame) -> DataFrame:
+    """Each repeat of a seed beside every occurrence in an earlier document."""
+    origins = held.select("seed", *_DOC, "start").toDF("seed", *_SOURCE, "source_start")
+    matches = salted_join(repeats.select("seed", *_DOC, "start"), origins, ["seed"])
+    return matches.where("doc_id > source_id")
+
+
+def _outside(shared: DataFrame, passages: DataFrame) -> DataFrame:
+    """The repeats of seeds that lie outside all passages of their document."""
     repeats = shared.where("doc_id > source_id").withColumn("page", _page_of(F.col("start")))
     # Joined page by page, since a long text may have very many of both.
     pages = F.explode(F.sequence(_page_of(F.col("start")), _page_of(F.col("end"))))
     spans = passages.select(*_DOC, pages, "start", "end").toDF("id", "hash", "leaf", "first", "end")
     inside = "doc_id = id AND version = hash AND page = leaf AND start >= first AND start < end"
-    return repeats.join(spans, F.expr(inside), "anti").select("seed").distinct()
+    return repeats.join(spans, F.expr(inside), "anti")
 
 
 def _page_of(place: Column) -> Column:

@@ -10,6 +10,7 @@ from spokeline.llm.chaining import GAP_COST, Anchor, align, anchors_of, chains_o
 from spokeline.llm.passages import PassageFinder
 from spokeline.llm.words import folded_words
 from tests.llm.texts import by_id, documents, prose, stored
+from tests.support.compare import rows_of
 
 PASSAGE = prose(0, 200).split()
 SHORTEST = prose(1, 50).split()
@@ -70,6 +71,13 @@ def test_earlier_scraps_do_not_hide_a_repeat(found):
     assert described(found["behind scraps again"]) == [(30, 80, 7, 30, 80, 1.0)]
 
 
+def test_earlier_scraps_do_not_hide_an_edited_copy(spark):
+    # The changed word is made up for the test, and leaves no 50 equal words in a row.
+    edited = [*SHORTEST[:25], "changed", *SHORTEST[26:]]
+    texts = map(amid, range(8), [*[SHORTEST[:40], SHORTEST[10:]] * 3, SHORTEST, edited])
+    assert rows_of(PassageFinder().find(documents(spark, texts))) == [(7, 30, 80, 6, 30, 80, 0.98)]
+
+
 def test_periodic_text_is_matched_whole(found):
     assert found["stammer again"]["n_repeated"] == 300
 
