@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from operator import ne
 from typing import NamedTuple
 
+import numpy as np
 from pyspark import cloudpickle
 
 # Shipped with each task, so executors don't need the package installed.
@@ -131,6 +132,50 @@ def align(
         )
 
 
+def align_through(
+    words: Sequence[int],
+    source: Sequence[int],
+    anchor: Anchor,
+    min_words: int,
+    min_similarity: float,
+    reach: int,
+    most_edits: int,
+) -> Iterator[Alignment]:
+    """The best alignment through an unedited anchor that is long and similar enough, if any is.
+
+    ``align`` stops where its score peaks, which may be just short of ``min_words``. This weighs all
+    ends on equal words, up to ``reach`` words and ``most_edits`` edits away on either side.
+    """
+    start, source_start, length = anchor
+    end, source_end = start + length, source_start + length
+    back = _stops(words[:start][::-1][:reach], source[:source_start][::-1][:reach], most_edits)
+    on = _stops(words[end:][:reach], source[source_end:][:reach], most_edits)
+    own, other, edits = back[:, :, None] + on[:, None, :]
+    longer = np.maximum(own, other) + length
+    fits = (own + length >= min_words) & (1 - edits / longer >= min_similarity)
+    if fits.any():
+        scores = np.minimum(own, other) - edits / max(1 - min_similarity, 1e-9)
+        left, right = np.unravel_index(np.where(fits, scores, -np.inf).argmax(), fits.shape)
+        (i, j, before), (k, m, after) = back[:, left].tolist(), on[:, right].tolist()
+        yield Alignment(start - i, end + k, source_start - j, source_end + m, before + after)
+
+
+def _stops(one: Sequence[int], other: Sequence[int], most_edits: int) -> np.ndarray:
+    """Both lengths and the edits of the prefixes that are empty or end a run of equal words."""
+    equal = np.zeros((len(one) + 2, len(other) + 2), bool)
+    equal[1:-1, 1:-1] = np.equal.outer(one, other)
+    edits = np.full((len(one) + 1, len(other) + 1), most_edits + 1)
+    row = edits[0] = steps = np.arange(len(other) + 1)
+    for i in range(1, len(one) + 1):
+        edits[i, 0], edits[i, 1:] = i, np.minimum(row[:-1] - equal[i, 1:-1], row[1:]) + 1
+        row = edits[i] = np.minimum.accumulate(edits[i] - steps) + steps
+        if i > most_edits and row.min() > most_edits:
+            break
+    is_stop = equal[:-1, :-1] & ~equal[1:, 1:] & (edits <= most_edits)
+    is_stop[0, 0] = True
+    return np.array([*is_stop.nonzero(), edits[is_stop]])
+
+
 def _extend(
     one: Sequence[int], other: Sequence[int], penalty: float, in_gap: bool = False
 ) -> tuple[int, int, int]:

@@ -6,15 +6,21 @@ chained, and each chain is aligned on just the pages of words around it. Texts a
 
 A short seed may first occur in a document that holds only a scrap of the passage. So wherever a
 seed has led to no passage, all its holders are seeded again with runs as long as a passage, and the
-first holder of such a run can't be a scrap. An edited copy may have no such run, so the seeds that
-are still outside all passages are at last joined with every earlier holder.
+first holder of such a run can't be a scrap.
+
+These two passes settle mass copies cheaply, but edits can hide a passage from both. The last pass
+takes every run of so few words that any passage has to keep many of them. Where that many are
+repeated close together, those outside the known passages are joined with every earlier holder. Its
+work grows with the square of the documents that share much of a passage, but no whole one.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +28,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeline.llm.chaining import Anchor, align, anchors_of, chains_of
-from spokeline.llm.seeds import SEED_COLUMNS, seeds_around, winnowed_seeds
-from spokeline.llm.shards import annotate, as_bytes
+from spokeline.llm.chaining import Alignment, Anchor, align, align_through, anchors_of, chains_of
+from spokeline.llm.seeds import SEED_COLUMNS, SeedCount, seeds_around, winnowed_seeds
+from spokeline.llm.shards import annotate, as_bytes, bounds_of, flattened, ranges
 from spokeline.llm.words import Words, merge_spans
 from spokeline.operators.lookup import lookup, salted_join
 from spokeline.storage import spill
@@ -45,9 +51,12 @@ _ALIGNED = "start: int, end: int, source_start: int, source_end: int, similarity
 class PassageFinder:
     """A passage has at least ``min_words`` words, and ``min_similarity`` to its source.
 
-    Seeds are ``seed_words`` long, and any ``seed_words + spacing - 1`` words in a row hold one.
-    Every exact repeat of ``min_words`` words is reported; only if a still earlier document has most
-    of it may a stretch without a seed be left out. An edited passage needs one seed of its source.
+    It begins and ends with a word of its source, and is found however its edits are spread and
+    whichever documents hold parts of it. Its bounds are those that score best, so a long unrelated
+    middle may stay, and so may an edge too short for a seed, with the edits that set it apart.
+
+    The first pass has seeds of ``seed_words``, one in any ``seed_words + spacing - 1`` words in a
+    row. Those of the last pass follow from ``min_words`` and ``min_similarity``.
     """
 
     min_words: int = 50
@@ -58,6 +67,8 @@ class PassageFinder:
     def __post_init__(self):
         if self.min_words < self.seed_words + 2 * self.spacing:
             raise ValueError("Seeds this long and this far apart could miss a passage.")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity has to be above 0 and at most 1.")
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
         """Cut out of each document what a document with a smaller id holds too.
@@ -91,35 +102,126 @@ class PassageFinder:
         shared = _shared_seeds(annotate(texts, ["text"], winnow, SEED_COLUMNS))
         passages = self._align(texts, self._chain(_first_matches(shared), self.seed_words))
 
-        fruitless = _outside(shared, passages).select("seed").distinct()
-        holders = lookup(shared, fruitless, ["seed"], "semi").groupBy(*_DOC)
+        holders = lookup(shared, _fruitless(shared, passages), ["seed"], "semi").groupBy(*_DOC)
         cores = lookup(texts, holders.agg(F.collect_set("start").alias("cores")), _DOC)
         widen = partial(seeds_around, self.min_words, self.seed_words, self.spacing)
         runs = _shared_seeds(annotate(cores, ["text", "cores"], widen, SEED_COLUMNS))
         exact = self._align(texts, self._chain(_first_matches(runs), self.min_words))
         passages = passages.union(exact)
 
-        matches = _all_matches(spill(_outside(shared, passages)), shared)
-        return _outermost(passages.union(self._align(texts, self._chain(matches, self.seed_words))))
+        count = SeedCount(self.min_words, self.min_similarity)
+        remaining = self._align(texts, _remaining_anchors(count, texts, passages), count)
+        return _outermost(passages.union(remaining))
 
     def _chain(self, matches: DataFrame, seed_words: int) -> DataFrame:
         """One numbered row per ``chain`` between a document and a source."""
         pairs = matches.groupBy(*_DOC, *_SOURCE)
         pairs = pairs.agg(F.collect_set(_packed("start", "source_start")).alias("matches"))
         step = partial(_chain_matches, seed_words, self.spacing)
-        chained = annotate(pairs, ["matches"], step, _CHAINS, _MATCHES_AT_ONCE)
-        rows = chained.select(*_DOC, *_SOURCE, F.explode("chains").alias("chain"))
-        return spill(rows.withColumn("number", F.monotonically_increasing_id()))
-
-    def _align(self, texts: DataFrame, chains: DataFrame) -> DataFrame:
-        step = partial(_align_chains, self.min_words, self.min_similarity)
+        return _numbered(annotate(pairs, ["matches"], step, _CHAINS, _MATCHES_AT_ONCE))
+
+    def _align(
+        self, texts: DataFrame, chains: DataFrame, count: SeedCount | None = None
+    ) -> DataFrame:
+        """With a ``count``, a ``chain`` is a bundle, whose anchors are tried chained and alone."""
+        spare = math.ceil(count.reach / _PAGE_WORDS) if count else 1
+        step = partial(_align_chains, self.min_words, self.min_similarity, spare, count is not None)
         inputs, outputs = ["words", "source_words", "chain"], f"found array<struct<{_ALIGNED}>>"
-        aligned = annotate(chains.join(_excerpts(texts, chains), "number"), inputs, step, outputs)
+        excerpts = chains.join(_excerpts(texts, chains, spare), "number")
+        aligned = annotate(excerpts, inputs, step, outputs)
         passages = aligned.select(*_DOC, "source_id", F.inline("found"))
         order = "start", "end", "source_id", "source_start", "source_end", "similarity"
         return spill(passages.select(*_DOC, *order))
 
 
+def _remaining_anchors(count: SeedCount, texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """Bundled anchors, in any source, of the seeds outside ``passages`` that may be in another."""
+    every_run = partial(winnowed_seeds, count.size, 1)
+    shared = _shared_seeds(annotate(texts, ["text"], every_run, SEED_COLUMNS))
+    known = passages.groupBy(*_DOC).agg(F.collect_set(F.array("start", "end")).alias("known"))
+    repeats = _crowded_seeds(count, shared.where("doc_id > source_id"), known)
+
+    # A source has to hold as many of these seeds close together.
+    wanted = repeats.groupBy("seed").agg(F.max("doc_id").alias("last"))
+    held = lookup(shared, wanted, ["seed"]).where("doc_id < last")
+    origins = _crowded_seeds(count, held, known.limit(0)).select(*_DOC, "seed", "starts")
+    origins = origins.toDF(*_SOURCE, "seed", "source_starts")
+
+    matches = salted_join(repeats.where("is_open"), origins, ["seed"]).where("doc_id > source_id")
+    pairs = matches.groupBy(*_DOC, *_SOURCE).agg(
+        F.collect_list(F.array("starts", "source_starts")).alias("matches"),
+        F.sum(F.size("starts")).alias("n_seeds"),
+    )
+    could_do = (F.col("n_seeds") >= count.fewest) | F.isnotnull("known")
+    pairs = lookup(pairs, known, _DOC, "left").where(could_do)
+    step = partial(_bundle_crowded, count)
+    return _numbered(annotate(pairs, ["matches", "known"], step, _CHAINS, _MATCHES_AT_ONCE))
+
+
+def _crowded_seeds(count: SeedCount, seeds: DataFrame, known: DataFrame) -> DataFrame:
+    """The crowded ``starts`` by document and seed. Outside ``known`` spans, a seed ``is_open``."""
+    listed = F.sort_array(F.collect_set(F.struct("start", "seed"))).alias("listed")
+    lists = seeds.groupBy(*_DOC).agg(listed).where(F.size("listed") >= count.fewest)
+    lists = lists.select(*_DOC, "listed.seed", "listed.start").join(known, _DOC, "left")
+    outputs = "seed array<bigint>, start array<int>, is_open array<boolean>"
+    kept = annotate(lists, ["seed", "start", "known"], partial(_keep_crowded, count), outputs)
+    rows = kept.select(*_DOC, F.inline(F.arrays_zip("seed", "start", "is_open")))
+    starts = F.collect_list("start").alias("starts")
+    return spill(rows.groupBy(*_DOC, "seed", "is_open").agg(starts))
+
+
+def _keep_crowded(count: SeedCount, seeds: pa.Array, starts: pa.Array, known: pa.Array) -> tuple:
+    places, bounds = flattened(starts)
+    is_open, kept = np.zeros((2, len(places)), bool)
+    for (first, end), spans in zip(pairwise(bounds), known.to_pylist()):
+        is_open[first:end] = ~np.isin(places[first:end], _starts_within(spans, count.size))
+        kept[first:end] = count.crowded(places[first:end], is_open[first:end])
+    offsets, columns = bounds_of(kept)[bounds], (flattened(seeds)[0], places, is_open)
+    return tuple(pa.LargeListArray.from_arrays(offsets, column[kept]) for column in columns)
+
+
+def _starts_within(spans: list[list[int]] | None, size: int) -> np.ndarray:
+    """Where the runs of ``size`` words start that some spans cover wholly."""
+    if not spans:
+        return np.empty(0, np.int64)
+    starts, ends = merge_spans(*np.array(spans).T)
+    return ranges(starts, ends - starts - size + 1)
+
+
+def _bundle_crowded(count: SeedCount, matches: pa.Array, known: pa.Array) -> tuple:
+    def crowded(lists: tuple[list[int], ...], covered: np.ndarray) -> set[int]:
+        starts = np.union1d([start for starts in lists for start in starts], covered)
+        return set(starts[count.crowded(starts, ~np.isin(starts, covered))].tolist())
+
+    def bundles(seeds: list[list[list[int]]], spans: list[list[int]] | None) -> list[list[Anchor]]:
+        # Seeds in known passages weren't joined, so the source is taken to have them all.
+        covered, (own, other) = _starts_within(spans, count.size), zip(*seeds)
+        if not (kept := crowded(own, covered)):
+            return []
+        if kept.isdisjoint(covered.tolist()):
+            other = map(crowded(other, covered[:0]).intersection, other)
+        products = map(product, map(kept.intersection, own), other)
+        pairs = (pair for of_seed in products for pair in of_seed)
+        return _bundles(anchors_of(pairs, count.size, 1), count.reach)
+
+    return (list(map(bundles, matches.to_pylist(), known.to_pylist())),)
+
+
+def _bundles(anchors: list[Anchor], reach: int) -> list[list[Anchor]]:
+    """Group the anchors that are close in both texts, so that their pages are fetched once."""
+    *sides, lengths = np.array(anchors, int).reshape(-1, 3).T
+    stretches = (merge_spans(at, at + lengths + reach)[1].searchsorted(at) for at in sides)
+    bundles: dict[tuple, list[Anchor]] = {}
+    for anchor, key in zip(anchors, zip(*stretches)):
+        bundles.setdefault(key, []).append(anchor)
+    return list(bundles.values())
+
+
+def _numbered(chained: DataFrame) -> DataFrame:
+    rows = chained.select(*_DOC, *_SOURCE, F.explode("chains").alias("chain"))
+    return spill(rows.withColumn("number", F.monotonically_increasing_id()))
+
+
 def _chain_matches(seed_words: int, spacing: int, matches: pa.Array) -> tuple:
     def chains(packed: list[int]) -> list[list[Anchor]]:
         unpacked = (divmod(match, 1 << 32) for match in packed)
@@ -128,10 +230,36 @@ def _chain_matches(seed_words: int, spacing: int, matches: pa.Array) -> tuple:
     return (list(map(chains, matches.to_pylist())),)
 
 
-def _align_chains(min_words: int, min_similarity: float, *columns: pa.Array) -> tuple:
+def _align_chains(
+    min_words: int, min_similarity: float, spare: int, thorough: bool, *columns: pa.Array
+) -> tuple:
+    count = SeedCount(min_words, min_similarity, size=2)
+    limits = min_words, min_similarity, count.reach, count.most_edits
+
+    def along(words: memoryview, source: memoryview, chain: list[Anchor]) -> list[Alignment]:
+        return [
+            found
+            for found in align(words, source, chain, min_similarity)
+            if found.end - found.start >= min_words and found.similarity >= min_similarity
+        ]
+
+    def among(words: memoryview, source: memoryview, bundle: list[Anchor]) -> list[Alignment]:
+        def is_open(anchor: Anchor) -> bool:
+            return not any(each.start <= anchor.start <= each.end - anchor.length for each in found)
+
+        found, anchors = [], _promising(count, words, source, bundle)
+        for chain in chains_of(anchors):
+            if any(map(is_open, chain)):
+                found += along(words, source, chain)
+        for anchor in anchors:
+            if is_open(anchor):
+                found += align_through(words, source, anchor, *limits)
+        return found
+
     def passages(words: bytes, source_words: bytes, chain: list[dict]) -> list[tuple]:
         anchors = [Anchor(**anchor) for anchor in chain]
-        shift, source_shift = (max(at // _PAGE_WORDS - 1, 0) * _PAGE_WORDS for at in anchors[0][:2])
+        firsts = anchors[0].start, min(anchor.source_start for anchor in anchors)
+        shift, source_shift = (max(at // _PAGE_WORDS - spare, 0) * _PAGE_WORDS for at in firsts)
         within = [Anchor(at - shift, source_at - source_shift, n) for at, source_at, n in anchors]
         excerpts = memoryview(words).cast("I"), memoryview(source_words).cast("I")
         return [
@@ -142,13 +270,24 @@ def _align_chains(min_words: int, min_similarity: float, *columns: pa.Array) ->
                 found.source_end + source_shift,
                 found.similarity,
             )
-            for found in align(*excerpts, within, min_similarity)
-            if found.end - found.start >= min_words and found.similarity >= min_similarity
+            for found in (among if thorough else along)(*excerpts, within)
         ]
 
     return (list(map(passages, *(column.to_pylist() for column in columns))),)
 
 
+def _promising(
+    count: SeedCount, words: memoryview, source: memoryview, anchors: list[Anchor]
+) -> list[Anchor]:
+    """The anchors around which the source has enough of the text's word pairs for a passage."""
+    if count.fewest < 1:
+        return anchors
+    held = set(pairwise(source))
+    starts = np.flatnonzero([pair in held for pair in pairwise(words)])
+    crowded = set(starts[count.crowded(starts)].tolist())
+    return [anchor for anchor in anchors if anchor.start in crowded or anchor.length < count.size]
+
+
 def _key() -> list[Column]:
     return [F.col("doc_id"), F.hash("text").alias("version")]
 
@@ -188,35 +327,28 @@ def _first_matches(shared: DataFrame) -> DataFrame:
     return salted_join(shared.where("doc_id > source_id"), origins, ["seed"])
 
 
-def _all_matches(repeats: DataFrame, held: DataFrame) -> DataFrame:
-    """Each repeat of a seed beside every occurrence in an earlier document."""
-    origins = held.select("seed", *_DOC, "start").toDF("seed", *_SOURCE, "source_start")
-    matches = salted_join(repeats.select("seed", *_DOC, "start"), origins, ["seed"])
-    return matches.where("doc_id > source_id")
-
-
-def _outside(shared: DataFrame, passages: DataFrame) -> DataFrame:
-    """The repeats of seeds that lie outside all passages of their document."""
+def _fruitless(shared: DataFrame, passages: DataFrame) -> DataFrame:
+    """The seeds that some document repeats outside all of its passages."""
     repeats = shared.where("doc_id > source_id").withColumn("page", _page_of(F.col("start")))
     # Joined page by page, since a long text may have very many of both.
     pages = F.explode(F.sequence(_page_of(F.col("start")), _page_of(F.col("end"))))
     spans = passages.select(*_DOC, pages, "start", "end").toDF("id", "hash", "leaf", "first", "end")
     inside = "doc_id = id AND version = hash AND page = leaf AND start >= first AND start < end"
-    return repeats.join(spans, F.expr(inside), "anti")
+    return repeats.join(spans, F.expr(inside), "anti").select("seed").distinct()
 
 
 def _page_of(place: Column) -> Column:
     return F.floor(place / _PAGE_WORDS)
 
 
-def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
+def _excerpts(texts: DataFrame, chains: DataFrame, spare: int) -> DataFrame:
     """For each chain ``number``, the ``words`` and ``source_words`` of the pages around it."""
 
     def requests_for(is_own: bool, key: list[str], start: str) -> DataFrame:
-        first, last = F.col("chain")[0], F.element_at("chain", -1)
+        ends = F.transform("chain", lambda anchor: anchor[start] + anchor["length"])
         pages = F.sequence(
-            F.greatest(_page_of(first[start]) - 1, F.lit(0)),
-            _page_of(last[start] + last["length"]) + 1,
+            F.greatest(_page_of(F.array_min(f"chain.{start}")) - spare, F.lit(0)),
+            _page_of(F.array_max(ends)) + spare,
         )
         wanted = chains.select("number", F.lit(is_own), *key, F.explode(pages))
         return wanted.toDF("number", "is_own", *_DOC, "page")

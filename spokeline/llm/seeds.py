@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from spokeline.llm.shards import as_bytes, flattened, ranges
+from spokeline.llm.shards import as_bytes, bounds_of, flattened, ranges
 from spokeline.llm.words import Words, merge_spans
 
 # Shipped with each task, so executors don't need the package installed.
@@ -18,6 +19,42 @@ SEED_COLUMNS = "seeds array<bigint>, starts array<int>"
 _BASE = 0x9E3779B97F4A7C15
 
 
+class SeedCount:
+    """How many runs of ``size`` words a passage must share with its source (Ukkonen, 1992).
+
+    An edit spoils ``size`` runs at most. By default, runs are the longest of which one per three
+    words is sure to be left, so that a single frequent line doesn't pass for a passage. Passages of
+    up to ``reach`` words are considered, as any longer one has such a part that is no more edited.
+    """
+
+    def __init__(self, min_words: int, min_similarity: float, size: int | None = None):
+        self.reach = math.ceil(2 * min_words / min_similarity)
+        lengths = range(min_words, self.reach + 1)
+        edits = {length: int(length * (1 - min_similarity) + 1e-9) for length in lengths}
+
+        def longest_by_count(size: int) -> dict[int, int]:
+            return {length - size + 1 - size * edits[length]: length for length in lengths}
+
+        sizes = (n for n in range(1, min_words) if 3 * min(longest_by_count(n)) >= min_words)
+        self.size = size or max(sizes, default=1)
+        self._lengths = sorted(longest_by_count(self.size).items())
+        self.fewest, self.most_edits = self._lengths[0][0], edits[self.reach]
+
+    def crowded(self, starts: np.ndarray, is_open: np.ndarray | None = None) -> np.ndarray:
+        """Which sorted starts are among enough others for a passage, one of them an open one."""
+        places = np.arange(len(starts))
+        counts = np.zeros_like(places)
+        for count, length in self._lengths:
+            if count > len(starts):
+                break
+            spans = starts[count - 1 :] - starts[: len(starts) - count + 1]
+            counts[: len(spans)][spans <= length - self.size] = count
+        if is_open is not None:
+            opened = bounds_of(is_open)
+            counts *= opened[places + counts] > opened[:-1]
+        return np.maximum.accumulate(places + counts) > places
+
+
 def winnowed_seeds(size: int, spacing: int, texts: pa.Array) -> tuple:
     """The smallest of any ``spacing`` runs of ``size`` words (Schleimer et al., 2003)."""
     words = Words(as_bytes(texts))

@@ -1,6 +1,7 @@
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from spokeline.llm import queries
 from spokeline.llm.chaining import GAP_COST, Anchor, align, anchors_of, chains_of
 from spokeline.llm.passages import PassageFinder
+from spokeline.llm.seeds import SeedCount
 from spokeline.llm.words import folded_words
 from tests.llm.texts import by_id, documents, prose, stored
 from tests.support.compare import rows_of
@@ -97,6 +99,46 @@ def test_nearly_all_passages_with_random_edits_are_found(spark):
     assert sum(row["end"] - row["start"] >= 80 for row in rows.values()) >= 0.95 * len(originals)
 
 
+def test_short_passages_with_evenly_spread_edits_are_all_found(spark):
+    # Deliberately corrupted copies, made up for the test: words changed, added or left out.
+    originals, copies = [], []
+    for length, step, first in product((50, 55, 60), (5, 8, 10), (1, 2, 3)):
+        for kind in ("changed", "added", "left out"):
+            original, copy = [], prose(len(copies), length).split()
+            for at, word in enumerate(copy):
+                is_edit = at % step == first and at < length - 1
+                edit = {"changed": ["x"], "added": [], "left out": [word, "x"]}[kind]
+                original += edit if is_edit else [word]
+            originals.append(original)
+            copies.append(copy)
+    texts = [amid(*numbered) for numbered in enumerate(originals + copies)]
+    rows = sorted(rows_of(PassageFinder().find(documents(spark, texts))))
+    assert [row[0] for row in rows] == list(range(len(copies), len(texts)))
+    for doc_id, start, end, source_id, *_, similarity in rows:
+        assert source_id == doc_id - len(copies) and end - start >= 50 and similarity >= 0.8
+        # An edit with only one or two words beyond it isn't worth aligning.
+        assert 0 <= start - 30 <= 3 and 0 <= 30 + len(copies[source_id]) - end <= 3
+
+
+def test_a_much_edited_passage_is_found_where_it_overlaps_a_verbatim_one(spark):
+    # The changed words are made up for the test.
+    edited = ["x" if at % 5 == 2 else word for at, word in enumerate(PASSAGE[60:110])]
+    texts = map(amid, range(3), [PASSAGE[:100], edited, PASSAGE[:110]])
+    assert sorted(rows_of(PassageFinder().find(documents(spark, texts)))) == [
+        (2, 30, 130, 0, 30, 130, 1.0), (2, 90, 140, 1, 30, 80, 0.8)
+    ]
+
+
+@given(st.sampled_from([0.6, 0.8, 0.9, 1.0]), st.integers(50, 100), st.randoms())
+def test_no_seed_of_a_passage_is_filtered_out(similarity, length, draw):
+    count = SeedCount(50, similarity)
+    changed = set(draw.sample(range(length), length * round(10 - 10 * similarity) // 10))
+    runs = (range(at, at + count.size) for at in range(length - count.size + 1))
+    starts = np.array([run.start for run in runs if changed.isdisjoint(run)])
+    assert len(starts) >= count.fewest > 0
+    assert count.crowded(starts).all()
+
+
 def test_the_query_finds_what_comparing_all_runs_finds(spark, medium_tables):
     rows = by_id(queries.deduplicated_passages(spark, medium_tables))
     texts, seen = stored(medium_tables, "documents", "text"), set()
