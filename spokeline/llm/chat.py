@@ -11,12 +11,12 @@ Calls and results meet in hash joins on conversation and id, so no task needs a
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline.llm.shards import annotate, as_strings
@@ -28,7 +28,7 @@ from spokeline.llm.tool_calls import (
     read_object,
     violations,
 )
-from spokeline.operators.lookup import lookup, salted_join
+from spokeline.operators.lookup import lookup, measure, salted_join
 from spokeline.storage import checkpoint, spill
 
 # Shipped with each task, so executors don't need the package installed.
@@ -37,6 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROLES = ("system", "user", "assistant", "tool")
 _TURN, _CALL = ["conv_id", "turn_key"], ["conv_id", "call_id"]
 _OUTPUTS = "messages array<string>, n_calls bigint, n_results bigint, errors array<string>"
+_OPENING, _CLOSING = '{"messages":[', "]}"
 
 
 def link_tool_calls(turns: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
@@ -94,42 +95,77 @@ def link_tool_calls(turns: DataFrame, schemas: Mapping[str, Mapping]) -> DataFra
     return rendered.drop("text", "turn_key", "links")
 
 
-def assemble_conversations(
-    linked: DataFrame, turns_per_record: int = 256, record_bytes: int = 4 << 20
-) -> DataFrame:
+def assemble_conversations(linked: DataFrame, *, record_bytes: int = 4 << 20) -> DataFrame:
     """Join linked turns into records ``{"messages": [...]}``, in the order of their numbers.
 
     Returns ``conv_id``, ``first_turn``, ``json``, ``n_messages``, ``n_calls``, ``n_results``, the
-    sorted ``errors``, and ``valid`` if there are none. A record covers ``turns_per_record`` turn
-    numbers, so a longer conversation has several. If even these hold over ``record_bytes``, each of
-    their turns is a record. Repeated turns count once, and equal numbers are ordered by content.
+    sorted ``errors``, ``valid`` if there are none, and which ``part`` of ``n_parts`` it is, from 0.
+    Repeated turns count once, and equal numbers are ordered by content.
+
+    A conversation is one record unless its JSON has over ``record_bytes``. Then each part takes as
+    many consecutive turns as fit; a turn stays whole and with its results, even if that is more.
+    Later parts have the error ``continuation``, as they may need a prompt or a call of another.
     """
-    part = ["conv_id", "part"]
     turn = F.struct("turn", "messages", "n_calls", "n_results", "errors").alias("entry")
-    parted = spill(linked.select("conv_id", F.expr(f"turn DIV {turns_per_record} AS part"), turn))
-    size = F.sum(F.octet_length(F.array_join("entry.messages", ""))).alias("size")
-    oversized = parted.groupBy(*part).agg(size).where(F.col("size") > record_bytes)
-    alone = F.when(F.isnotnull("size"), F.xxhash64("entry"))
-    records = lookup(parted, oversized, part, "left").groupBy(*part, alone)
+    # Each turn counts with a comma after it, which the last of a record doesn't get.
+    size = (F.octet_length(F.array_join("messages", ",")) + 1).alias("size")
+    room = record_bytes - len(_OPENING + _CLOSING) + 1
+    entries = spill(linked.select("conv_id", turn, size))
+    sizes = entries.groupBy("conv_id").agg(F.sum("size").alias("size"))
+    oversized = measure(sizes.where(F.col("size") > room).drop("size"), found=F.count("*"))
+    parted = entries.selectExpr("*", "0L AS part", "1L AS n_parts")
+    if oversized.totals.found:
+        cut = _in_parts(lookup(entries, oversized, ["conv_id"], "semi"), room)
+        parted = lookup(parted, oversized, ["conv_id"], "anti").unionByName(cut)
+    records = parted.groupBy("conv_id", "part", "n_parts")
     records = records.agg(F.sort_array(F.collect_set("entry")).alias("turns"))
 
     def total(name: str):
         return F.aggregate(f"turns.{name}", F.lit(0).cast("bigint"), lambda a, b: a + b).alias(name)
 
     messages = F.flatten("turns.messages")
-    errors = F.sort_array(F.array_distinct(F.flatten("turns.errors")))
+    continued = F.when(F.col("part") > 0, F.array(F.lit("continuation"))).otherwise(F.array())
+    errors = F.sort_array(F.array_union(F.flatten("turns.errors"), continued))
     return records.select(
         "conv_id",
         F.col("turns.turn")[0].alias("first_turn"),
-        F.concat(F.lit('{"messages":['), F.array_join(messages, ","), F.lit("]}")).alias("json"),
+        F.concat(F.lit(_OPENING), F.array_join(messages, ","), F.lit(_CLOSING)).alias("json"),
         F.size(messages).cast("bigint").alias("n_messages"),
         total("n_calls"),
         total("n_results"),
         errors.alias("errors"),
         (F.size(errors) == 0).alias("valid"),
+        "part",
+        "n_parts",
     )
 
 
+def _in_parts(entries: DataFrame, room: int) -> DataFrame:
+    """Add ``part`` and ``n_parts``. Only the sizes of a conversation's turns meet in one task."""
+    key = ["conv_id", "turn", "tie"]
+    tie = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("entry"))
+    turns = spill(entries.distinct().select("*", "entry.turn").withColumn("tie", tie))
+    sizes = turns.select(*key, "size").repartition("conv_id").sortWithinPartitions(*key)
+    schema = sizes.selectExpr(*key, "0L AS part").schema
+    parts = sizes.mapInArrow(partial(_fill_parts, room), schema)
+    parts = parts.withColumn("n_parts", F.max("part").over(Window.partitionBy("conv_id")) + 1)
+    return lookup(turns, parts, key).drop("turn", "tie")
+
+
+def _fill_parts(room: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current, part, used = object(), 0, 0
+    for batch in batches:
+        parts = []
+        for conv_id, size in zip(batch["conv_id"].to_pylist(), batch["size"].to_pylist()):
+            if conv_id != current:
+                current, part, used = conv_id, 0, 0
+            elif used + size > room:
+                part, used = part + 1, 0
+            used += size
+            parts.append(part)
+        yield batch.drop_columns("size").append_column("part", pa.array(parts, pa.int64()))
+
+
 def _hash_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     return salted_join(rows, table, on, how, hint="shuffle_hash")
 

@@ -1,6 +1,7 @@
 """All chat turns in here are made up for the tests."""
 
 import json
+from operator import itemgetter
 
 import pytest
 
@@ -112,13 +113,41 @@ def test_a_result_follows_its_own_conversations_call(records):
     assert contents("second result")[:2] == ["", "first"]
 
 
+def test_a_conversation_of_many_small_turns_is_one_record(spark):
+    rows = [("long", 100 * turn, "user", f"turn {turn}", "") for turn in range(-3, 300)]
+    linked = link_tool_calls(spark.createDataFrame(rows, COLUMNS), SCHEMAS)
+    assembled = records_of(assemble_conversations(linked))
+    assert len(assembled) == 1
+    figures = [assembled[0][name] for name in ("n_messages", "part", "n_parts", "valid")]
+    assert figures == [303, 0, 1, True]
+
+
 def test_a_huge_conversation_is_cut_into_bounded_records(spark):
     rows = [("long", turn, "user", f"turn {turn}", "") for turn in range(25)]
     rows += [("long", 30, "user", f"one of many with the same number {n}", "") for n in range(40)]
     linked = link_tool_calls(spark.createDataFrame(rows, COLUMNS), SCHEMAS)
-    assembled = records_of(assemble_conversations(linked, turns_per_record=10, record_bytes=1000))
-    sizes = sorted((record["first_turn"], record["n_messages"]) for record in assembled)
-    assert sizes == [(0, 10), (10, 10), (20, 5), *[(30, 1)] * 40]
+    assembled = records_of(assemble_conversations(linked, record_bytes=1000))
+    assembled.sort(key=itemgetter("part"))
+    figures = itemgetter("part", "n_parts", "first_turn", "n_messages", "errors", "valid")
+    assert list(map(figures, assembled)) == [
+        (0, 4, 0, 26, [], True),
+        (1, 4, 30, 15, ["continuation"], False),
+        (2, 4, 30, 15, ["continuation"], False),
+        (3, 4, 30, 9, ["continuation"], False),
+    ]
+    assert all(len(record["json"].encode()) <= 1000 for record in assembled)
+    said = [each["content"] for row in assembled for each in json.loads(row["json"])["messages"]]
+    assert said == [row[3] for row in sorted(rows)]
+
+
+def test_only_the_bytes_of_distinct_turns_cut_a_conversation(spark):
+    rows = [("fits", turn, "user", "é", "") for turn in (0, 1)] * 3
+    rows += [(None, turn, "user", "é" * (99 if turn == 1 else 1), "") for turn in (None, *range(4))]
+    bound = len(canonical_json({"messages": [{"role": "user", "content": "é"}] * 2}).encode())
+    linked = link_tool_calls(spark.createDataFrame(rows, COLUMNS), SCHEMAS)
+    assembled = records_of(assemble_conversations(linked, record_bytes=bound))
+    figures = map(itemgetter("n_parts", "part", "conv_id", "n_messages"), assembled)
+    assert sorted(figures) == [(1, 0, "fits", 2), (3, 0, None, 2), (3, 1, None, 1), (3, 2, None, 2)]
 
 
 def test_no_turns_give_no_records(spark):
