@@ -2,53 +2,45 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spokeline.operators.chunks import drop_nearby_copies
 
-# Shipped with each task, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _ORDER = ["sent_micros", "message_id"]
-_STATE = "sent_micros bigint, message_id bigint, version string"
 
 
 def signed_changes(feed: DataFrame) -> DataFrame:
     """``started_at`` and ``tripduration`` of each ride's new latest version, with the ``sign`` 1.
 
     The version that it replaces, if any, comes with the sign -1. Outdated and repeated messages,
-    and those that name no ride, give nothing.
+    and those that name no ride, give nothing. The stream has to run in ``update`` mode.
+
+    The state is that of a built-in aggregate. It holds a few numbers for each time that a ride has
+    come up, however many of its messages came in a row.
     """
-    # As JSON, since pandas can't tell null from NaN and has a narrower range of times.
-    version = F.struct(F.unix_micros("started_at").alias("start_micros"), "tripduration")
     messages = feed.where(F.isnotnull("ride_id")).select(
         F.unix_micros("sent_at").alias("sent_micros"),
         "message_id",
-        F.to_json(version).alias("version"),
+        F.unix_micros("started_at").alias("start_micros"),
+        "tripduration",
         "ride_id",
     )
-    rides = drop_nearby_copies(messages, ["ride_id"], greatest=_ORDER).groupBy("ride_id")
-    outputs, never = "version string, sign bigint", GroupStateTimeout.NoTimeout
-    changes = rides.applyInPandasWithState(_replace_version, outputs, _STATE, "append", never)
-    values = F.from_json("version", "start_micros bigint, tripduration double")
-    return changes.select(values.alias("values"), "sign").select(
-        F.timestamp_micros("values.start_micros").alias("started_at"), "values.tripduration", "sign"
+    # In a stream this is the time of the micro-batch, which tells its versions from stored ones.
+    batch = F.current_timestamp()
+    version = F.struct(*_ORDER, "start_micros", "tripduration")
+    arrival = F.struct(version.alias("version"), batch.alias("batch"))
+    arrived = drop_nearby_copies(messages, ["ride_id"], greatest=_ORDER)
+    rides = arrived.withColumn("arrival", arrival).groupBy("ride_id")
+    earlier = F.filter("arrivals", lambda each: each["batch"] != batch)
+    versions = rides.agg(F.collect_list("arrival").alias("arrivals")).select(
+        F.array_max("arrivals.version").alias("latest"),
+        F.array_max(earlier["version"]).alias("counted"),
+    )
+    signed = F.create_map(F.lit(1), "latest", F.lit(-1), "counted")
+    changes = versions.where("NOT latest <=> counted").select(F.explode(signed))
+    return changes.where(F.isnotnull("value")).select(
+        F.timestamp_micros("value.start_micros").alias("started_at"),
+        "value.tripduration",
+        F.col("key").cast("bigint").alias("sign"),
     )
-
-
-def _replace_version(
-    ride: tuple, messages: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    latest = max(tuple(row[:3]) for some in messages for row in some.to_numpy().tolist())
-    counted = state.getOption
-    if counted is None or latest[:2] > counted[:2]:
-        state.update(latest)
-        retracted = [(counted[2], -1)] if counted else []
-        yield pd.DataFrame([(latest[2], 1), *retracted], columns=["version", "sign"])

@@ -55,10 +55,12 @@ class CurrentTrips(_FeedJob):
 class LiveDailyReport(_FeedJob):
     """Keeps each day's trip count and mean duration, counting every ride in its latest version.
 
-    Each ride's counted version is kept in keyed state, so a micro-batch looks up only its own rides
-    and rewrites only their dates, however long the stream has run.
+    Each ride's versions are kept in keyed state, so a micro-batch looks up only its own rides and
+    rewrites only their dates, however long the stream has run.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._tallies = DailyTallies(self.table("days", DAY_SCHEMA, key=["start_date"]))

@@ -196,6 +196,24 @@ def test_a_small_batch_of_the_daily_report_does_not_touch_the_history(spark, tmp
     assert sum(stored) == 3
 
 
+def test_the_daily_report_follows_corrections_without_a_python_call_per_ride(spark, tmp_path):
+    def deliver(*numbers):
+        ride = {"ride_id": "a", "sent_at": at("2020-05-01")}
+        messages = [
+            ride | {"message_id": n, "started_at": at(f"2020-04-0{n}"), "tripduration": 10.0 * n}
+            for n in numbers
+        ]
+        (query,) = job.start(job.source(write_tables(tmp_path / "inbox", trip_feed=messages)))
+        query.awaitTermination()
+        operators = [state.operatorName for state in query.lastProgress.stateOperators]
+        assert operators == ["stateStoreSave"]
+        return [(date.day, *figures) for date, *figures in rows_of(job.result())]
+
+    job = feed.LiveDailyReport(spark, str(tmp_path / "job"))
+    assert deliver(2) == deliver(1, 2) == [(2, 1, 20.0)]
+    assert deliver(5, 3) == deliver(4) == [(5, 1, 50.0)]
+
+
 def test_a_stream_removes_its_old_snapshots(spark, settings, tmp_path):
     settings({KEPT_VERSIONS_SETTING: 2})
     for _ in range(4):
