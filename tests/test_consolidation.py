@@ -1,12 +1,16 @@
 import math
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from spokeline.operators.lookup import BROADCAST_LIMIT_SETTING
 from spokeline.plans import queries
-from spokeline.plans.consolidation import consolidate_tables
-from spokeline.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from spokeline.plans.consolidation import consolidate, consolidate_tables
+from spokeline.schema import TRIP_COLUMNS, TRIP_SCHEMA, TRIP_TYPES
 from spokeline.sources.tables import read_table, read_trips
 from tests.support.builders import archive, at, csv_text, l1_trip, l2_trip, write_tables
 from tests.support.compare import assert_columns, assert_same_rows, records_of
+from tests.support.shuffles import shuffle_files
 
 
 def message(number, ride_id, day, **changes):
@@ -66,6 +70,29 @@ def test_one_version_of_each_ride_is_trusted_and_the_rest_is_accounted_for(spark
     assert "3 trips are trusted, 3 are quarantined and 6 lost" in caplog.text
 
 
+def test_rides_that_occur_once_are_not_shuffled_whole(spark, settings, tmp_path):
+    number = F.col("id").cast("string")
+    values = {name: F.lit(None).cast(kind) for name, kind in TRIP_TYPES.items()} | {
+        "ride_id": number,
+        "started_at": F.timestamp_seconds("id"),
+        "ended_at": F.timestamp_seconds(F.col("id") + 60),
+        "start_station_id": F.sha2(number, 512),
+        "tripduration": F.lit(60.0),
+    }
+    steps = {"all": 1, "some": 1000}
+    sources = {name: spark.range(0, 80_000, n, 2).withColumns(values) for name, n in steps.items()}
+    expected = [(1, ["all"], 79_920), (2, ["all", "some"], 80)]
+
+    with shuffle_files(spark) as sizes:
+        trusted = consolidate(sources, str(tmp_path))
+    assert_same_rows(trusted.groupBy("copies", "sources").count(), expected)
+    assert 0 < sum(sizes.values()) < 50 * 80_000
+
+    settings({BROADCAST_LIMIT_SETTING: 0})
+    trusted = consolidate(sources, str(tmp_path))
+    assert_same_rows(trusted.groupBy("copies", "sources").count(), expected)
+
+
 def test_the_query_equals_choosing_row_by_row(spark, awkward_tables):
     def claim(trip):
         values = map(trip.get, ("sent_at", "message_id", "ended_at", *TRIP_COLUMNS))
