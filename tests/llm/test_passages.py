@@ -7,12 +7,23 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from spokeline.llm import queries
-from spokeline.llm.chaining import GAP_COST, Anchor, align, anchors_of, chains_of
+from spokeline.llm.chaining import (
+    GAP_COST,
+    Anchor,
+    align,
+    align_through,
+    anchors_of,
+    chains_of,
+    may_align,
+)
 from spokeline.llm.passages import PassageFinder
 from spokeline.llm.seeds import SeedCount
 from spokeline.llm.words import folded_words
+from spokeline.operators.lookup import ROWS_PER_TASK_SETTING
+from spokeline.storage import spill
 from tests.llm.texts import by_id, documents, prose, stored
 from tests.support.compare import rows_of
+from tests.support.shuffles import shuffle_files
 
 PASSAGE = prose(0, 200).split()
 SHORTEST = prose(1, 50).split()
@@ -139,6 +150,43 @@ def test_no_seed_of_a_passage_is_filtered_out(similarity, length, draw):
     assert count.crowded(starts).all()
 
 
+@given(st.integers(50, 125), st.randoms())
+def test_the_rarest_seed_of_a_passage_is_marked_whatever_lies_around_it(length, draw):
+    count = SeedCount(50, 0.8)
+    changed = set(draw.sample(range(length), length // 5))
+    kept = [40 + at for at in range(length - 2) if changed.isdisjoint(range(at, at + 3))]
+    starts = np.union1d(kept, draw.sample(range(200), 30))
+    starts = starts[count.crowded(starts)]
+    frequencies = np.array([draw.randrange(30) for _ in starts])
+    in_passage = np.isin(starts, kept)
+    is_rarest = in_passage & (frequencies == frequencies[in_passage].min())
+    assert count.rarest(starts, frequencies)[is_rarest].all()
+
+
+def test_a_word_costs_only_a_few_bytes_of_shuffle(spark):
+    draw = random.Random(2)
+    texts = [" ".join(map(str, draw.choices(range(5000), k=1000))) for _ in range(300)]
+    # Stored first, since building the table shuffles it on every read.
+    docs = spill(documents(spark, [*texts, texts[0]]))
+    with shuffle_files(spark) as sizes:
+        passages = PassageFinder().find(docs)
+    assert rows_of(passages) == [(300, 0, 1000, 0, 0, 1000, 1.0)]
+    assert 0 < sum(sizes.values()) < 15 * 300_000
+
+
+def test_small_steps_and_frequent_runs_lose_no_passage(spark, settings):
+    settings({ROWS_PER_TASK_SETTING: 40})
+    # Deliberately corrupted copies, made up for the test. All texts begin with the same 25 words.
+    originals = [[*SHORTEST[:25], *(f"own{n}x{at}" for at in range(25))] for n in range(12)]
+    copies = [
+        [f"x{n}" if at % 5 == 3 and at < 45 else word for at, word in enumerate(words)]
+        for n, words in enumerate(originals)
+    ]
+    texts = [amid(*numbered) for numbered in enumerate(originals + copies)]
+    passages = PassageFinder(step_bytes=80_000).find(documents(spark, texts))
+    assert sorted(rows_of(passages)) == [(n + 12, 30, 80, n, 30, 80, 1 - 9 / 50) for n in range(12)]
+
+
 def test_the_query_finds_what_comparing_all_runs_finds(spark, medium_tables):
     rows = by_id(queries.deduplicated_passages(spark, medium_tables))
     texts, seen = stored(medium_tables, "documents", "text"), set()
@@ -180,6 +228,20 @@ def test_the_best_chain_is_that_of_the_quadratic_recurrence(anchors):
     assert all(precedes(*pair) for chain in chains for pair in pairwise(chain))
 
 
+def test_screening_keeps_every_anchor_that_aligns():
+    draw, limits, outcomes = random.Random(3), (50, 0.8, 125, 25), set()
+    for _ in range(60):
+        words = draw.choices(range(9), k=60)
+        edits = ([[word]] * 13 + [[], [9], [9, word]] for word in words)
+        source = [word for options in edits for word in draw.choice(options)]
+        pairs = product(range(len(words) - 2), range(len(source) - 2))
+        anchors = [Anchor(i, j, 3) for i, j in pairs if words[i : i + 3] == source[j : j + 3]]
+        kept = may_align(np.array(words), np.array(source), np.array(anchors).T, *limits)
+        aligns = (any(align_through(words, source, anchor, *limits)) for anchor in anchors)
+        outcomes.update(zip(aligns, kept.tolist()))
+    assert outcomes - {(False, True)} == {(True, True), (False, False)}
+
+
 def test_seeds_fuse_only_along_one_diagonal():
     anchors = anchors_of([(0, 10), (6, 16), (9, 20), (40, 50)], seed_words=4, spacing=8)
     assert anchors == [(0, 10, 10), (9, 20, 4), (40, 50, 4)]
