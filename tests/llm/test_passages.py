@@ -2,11 +2,13 @@ import random
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from spokeline.llm import queries
+from spokeline.llm import chaining, queries
+from spokeline.llm.bundles import screened
 from spokeline.llm.chaining import (
     GAP_COST,
     Anchor,
@@ -16,6 +18,7 @@ from spokeline.llm.chaining import (
     chains_of,
     may_align,
 )
+from spokeline.llm.excerpts import PAGE_WORDS, Excerpts
 from spokeline.llm.passages import PassageFinder
 from spokeline.llm.seeds import SeedCount
 from spokeline.llm.words import folded_words
@@ -187,6 +190,49 @@ def test_small_steps_and_frequent_runs_lose_no_passage(spark, settings):
     assert sorted(rows_of(passages)) == [(n + 12, 30, 80, n, 30, 80, 1 - 9 / 50) for n in range(12)]
 
 
+def test_words_are_not_shuffled_again_for_each_pair_that_shares_a_long_line(spark):
+    # One word over and over, made up for the test: all pairs share seeds, but only two a passage.
+    texts = [amid(n, ["la"] * (25 + n % 20)) for n in range(250)]
+    edited = ["x" if at % 5 == 2 else word for at, word in enumerate(SHORTEST)]
+    docs = spill(documents(spark, [*texts, amid(250, SHORTEST), amid(251, edited)]))
+    with shuffle_files(spark) as sizes:
+        passages = PassageFinder().find(docs)
+    assert rows_of(passages) == [(251, 30, 80, 250, 30, 80, 0.8)]
+    assert 0 < sum(sizes.values()) < 400 * (250 * 249 // 2)
+
+
+def test_joining_seeds_mark_by_mark_gives_the_same_passages(spark, monkeypatch):
+    # Deliberately corrupted copies, made up for the test, which only short seeds can find.
+    copies = [
+        [f"x{n}" if at % 7 == n else word for at, word in enumerate(PASSAGE[10 * n :])]
+        for n in range(7)
+    ]
+    docs = documents(spark, map(amid, range(8), [PASSAGE, *copies]))
+    by_seed = sorted(rows_of(PassageFinder().find(docs)))
+    monkeypatch.setattr("spokeline.llm.passages._PROBED", 1.0)
+    monkeypatch.setattr("spokeline.llm.passages._PAIRS_PER_MARK", 0)
+    assert sorted(rows_of(PassageFinder().find(docs))) == by_seed
+    assert {row[0] for row in by_seed} == set(range(1, 8))
+
+
+def test_the_word_screen_keeps_every_pair_that_aligns():
+    draw, count, outcomes = random.Random(4), SeedCount(50, 0.8), set()
+    for _ in range(200):
+        words = list(range(1, draw.randint(50, PAGE_WORDS) + 1))
+        changed = set(draw.sample(words[:20] + words[23:], draw.randint(8, 14)))
+        source = [word + 100 * (word in changed) for word in words]
+        pages = np.pad(np.array([words, source], np.uint32), [(0, 0), (0, PAGE_WORDS - len(words))])
+        served = [
+            dict(doc_id=n, version=0, n_words=len(words), pages=[0], content=page.tobytes())
+            for n, page in enumerate(pages)
+        ]
+        pair = dict(text=0, source=1, matches=[dict(starts=[20], source_starts=[20])])
+        pairs, excerpts = pa.Table.from_pylist([pair]), Excerpts(pa.Table.from_pylist(served))
+        aligns = any(align_through(words, source, Anchor(20, 20, 3), 50, 0.8, 125, 25))
+        outcomes.add((aligns, bool(list(screened(count, pairs, excerpts, spare=2)))))
+    assert outcomes - {(False, True)} == {(True, True), (False, False)}
+
+
 def test_the_query_finds_what_comparing_all_runs_finds(spark, medium_tables):
     rows = by_id(queries.deduplicated_passages(spark, medium_tables))
     texts, seen = stored(medium_tables, "documents", "text"), set()
@@ -242,6 +288,19 @@ def test_screening_keeps_every_anchor_that_aligns():
     assert outcomes - {(False, True)} == {(True, True), (False, False)}
 
 
+def test_anchors_amid_equal_words_are_screened_once(monkeypatch):
+    columns, spare_edits = [], chaining._spare_edits
+
+    def counted(one, *rest):
+        columns.append(one.shape[1])
+        return spare_edits(one, *rest)
+
+    monkeypatch.setattr(chaining, "_spare_edits", counted)
+    words, anchors = np.arange(2000) % 2, [Anchor(at, at + 2, 3) for at in range(500, 1500)]
+    assert may_align(words, words, np.array(anchors).T, 50, 0.8, 125, 25).all()
+    assert sum(columns) == 4
+
+
 def test_seeds_fuse_only_along_one_diagonal():
     anchors = anchors_of([(0, 10), (6, 16), (9, 20), (40, 50)], seed_words=4, spacing=8)
     assert anchors == [(0, 10, 10), (9, 20, 4), (40, 50, 4)]
