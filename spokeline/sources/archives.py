@@ -60,16 +60,18 @@ def rejects(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("reason").isNotNull()).select(*ENTRY, "reason", "detail")
 
 
-def is_lopsided(archives: DataFrame) -> bool:
+def is_lopsided(archives: DataFrame, entries: DataFrame | None = None) -> bool:
     """Whether one archive of a table holds more than a core's share. Nothing is inflated for this.
 
-    A folder's large archives are marked and dealt out anyway.
+    A folder's large archives are marked and dealt out anyway. Given ``entries``, their stored
+    inventory, the sizes are taken from there and the archives aren't read.
     """
     if "is_large" in archives.columns:
         return False
-    entries = _in_tasks(
-        _zipped(archives), unzip.list_entries, "entry_bytes long, archive_bytes long"
-    )
+    if entries is None:
+        entries = _in_tasks(
+            _zipped(archives), unzip.list_entries, "entry_bytes long, archive_bytes long"
+        )
     share = F.sum(F.col("entry_bytes") / archives.sparkSession.sparkContext.defaultParallelism)
     dominates = F.max("archive_bytes") > F.greatest(share, F.lit(4 * unzip.BLOCK_CHARS))
     return bool(entries.agg(dominates).first()[0])

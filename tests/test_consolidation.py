@@ -1,14 +1,16 @@
 import math
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokeline.operators.lookup import BROADCAST_LIMIT_SETTING
-from spokeline.plans import queries
+from spokeline.plans import consolidation, queries
 from spokeline.plans.consolidation import consolidate, consolidate_tables
 from spokeline.schema import TRIP_COLUMNS, TRIP_SCHEMA, TRIP_TYPES
+from spokeline.sources.archives import archive_entries, is_lopsided
 from spokeline.sources.tables import read_table, read_trips
-from tests.support.builders import archive, at, csv_text, l1_trip, l2_trip, write_tables
+from tests.support.builders import archive, at, csv_text, frame, l1_trip, l2_trip, write_tables
 from tests.support.compare import assert_columns, assert_same_rows, records_of
 from tests.support.shuffles import shuffle_files
 
@@ -93,6 +95,63 @@ def test_rides_that_occur_once_are_not_shuffled_whole(spark, settings, tmp_path)
     assert_same_rows(trusted.groupBy("copies", "sources").count(), expected)
 
 
+def test_nothing_is_scanned_again_once_the_table_is_written(spark, tmp_path, monkeypatch):
+    context, replace_table = spark.sparkContext, consolidation.replace_table
+
+    def write_and_mark(*args, **options):
+        stored = replace_table(*args, **options)
+        context.setLocalProperty("spark.jobGroup.id", "after the write")
+        return stored
+
+    monkeypatch.setattr(consolidation, "replace_table", write_and_mark)
+    try:
+        consolidate({"feed": frame(spark, [message(1, "a", 1)], "trip_feed")}, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("after the write")
+
+
+@pytest.mark.parametrize("trips", [1, 60_000])
+def test_the_inventory_tells_whether_one_archive_dominates(spark, trips):
+    rows = [
+        archive("a.zip", ("Trips_2019_Q4.csv", csv_text([l1_trip()] * trips))),
+        archive("b.zip", ("Trips_2019_Q4.csv", csv_text([l1_trip()]))),
+        archive("empty.zip"),
+        # Made up to be no ZIP file.
+        archive("broken.zip") | {"content": b""},
+    ]
+    table = frame(spark, rows, "trip_archives")
+    expected = trips > 1 and spark.sparkContext.defaultParallelism > 1
+    assert is_lopsided(table, archive_entries(table)) == is_lopsided(table) == expected
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+@pytest.mark.parametrize(
+    ("ride_ids", "outcome"),
+    [([], (0, 0, 0)), ([None, None], (0, 2, 0)), (["a", "a", "a", "", None], (2, 1, 2))],
+)
+def test_empty_input_and_null_or_repeated_ids_add_up(
+    spark, settings, tmp_path, caplog, ride_ids, outcome, broadcast_bytes
+):
+    settings({BROADCAST_LIMIT_SETTING: broadcast_bytes})
+    caplog.set_level("INFO", "spokeline")
+    feed = frame(spark, [message(1, ride_id, 1) for ride_id in ride_ids], "trip_feed")
+    assert consolidate({"feed": feed}, str(tmp_path)).count() == outcome[0]
+    assert "{} trips are trusted, {} are quarantined and {} lost".format(*outcome) in caplog.text
+
+
+def test_empty_tables_give_an_empty_table(spark, empty_tables, tmp_path):
+    assert consolidate_tables(spark, empty_tables, str(tmp_path)).count() == 0
+
+
+def test_trips_that_get_lost_on_the_way_fail_the_load(spark, tmp_path, monkeypatch):
+    spill = consolidation.spill
+    monkeypatch.setattr(consolidation, "spill", lambda rows: spill(rows).where("ride_id != 'b'"))
+    feed = frame(spark, [message(1, "a", 1), message(2, "b", 1)], "trip_feed")
+    with pytest.raises(RuntimeError, match=r"\(1, 0, 0\) aren't 2"):
+        consolidate({"feed": feed}, str(tmp_path))
+
+
 def test_the_query_equals_choosing_row_by_row(spark, awkward_tables):
     def claim(trip):
         values = map(trip.get, ("sent_at", "message_id", "ended_at", *TRIP_COLUMNS))

@@ -7,6 +7,7 @@ from spokeline.catalog import all_queries
 from spokeline.models.scorecard import scorecard
 from spokeline.operators.prepare import prepare
 from spokeline.plans.archive_jobs import ingest_archives, report_on_archives
+from spokeline.plans.consolidation import consolidate_tables
 from spokeline.quality.drift import monthly_drift
 from spokeline.reports.standard import top_stations_of_recent_days
 from spokeline.sources import unzip
@@ -43,6 +44,20 @@ def test_a_folder_job_inflates_each_entry_once(spark, tmp_path, inflations, job)
     assert inflations.value == len(ARCHIVES)
 
 
+def test_consolidation_opens_an_archive_only_to_check_and_to_load_it(spark, tmp_path, monkeypatch):
+    counted, open_archive = spark.sparkContext.accumulator(0), unzip._open
+
+    def counting(row):
+        counted.add(1)
+        return open_archive(row)
+
+    monkeypatch.setattr(unzip, "_open", counting)
+    data_dir = write_tables(tmp_path / "data", trip_archives=ARCHIVES)
+    assert rows_of(consolidate_tables(spark, data_dir, str(tmp_path / "output")))
+    # All deliver the same file, so only one is loaded.
+    assert counted.value == len(ARCHIVES) + 1
+
+
 @pytest.mark.parametrize(
     "analysis", [top_stations_of_recent_days, trending, scorecard, monthly_drift]
 )
