bike_utilization: stitch weekly totals instead of joining back to trips

Symptom: Measuring bike use shuffled over three times the size of the trip table.
Evidence: On 0.03 GB it wrote 103 MB and read 134 MB of shuffle in 7 stages. The tallied trips were read twice, to find each week's last end and to join that back to every trip.
Fix: Enter a trip that crosses weeks in its last week too, so each bike's week is summed on its own, in Unix seconds, and only the weekly rows are stitched. The join is gone, and a busy bike is still limited to one row per second of a week in a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 283 -> 228 s, shuffle 1.15 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 327 -> 201 MB; at 6 GB of input CPU 886 -> 674 s, shuffle 7.27 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 296 -> 218 s, shuffle 1.15 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 327 -> 201 MB.

@@ -13,6 +13,8 @@ from spokeline.functions.dates import WEEK, seconds_between, time_slot
 from spokeline.functions.parsing import parse_time
 from spokeline.operators.tally import known_groups
 
+_BEFORE = (Window.unboundedPreceding, -1)
+
 
 def relocations(raw_trips: DataFrame) -> DataFrame:
     """How often, and how many, bikes left from another station than the one they were returned to.
@@ -46,38 +48,59 @@ def relocations(raw_trips: DataFrame) -> DataFrame:
 
 def utilization(raw_trips: DataFrame) -> DataFrame:
     """Each bike's time in use and longest rest. Time that several records cover counts once."""
-    start, end = F.col("start"), F.col("end")
     records = raw_trips.where(F.col("bikeid").isNotNull()).select(
         "bikeid",
         parse_time(F.col("start_time")).alias("start"),
         parse_time(F.col("end_time")).alias("end"),
     )
-    spans = (
-        records.groupBy("bikeid", "start")
-        .agg(F.max(end).alias("end"), F.count_if(end > start).alias("records"))
-        .where(F.col("records") > 0)
-        .withColumn("week", time_slot("start", WEEK))
-    )
-    before = (Window.unboundedPreceding, -1)
-    earlier_weeks = Window.partitionBy("bikeid").orderBy("week").rowsBetween(*before)
-    earlier_in_week = Window.partitionBy("bikeid", "week").orderBy("start").rowsBetween(*before)
-    weeks = (
-        spans.groupBy("bikeid", "week")
-        .agg(F.max(end).alias("end"))
-        .select("bikeid", "week", F.max(end).over(earlier_weeks).alias("carried_until"))
-    )
-    busy_until = F.greatest("carried_until", F.max(end).over(earlier_in_week))
-    # An inner join would add a null check to one side, and the two would no longer share a scan.
-    rests = spans.join(weeks, ["bikeid", "week"], "left").withColumn(
-        "rest", F.greatest(seconds_between(busy_until, start), F.lit(0))
+    earlier_weeks = Window.partitionBy("bikeid").orderBy("week").rowsBetween(*_BEFORE)
+    weeks = _weekly_rests(_spans(records)).withColumn(
+        "carried_until", F.max("until").over(earlier_weeks)
     )
-    lifetime = seconds_between(F.min(start), F.max(end))
-    busy = lifetime - F.sum("rest")
-    return rests.groupBy("bikeid").agg(
+    seam = F.greatest(F.col("since") - F.col("carried_until"), F.lit(0))
+    # A record that runs through a whole week has no span there, yet leaves that week no rest.
+    is_covered = F.col("carried_until") >= (F.col("week") + 1) * WEEK
+    rest = F.when(is_covered, 0).otherwise(seam + F.col("rest"))
+    longest_rest = F.when(is_covered, 0).otherwise(F.greatest(seam, "longest_rest"))
+
+    first_start, last_end = F.timestamp_seconds(F.min("since")), F.timestamp_seconds(F.max("until"))
+    lifetime = seconds_between(first_start, last_end)
+    busy = lifetime - F.sum(rest)
+    return weeks.groupBy("bikeid").agg(
         F.sum("records").alias("trip_count"),
-        F.min(start).alias("first_start"),
-        F.max(end).alias("last_end"),
+        first_start.alias("first_start"),
+        last_end.alias("last_end"),
         busy.alias("busy_seconds"),
-        F.max("rest").alias("longest_idle_seconds"),
+        F.max(longest_rest).alias("longest_idle_seconds"),
         (busy / lifetime).alias("utilization"),
     )
+
+
+def _spans(records: DataFrame) -> DataFrame:
+    """One span of use per bike and start, with the number of ``records`` that start there.
+
+    A record that ends in a later week also gives a span from that week's first second, so that the
+    week can be measured on its own. Times are Unix seconds, which compress better than timestamps.
+    """
+    start, end, since = F.unix_seconds("start"), F.unix_seconds("end"), F.col("since")
+    last_week = time_slot("end", WEEK) * WEEK
+    starts = F.when(last_week > start, F.array(start, last_week)).when(end > start, F.array(start))
+    return (
+        records.withColumn("since", F.explode(starts))
+        .groupBy("bikeid", "since")
+        .agg(F.max(end).alias("until"), F.count_if(since == start).alias("records"))
+    )
+
+
+def _weekly_rests(spans: DataFrame) -> DataFrame:
+    """Per bike and week, the outer ends of its spans, and the total and longest rest in between."""
+    earlier_in_week = Window.partitionBy("bikeid", "week").orderBy("since").rowsBetween(*_BEFORE)
+    rest = F.greatest(F.col("since") - F.max("until").over(earlier_in_week), F.lit(0))
+    rests = spans.withColumn("week", F.floor(F.col("since") / WEEK)).withColumn("rest", rest)
+    return rests.groupBy("bikeid", "week").agg(
+        F.sum("records").alias("records"),
+        F.min("since").alias("since"),
+        F.max("until").alias("until"),
+        F.sum("rest").alias("rest"),
+        F.max("rest").alias("longest_rest"),
+    )
